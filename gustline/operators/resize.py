@@ -72,9 +72,9 @@ def cap(hours: DataFrame, row_count: int, target: int, order_by: Sequence[str] =
     """Keep the ``target`` lowest of ``row_count`` rows; without ``order_by``, a uniform choice."""
     if target < 0:
         raise ValueError("the target must not be negative")
-    if target >= row_count:
-        return hours
-    return hours.where(among_lowest(hours, [*order_by, ROW_ID], target))
+    if target < row_count:
+        hours = hours.where(among_lowest(hours, [*order_by, ROW_ID], target))
+    return hours.withColumn("data_source", F.lit(REAL))
 
 
 def expand(
@@ -137,5 +137,4 @@ def cap_to_target(spark: SparkSession, data_dir: str, target: int | None = None)
     hours = with_row_id(read_table(spark, data_dir, "weather_hours"))
     row_count = hours.count()
     target = row_count // 2 if target is None else target
-    kept = cap(hours, row_count, target, _FORECAST_KEY)
-    return kept.drop(ROW_ID).withColumn("data_source", F.lit(REAL))
+    return cap(hours, row_count, target, _FORECAST_KEY).drop(ROW_ID)

@@ -14,32 +14,30 @@ RAW_PREFIX = "raw/onecall/"
 SELECTED = "selected"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[jJ][sS][oO][nN]"}
+_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*{.,%2E}[jJ][sS][oO][nN]"}
 
 # Spark reckons 4 MB for opening a file and so puts only 32 raw files of 10 KB into a split.
 _SPLITS_PER_TASK = 128
 
-# Characters that are percent-encoded in stored names, and where. Spark hides names that begin
-# with '.' or '_' and cannot address ':', and '..' or '//' would lead to another folder.
-_ESCAPES = (
-    ("%", "%"),
-    (":", ":"),
-    (".", r"(?<![^/])\."),
-    ("_", r"(?<![^/])_"),
-    ("/", r"(?<![^/])/|/\z"),
-)
+# A name is stored percent-encoded if it has '%', ':' or anything but printable ASCII, which
+# Hadoop paths or a JVM's locale may be unable to address.
+_NEEDS_ENCODING = r"[%:]|[^ -~]"
+
+# These characters are encoded where the pattern finds them: Spark hides names that begin with
+# '.' or '_', and '..' or '//' would lead to another folder.
+_ESCAPES = {".": r"(?<![^/])\.", "_": r"(?<![^/])_", "/": r"(?<![^/])/|/\z"}
 
 
 def _stored_name(path: Column) -> Column:
-    for character, pattern in _ESCAPES:
-        path = F.regexp_replace(path, pattern, f"%{ord(character):02X}")
-    return path
+    encoded = F.replace(F.translate(F.url_encode(path), "+", " "), F.lit("%2F"), F.lit("/"))
+    name = F.when(path.rlike(_NEEDS_ENCODING), encoded).otherwise(path)
+    for character, pattern in _ESCAPES.items():
+        name = F.regexp_replace(name, pattern, f"%{ord(character):02X}")
+    return name
 
 
 def _given_name(stored: Column) -> Column:
-    for character, _ in reversed(_ESCAPES):
-        stored = F.replace(stored, F.lit(f"%{ord(character):02X}"), F.lit(character))
-    return stored
+    return F.coalesce(F.try_url_decode(F.replace(stored, F.lit("+"), F.lit("%2B"))), stored)
 
 
 def file_status(path: Column, content: Column) -> Column:
