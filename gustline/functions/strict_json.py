@@ -33,8 +33,8 @@ def is_json(text: Column) -> Column:
 
 
 def is_json_list(text: Column) -> Column:
-    """Whether ``text`` opens a JSON list."""
-    return text.rlike(r"^\s*\[")
+    """Whether ``text`` opens a JSON list. The first test spares most texts the pattern."""
+    return ~text.startswith("{") & text.rlike(r"^\s*\[")
 
 
 def _member(value: Column, name: str) -> Column:

@@ -32,6 +32,7 @@ class LinearFit:
 def _moments_by_condition(hours: DataFrame) -> list[Row]:
     """All that the fit needs from the data, in one pass and at most six rows."""
     main = F.col("weather_main")
+    covariances = [F.covar_pop(*sorted([x, y])) for x in _NUMBERS for y in _NUMBERS]
     return (
         hours.groupBy(F.when(main.isin(*_CONDITIONS), main).alias("condition"))
         .agg(
@@ -39,7 +40,7 @@ def _moments_by_condition(hours: DataFrame) -> list[Row]:
             F.array(*map(F.avg, _NUMBERS)).alias("means"),
             F.array(*map(F.min, _NUMBERS)).alias("lows"),
             F.array(*map(F.max, _NUMBERS)).alias("highs"),
-            F.array(*(F.covar_pop(*sorted([x, y])) for x in _NUMBERS for y in _NUMBERS)).alias("cov"),
+            F.array(*covariances).alias("cov"),
         )
         .collect()
     )

@@ -29,6 +29,7 @@ _READINGS = {
 _COLUMNS = [column for column, _, _ in _READINGS.values()]
 _SCALED = [f"scaled_{name}" for name in _READINGS]
 
+REGIME_COUNT = 6
 RESTARTS = 10
 _MAX_STEPS = 100
 _SETTLED = 1e-3
@@ -134,7 +135,7 @@ def _first_centres(scaled: DataFrame, count: int) -> tuple[float, np.ndarray]:
     return spread + hidden, centres
 
 
-def fit_regimes(hours: DataFrame, count: int = 6) -> Regimes:
+def fit_regimes(hours: DataFrame, count: int = REGIME_COUNT) -> Regimes:
     """Learn up to ``count`` centres from rows with plausible readings."""
     factors = (F.when(varies(c), F.try_divide(F.lit(1), F.stddev_pop(c))) for c in _COLUMNS)
     moments = hours.agg(
@@ -162,13 +163,11 @@ def fit_regimes(hours: DataFrame, count: int = 6) -> Regimes:
     return replace(regimes, centres=centres)
 
 
-def weather_regimes(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
-    """Cluster the real served hours by their weather, and number the clusters by rising delay."""
-    hours = plausible_readings(real_rows(read_table(spark, data_dir, "served_hours")))
+def describe_regimes(hours: DataFrame, regimes: Regimes) -> DataFrame:
+    """Size, mean readings, mean delay and spread of each regime, numbered by rising delay."""
     variance = " + ".join(f"var_pop({name})" for name in _SCALED)
     groups = (
-        fit_regimes(hours, count)
-        .assign(hours)
+        regimes.assign(hours)
         .groupBy("centre")
         .agg(
             F.count("*").alias("row_count"),
@@ -179,3 +178,9 @@ def weather_regimes(spark: SparkSession, data_dir: str, count: int = 6) -> DataF
     )
     regime = F.row_number().over(Window.orderBy("mean_delay", "centre")).alias("regime")
     return groups.select(regime, "*").drop("centre")
+
+
+def weather_regimes(spark: SparkSession, data_dir: str, count: int = REGIME_COUNT) -> DataFrame:
+    """Cluster the real served hours into typical kinds of weather, and show the delay of each."""
+    hours = plausible_readings(real_rows(read_table(spark, data_dir, "served_hours")))
+    return describe_regimes(hours, fit_regimes(hours, count))

@@ -2,10 +2,9 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.numeric import varies
 from gustline.operators.airports import read_airport_hours
 from gustline.operators.forecasts import early_and_final
 
@@ -14,33 +13,33 @@ PLAUSIBLE_WIND = (0, 60)
 
 
 def fit_and_test(winds: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per airport, fit ``final`` on ``early`` before ``cutoff`` and measure the errors from then on.
+    """Per airport, fit ``final`` on ``early`` before ``cutoff`` and measure the later errors.
 
     With too few hours or a constant forecast the line is the identity. There is one row per
-    airport and hour, so the calendar bounds the test hours that an airport gathers for its line.
+    airport and hour, so the calendar bounds the rows of an airport's window.
     """
     training = F.col("hour_utc") < cutoff
-    early, final = F.when(training, F.col("early")), F.col("final")
-    fitted = (F.count(early) >= MIN_TRAINING_HOURS) & varies(early)
-    lines = winds.groupBy("airport_code").agg(
-        F.count(early).alias("train_count"),
-        F.count_if(~training).alias("test_count"),
-        F.when(fitted, F.regr_slope(final, early)).otherwise(1.0).alias("slope"),
-        F.when(fitted, F.regr_intercept(final, early)).otherwise(0.0).alias("intercept"),
-        F.collect_list(F.when(~training, F.struct("early", "final"))).alias("tests"),
-    )
-    forecasts = {
-        "raw_error": "hour.early",
-        "corrected_error": "greatest(intercept + slope * hour.early, 0)",
+    early, final = F.col("early"), F.col("final")
+    known = F.when(training, early)
+    airport = Window.partitionBy("airport_code")
+    enough = F.count(known).over(airport) >= MIN_TRAINING_HOURS
+    fitted = enough & (F.min(known).over(airport) < F.max(known).over(airport))
+    line = {
+        "slope": F.when(fitted, F.regr_slope(final, known).over(airport)).otherwise(1.0),
+        "intercept": F.when(fitted, F.regr_intercept(final, known).over(airport)).otherwise(0.0),
     }
-    errors = {
-        name: F.try_divide(
-            F.expr(f"aggregate(tests, 0D, (sum, hour) -> sum + abs({forecast} - hour.final))"),
-            "test_count",
+    corrected = F.greatest(F.col("intercept") + F.col("slope") * early, F.lit(0.0))
+    return (
+        winds.withColumns(line)
+        .groupBy("airport_code")
+        .agg(
+            F.count_if(training).alias("train_count"),
+            F.count_if(~training).alias("test_count"),
+            *(F.first(name).alias(name) for name in line),
+            F.avg(F.when(~training, F.abs(early - final))).alias("raw_error"),
+            F.avg(F.when(~training, F.abs(corrected - final))).alias("corrected_error"),
         )
-        for name, forecast in forecasts.items()
-    }
-    return lines.withColumns(errors).drop("tests")
+    )
 
 
 def wind_forecast_correction(

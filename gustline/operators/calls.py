@@ -1,11 +1,12 @@
 """What became of each call to the weather service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gustline.functions.strict_json import is_json
 from gustline.schema import RESPONSES
+from gustline.sources.tables import read_table, spread
 
 NO_ANSWER = "no_answer"
 HTTP_ERROR = "http_error"
@@ -17,6 +18,11 @@ CALL_LOG = StructType([*RESPONSES.fields, StructField("outcome", StringType())])
 _FIRST_ERROR_STATUS = 400
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's ``api_responses``, ready to have their JSON checked."""
+    return spread(read_table(spark, data_dir, "api_responses"), "fetch_id")
+
+
 def with_outcome(responses: DataFrame) -> DataFrame:
     """Add ``outcome``: the first thing that went wrong, or 'served' for a good response."""
     status = F.col("http_status")
@@ -29,7 +35,12 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     return responses.withColumn("outcome", outcome)
 
 
+def is_served() -> Column:
+    """Whether a row's ``outcome`` is that of a good response."""
+    return F.col("outcome") == SERVED
+
+
 def call_log(calls: DataFrame) -> DataFrame:
     """Calls with an outcome as log rows. Only rejected ones keep their body, as evidence."""
-    evidence = F.when(F.col("outcome") != SERVED, F.col("body"))
+    evidence = F.when(~is_served(), F.col("body"))
     return calls.withColumn("body", evidence).select(*CALL_LOG.fieldNames())

@@ -1,10 +1,13 @@
 """Joins of a large, possibly skewed table with a lookup table of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.sources.workspace import staged
+
 # Lookup rows hold a key and a code, a path or a few numbers, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 16
@@ -34,3 +37,17 @@ def lookup_join(
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Inside a ``with`` block, the ``rows`` whose unique ``keys`` do not occur in ``seen``.
+
+    Only the keys are compared with all that was seen. Wide rows, such as whole files, then meet
+    just the short list of new keys and as a rule need no shuffle.
+    """
+    if seen.isEmpty():
+        yield rows
+        return
+    with staged(rows.select(*keys).join(seen, list(keys), "anti"), "new-keys") as new_keys:
+        yield lookup_join(rows, new_keys, keys, "semi")

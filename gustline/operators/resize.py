@@ -26,6 +26,8 @@ CLOUD_JITTER = 15
 COPIES_PER_BLOCK = 64
 _OUTPUT_ROWS_PER_TASK = 2_000_000
 
+_FORECAST_KEY = ("forecast_id", "hour_pos")
+
 
 def _jittered_readings(seed: int) -> dict[str, Column]:
     """A missing temperature stays missing; the clamps turn other missing readings into 0."""
@@ -49,23 +51,17 @@ def _jittered_readings(seed: int) -> dict[str, Column]:
     }
 
 
-def _jitter_copies(hours: DataFrame, seed: int) -> DataFrame:
-    """Jitter and label the rows that have a ``rep_id``; the others are the real ones."""
-    is_copy = F.col("rep_id").isNotNull()
-    readings = {
-        name: F.when(is_copy, value).otherwise(F.col(name))
-        for name, value in _jittered_readings(seed).items()
-    }
-    source = F.when(is_copy, SYNTHETIC).otherwise(REAL)
-    return hours.withColumns({**readings, "data_source": source})
+def _as_copies(hours: DataFrame, first: Column, last: Column, seed: int) -> DataFrame:
+    """Replace each row by jittered copies with the ``rep_id`` numbers ``first`` to ``last``."""
+    numbered = hours.withColumn("rep_id", F.explode(F.sequence(first, last)))
+    return numbered.withColumns({**_jittered_readings(seed), "data_source": F.lit(SYNTHETIC)})
 
 
 def replicate(hours: DataFrame, copies: int, seed: int = 0) -> DataFrame:
     """Replace each row by ``copies`` jittered ones, numbered in ``rep_id``. Score them after."""
     if copies < 1:
         raise ValueError("copies must be at least 1")
-    rep_ids = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-    return _jitter_copies(hours.withColumn("rep_id", rep_ids), seed)
+    return _as_copies(hours, F.lit(0), F.lit(copies - 1), seed)
 
 
 def cap(hours: DataFrame, row_count: int, target: int, order_by: Sequence[str] = ()) -> DataFrame:
@@ -89,18 +85,20 @@ def expand(
         raise ValueError("the target must not be below the row count")
     each, rest = divmod(target - row_count, row_count) if row_count else (0, 0)
     one_more = among_lowest(hours, [*order_by, ROW_ID], rest).cast("int")
-    owed = hours.withColumn("_last", one_more + (each - 1))
-
-    # Number -1 is the row itself. A row that is owed many copies is first cut into blocks of
-    # numbers, which are dealt out to the whole cluster.
-    blocks = owed.withColumn("_first", F.expr(f"explode(sequence(-1, _last, {COPIES_PER_BLOCK}))"))
+    owed = hours.withColumn("_last", one_more + (each - 1)).where("_last >= 0")
+    first, last = F.lit(0), F.col("_last")
     if each >= COPIES_PER_BLOCK:
+        # Few rows become very many, so their copies are dealt out to the cluster in blocks.
         cores = hours.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(target / _OUTPUT_ROWS_PER_TASK))
-        blocks = blocks.repartition(tasks, ROW_ID, "_first")
-    numbers = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_BLOCK - 1}, _last)))")
-    numbered = blocks.withColumn("_no", numbers).withColumn("rep_id", F.expr("nullif(_no, -1)"))
-    return _jitter_copies(numbered.drop("_first", "_last", "_no"), seed)
+        starts = F.explode(F.sequence(first, last, F.lit(COPIES_PER_BLOCK)))
+        owed = owed.withColumn("_first", starts).repartition(tasks, ROW_ID, "_first")
+        first = F.col("_first")
+        last = F.least(last, first + (COPIES_PER_BLOCK - 1))
+
+    real = hours.withColumn("data_source", F.lit(REAL))
+    copies = _as_copies(owed, first, last, seed).drop("_first", "_last")
+    return real.unionByName(copies, allowMissingColumns=True)
 
 
 def resize(hours: DataFrame, row_count: int, target: int) -> DataFrame:
@@ -110,18 +108,11 @@ def resize(hours: DataFrame, row_count: int, target: int) -> DataFrame:
     return expand(hours, row_count, target).drop("rep_id")
 
 
-_FORECAST_KEY = ("forecast_id", "hour_pos")
-
-
-def _scored_copies(spark: SparkSession, data_dir: str, copies: DataFrame) -> DataFrame:
-    scored = with_scores(with_airport(copies, read_table(spark, data_dir, "airports")))
-    return to_serving(scored, *_FORECAST_KEY, "rep_id")
-
-
 def jitter_replicas(spark: SparkSession, data_dir: str, copies: int = 3) -> DataFrame:
     """Multiply the hours into synthetic copies with jittered readings and fresh scores."""
     hours = with_row_id(read_table(spark, data_dir, "weather_hours"))
-    return _scored_copies(spark, data_dir, replicate(hours, copies))
+    located = with_airport(hours, read_table(spark, data_dir, "airports"))
+    return to_serving(with_scores(replicate(located, copies)), *_FORECAST_KEY, "rep_id")
 
 
 def expand_to_target(spark: SparkSession, data_dir: str, target: int | None = None) -> DataFrame:
@@ -129,7 +120,9 @@ def expand_to_target(spark: SparkSession, data_dir: str, target: int | None = No
     hours = with_row_id(read_table(spark, data_dir, "weather_hours"))
     row_count = hours.count()
     target = row_count * 5 // 2 if target is None else target
-    return _scored_copies(spark, data_dir, expand(hours, row_count, target, _FORECAST_KEY))
+    located = with_airport(hours, read_table(spark, data_dir, "airports"))
+    expanded = expand(located, row_count, target, _FORECAST_KEY)
+    return to_serving(with_scores(expanded), *_FORECAST_KEY, "rep_id")
 
 
 def cap_to_target(spark: SparkSession, data_dir: str, target: int | None = None) -> DataFrame:

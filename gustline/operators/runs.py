@@ -33,16 +33,25 @@ def with_slice(rows: DataFrame, order: Sequence[str], slices: int | None = None)
 def _runs_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    """The runs of groups that each fit into one task."""
-    group = Window.partitionBy(*keys)
-    ordered = group.orderBy(*order)
+    """The runs of groups that each fit into one task. One sort serves both windows."""
+    ordered = Window.partitionBy(*keys).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.withColumn("opens", ~F.col(value).eqNullSafe(F.lag(value).over(ordered)))
-        .withColumn("run_no", F.count_if("opens").over(so_far))
-        .groupBy(*keys, "run_no", value)
-        .agg(F.min(order[0]).alias("starts_at"), F.count("*").alias("row_count"))
-        .withColumn("ends_at", F.lead("starts_at").over(group.orderBy("run_no")))
+    last_rows = rows.select(
+        *keys,
+        *order,
+        value,
+        F.dense_rank().over(ordered).alias("place"),
+        F.first(order[0]).over(so_far).alias("group_start"),
+        F.lead(order[0]).over(ordered).alias("ends_at"),
+        F.lead(value).over(ordered).alias("next_value"),
+    ).where(~F.col(value).eqNullSafe(F.col("next_value")))
+    return last_rows.select(
+        *keys,
+        F.row_number().over(ordered).cast("long").alias("run_no"),
+        value,
+        F.coalesce(F.lag("ends_at").over(ordered), "group_start").alias("starts_at"),
+        (F.col("place") - F.lag("place", 1, 0).over(ordered)).cast("long").alias("row_count"),
+        "ends_at",
     )
 
 
@@ -87,10 +96,10 @@ def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
     heavy = rows.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS)
     heavy_rows = heavy.agg(F.sum("count")).first()[0]
     if not heavy_rows:
-        return _runs_within(rows.repartition(*keys).distinct(), keys, order, value)
+        return _runs_within(rows, keys, order, value)
 
     heavy_keys = materialize(heavy.select(*keys), "heavy-groups")
-    light = lookup_join(rows, heavy_keys, keys, "anti").repartition(*keys).distinct()
+    light = lookup_join(rows, heavy_keys, keys, "anti")
     sliced = with_slice(
         lookup_join(rows, heavy_keys, keys, "semi").distinct(),
         [*keys, *order],

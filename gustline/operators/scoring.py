@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from gustline.functions import scoring as rules
 from gustline.operators.airports import with_airport
+from gustline.operators.documents import flatten, parse_documents
 from gustline.schema import SIMULATED
 from gustline.sources.tables import read_table
 
+SCORE_COLUMNS = ("severity_score", "delay_minutes", "is_delayed", "delay_bucket", "delay_source")
+
 
 def row_severity() -> Column:
     """The severity of a row's own readings."""
@@ -35,6 +38,11 @@ def with_scores(hours: DataFrame) -> DataFrame:
     )
 
 
+def scored_documents(files: DataFrame, airports: DataFrame, *keep: str) -> DataFrame:
+    """The hours in the ``content`` of ``files``, with airport, scores and the columns ``keep``."""
+    return with_scores(with_airport(flatten(parse_documents(files), *keep), airports))
+
+
 def read_scored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """All forecast hours of a data folder, with airport and scores."""
     hours = read_table(spark, data_dir, "weather_hours")
@@ -55,14 +63,5 @@ def score_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every forecast hour its airport, noise, severity, delay, delayed flag and bucket."""
-    return read_scored_hours(spark, data_dir).select(
-        "forecast_id",
-        "hour_pos",
-        "airport_code",
-        "noise",
-        "severity_score",
-        "delay_minutes",
-        "is_delayed",
-        "delay_bucket",
-        "delay_source",
-    )
+    scored = read_scored_hours(spark, data_dir)
+    return scored.select("forecast_id", "hour_pos", "airport_code", "noise", *SCORE_COLUMNS)

@@ -103,7 +103,8 @@ def with_scores(rows: str) -> str:
     """``rows``, which have an airport, with noise and scores."""
     micros = "printf('%016x', epoch_us(obs_time_utc))"
     little_endian = " || ".join(f"substr({micros}, {15 - 2 * byte}, 2)" for byte in range(8))
-    hashed = "SELECT DISTINCT airport_code, obs_time_utc, weather_main, 42::UHUGEINT AS h FROM given"
+    hashed = """SELECT DISTINCT airport_code, obs_time_utc, weather_main, 42::UHUGEINT AS h
+                FROM given"""
     for hex_bytes in ("hex(airport_code)", little_endian, "hex(weather_main)"):
         hashed = _hash_into_h(hashed, hex_bytes)
     signed = f"h::HUGEINT - IF(h::HUGEINT >= {1 << 63}, {1 << 64}, 0)"

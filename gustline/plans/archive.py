@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_date
-from gustline.operators.joins import lookup_join
-from gustline.sources import storage
+from gustline.operators.joins import lookup_join, unseen_rows
+from gustline.plans.curate import curated_snapshot
+from gustline.schema import RAW_FILES
 from gustline.sources.counting import CountedRows
 from gustline.sources.landing import selected_files
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_if_present, read_table
 from gustline.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ ARCHIVE_SCHEMA = (
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archived files. Size and digest are stored, so listings need not read the content."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir)
+    return read_if_present(spark, archive_dir, ARCHIVE_SCHEMA)
 
 
 def archive_files(files: DataFrame, archive_dir: str) -> int:
@@ -32,7 +33,6 @@ def archive_files(files: DataFrame, archive_dir: str) -> int:
     A file is known by its path and its bytes: one that was landed again with other content is
     kept in both forms. The raw files stay where they are.
     """
-    spark = files.sparkSession
     described = files.select(
         "path",
         "modified_at",
@@ -41,14 +41,12 @@ def archive_files(files: DataFrame, archive_dir: str) -> int:
         F.sha2("content", 256).alias("content_sha256"),
         utc_date("modified_at").alias("arrival_date"),
     )
-    if storage.exists(spark, archive_dir):
-        archived = read_archive(spark, archive_dir)
-        described = described.join(archived, ["path", "content_sha256"], "anti")
-    # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
-    added = CountedRows(described.hint("rebalance", "arrival_date"))
-    added.rows.write.mode("append").partitionBy("arrival_date").parquet(
-        archive_dir, compression="zstd"
-    )
+    archived = read_archive(files.sparkSession, archive_dir)
+    with unseen_rows(described, archived, ["path", "content_sha256"]) as new_files:
+        # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
+        added = CountedRows(new_files.hint("rebalance", "arrival_date"))
+        writer = added.rows.write.mode("append").partitionBy("arrival_date")
+        writer.parquet(archive_dir, compression="zstd")
     log.info("added %d files to %s", added.count, archive_dir)
     return added.count
 
@@ -66,8 +64,34 @@ def mark_copies(archive: DataFrame) -> DataFrame:
     )
 
 
-def compact_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive a data folder's raw files and list them as stored, with copies marked."""
+def current_files(archive: DataFrame) -> DataFrame:
+    """The landing zone as the archive knows it: of each path, the content that arrived last.
+
+    Few paths are ever landed twice, so only these are looked up and no content is shuffled.
+    """
+    arrival = F.struct("modified_at", "content_sha256")
+    relanded = (
+        archive.groupBy("path")
+        .agg(F.max(arrival).alias("last"), F.count("*").alias("forms"))
+        .where("forms > 1")
+    )
+    marked = lookup_join(archive, relanded, ["path"], "left")
+    is_current = F.isnull("last") | (arrival == F.col("last"))
+    return marked.where(is_current).select(*RAW_FILES.fieldNames())
+
+
+def _archive_of(spark: SparkSession, data_dir: str) -> DataFrame:
     archive_dir = new_folder(spark, "archive")
     archive_files(selected_files(read_table(spark, data_dir, "landing_files")), archive_dir)
-    return mark_copies(read_archive(spark, archive_dir))
+    return read_archive(spark, archive_dir)
+
+
+def compact_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive a data folder's raw files and list them as stored, with copies marked."""
+    return mark_copies(_archive_of(spark, data_dir))
+
+
+def curate_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive a data folder's raw files and curate all hours from there; return the snapshot."""
+    files = current_files(_archive_of(spark, data_dir))
+    return curated_snapshot(files, read_table(spark, data_dir, "airports"), target=None)

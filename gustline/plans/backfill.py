@@ -11,14 +11,12 @@ from pyspark.sql.types import StructType
 
 from gustline import schema
 from gustline.functions.clock import utc_date
-from gustline.operators.airports import with_airport
-from gustline.operators.documents import flatten, parse_documents
-from gustline.operators.scoring import with_scores
+from gustline.operators.joins import unseen_rows
+from gustline.operators.scoring import scored_documents
 from gustline.sources import storage
 from gustline.sources.counting import CountedRows, write_parquet
 from gustline.sources.landing import read_selected_files
-from gustline.sources.tables import read_table
-from gustline.sources.versions import read_folders
+from gustline.sources.tables import read_folders, read_table
 from gustline.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -47,21 +45,15 @@ class IncrementalTable:
     root: str
 
     def load(self, files: DataFrame, airports: DataFrame) -> LoadReport:
-        """Parse those of ``files`` whose path is new, and add their hours to the days they cover."""
+        """Parse those of ``files`` whose path is new, and add their hours to the days covered."""
         lists = [self._file_list(load_id) for load_id in self._finished_loads()]
-        new_files = files.join(read_folders(self.spark, lists, "path string"), "path", "anti")
-        scored = with_scores(with_airport(flatten(parse_documents(new_files)), airports))
-
+        loaded = read_folders(self.spark, lists, "path string")
         load_id = uuid4().hex
-        dated = schema.to_serving(scored).withColumns(
-            {"obs_date": utc_date("obs_time_utc"), "load_id": F.lit(load_id)}
-        )
-        added = CountedRows(dated.hint("rebalance", "obs_date"))
-        added.rows.write.mode("append").partitionBy("obs_date", "load_id").parquet(self._hours)
-
-        file_count = write_parquet(new_files.select("path"), self._file_list(load_id))
+        with unseen_rows(files, loaded, ["path"]) as new_files:
+            row_count = self._append(scored_documents(new_files, airports), load_id)
+            file_count = write_parquet(new_files.select("path"), self._file_list(load_id))
         storage.mark_complete(self.spark, self._file_list(load_id))
-        report = LoadReport(load_id, file_count, added.count)
+        report = LoadReport(load_id, file_count, row_count)
         log.info("loaded into %s: %s", self.root, report)
         return report
 
@@ -75,6 +67,13 @@ class IncrementalTable:
     def _hours(self) -> str:
         return storage.join(self.root, "hours")
 
+    def _append(self, scored: DataFrame, load_id: str) -> int:
+        folders = {"obs_date": utc_date("obs_time_utc"), "load_id": F.lit(load_id)}
+        dated = schema.to_serving(scored).withColumns(folders)
+        added = CountedRows(dated.hint("rebalance", "obs_date"))
+        added.rows.write.mode("append").partitionBy(*folders).parquet(self._hours)
+        return added.count
+
     def _file_list(self, load_id: str) -> str:
         return storage.join(self.root, "loads", load_id)
 

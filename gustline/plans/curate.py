@@ -14,7 +14,7 @@ from gustline.operators.scoring import with_scores
 from gustline.plans.preview import preview
 from gustline.plans.restore import restore_landing_zone
 from gustline.sources.snapshots import SnapshotStore
-from gustline.sources.tables import ROW_ID, read_table
+from gustline.sources.tables import ROW_ID, no_rows, read_table
 from gustline.sources.workspace import new_folder, staged
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,9 @@ def _write_snapshot(
     # Resizing reads the hours several times, and parsing is the costly part: do it once.
     identity = ("path", "doc_pos", "hour_pos")
     identified = hours.withColumn(ROW_ID, F.xxhash64(*identity)).drop(*identity)
-    with staged(with_airport(identified, airports), "hours") as real:
-        return snapshots.write(with_scores(resize(real, real.count(), target)))
+    with staged(identified, "hours") as real:
+        resized = resize(with_airport(real, airports), real.count(), target)
+        return snapshots.write(with_scores(resized))
 
 
 def curate(
@@ -85,16 +86,20 @@ def curate(
     return report
 
 
+def curated_snapshot(files: DataFrame, airports: DataFrame, target: int | None) -> DataFrame:
+    """Curate into a new store in the shared folder, and read the snapshot back."""
+    spark = airports.sparkSession
+    snapshots = SnapshotStore(spark, new_folder(spark, "snapshots"))
+    run_ts = curate(files, airports, snapshots, target).run_ts
+    return no_rows(spark, schema.SERVING) if run_ts is None else snapshots.read(run_ts)
+
+
 def curate_run(
     spark: SparkSession, data_dir: str, target: int | None = DEFAULT_TARGET_ROWS
 ) -> DataFrame:
     """Curate a data folder's raw files to exactly ``target`` rows; return the stored snapshot."""
     zone = restore_landing_zone(spark, data_dir)
-    snapshots = SnapshotStore(spark, new_folder(spark, "snapshots"))
-    report = curate(zone.read(), read_table(spark, data_dir, "airports"), snapshots, target)
-    if report.run_ts is None:
-        return spark.createDataFrame([], schema.SERVING)
-    return snapshots.read(report.run_ts)
+    return curated_snapshot(zone.read(), read_table(spark, data_dir, "airports"), target)
 
 
 def curate_all_hours(spark: SparkSession, data_dir: str) -> DataFrame:

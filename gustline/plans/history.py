@@ -1,6 +1,6 @@
 """A history of the severity that was forecast for each airport hour, for looking back in time."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,27 @@ def known_at(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= moment) & still_valid)
 
 
+def revisions_since(history: DataFrame, moment: datetime) -> DataFrame:
+    """The airport hours whose severity now differs from what was known at ``moment``.
+
+    ``revised_at`` is when today's value came, and ``revisions`` how many changes led to it.
+    """
+    then = known_at(history, moment).selectExpr(
+        *AIRPORT_HOUR, "severity_score AS severity_then", "version_no AS version_then"
+    )
+    return (
+        then.join(history.where("valid_to IS NULL"), AIRPORT_HOUR)
+        .where("severity_score != severity_then")
+        .selectExpr(
+            *AIRPORT_HOUR,
+            "severity_then",
+            "severity_score AS severity_now",
+            "valid_from AS revised_at",
+            "version_no - version_then AS revisions",
+        )
+    )
+
+
 def forecast_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how the forecast severity of each airport hour changed; return the stored table."""
     return write_history(
@@ -50,3 +71,10 @@ def forecast_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "airports"),
         Versions(spark, new_folder(spark, "history")),
     )
+
+
+def forecast_revisions_since(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 10, 29, tzinfo=UTC)
+) -> DataFrame:
+    """Show where a plan made at ``moment`` rests on a severity that has since been revised."""
+    return revisions_since(forecast_version_history(spark, data_dir), moment)

@@ -36,8 +36,7 @@ def landing_path() -> Column:
 
 def _by_file(judged: DataFrame) -> GroupedData:
     """The good responses, grouped by the file that they land in."""
-    good = judged.where(F.col("outcome") == calls.SERVED)
-    return good.groupBy(landing_path().alias("path"), "airport_code")
+    return judged.where(calls.is_served()).groupBy(landing_path().alias("path"), "airport_code")
 
 
 def _of_last_call(column: str) -> Column:

@@ -142,3 +142,23 @@ SELECT airport_code, hour_utc, (row_number() OVER versions)::INT AS version_no,
        coalesce(lead(place) OVER versions, places + 1) - place AS forecast_count
 FROM placed WHERE severity_score IS DISTINCT FROM former
 WINDOW versions AS (PARTITION BY airport_code, hour_utc ORDER BY place)"""
+
+FORECAST_REVISIONS_SINCE = f"""
+WITH forecasts AS (
+    SELECT *, fetched_at <= TIMESTAMPTZ '2025-10-29 00:00:00+00' AS known,
+           severity != lead(severity) OVER (PARTITION BY airport_code, hour_utc
+                                            ORDER BY {shared.NEWEST_FIRST}) AS revises
+    FROM (SELECT *, {shared.SEVERITY} AS severity FROM ({shared.AIRPORT_HOUR_ROWS})))
+SELECT airport_code, hour_utc,
+       first(severity ORDER BY {shared.NEWEST_FIRST}) FILTER (known) AS severity_then,
+       first(severity ORDER BY {shared.NEWEST_FIRST}) AS severity_now,
+       max(fetched_at) FILTER (revises) AS revised_at,
+       count(*) FILTER (revises AND NOT known) AS revisions
+FROM forecasts GROUP BY airport_code, hour_utc HAVING severity_then != severity_now"""
+
+_NEWEST_RUN_READINGS = f"""
+SELECT {", ".join(SERVING_COLUMNS[: SERVING_COLUMNS.index("airport_code")])}
+FROM curated_runs WHERE run_ts = (SELECT max(run_ts) FROM curated_runs)"""
+
+RESCORE_SNAPSHOT = f"""
+SELECT {_SERVING} FROM ({shared.with_scores(shared.with_airport(_NEWEST_RUN_READINGS))})"""

@@ -22,28 +22,26 @@ from gustline.sources.tables import read_table
 
 TOP_WIND_CELL = 30
 DELAY_CELL_MINUTES = 5
+WORST_AIRPORTS = 10
 
 
-def delay_distribution_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each airport's hours divide over the delay buckets."""
+def delay_distribution(served: DataFrame) -> DataFrame:
+    """Per airport and stored delay bucket: the rows, and their share of the airport's rows."""
     return (
-        read_table(spark, data_dir, "served_hours")
-        .groupBy("airport_code", "delay_bucket")
+        served.groupBy("airport_code", "delay_bucket")
         .agg(F.count("*").alias("row_count"))
         .withColumn("share", share_within("row_count", "airport_code"))
     )
 
 
-def delay_summary_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's typical and worst delays and its share of delayed hours.
+def delay_summary(served: DataFrame) -> DataFrame:
+    """Per airport: mean, extremes, median and 90th percentile of delay, and the delayed share.
 
-    The median and the 90th percentile are exact. Delays are whole minutes, so they come from a
-    short histogram per airport rather than from its rows.
+    The percentiles are exact. Delays are whole minutes, so they come from a short histogram per
+    airport rather than from its rows.
     """
-    histogram = (
-        read_table(spark, data_dir, "served_hours")
-        .groupBy("airport_code", "delay_minutes")
-        .agg(F.count("*").alias("hours"), F.count_if("is_delayed").alias("delayed"))
+    histogram = served.groupBy("airport_code", "delay_minutes").agg(
+        F.count("*").alias("hours"), F.count_if("is_delayed").alias("delayed")
     )
     return histogram.groupBy("airport_code").agg(
         F.expr("sum(hours) AS row_count"),
@@ -56,61 +54,53 @@ def delay_summary_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cumulative_delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total delay per weather condition, ranked, with its share and cumulative share of all."""
+def ranked_conditions(served: DataFrame) -> DataFrame:
+    """Per condition: total delay, its rank, and its share and cumulative share of all delay."""
     ranking = Window.orderBy(F.desc("total_delay"), F.asc_nulls_last("weather_main"))
     whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     all_delay = F.sum("total_delay").over(whole)
-    return (
-        read_table(spark, data_dir, "served_hours")
-        .groupBy("weather_main")
-        .agg(F.count("*").alias("row_count"), F.sum("delay_minutes").alias("total_delay"))
-        .withColumns(
-            {
-                "delay_rank": F.row_number().over(ranking),
-                "share": F.try_divide("total_delay", all_delay),
-                "cumulative_share": F.try_divide(F.sum("total_delay").over(ranking), all_delay),
-            }
-        )
+    totals = served.groupBy("weather_main").agg(
+        F.count("*").alias("row_count"), F.sum("delay_minutes").alias("total_delay")
+    )
+    return totals.withColumns(
+        {
+            "delay_rank": F.row_number().over(ranking),
+            "share": F.try_divide("total_delay", all_delay),
+            "cumulative_share": F.try_divide(F.sum("total_delay").over(ranking), all_delay),
+        }
     )
 
 
-def running_delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How delay accumulates from one UTC day to the next under each weather condition."""
+def running_delay(served: DataFrame) -> DataFrame:
+    """Per condition and UTC day: that day's delay, and the sum over all days up to it."""
     days_so_far = Window.partitionBy("weather_main").orderBy("obs_date")
     return (
-        read_table(spark, data_dir, "served_hours")
-        .where("obs_time_utc IS NOT NULL")
+        served.where("obs_time_utc IS NOT NULL")
         .groupBy("weather_main", utc_date("obs_time_utc").alias("obs_date"))
         .agg(F.count("*").alias("row_count"), F.sum("delay_minutes").alias("daily_delay"))
         .withColumn("running_delay", F.sum("daily_delay").over(days_so_far))
     )
 
 
-def wind_band_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Severity and delay by band of wind speed. The bands are the steps of the wind score."""
-    return (
-        read_table(spark, data_dir, "served_hours")
-        .groupBy(wind_band(F.col("wind_speed")).alias("wind_band"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg("severity_score").alias("mean_severity"),
-            F.avg("delay_minutes").alias("mean_delay"),
-            true_rate("is_delayed").alias("delayed_rate"),
-        )
+def wind_bands(served: DataFrame) -> DataFrame:
+    """Per band of wind speed: mean severity and delay. The bands are the wind score's steps."""
+    return served.groupBy(wind_band(F.col("wind_speed")).alias("wind_band")).agg(
+        F.count("*").alias("row_count"),
+        F.avg("severity_score").alias("mean_severity"),
+        F.avg("delay_minutes").alias("mean_delay"),
+        true_rate("is_delayed").alias("delayed_rate"),
     )
 
 
-def wind_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely severity and delay follow wind speed, per airport and (code null) overall."""
+def wind_correlation(served: DataFrame) -> DataFrame:
+    """Per airport and (code null) overall: correlations with wind, and the line of delay on it."""
     wind, delay = "wind_speed", "delay_minutes"
     line = {
         "delay_slope": F.regr_slope(delay, wind),
         "delay_intercept": F.regr_intercept(delay, wind),
     }
     return (
-        read_table(spark, data_dir, "served_hours")
-        .where(is_finite(wind))
+        served.where(is_finite(wind))
         .rollup("airport_code")
         .agg(
             F.count("*").alias("row_count"),
@@ -121,14 +111,13 @@ def wind_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wind_delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scatter of wind against delay as counts on a grid of 1 m/s by 5 minutes."""
+def wind_density(served: DataFrame) -> DataFrame:
+    """Per data source, counts on a grid of 1 m/s by 5 minutes, with their share of that wind."""
     wind = F.col("wind_speed")
     wind_from = F.floor(F.least(wind, F.lit(TOP_WIND_CELL)))
     delay_from = F.floor(F.col("delay_minutes") / DELAY_CELL_MINUTES) * DELAY_CELL_MINUTES
     return (
-        read_table(spark, data_dir, "served_hours")
-        .where(is_finite(wind) & (wind >= 0))
+        served.where(is_finite(wind) & (wind >= 0))
         .groupBy(
             "data_source",
             wind_from.cast("int").alias("wind_from"),
@@ -139,8 +128,8 @@ def wind_delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay totals for every combination of airport, condition, UTC day and data source.
+def filter_cube(served: DataFrame) -> DataFrame:
+    """Delay totals for every subset of airport, condition, UTC day and data source.
 
     ``rolled_up`` has one bit for each of these that is summed over, from 8 down to 1. The cube
     multiplies its input by 16, so that input is the finest aggregate and not the table.
@@ -148,8 +137,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = ("airport_code", "weather_main", "obs_date", "data_source")
     sums = ("row_count", "delayed_count", "total_delay")
     finest = (
-        read_table(spark, data_dir, "served_hours")
-        .withColumn("obs_date", utc_date("obs_time_utc"))
+        served.withColumn("obs_date", utc_date("obs_time_utc"))
         .groupBy(*dimensions)
         .agg(
             F.count("*").alias("row_count"),
@@ -166,10 +154,10 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.select("rolled_up", *dimensions, *sums, "max_severity")
 
 
-def worst_airports_per_day(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The airports with the highest mean real delay on each UTC day, and the condition to blame."""
+def worst_airports(served: DataFrame, top: int = WORST_AIRPORTS) -> DataFrame:
+    """Per UTC day, the ``top`` airports by mean real delay, with their costliest condition."""
     by_condition = (
-        real_airport_hours(read_table(spark, data_dir, "served_hours"))
+        real_airport_hours(served)
         .groupBy(utc_date("obs_time_utc").alias("obs_date"), "airport_code", "weather_main")
         .agg(F.count("*").alias("hours"), F.sum("delay_minutes").alias("delay"))
     )
@@ -185,3 +173,50 @@ def worst_airports_per_day(spark: SparkSession, data_dir: str, top: int = 10) ->
         .where(F.col("delay_rank") <= top)
         .select("obs_date", "delay_rank", "airport_code", "row_count", "mean_delay", "top_weather")
     )
+
+
+def delay_distribution_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each airport's served hours divide over the delay buckets."""
+    return delay_distribution(read_table(spark, data_dir, "served_hours"))
+
+
+def delay_summary_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each airport's typical and worst delays and its share of delayed hours."""
+    return delay_summary(read_table(spark, data_dir, "served_hours"))
+
+
+def cumulative_delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the weather conditions by the delay that they bring, to show which few cause most."""
+    return ranked_conditions(read_table(spark, data_dir, "served_hours"))
+
+
+def running_delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how delay accumulates from day to day under each weather condition."""
+    return running_delay(read_table(spark, data_dir, "served_hours"))
+
+
+def wind_band_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show severity and delay by band of wind speed."""
+    return wind_bands(read_table(spark, data_dir, "served_hours"))
+
+
+def wind_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how closely severity and delay follow wind speed, per airport and overall."""
+    return wind_correlation(read_table(spark, data_dir, "served_hours"))
+
+
+def wind_delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the scatter of wind against delay to a grid that can be drawn at any data size."""
+    return wind_density(read_table(spark, data_dir, "served_hours"))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precompute delay totals for every combination of the dashboard filters."""
+    return filter_cube(read_table(spark, data_dir, "served_hours"))
+
+
+def worst_airports_per_day(
+    spark: SparkSession, data_dir: str, top: int = WORST_AIRPORTS
+) -> DataFrame:
+    """Rank each day's airports by mean delay, and name the condition to blame."""
+    return worst_airports(read_table(spark, data_dir, "served_hours"), top)

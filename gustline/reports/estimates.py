@@ -16,11 +16,13 @@ QUANTILE_ACCURACY = 1000
 # A sketch with 2 ** 15 registers has a standard error of about 0.6 %.
 SKETCH_REGISTER_BITS = 15
 
+ROWS_PER_STRATUM = 25
+
 _STRATUM = ["airport_code", "delay_bucket"]
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of delay and of wind, per airport and (code null) overall."""
+def estimate_quantiles(served: DataFrame) -> DataFrame:
+    """Per airport and (code null) overall, the ``PERCENTILES`` of finite delays and winds."""
     fractions = [pct / 100 for pct in PERCENTILES]
     summaries = []
     for measure in ("delay_minutes", "wind_speed"):
@@ -34,8 +36,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")
     return (
-        read_table(spark, data_dir, "served_hours")
-        .rollup("airport_code")
+        served.rollup("airport_code")
         .agg(F.array(*summaries).alias("summaries"))
         .select("airport_code", F.inline("summaries"))
         .select("*", F.explode(by_percentile).alias("pct", "estimate"))
@@ -43,7 +44,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_airport_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_coverage(runs: DataFrame) -> DataFrame:
     """Per condition, the different airport hours in each snapshot and in all snapshots up to it.
 
     Both are HyperLogLog estimates. The running figure merges the sketches of the runs, so the
@@ -51,7 +52,7 @@ def approx_airport_hour_coverage(spark: SparkSession, data_dir: str) -> DataFram
     """
     airport_hour = F.xxhash64("airport_code", "hour")
     sketches = (
-        with_hour(at_known_airports(read_table(spark, data_dir, "curated_runs")))
+        with_hour(at_known_airports(runs))
         .groupBy("run_ts", "weather_main")
         .agg(
             F.count("*").alias("row_count"),
@@ -68,23 +69,37 @@ def approx_airport_hour_coverage(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def stratified_dashboard_sample(
-    spark: SparkSession, data_dir: str, per_stratum: int = 25, seed: int = 0
+def stratified_sample(
+    served: DataFrame, per_stratum: int = ROWS_PER_STRATUM, seed: int = 0
 ) -> DataFrame:
     """A uniform sample of up to ``per_stratum`` rows from every airport and delay bucket.
 
     Small airports and rare buckets survive, and ``sample_weight`` tells how many rows each drawn
-    row stands for. Every task keeps only its own best candidates before the shuffle.
+    row stands for. Every task keeps only its own best candidates before the shuffle. The rows
+    need a ``row_id``, which is their ticket in the draw.
     """
-    served = read_table(spark, data_dir, "served_hours")
     lottery = Window.partitionBy(*_STRATUM).orderBy(F.xxhash64(F.lit(seed), ROW_ID))
-    drawn = (
-        with_row_id(served)
-        .withColumn("place", F.row_number().over(lottery))
-        .where(F.col("place") <= per_stratum)
-    )
+    placed = served.withColumn("place", F.row_number().over(lottery))
+    drawn = placed.where(F.col("place") <= per_stratum)
     size = F.count("*")
     weights = served.groupBy(*_STRATUM).agg(
         (size / F.least(size, F.lit(per_stratum))).alias("sample_weight")
     )
     return drawn.join(weights, _STRATUM).select(*SERVING_COLUMNS, "sample_weight")
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate percentiles of delay and wind, per airport and overall, in one quick pass."""
+    return estimate_quantiles(read_table(spark, data_dir, "served_hours"))
+
+
+def approx_airport_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many different airport hours stand behind the rows of the snapshots."""
+    return estimate_coverage(read_table(spark, data_dir, "curated_runs"))
+
+
+def stratified_dashboard_sample(
+    spark: SparkSession, data_dir: str, per_stratum: int = ROWS_PER_STRATUM
+) -> DataFrame:
+    """Draw a weighted extract of the serving table that keeps small airports and rare buckets."""
+    return stratified_sample(with_row_id(read_table(spark, data_dir, "served_hours")), per_stratum)

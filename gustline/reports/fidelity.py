@@ -56,7 +56,8 @@ def _with_cumulative_shares(counts: DataFrame) -> DataFrame:
     )
     upwards = Window.partitionBy("measure", "slice").orderBy("value")
     so_far = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(offsets, ["measure", "slice"]).withColumns(
+    # A slice is a shuffle partition, so there are no more offsets than partitions and measures.
+    return sliced.join(F.broadcast(offsets), ["measure", "slice"]).withColumns(
         {
             f"{side}_share": F.try_divide(
                 F.col(f"{side}_before") + F.sum(side).over(so_far), f"{side}_total"

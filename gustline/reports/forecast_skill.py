@@ -30,13 +30,12 @@ def _readings(rows: DataFrame, entry: Column, *keep: str) -> DataFrame:
     ).dropna(subset=_SITE_HOUR)
 
 
-def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_lead(files: DataFrame) -> DataFrame:
     """The error of forecast temperature and wind by the number of hours ahead.
 
     What was observed in an hour is the mean of the current readings that documents of the same
     position report for it. A first, cheap pass collects these and skips the forecasts.
     """
-    files = read_selected_files(spark, data_dir)
     current = _readings(each_document(parse_documents(files, CURRENT_DOCUMENT)), F.col("current"))
     observed = current.groupBy(*_SITE_HOUR).agg(*(F.avg(m).alias(f"seen_{m}") for m in _MEASURES))
     forecast = _readings(hourly_entries(parse_documents(files)), F.col("entry"), "hour_pos")
@@ -59,10 +58,13 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def day_ahead_warning_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per airport, how well the forecast known a day ahead foretold the final forecast's delays."""
+def warning_skill(hours: DataFrame) -> DataFrame:
+    """Per airport, hours by whether the day-ahead and the final forecast implied a delay.
+
+    ``hours`` come from ``airport_hours``.
+    """
     return (
-        early_and_final(with_scores(read_airport_hours(spark, data_dir)), "is_delayed")
+        early_and_final(with_scores(hours), "is_delayed")
         .groupBy("airport_code")
         .agg(
             F.expr("count(*) AS hour_count"),
@@ -75,24 +77,15 @@ def day_ahead_warning_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wind_sensitivity(spark: SparkSession, data_dir: str, reach: int = WIND_JITTER) -> DataFrame:
+def wind_scenarios(scored: DataFrame, reach: int = WIND_JITTER) -> DataFrame:
     """Each airport's delays if all winds were off by a whole number of m/s, up to ``reach``."""
-    shifted = F.col("wind_speed") + F.col("wind_shift")
-    scenarios = (
-        read_scored_hours(spark, data_dir)
-        .select(
-            "airport_code",
-            "noise",
-            "wind_speed",
-            "delay_bucket",
-            (F.col("severity_score") - rules.wind_points(F.col("wind_speed"))).alias("windless"),
-        )
-        .withColumn("wind_shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-    )
+    wind, delay = F.col("wind_speed"), F.col("delay")
+    shifted = wind + F.col("wind_shift")
     severity = F.col("windless") + rules.wind_points(F.when(shifted < 0, 0.0).otherwise(shifted))
-    delay = F.col("delay")
     return (
-        scenarios.withColumn("delay", rules.delay_minutes(F.col("noise"), severity))
+        scored.withColumn("windless", F.col("severity_score") - rules.wind_points(wind))
+        .withColumn("wind_shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .withColumn("delay", rules.delay_minutes(F.col("noise"), severity))
         .groupBy("airport_code", "wind_shift")
         .agg(
             F.count("*").alias("row_count"),
@@ -101,3 +94,18 @@ def wind_sensitivity(spark: SparkSession, data_dir: str, reach: int = WIND_JITTE
             F.count_if(rules.delay_bucket(delay) != F.col("delay_bucket")).alias("changed_count"),
         )
     )
+
+
+def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the forecast hours with the readings later reported for them, by hours ahead."""
+    return error_by_lead(read_selected_files(spark, data_dir))
+
+
+def day_ahead_warning_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well the forecast known a day ahead foretold each airport's delays."""
+    return warning_skill(read_airport_hours(spark, data_dir))
+
+
+def wind_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each airport's delays would change if winds were a little weaker or stronger."""
+    return wind_scenarios(read_scored_hours(spark, data_dir))

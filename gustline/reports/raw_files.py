@@ -1,74 +1,69 @@
-"""Reports on the calls to the weather service and on the raw files that they leave."""
+"""Reports on the raw files: which are read, when they arrive and what they hold."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import from_utc_stamp, utc_date
-from gustline.functions.numeric import share_within, true_rate
+from gustline.functions.clock import SECONDS_PER_HOUR, from_utc_stamp, utc_date
+from gustline.functions.numeric import share_within
 from gustline.functions.scoring import condition_points
-from gustline.operators import calls
-from gustline.operators.airports import with_airport
-from gustline.operators.documents import flatten_hourly, hourly_entries, parse_documents
-from gustline.operators.scoring import with_scores
-from gustline.sources.landing import file_status, read_selected_files
-from gustline.sources.tables import read_table, spread
+from gustline.operators.documents import hourly_entries, parse_documents
+from gustline.operators.scoring import scored_documents
+from gustline.sources.landing import SELECTED, file_status, read_selected_files
+from gustline.sources.tables import read_table
 
 _STANDARD_NAME = r"(?:^|/)([A-Z]+)_([0-9]{8}_[0-9]{6})\.(?i:json)\z"
 
 
-def select_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw files and say which ones curation reads and why it skips the others.
+def describe_files(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``status`` and ``size_bytes``, and take standard names apart.
 
-    A name of the form ``CODE_YYYYMMDD_HHMMSS.json`` with a real UTC time is taken apart as well.
+    ``name_code`` and ``name_time`` are null unless the file is called
+    ``CODE_YYYYMMDD_HHMMSS.json`` with a real UTC time.
     """
     name_time = from_utc_stamp(F.regexp_extract("path", _STANDARD_NAME, 2))
     name_code = F.when(F.isnotnull("name_time"), F.regexp_extract("path", _STANDARD_NAME, 1))
-    return (
-        read_table(spark, data_dir, "landing_files")
-        .withColumn("name_time", name_time)
-        .select(
-            "path",
-            file_status(F.col("path"), F.col("content")).alias("status"),
-            F.octet_length("content").cast("long").alias("size_bytes"),
-            name_code.alias("name_code"),
-            "name_time",
-        )
+    return files.withColumn("name_time", name_time).select(
+        "path",
+        "modified_at",
+        file_status(F.col("path"), F.col("content")).alias("status"),
+        F.octet_length("content").cast("long").alias("size_bytes"),
+        name_code.alias("name_code"),
+        "name_time",
     )
 
 
-def fetch_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per airport and UTC day, how many calls succeeded and how the others failed."""
-    outcome = F.col("outcome")
-    good = outcome == calls.SERVED
-    responses = spread(read_table(spark, data_dir, "api_responses"), "fetch_id")
-    return (
-        calls.with_outcome(responses)
-        .select("fetch_id", "airport_code", "fetched_at", "outcome")
-        .distinct()
-        .groupBy("airport_code", utc_date("fetched_at").alias("fetch_date"))
-        .agg(
-            F.count("*").alias("call_count"),
-            F.count_if(outcome == calls.NO_ANSWER).alias("no_answer"),
-            F.count_if(outcome == calls.HTTP_ERROR).alias("http_errors"),
-            F.count_if(outcome == calls.BAD_BODY).alias("bad_bodies"),
-            F.count_if(good).alias("good_calls"),
-            true_rate(good).alias("good_rate"),
-            F.max(F.when(good, F.col("fetched_at"))).alias("last_good_at"),
+def arrival_lateness(files: DataFrame) -> DataFrame:
+    """Per UTC day of the call, how many whole hours the selected files took to arrive.
+
+    The time of the call is the one in a file's standard name; other files are left out.
+    """
+    waited = F.unix_seconds("modified_at") - F.unix_seconds("name_time")
+    histogram = (
+        describe_files(files)
+        .where((F.col("status") == SELECTED) & F.isnotnull("name_time"))
+        .groupBy(
+            utc_date("name_time").alias("fetch_date"),
+            F.greatest(F.floor(waited / SECONDS_PER_HOUR), F.lit(0)).alias("hours"),
         )
+        .agg(F.count("*").alias("files"))
+    )
+    return histogram.groupBy("fetch_date").agg(
+        F.expr("sum(files) AS file_count"),
+        F.expr("sum(IF(hours >= 1, files, 0)) AS an_hour_late"),
+        F.expr("sum(IF(hours >= 24, files, 0)) AS a_day_late"),
+        F.expr("percentile(hours, 0.99, files) AS p99_hours_late"),
+        F.expr("max(hours) AS max_hours_late"),
     )
 
 
-def hidden_weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much severity is missed because only the first of an hour's conditions is scored.
-
-    One row per first condition and worst condition, for the hours in which the two differ.
-    """
+def overlooked_conditions(files: DataFrame) -> DataFrame:
+    """Per first and worst condition of an hour, where the two differ: hours and points missed."""
     rated = F.transform(
         "entry.weather.main",
         lambda main: F.struct(condition_points(main).alias("points"), main.alias("main")),
     )
     return (
-        hourly_entries(parse_documents(read_selected_files(spark, data_dir)))
+        hourly_entries(parse_documents(files))
         .where("size(entry.weather) > 1")
         .select(rated.alias("rated"))
         .selectExpr("get(rated, 0) AS first", "array_max(rated) AS worst")
@@ -81,11 +76,10 @@ def hidden_weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def raw_to_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's delay distribution straight from the raw JSON, in a single pass."""
-    hours = with_airport(flatten_hourly(spark, data_dir), read_table(spark, data_dir, "airports"))
+def raw_delay_distribution(files: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per airport and delay bucket: the hours in ``files``, their share, delay and severity."""
     buckets = (
-        with_scores(hours)
+        scored_documents(files, airports)
         .groupBy("airport_code", "delay_bucket")
         .agg(
             F.count("*").alias("row_count"),
@@ -97,3 +91,24 @@ def raw_to_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.select(
         "airport_code", "delay_bucket", "row_count", share, "total_delay", "mean_severity"
     )
+
+
+def select_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raw files and say which ones curation reads and why it skips the others."""
+    return describe_files(read_table(spark, data_dir, "landing_files")).drop("modified_at")
+
+
+def landing_lateness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late raw files arrive, and so how long a day's figures may still change."""
+    return arrival_lateness(read_table(spark, data_dir, "landing_files"))
+
+
+def hidden_weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the severity that is missed because only an hour's first condition is scored."""
+    return overlooked_conditions(read_selected_files(spark, data_dir))
+
+
+def raw_to_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the raw JSON to each airport's delay distribution in a single pass."""
+    airports = read_table(spark, data_dir, "airports")
+    return raw_delay_distribution(read_selected_files(spark, data_dir), airports)

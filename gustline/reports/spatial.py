@@ -1,78 +1,82 @@
 """Reports that depend on how close airports lie to a position or to each other."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import hour_start
 from gustline.functions.geo import is_position
 from gustline.functions.numeric import correlation
 from gustline.operators.airports import POSITION, sites
-from gustline.operators.components import with_component
-from gustline.operators.proximity import within_distance
-from gustline.operators.runs import hour_streak
+from gustline.operators.proximity import NEIGHBOUR_DISTANCE_M, within_distance
 from gustline.operators.served import real_rows, with_hour
 from gustline.sources.tables import read_table
-from gustline.sources.workspace import materialize
 
-NEIGHBOUR_DISTANCE_M = 50_000
 RECOVERY_DISTANCE_M = 5_000
-STORM_SEVERITY = 40
 
-_SITE_HOUR = [*POSITION, "hour"]
 
+def _nearest(code: str) -> Column:
+    """Aggregate: ``metres`` and ``code`` of the nearest candidate.
 
-def nearest_airport_recovery(
-    spark: SparkSession, data_dir: str, metres: float = RECOVERY_DISTANCE_M
-) -> DataFrame:
-    """The likely airport of each position that matches none exactly, such as a rounded one.
-
-    That is the nearest airport within ``metres``; code and distance are null if there is none.
+    Distances that agree to the micrometre are a tie, which the smallest code wins.
     """
+    return F.min(F.struct(F.round("distance_m", 6).alias("metres"), F.col(code).alias("code")))
+
+
+def _neighbours(airports: DataFrame, metres: float) -> DataFrame:
+    """Each ``airport_a`` with every other ``airport_b`` within ``metres``."""
+    return (
+        within_distance(airports, airports, metres)
+        .selectExpr("airport_code AS airport_a", "other_airport_code AS airport_b", "distance_m")
+        .where("airport_a != airport_b")
+    )
+
+
+def _worst_of_each_hour(served: DataFrame, side: str) -> DataFrame:
+    """One real row per airport and ``hour``, its other columns named for one side of a pair."""
+    return (
+        with_hour(real_rows(served))
+        .groupBy(F.col("airport_code").alias(f"airport_{side}"), "hour")
+        .agg(
+            F.max("severity_score").alias(f"severity_{side}"),
+            F.max("delay_minutes").alias(f"delay_{side}"),
+            F.bool_or("is_delayed").alias(f"delayed_{side}"),
+        )
+    )
+
+
+def nearest_airports(
+    hours: DataFrame, airports: DataFrame, metres: float = RECOVERY_DISTANCE_M
+) -> DataFrame:
+    """Each position that matches no airport, with the nearest one within ``metres`` or nulls."""
     on_earth = is_position(F.col("lat"), F.col("lon"))
-    airports = sites(read_table(spark, data_dir, "airports").where(on_earth))
+    known = sites(airports.where(on_earth))
     unmatched = (
-        read_table(spark, data_dir, "weather_hours")
-        .where(on_earth)
+        hours.where(on_earth)
         .groupBy(*POSITION)
         .agg(F.count("*").alias("row_count"))
-        .join(airports, POSITION, "anti")
+        .join(known, POSITION, "anti")
     )
-    # Distances that agree to the micrometre are a tie, which the smallest code wins.
     nearest = (
-        within_distance(unmatched, airports, metres)
+        within_distance(unmatched, known, metres)
         .groupBy(*POSITION, "row_count")
-        .agg(F.expr("min(struct(round(distance_m, 6) AS metres, other_airport_code)) AS best"))
+        .agg(_nearest("other_airport_code").alias("best"))
     )
     return unmatched.join(nearest, [*POSITION, "row_count"], "left").selectExpr(
         *POSITION,
         "row_count",
-        "best.other_airport_code AS nearest_code",
+        "best.code AS nearest_code",
         "CAST(round(best.metres) AS int) AS distance_m",
     )
 
 
-def neighbour_delay_overlap(
-    spark: SparkSession, data_dir: str, metres: float = NEIGHBOUR_DISTANCE_M
+def delay_overlap(
+    served: DataFrame, airports: DataFrame, metres: float = NEIGHBOUR_DISTANCE_M
 ) -> DataFrame:
-    """How often two airports within ``metres`` are delayed in the same hour.
-
-    Neighbours that are mostly delayed together are of little use as each other's alternate.
-    """
-    airports = read_table(spark, data_dir, "airports")
-    pairs = (
-        within_distance(airports, airports, metres)
-        .selectExpr("airport_code AS airport_a", "other_airport_code AS airport_b")
-        .where("airport_a < airport_b")
+    """Per pair of airports within ``metres``: their shared hours, by how many were delayed."""
+    pairs = _neighbours(airports, metres).where("airport_a < airport_b").drop("distance_m")
+    shared = pairs.join(_worst_of_each_hour(served, "a"), "airport_a").join(
+        _worst_of_each_hour(served, "b"), ["airport_b", "hour"]
     )
-    hourly = (
-        with_hour(real_rows(read_table(spark, data_dir, "served_hours")))
-        .groupBy("airport_code", "hour")
-        .agg(F.max("severity_score"), F.bool_or("is_delayed"))
-    )
-    shared = pairs.join(
-        hourly.toDF("airport_a", "hour", "severity_a", "delayed_a"), "airport_a"
-    ).join(hourly.toDF("airport_b", "hour", "severity_b", "delayed_b"), ["airport_b", "hour"])
-
     # A row of nulls for every pair keeps those without shared hours; aggregates skip it.
     return (
         shared.unionByName(pairs, allowMissingColumns=True)
@@ -86,72 +90,45 @@ def neighbour_delay_overlap(
     )
 
 
-def _site_spells(cells: DataFrame) -> DataFrame:
-    """One row per site and severe hour, with one ``node`` for each unbroken spell of them."""
-    spell = Window.partitionBy(*POSITION, "spell").orderBy("hour")
+def alternates(
+    served: DataFrame, airports: DataFrame, metres: float = NEIGHBOUR_DISTANCE_M
+) -> DataFrame:
+    """Per delayed airport hour, the nearest airport within ``metres`` that is on time, if any is.
+
+    An hour is on time if it has real rows and none of them is delayed. ``alternate_count`` tells
+    how many neighbours would do.
+    """
+    delayed = _worst_of_each_hour(served, "a").where("delayed_a")
+    on_time = _worst_of_each_hour(served, "b").where("NOT delayed_b")
     return (
-        cells.select(*_SITE_HOUR)
-        .distinct()
-        .withColumn("spell", hour_streak(*POSITION))
-        .withColumn("serial", F.monotonically_increasing_id())
+        delayed.join(_neighbours(airports, metres), "airport_a")
+        .join(on_time, ["airport_b", "hour"])
+        .groupBy("airport_a", "hour", "delay_a")
+        .agg(_nearest("airport_b").alias("best"), F.count("*").alias("alternate_count"))
         .select(
-            *_SITE_HOUR,
-            F.first("serial").over(spell).alias("node"),
-            (F.row_number().over(spell) == 1).alias("opens"),
+            F.col("airport_a").alias("airport_code"),
+            hour_start(F.col("hour")).alias("hour_utc"),
+            F.col("delay_a").alias("delay_minutes"),
+            F.col("best.code").alias("alternate_code"),
+            F.round("best.metres").cast("int").alias("distance_m"),
+            "alternate_count",
         )
     )
 
 
-def _touching_spells(spells: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Spells of two neighbours touch if the later one opens during or just after the other."""
-    probes = (
-        spells.where("opens")
-        .join(neighbours, POSITION)
-        .selectExpr(
-            "node AS a",
-            "other_lat AS lat",
-            "other_lon AS lon",
-            "explode(array(hour - 1, hour)) AS hour",
-        )
-    )
-    return probes.join(spells, _SITE_HOUR).selectExpr("a", "node AS b")
+def nearest_airport_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the likely airport of each position that matches none exactly, such as a rounded one."""
+    hours = read_table(spark, data_dir, "weather_hours")
+    return nearest_airports(hours, read_table(spark, data_dir, "airports"))
 
 
-def storm_systems(
-    spark: SparkSession,
-    data_dir: str,
-    min_severity: int = STORM_SEVERITY,
-    metres: float = NEIGHBOUR_DISTANCE_M,
-) -> DataFrame:
-    """Group severe airport hours into weather systems, and total the delay of each system.
+def neighbour_delay_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often nearby airports are delayed together, and so cannot relieve each other."""
+    served = read_table(spark, data_dir, "served_hours")
+    return delay_overlap(served, read_table(spark, data_dir, "airports"))
 
-    Two such hours touch if they are at most one hour and ``metres`` apart, and a system is all
-    that is linked by a chain of them. Hours at one site are first merged into spells, which
-    leaves a much smaller graph to search.
-    """
-    airports = read_table(spark, data_dir, "airports")
-    severe = (
-        with_hour(real_rows(read_table(spark, data_dir, "served_hours")))
-        .where(F.col("severity_score") >= min_severity)
-        .groupBy("airport_code", "hour")
-        .agg(F.max("delay_minutes").alias("delay"))
-    )
-    cells = materialize(severe.join(airports, "airport_code"), "storm-cells")
-    spells = materialize(_site_spells(cells), "storm-spells")
 
-    positions = airports.select(*POSITION).distinct()
-    edges = _touching_spells(spells, within_distance(positions, positions, metres))
-    return (
-        cells.join(with_component(spells, edges), _SITE_HOUR)
-        .groupBy("component")
-        .agg(
-            hour_start(F.min("hour")).alias("first_hour"),
-            F.min_by("airport_code", F.struct("hour", "airport_code")).alias("first_airport"),
-            hour_start(F.max("hour")).alias("last_hour"),
-            F.count("*").alias("cell_count"),
-            F.count_distinct("airport_code").alias("airport_count"),
-            F.sum("delay").alias("total_delay"),
-            F.max("delay").alias("peak_delay"),
-        )
-        .drop("component")
-    )
+def diversion_alternates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, for each delayed airport hour, the nearest neighbour that could take its flights."""
+    served = read_table(spark, data_dir, "served_hours")
+    return alternates(served, read_table(spark, data_dir, "airports"))

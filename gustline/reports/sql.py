@@ -30,6 +30,14 @@ FROM (SELECT *, regexp_extract(path, '(?:^|/)([A-Z]+)_([0-9]{8}_[0-9]{6})[.](?i:
              try_strptime(parts['digits'], '%Y%m%d_%H%M%S') AS stamp
       FROM landing_files)"""
 
+LANDING_LATENESS_BY_DAY = f"""
+SELECT {shared.utc_date("name_time")} AS fetch_date, count(*) AS file_count,
+       count(*) FILTER (waited >= 1) AS an_hour_late, count(*) FILTER (waited >= 24) AS a_day_late,
+       quantile_cont(waited, 0.99) AS p99_hours_late, max(waited)::BIGINT AS max_hours_late
+FROM (SELECT *, greatest(floor((epoch(modified_at) - epoch(name_time)) / 3600), 0) AS waited
+      FROM ({SELECT_LANDING_FILES}) JOIN landing_files USING (path))
+WHERE status = 'selected' AND name_time IS NOT NULL GROUP BY ALL"""
+
 LANDING_SCHEMA_DRIFT = f"""
 WITH RECURSIVE walk AS (
     SELECT path, modified_at, NULL::VARCHAR AS field_path, document AS node
@@ -60,6 +68,14 @@ SELECT airport_code, {shared.utc_date("fetched_at")} AS fetch_date, count(*) AS
        max(fetched_at) FILTER (outcome = 'served') AS last_good_at
 FROM ({shared.CALL_ROWS}) GROUP BY ALL"""
 
+AIRPORTS_DUE_FOR_FETCH = f"""
+SELECT airport_code, lat, lon, max(fetched_at) AS last_call_at,
+       max(fetched_at) FILTER (outcome = 'served') AS last_good_at
+FROM airports LEFT JOIN ({shared.CALL_ROWS}) USING (airport_code)
+GROUP BY airport_code, lat, lon
+HAVING last_good_at IS NULL
+    OR last_good_at < (SELECT max(fetched_at) FROM api_responses) - INTERVAL 6 HOURS"""
+
 HIDDEN_WEATHER_CONDITIONS = f"""
 WITH conditions AS (
     SELECT path, doc_pos, hour_pos, entry ->> '$.weather[0].main' AS first_main,
@@ -114,7 +130,8 @@ readings AS (
     FROM served_hours WHERE data_source IN ('real_api', 'synthetic')),
 shares AS (
     SELECT *, sum(is_real::INT) OVER up_to / nullif(sum(is_real::INT) OVER whole, 0)
-              - sum(1 - is_real::INT) OVER up_to / nullif(sum(1 - is_real::INT) OVER whole, 0) AS gap
+              - sum(1 - is_real::INT) OVER up_to / nullif(sum(1 - is_real::INT) OVER whole, 0)
+              AS gap
     FROM readings WHERE isfinite(x)
     WINDOW whole AS (PARTITION BY measure), up_to AS (PARTITION BY measure ORDER BY x))
 SELECT measure, count(x) FILTER (is_real) AS real_count,
@@ -331,6 +348,18 @@ SELECT airport_a, airport_b, count(delays) AS shared_hours,
        {_correlation("severity_a", "severity_b")} AS severity_corr
 FROM pairs LEFT JOIN shared USING (airport_a, airport_b) GROUP BY ALL"""
 
+DIVERSION_ALTERNATES = f"""
+WITH hourly AS (
+    FROM (SELECT airport_code, hour_no, max(delay_minutes) AS delay, bool_or(is_delayed) AS delayed
+          FROM ({_REAL_AIRPORT_HOUR_ROWS}) GROUP BY ALL)
+    JOIN airports USING (airport_code))
+SELECT a.airport_code, to_timestamp(a.hour_no * 3600) AS hour_utc, a.delay AS delay_minutes,
+       first(b.airport_code ORDER BY round({_DISTANCE_A_TO_B}, 6), b.airport_code)
+           AS alternate_code,
+       round(min({_DISTANCE_A_TO_B}))::INT AS distance_m, count(*) AS alternate_count
+FROM hourly a JOIN hourly b ON a.hour_no = b.hour_no AND {_DISTANCE_A_TO_B} <= 50000
+WHERE a.delayed AND NOT b.delayed GROUP BY ALL"""
+
 STORM_SYSTEMS = f"""
 WITH RECURSIVE cells AS (
     SELECT *, row_number() OVER (ORDER BY hour_no, airport_code) AS id

@@ -16,49 +16,45 @@ from gustline.operators.scoring import read_scored_hours
 from gustline.operators.served import real_airport_hours, with_hour
 from gustline.sources.tables import read_table
 
+MAX_FILL_SPAN_HOURS = 12
+ROLLING_HOURS = 24
 
-def local_hour_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def delay_by_local_hour(scored: DataFrame) -> DataFrame:
     """Delay per airport and hour on the local clock; null stands for a missing time or zone."""
-    clock_hour = local_hour(spark, "obs_time_utc", "timezone")
+    clock_hour = local_hour(scored.sparkSession, "obs_time_utc", "timezone")
+    return scored.groupBy("airport_code", clock_hour.alias("local_hour")).agg(
+        F.count("*").alias("row_count"),
+        F.avg("delay_minutes").alias("mean_delay"),
+        true_rate("is_delayed").alias("delayed_rate"),
+    )
+
+
+def _open_stretches(covered: DataFrame) -> DataFrame:
+    """Per site, the covered hours ``since`` and ``until`` around each hole; null at either end."""
+    in_time = Window.partitionBy(*POSITION).orderBy("hour")
+    before = F.expr("struct(previous AS since, hour AS until)")
+    after = F.expr("struct(hour AS since, next AS until)")
+    stretches = F.when(F.isnull("next"), F.array(before, after)).otherwise(F.array(before))
     return (
-        read_scored_hours(spark, data_dir)
-        .groupBy("airport_code", clock_hour.alias("local_hour"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg("delay_minutes").alias("mean_delay"),
-            true_rate("is_delayed").alias("delayed_rate"),
-        )
+        covered.withColumn("previous", F.lag("hour").over(in_time))
+        .withColumn("next", F.lead("hour").over(in_time))
+        .select(*POSITION, F.inline(stretches))
+        .where("since IS NULL OR until IS NULL OR until - since > 1")
     )
 
 
-def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of hours for which an airport has no forecast.
+def forecast_gaps(hours: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per airport, each longest run of hours without a forecast.
 
     The period runs from the first to the last hour that any airport has. Airports that share a
     position share its forecasts, and an airport without any has one gap over the whole period.
     """
-    airports = read_table(spark, data_dir, "airports")
-    covered = (
-        with_hour(read_table(spark, data_dir, "weather_hours"))
-        .select(*POSITION, "hour")
-        .distinct()
-        .join(positioned(airports), POSITION, "semi")
-    )
-    # A stretch lies between two covered hours of a site; null stands for an end of the period.
-    in_time = Window.partitionBy(*POSITION).orderBy("hour")
-    before, after = "struct(previous AS since, hour AS until)", "struct(hour AS since, next AS until)"
-    stretches = (
-        covered.withColumns(
-            {"previous": F.lag("hour").over(in_time), "next": F.lead("hour").over(in_time)}
-        )
-        .selectExpr(
-            *POSITION, f"inline(IF(next IS NULL, array({before}, {after}), array({before})))"
-        )
-        .where("since IS NULL OR until IS NULL OR until - since > 1")
-    )
+    site_hours = with_hour(hours).select(*POSITION, "hour").distinct()
+    covered = site_hours.join(positioned(airports), POSITION, "semi")
     period = covered.selectExpr("struct(min(hour) AS first, max(hour) AS last)").scalar()
     gaps = (
-        airports.join(stretches, POSITION, "left")
+        airports.join(_open_stretches(covered), POSITION, "left")
         .withColumn("period", period)
         .selectExpr(
             "airport_code",
@@ -74,10 +70,10 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delay_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's unbroken spells of delayed real hours, with their length and first peak."""
+def delayed_spells(served: DataFrame) -> DataFrame:
+    """Per airport, each longest run of delayed real hours, with its length and first peak."""
     delayed_hours = (
-        real_airport_hours(read_table(spark, data_dir, "served_hours"))
+        real_airport_hours(served)
         .where("is_delayed")
         .groupBy("airport_code", "hour")
         .agg(F.max("delay_minutes").alias("delay"))
@@ -96,37 +92,37 @@ def delay_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_delay_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's hourly real delay with its trailing 24-hour mean and peak severity.
+def rolling_delay(served: DataFrame, window_hours: int = ROLLING_HOURS) -> DataFrame:
+    """Per airport and hour: the mean real delay, its trailing mean and the trailing peak severity.
 
     Every hour weighs the same however many forecasts it has, and missing hours are not zeros.
     """
     hourly = (
-        real_airport_hours(read_table(spark, data_dir, "served_hours"))
+        real_airport_hours(served)
         .groupBy("airport_code", "hour")
         .agg(F.avg("delay_minutes").alias("hour_delay"), F.max("severity_score").alias("peak"))
     )
-    last_day = Window.partitionBy("airport_code").orderBy("hour").rangeBetween(-23, 0)
+    trailing = Window.partitionBy("airport_code").orderBy("hour").rangeBetween(1 - window_hours, 0)
     return hourly.select(
         "airport_code",
         hour_start(F.col("hour")).alias("hour_utc"),
         "hour_delay",
-        F.count("*").over(last_day).cast("int").alias("hours_present"),
-        F.avg("hour_delay").over(last_day).alias("rolling_delay"),
-        F.max("peak").over(last_day).alias("rolling_peak"),
+        F.count("*").over(trailing).cast("int").alias("hours_present"),
+        F.avg("hour_delay").over(trailing).alias("rolling_delay"),
+        F.max("peak").over(trailing).alias("rolling_peak"),
     )
 
 
-def fill_missing_wind(spark: SparkSession, data_dir: str, max_span_hours: int = 12) -> DataFrame:
-    """Estimate the unusable winds in each airport's series of newest forecasts.
+def interpolated_winds(hours: DataFrame, max_span_hours: int = MAX_FILL_SPAN_HOURS) -> DataFrame:
+    """An estimate for each airport hour whose newest forecast has no usable wind.
 
-    The estimate lies on the line between the nearest usable winds before and after the hour, and
-    is null if these are more than ``max_span_hours`` apart.
+    It lies on the line between the nearest usable winds before and after the hour, and is null
+    if these are more than ``max_span_hours`` apart. ``hours`` come from ``airport_hours``.
     """
     wind = F.col("wind_speed")
     usable = F.when(is_finite(wind) & (wind >= 0), F.struct("hour", wind.alias("wind")))
     series = (
-        latest_forecasts(read_airport_hours(spark, data_dir), ["wind_speed"])
+        latest_forecasts(hours, ["wind_speed"])
         .withColumn("hour", hour_number("hour_utc"))
         .withColumn("usable", usable)
     )
@@ -150,3 +146,31 @@ def fill_missing_wind(spark: SparkSession, data_dir: str, max_span_hours: int =
         hour_start(F.col("after.hour")).alias("after_hour"),
         F.when(span <= max_span_hours, estimate).alias("filled_wind"),
     )
+
+
+def local_hour_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at which local times of day each airport is most prone to delay."""
+    return delay_by_local_hour(read_scored_hours(spark, data_dir))
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of hours for which an airport has no forecast at all."""
+    hours = read_table(spark, data_dir, "weather_hours")
+    return forecast_gaps(hours, read_table(spark, data_dir, "airports"))
+
+
+def delay_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each airport's unbroken spells of delayed hours."""
+    return delayed_spells(read_table(spark, data_dir, "served_hours"))
+
+
+def rolling_delay_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each airport an hourly series of delay with its mean over the last 24 hours."""
+    return rolling_delay(read_table(spark, data_dir, "served_hours"))
+
+
+def fill_missing_wind(
+    spark: SparkSession, data_dir: str, max_span_hours: int = MAX_FILL_SPAN_HOURS
+) -> DataFrame:
+    """Estimate the missing winds, which scoring would misjudge, from the hours around them."""
+    return interpolated_winds(read_airport_hours(spark, data_dir), max_span_hours)

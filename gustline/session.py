@@ -35,3 +35,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings, for plans that run after the call returns."""
+    copy = spark.newSession()
+    initial = copy.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value:
+            copy.conf.set(key, value)
+    return copy

@@ -1,6 +1,9 @@
 """A table that a stream upserts into, rewriting only the days that each batch touches."""
 
-from collections.abc import Callable
+import json
+import math
+import posixpath
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from gustline.functions.clock import utc_date
 from gustline.sources import storage
-from gustline.sources.versions import Versions, read_folders
+from gustline.sources.tables import read_folders
+from gustline.sources.versions import Versions
 from gustline.sources.workspace import cached
 
 _DAY = "day"
+_INDEX_FILE = "_days.json"
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,7 @@ class DailyTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read_days()
+        return self._read(self._day_folders().values())
 
     def upsert(
         self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -41,26 +46,40 @@ class DailyTable:
         was written, with any columns that ``merge`` added.
         """
         day = utc_date(self.time_column).cast("string").alias(_DAY)
+        folders = self._day_folders(before=batch_id)
         with cached(changes):
             touched = {row[_DAY] for row in changes.select(day).distinct().collect()}
-            merged = merge(self._read_days(touched, before=batch_id), changes)
+            merged = merge(self._read(folders[name] for name in touched & folders.keys()), changes)
             by_day = merged.select("*", day).hint("rebalance", _DAY)
-            folder = self._versions.write(by_day, batch_id, partition_by=[_DAY])
-        return read_folders(self.spark, [folder], merged.schema).drop(_DAY)
+            version = self._versions.write(by_day, batch_id, partition_by=[_DAY])
+        index = json.dumps(folders | self._days_of(version))
+        storage.write_text(self.spark, storage.join(version, _INDEX_FILE), index)
+        return read_folders(self.spark, [version], merged.schema).drop(_DAY)
 
     @property
     def _versions(self) -> Versions:
         return Versions(self.spark, self.root)
 
-    def _read_days(self, days: set[str] | None = None, before: int | None = None) -> DataFrame:
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return read_folders(self.spark, [storage.join(self.root, f) for f in folders], self.schema)
+
+    def _days_of(self, version: str) -> dict[str, str]:
+        """The days that one version holds, each with its folder relative to ``root``."""
+        prefix = f"{_DAY}="
+        return {
+            name.removeprefix(prefix): storage.join(posixpath.basename(version), name)
+            for name in storage.child_names(self.spark, version)
+            if name.startswith(prefix)
+        }
+
+    def _day_folders(self, before: float = math.inf) -> dict[str, str]:
+        """Where each day's rows are. The search ends at the first version that has its index."""
         folders: dict[str, str] = {}
         for number, version in self._versions.newest_first():
-            if folders.keys() == days:
-                break
-            if before is not None and number >= before:
+            if number >= before:
                 continue
-            for name in storage.child_names(self.spark, version):
-                column, _, day = name.partition("=")
-                if column == _DAY and (days is None or day in days):
-                    folders.setdefault(day, storage.join(version, name))
-        return read_folders(self.spark, list(folders.values()), self.schema)
+            index = storage.join(version, _INDEX_FILE)
+            if storage.exists(self.spark, index):
+                return json.loads(storage.read_text(self.spark, index)) | folders
+            folders = self._days_of(version) | folders
+        return folders

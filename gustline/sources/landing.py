@@ -2,22 +2,27 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gustline import schema
+from gustline.session import session_with
 from gustline.sources import storage
 from gustline.sources.named_files import write_named_files
-from gustline.sources.tables import read_table, spread
+from gustline.sources.tables import no_rows, read_table, spread
 
 RAW_PREFIX = "raw/onecall/"
 SELECTED = "selected"
 
+# By default a stream skips a late file that is a week older than the newest.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*{.,%2E}[jJ][sS][oO][nN]"}
 
-# Spark reckons 4 MB for opening a file and so puts only 32 raw files of 10 KB into a split.
-_SPLITS_PER_TASK = 128
+# Spark reckons 4 MB for opening a file, and would give a task only 32 raw files of 10 KB.
+_OPEN_COST_BYTES = 32 << 10
 
 # A name is stored percent-encoded if it has '%', ':' or anything but printable ASCII, which
 # Hadoop paths or a JVM's locale may be unable to address.
@@ -77,35 +82,30 @@ class LandingZone:
     def read(self) -> DataFrame:
         """The non-empty JSON files under the raw prefix, sub-folders included."""
         if not storage.exists(self.spark, self._raw_folder):
-            return self.spark.createDataFrame([], schema.RAW_FILES)
-        reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA)
-        scan = reader.options(**_FILE_OPTIONS).load(self._raw_folder)
-        tasks = max(self._cores, scan.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-        return self._as_rows(scan).coalesce(tasks)
+            return no_rows(self.spark, schema.RAW_FILES)
+        return self._load(self._small_file_session().read)
 
     def read_stream(self, max_files_per_batch: int) -> DataFrame:
         """The files of ``read`` as a stream, each once, when it arrives."""
         storage.make_folder(self.spark, self._raw_folder)
-        scan = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_FILE_SCHEMA)
-            .options(**_FILE_OPTIONS)
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            # By default Spark would skip a restored file that is a week older than the newest.
-            .option("maxFileAge", "36500d")
-            .load(self._raw_folder)
-        )
-        return self._as_rows(scan).coalesce(self._cores)
+        reader = self._small_file_session().readStream.options(**FILES_OF_ANY_AGE)
+        return self._load(reader.option("maxFilesPerTrigger", max_files_per_batch))
 
     @property
     def _raw_folder(self) -> str:
         return storage.join(self.root, RAW_PREFIX)
 
-    @property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
-
-    def _as_rows(self, scan: DataFrame) -> DataFrame:
+    def _small_file_session(self) -> SparkSession:
+        cores = self.spark.sparkContext.defaultParallelism
+        settings = {
+            "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+            # A stream would otherwise start one task for every file, just to look it up.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        }
+        return session_with(self.spark, settings)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        scan = reader.load(self._raw_folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
         root = storage.join(storage.qualified(self.spark, self.root), "")
         return scan.where(F.col("length") > 0).select(
             _given_name(F.substr("path", F.lit(len(root) + 1))).alias("path"),

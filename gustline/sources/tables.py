@@ -41,6 +41,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, storage.join(data_dir, f"{name}.parquet"), name)
 
 
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], columns: StructType | str
+) -> DataFrame:
+    """The rows of some Parquet folders; no rows if there are no folders."""
+    return spark.read.schema(columns).parquet(*folders) if folders else no_rows(spark, columns)
+
+
+def read_if_present(spark: SparkSession, folder: str, columns: StructType | str) -> DataFrame:
+    """The rows of a Parquet folder that a job has perhaps not begun to write yet."""
+    return read_folders(spark, [folder] if storage.exists(spark, folder) else [], columns)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: StructType | str) -> DataFrame:
     """A few rows as a table whose size Spark knows, and which needs no Python tasks to read."""
     columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
@@ -48,6 +60,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], columns: StructType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def no_rows(spark: SparkSession, columns: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    return spark.createDataFrame([], columns).limit(0)
+
+
 def default_airports(spark: SparkSession) -> DataFrame:
     """``DEFAULT_AIRPORTS`` as a table."""
     return small_table(spark, DEFAULT_AIRPORTS, schema.AIRPORTS)
@@ -62,9 +79,9 @@ def with_row_id(scan: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; leave larger scans alone.
+    """Deal out a scan that would leave most cores idle; leave larger scans alone.
 
     JSON compresses so well that one small split can hold a great deal of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)

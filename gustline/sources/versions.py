@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gustline.sources import storage
+from gustline.sources.tables import read_folders
 
 _FOLDER_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
@@ -64,12 +65,3 @@ class Versions:
     def read_all(self, schema: StructType | str) -> DataFrame:
         """The content where each version adds to those before."""
         return read_folders(self.spark, [folder for _, folder in self.newest_first()], schema)
-
-
-def read_folders(
-    spark: SparkSession, folders: Sequence[str], schema: StructType | str
-) -> DataFrame:
-    """The rows of some Parquet folders; no rows if there are no folders."""
-    if not folders:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*folders)

@@ -5,13 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gustline import schema
-from gustline.operators.airports import with_airport
-from gustline.operators.documents import flatten, parse_documents
-from gustline.operators.scoring import with_scores
-from gustline.sources import storage
+from gustline.operators.scoring import scored_documents
 from gustline.sources.landing import LandingZone
-from gustline.sources.tables import read_table
-from gustline.sources.versions import read_folders
+from gustline.sources.tables import read_if_present, read_table
 from gustline.sources.workspace import new_folder
 from gustline.streaming.replay import replay_files
 from gustline.streaming.runtime import StreamJob
@@ -27,15 +23,13 @@ class LandingCuration(StreamJob):
 
     def start(self, zone: LandingZone, airports: DataFrame) -> StreamingQuery:
         """Watch ``zone``. A corrupt file gives no rows and does not stop the job."""
-        hours = flatten(parse_documents(zone.read_stream(MAX_FILES_PER_BATCH)), "path")
-        rows = schema.to_serving(with_scores(with_airport(hours, airports)), *_ORIGIN.fieldNames())
+        hours = scored_documents(zone.read_stream(MAX_FILES_PER_BATCH), airports, "path")
+        rows = schema.to_serving(hours, *_ORIGIN.fieldNames())
         return self._start(rows.writeStream.format("parquet").option("path", self._path("hours")))
 
     def read(self) -> DataFrame:
         """The curated hours so far, each with its file and its place in it."""
-        folder = self._path("hours")
-        started = storage.exists(self.spark, folder)
-        return read_folders(self.spark, [folder] if started else [], _STORED)
+        return read_if_present(self.spark, self._path("hours"), _STORED)
 
 
 def stream_curate_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ class FeedOutages(StreamJob):
     def start(self, responses: DataFrame) -> StreamingQuery:
         """Replace the stored list after each batch of ``responses``."""
         called = F.unix_micros("fetched_at")
-        succeeded = F.when(F.col("outcome") == calls.SERVED, called)
+        succeeded = F.when(calls.is_served(), called)
         slots = (
             calls.with_outcome(responses)
             .groupBy("airport_code", F.floor(called / self._max_micros).alias("slot"))
@@ -60,12 +60,12 @@ class FeedOutages(StreamJob):
 
     def _store(self, slots: DataFrame, batch_id: int) -> None:
         with cached(slots):
-            latest_call = slots.agg(F.max("last_call")).first()[0]
+            latest_call = F.lit(slots.agg(F.max("last_call")).first()[0])
             in_time = Window.partitionBy("airport_code").orderBy("slot")
             outages = (
                 slots.where("last_good IS NOT NULL")
                 .withColumn("resumed", F.lead("first_good").over(in_time))
-                .withColumn("silent", F.coalesce("resumed", F.lit(latest_call)) - F.col("last_good"))
+                .withColumn("silent", F.coalesce("resumed", latest_call) - F.col("last_good"))
                 .where(F.col("silent") > self._max_micros)
                 .selectExpr(
                     "airport_code",

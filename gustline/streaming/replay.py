@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustline.sources import storage
 from gustline.sources.landing import LandingZone
-from gustline.sources.tables import ROW_ID, read_table, with_row_id
+from gustline.sources.tables import read_table
 from gustline.sources.workspace import new_folder
 from gustline.streaming.runtime import watch_folder
 
@@ -22,11 +22,16 @@ DELIVERIES = 3
 def replay_table(
     scan: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
 ) -> None:
-    """Feed all rows of a Parquet scan to the job that ``start`` starts, in no order of time."""
+    """Feed all rows of a Parquet scan to the job that ``start`` starts, in their stored order.
+
+    Each delivery brings the next stretch of every file, so rows that came late come late again.
+    """
     spark = scan.sparkSession
+    place = F.col("_metadata.row_index")
+    last_place = scan.agg(F.max(place)).first()[0] or 0
     waiting, inbox = new_folder(spark, "deliveries"), new_folder(spark, "inbox")
-    dealt = with_row_id(scan).withColumn("delivery", F.pmod(ROW_ID, F.lit(deliveries)))
-    dealt.drop(ROW_ID).write.partitionBy("delivery").parquet(waiting)
+    dealt = scan.withColumn("delivery", F.floor(place * deliveries / (last_place + 1)))
+    dealt.write.partitionBy("delivery").parquet(waiting)
 
     stream = watch_folder(spark, inbox, scan.schema)
     for number in range(deliveries):

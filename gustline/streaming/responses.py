@@ -7,9 +7,7 @@ from pyspark.sql.types import StructType
 
 from gustline import schema
 from gustline.operators import calls
-from gustline.operators.airports import with_airport
-from gustline.operators.documents import flatten, parse_documents
-from gustline.operators.scoring import with_scores
+from gustline.operators.scoring import scored_documents
 from gustline.sources.tables import read_table
 from gustline.sources.versions import Versions
 from gustline.sources.workspace import cached, new_folder
@@ -27,13 +25,11 @@ class ResponseFeed(StreamJob):
 
         def store(batch: DataFrame, batch_id: int) -> None:
             with cached(calls.with_outcome(batch)) as judged:
-                is_good = F.col("outcome") == calls.SERVED
-                self._table("quarantine").write(judged.where(~is_good), batch_id)
-                good = judged.where(is_good).selectExpr("fetch_id", "outcome", "body AS content")
-                hours = with_airport(flatten(parse_documents(good), "fetch_id"), airports)
-                rows = schema.to_serving(with_scores(hours), "fetch_id")
-                self._table("hours").write(rows, batch_id)
-                self._table("accepted").write(good.drop("content"), batch_id)
+                self._table("quarantine").write(judged.where(~calls.is_served()), batch_id)
+                good = judged.where(calls.is_served()).withColumnRenamed("body", "content")
+                hours = scored_documents(good, airports, "fetch_id")
+                self._table("hours").write(schema.to_serving(hours, "fetch_id"), batch_id)
+                self._table("accepted").write(good.select("fetch_id", "outcome"), batch_id)
 
         return self._start(responses.dropDuplicates(["fetch_id"]).writeStream.foreachBatch(store))
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from gustline.session import session_settings
 from gustline.sources import storage
+from gustline.sources.landing import FILES_OF_ANY_AGE
 
 # Bounds a batch, and with it the rows of any one key that a stateful task can receive at once.
 MAX_BYTES_PER_BATCH = 8 << 30
@@ -18,6 +19,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This statistic costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -25,7 +28,7 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     """The Parquet files that arrive in ``folder`` or below it, as a stream."""
     storage.make_folder(spark, folder)
     reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d"
+        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH, **FILES_OF_ANY_AGE
     )
     return reader.parquet(folder)
 
@@ -48,12 +51,6 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self._path("progress")).trigger(**trigger)
-        # Spark would otherwise start one task for every file of a batch, just to look it up.
-        listing = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                self.spark.sparkContext.defaultParallelism
-            )
-        }
         # A query copies the session's settings when it starts.
-        with session_settings(self.spark, _STATE_SETTINGS | listing):
+        with session_settings(self.spark, _STATE_SETTINGS):
             return writer.start()

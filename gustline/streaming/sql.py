@@ -46,6 +46,7 @@ SELECT airport_code, last_good_at, resumed_at, silent // 1000000 AS silent_secon
 FROM (SELECT *, epoch_us(coalesce(resumed_at, (SELECT max(fetched_at) FROM api_responses)))
                 - epoch_us(last_good_at) AS silent
       FROM (SELECT airport_code, fetched_at AS last_good_at,
-                   lead(fetched_at) OVER (PARTITION BY airport_code ORDER BY fetched_at) AS resumed_at
+                   lead(fetched_at) OVER (PARTITION BY airport_code ORDER BY fetched_at)
+                       AS resumed_at
             FROM ({shared.CALL_ROWS}) WHERE outcome = 'served'))
 WHERE silent > 12 * 3600000000"""

@@ -163,7 +163,7 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
     found = records(actual) if isinstance(actual, DataFrame) else actual
     assert len(found) == len(expected)
     floats = {name for row in found + expected for name in row if isinstance(row[name], float)}
-    found, expected = (sorted(rows, key=lambda r: _sort_key(r, floats)) for rows in (found, expected))
-    for got, wanted in zip(found, expected, strict=True):
+    in_order = (sorted(rows, key=lambda row: _sort_key(row, floats)) for rows in (found, expected))
+    for got, wanted in zip(*in_order, strict=True):
         assert got.keys() == wanted.keys()
         assert all(_same(got[name], wanted[name]) for name in wanted), f"{got} != {wanted}"

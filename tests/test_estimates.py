@@ -41,7 +41,7 @@ def _check_coverage(spark, data_dir):
 
     assert {row[:2]: row.row_count for row in found} == {k: len(v) for k, v in hours.items()}
     for run_ts, condition, _, in_run, so_far in found:
-        earlier = (seen for (run, main), seen in hours.items() if main == condition and run <= run_ts)
+        earlier = [hours[run, main] for run, main in hours if main == condition and run <= run_ts]
         assert in_run == pytest.approx(len(set(hours[run_ts, condition])), rel=0.05, abs=2)
         assert so_far == pytest.approx(len(set().union(*earlier)), rel=0.05, abs=2)
 

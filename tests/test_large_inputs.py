@@ -16,7 +16,8 @@ from gustline.plans.merge import upsert_serving_hours
 from gustline.reports.fidelity import synthetic_fidelity
 from gustline.reports.forecast_skill import forecast_error_by_lead
 from gustline.reports.raw_files import hidden_weather_conditions, raw_to_delay_distribution
-from gustline.reports.spatial import neighbour_delay_overlap, storm_systems
+from gustline.reports.spatial import neighbour_delay_overlap
+from gustline.reports.storms import storm_systems
 from gustline.reports.timelines import coverage_gaps
 from gustline.session import session_settings
 from gustline.streaming.dashboards import stream_delay_distribution
@@ -44,7 +45,7 @@ def _check(spark, data_dir, query):
     ],
     ids=_name,
 )
-def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, awkward_dir, monkeypatch, query):
+def test_a_lookup_that_is_not_broadcast_gives_equal_rows(spark, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     _check(spark, awkward_dir, query)
 

@@ -54,10 +54,9 @@ def test_the_linear_model_is_least_squares_on_all_rows(spark, filled_dir):
     coefficients, (residual,), *_ = np.linalg.lstsq(np.array(design), delays)
     fit = {"row_count": len(rows), "r_squared": 1 - residual / (len(rows) * delays.var())}
 
-    assert_same_rows(
-        linear.delay_linear_model(spark, filled_dir),
-        [{"term": t, "coefficient": c} | fit for t, c in zip(linear.TERMS, coefficients, strict=True)],
-    )
+    terms = zip(linear.TERMS, coefficients, strict=True)
+    expected = [{"term": term, "coefficient": value} | fit for term, value in terms]
+    assert_same_rows(linear.delay_linear_model(spark, filled_dir), expected)
 
 
 def test_the_linear_model_leaves_out_what_it_cannot_estimate(spark):
@@ -96,8 +95,8 @@ def _brute_force_effects(rows):
 
 
 def test_effects_are_least_squares_on_all_rows(spark, filled_dir):
-    expected = _brute_force_effects(records(_real(spark, filled_dir).where("airport_code != 'UNK'")))
-    assert_same_rows(effects.airport_weather_effects(spark, filled_dir), expected)
+    rows = records(_real(spark, filled_dir).where("airport_code != 'UNK'"))
+    assert_same_rows(effects.airport_weather_effects(spark, filled_dir), _brute_force_effects(rows))
 
 
 @pytest.mark.parametrize("max_direct", [0, 500])
@@ -105,9 +104,9 @@ def test_effects_hold_when_airports_barely_share_weather(spark, monkeypatch, max
     monkeypatch.setattr(effects, "MAX_DIRECT_CONDITIONS", max_direct)
     conditions = [None, "", "Rain", "Snow", "Fog"]
     rows = [
-        served_hour(airport_code=f"A{n}", weather_main=conditions[n + step], delay_minutes=n * n + step)
+        served_hour(airport_code=f"A{n}", weather_main=conditions[n + k], delay_minutes=n * n + k)
         for n in range(4)
-        for step in [0] * 30 + [1]
+        for k in [0] * 30 + [1]
     ]
     found = effects.adjusted_means(frame(spark, "served_hours", rows))
     assert_same_rows(found, _brute_force_effects(rows))

@@ -36,7 +36,8 @@ def _assert_is_copy(copy, real):
     for name in ("temp_c", "feels_like_c"):
         was = real[name]
         assert copy[name] is None if was is None else _within(copy[name], was - 2, was + 2)
-    for name, reach, top in (("wind_speed", 3, math.inf), ("humidity", 10, 100), ("clouds", 15, 100)):
+    clamped = (("wind_speed", 3, math.inf), ("humidity", 10, 100), ("clouds", 15, 100))
+    for name, reach, top in clamped:
         was = real[name]
         low, high = (0, 0) if was is None else np.clip([was - reach, was + reach], 0, top)
         assert _within(copy[name], low, high)
@@ -69,7 +70,9 @@ def test_histograms_find_the_key_at_any_rank(spark, monkeypatch):
     monkeypatch.setattr(ranks, "MAX_SORTED_KEYS", 2)
     random = Random(3)
     firsts = [-(2**63), -1, 0, 2**62, 2**62 + 1, 2**62 + 10**9, 2**63 - 1] + [17] * 5
-    keys = [(random.choice(firsts), random.choice([0, 1, random.getrandbits(30)])) for _ in range(400)]
+    keys = [
+        (random.choice(firsts), random.choice([0, 1, random.getrandbits(30)])) for _ in range(400)
+    ]
     rows = spark.createDataFrame(keys, "a long, b int")
     for rank in (1, 2, 57, 200, 311, 399, 400):
         assert ranks.key_at_rank(rows, ["a", "b"], rank) == sorted(keys)[rank - 1]

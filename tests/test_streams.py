@@ -82,7 +82,9 @@ def test_curation_reads_only_new_files_after_a_restart(spark, airports, tmp_path
         assert job.read().count() == expected
 
 
-@pytest.mark.parametrize("job_type", [DelayDistribution, LatestForecasts, SlidingSeverity, DelayAlerts])
+@pytest.mark.parametrize(
+    "job_type", [DelayDistribution, LatestForecasts, SlidingSeverity, DelayAlerts]
+)
 def test_a_batch_that_runs_twice_counts_once(spark, airports, tmp_path, monkeypatch, job_type):
     first = [forecast_hour(1, 0, **STORM), forecast_hour(1, 1, obs_time_utc=at(30))]
     second = [forecast_hour(2, 0), forecast_hour(2, 1, obs_time_utc=at(60), **STORM)]
