@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.sources.counting import has_rows
 from gustline.sources.workspace import staged
 
 # Lookup rows hold a key and a code, a path or a few numbers, so this is some tens of megabytes.
@@ -15,7 +16,7 @@ SALTS = 16
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether ``lookup`` has at most ``MAX_BROADCAST_ROWS`` rows. Stops reading beyond them."""
-    return lookup.select().offset(MAX_BROADCAST_ROWS).isEmpty()
+    return not has_rows(lookup, more_than=MAX_BROADCAST_ROWS)
 
 
 def lookup_join(
@@ -46,7 +47,7 @@ def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> Iterat
     Only the keys are compared with all that was seen. Wide rows, such as whole files, then meet
     just the short list of new keys and as a rule need no shuffle.
     """
-    if seen.isEmpty():
+    if not has_rows(seen):
         yield rows
         return
     with staged(rows.select(*keys).join(seen, list(keys), "anti"), "new-keys") as new_keys:

@@ -1,19 +1,40 @@
 """Join positions that lie within a distance of each other, as an equi-join on a grid."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.geo import earth_centred, great_circle_m
+from gustline.functions.geo import EARTH_RADIUS_M, earth_centred, great_circle_m
 from gustline.functions.numeric import is_finite
 
 NEIGHBOUR_DISTANCE_M = 50_000
 
 _CELL = ["_x", "_y", "_z"]
 
-# Keeps a pair at exactly the given distance from slipping through by rounding.
+# Keeps rounding from deciding about a pair at exactly the given distance.
 _MARGIN_M = 1.0
 
 
+def _is_placed() -> Column:
+    return is_finite("lat") & is_finite("lon")
+
+
+def distance_to_other() -> Column:
+    """Metres on the great circle from ``lat`` and ``lon`` to ``other_lat`` and ``other_lon``."""
+    return great_circle_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
+
+
+def close_area(metres: float) -> Column:
+    """The name of a cube in which no two positions are over ``metres`` apart; null for no place."""
+    diagonal = 2 * EARTH_RADIUS_M * math.sin(metres / (2 * EARTH_RADIUS_M)) - _MARGIN_M
+    if diagonal <= 0:
+        raise ValueError(f"cannot form areas of {metres} metres")
+    width = diagonal / math.sqrt(3)
+    cube = (F.floor(axis / width) for axis in earth_centred(F.col("lat"), F.col("lon")))
+    return F.when(_is_placed(), F.concat_ws("/", *cube))
+
+
 def within_distance(points: DataFrame, others: DataFrame, metres: float) -> DataFrame:
     """Pair each of ``points`` with each of ``others`` at most ``metres`` away on the great circle.
 
@@ -26,17 +47,15 @@ def within_distance(points: DataFrame, others: DataFrame, metres: float) -> Data
     reach = metres + _MARGIN_M
     width = 2 * reach
     axes = dict(zip(_CELL, earth_centred(F.col("lat"), F.col("lon")), strict=True))
-    placed = is_finite("lat") & is_finite("lon")
 
-    homes = others.where(placed).select(
+    homes = others.where(_is_placed()).select(
         *(F.col(name).alias(f"other_{name}") for name in others.columns),
         *(F.floor(axis / width).alias(name) for name, axis in axes.items()),
     )
-    probes = points.where(placed)
+    probes = points.where(_is_placed())
     for name, axis in axes.items():
         cells = F.sequence(F.floor((axis - reach) / width), F.floor((axis + reach) / width))
         probes = probes.withColumn(name, F.explode(cells))
 
-    distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
-    candidates = probes.join(homes, _CELL).drop(*_CELL)
-    return candidates.withColumn("distance_m", distance).where(F.col("distance_m") <= metres)
+    measured = probes.join(homes, _CELL).drop(*_CELL).withColumn("distance_m", distance_to_other())
+    return measured.where(F.col("distance_m") <= metres)

@@ -13,6 +13,7 @@ from gustline.operators.resize import resize
 from gustline.operators.scoring import with_scores
 from gustline.plans.preview import preview
 from gustline.plans.restore import restore_landing_zone
+from gustline.sources.counting import has_rows
 from gustline.sources.snapshots import SnapshotStore
 from gustline.sources.tables import ROW_ID, no_rows, read_table
 from gustline.sources.workspace import new_folder, staged
@@ -69,7 +70,7 @@ def curate(
     if target is not None and target < 1:
         raise ValueError("the target must be at least 1, or None for all hours")
     parsed = parse_documents(files).select("path", "documents")
-    if flatten(parsed).isEmpty():
+    if not has_rows(flatten(parsed)):
         return _nothing_to_curate(parsed)
 
     seen = Observation()

@@ -12,14 +12,13 @@ from gustline.operators.airports import airport_hours
 from gustline.operators.forecasts import latest_forecasts
 from gustline.operators.joins import lookup_join
 from gustline.operators.scoring import with_scores
-from gustline.plans.restore import restore_serving_table
-from gustline.sources.serving import ServingTable
+from gustline.sources.serving import DailyServingTable, ServingTable
 from gustline.sources.tables import read_table
-from gustline.sources.workspace import staged
+from gustline.sources.workspace import new_folder, staged
 
 log = logging.getLogger(__name__)
 
-_KEY = ["airport_code", "hour"]
+_KEY = ["data_source", "airport_code", "hour"]
 
 
 @dataclass(frozen=True)
@@ -45,30 +44,28 @@ def _keyed(rows: DataFrame) -> DataFrame:
 def merge_updates(table: ServingTable, updates: DataFrame) -> MergeReport:
     """Let each update, one per airport and hour, take the place of that hour's real rows.
 
-    All updates arrive or none, and merging them again changes nothing. Only the real rows in the
-    updates' period are joined; the rest of the table is carried over without a shuffle.
+    All updates arrive or none, and merging them again changes nothing. A table that is stored by
+    day rewrites only the days of the updates.
     """
     with staged(_keyed(updates), "updates") as changes:
-        total, first, last = changes.selectExpr("count(*)", "min(hour)", "max(hour)").first()
-        stored = _keyed(table.read())
-        in_period = F.coalesce(F.col("hour").between(F.lit(first), F.lit(last)), F.lit(False))
-        at_stake = (F.col("data_source") == schema.REAL) & in_period
-
-        stored_hours = stored.where(at_stake).groupBy(*_KEY).count()
+        part = table.part_for(changes)
+        stored = _keyed(part.read())
+        stored_hours = stored.groupBy(*_KEY).count()
         with staged(stored_hours.join(changes, _KEY, "semi"), "matches") as matches:
             matched, replaced = matches.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-            unmatched = lookup_join(stored.where(at_stake), matches.select(*_KEY), _KEY, "anti")
-            merged = stored.where(~at_stake).unionByName(unmatched).unionByName(changes)
-            row_count = table.replace(merged)
+            unmatched = lookup_join(stored, matches.select(*_KEY), _KEY, "anti")
+            part.replace(unmatched.unionByName(changes))
+        total = changes.count()
 
-    report = MergeReport(total - matched, matched, replaced, kept=row_count - total)
+    report = MergeReport(total - matched, matched, replaced, kept=table.read().count() - total)
     log.info("merged updates: %s", report)
     return report
 
 
 def upsert_serving_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a data folder's newest forecasts into its serving table; return the new content."""
-    table = restore_serving_table(spark, data_dir)
+    table = DailyServingTable(spark, new_folder(spark, "serving"))
+    table.replace(read_table(spark, data_dir, "served_hours"))
     hours = read_table(spark, data_dir, "weather_hours")
     merge_updates(table, serving_updates(hours, read_table(spark, data_dir, "airports")))
     return table.read()

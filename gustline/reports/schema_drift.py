@@ -1,8 +1,8 @@
 """Which fields and JSON types the raw documents really carry, whatever the schema declares."""
 
 import json
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,22 +36,34 @@ def _census_taker() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
         values = value if isinstance(value, list) else [value]
         return values if all(isinstance(item, dict) for item in values) else []
 
-    def values_of(content: str) -> Iterator[tuple[str, type]]:
-        pending = [member for document in documents_of(content) for member in document.items()]
+    def members_of(prefix: str, objects: Iterable[dict]) -> list[tuple[str, list]]:
+        by_key = defaultdict(list)
+        for members in objects:
+            for key, value in members.items():
+                by_key[key].append(value)
+        return [(prefix + key, values) for key, values in by_key.items()]
+
+    def tally(content: str) -> Counter[tuple[str, type]]:
+        """Visit each path once, with all the values that the file has there."""
+        counts = Counter()
+        pending = members_of("", documents_of(content))
         while pending:
-            path, value = pending.pop()
-            yield path, type(value)
-            if isinstance(value, dict):
-                pending += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", item) for item in value]
+            path, values = pending.pop()
+            for kind, count in Counter(map(type, values)).items():
+                counts[path, kind] += count
+                if kind is dict:
+                    pending += members_of(f"{path}.", (v for v in values if type(v) is dict))
+                elif kind is list:
+                    items = [item for v in values if type(v) is list for item in v]
+                    pending.append((f"{path}[]", items))
+        return counts
 
     def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
                 (path.encode(errors="replace"), _JSON_TYPES[kind], count, row)
                 for row, content in enumerate(batch["content"])
-                for (path, kind), count in Counter(values_of(content.as_py())).items()
+                for (path, kind), count in tally(content.as_py()).items()
             ]
             if found:
                 paths, json_types, counts, rows = zip(*found, strict=True)

@@ -1,4 +1,8 @@
-"""Weather systems: severe airport hours that hang together in space and time."""
+"""Weather systems: severe airport hours that hang together in space and time.
+
+Airports are grouped into areas so small that all within one are neighbours. An area's unbroken
+spell of severe hours is then a single node of the graph, however many airports crowd into it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,7 +10,12 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import hour_start
 from gustline.operators.airports import POSITION
 from gustline.operators.components import with_component
-from gustline.operators.proximity import NEIGHBOUR_DISTANCE_M, within_distance
+from gustline.operators.proximity import (
+    NEIGHBOUR_DISTANCE_M,
+    close_area,
+    distance_to_other,
+    within_distance,
+)
 from gustline.operators.runs import hour_streak
 from gustline.operators.served import real_rows, with_hour
 from gustline.sources.tables import read_table
@@ -14,38 +23,56 @@ from gustline.sources.workspace import materialize
 
 STORM_SEVERITY = 40
 
-_SITE_HOUR = [*POSITION, "hour"]
+_AREA_HOUR = ["area", "hour"]
 
 
-def _site_spells(cells: DataFrame) -> DataFrame:
-    """One row per site and severe hour, with one ``node`` for each unbroken spell of them."""
-    spell = Window.partitionBy(*POSITION, "spell").orderBy("hour")
+def _area_spells(cells: DataFrame) -> DataFrame:
+    """One row per area and severe hour, with one ``node`` for each unbroken spell of them."""
+    spell = Window.partitionBy("area", "spell")
     return (
-        cells.select(*_SITE_HOUR)
+        cells.select(*_AREA_HOUR)
         .distinct()
-        .withColumn("spell", hour_streak(*POSITION))
+        .withColumn("spell", hour_streak("area"))
         .withColumn("serial", F.monotonically_increasing_id())
-        .select(
-            *_SITE_HOUR,
-            F.first("serial").over(spell).alias("node"),
-            (F.row_number().over(spell) == 1).alias("opens"),
-        )
+        .select(*_AREA_HOUR, F.min("serial").over(spell).alias("node"))
     )
 
 
-def _touching_spells(spells: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Spells of two neighbours touch if the later one opens during or just after the other."""
-    probes = (
-        spells.where("opens")
-        .join(neighbours, POSITION)
-        .selectExpr(
-            "node AS a",
-            "other_lat AS lat",
-            "other_lon AS lon",
-            "explode(array(hour - 1, hour)) AS hour",
-        )
+def _areas_in_reach(airports: DataFrame, metres: float) -> DataFrame:
+    """Each airport with the few dozen other areas, at most, in which it can have a neighbour.
+
+    Any one airport stands for its area, since none of the others is over ``metres`` from it.
+    """
+    landmarks = airports.groupBy("area").agg(F.min(F.struct(*POSITION)).alias("site"))
+    return (
+        within_distance(airports, landmarks.select("area", "site.*"), 2 * metres)
+        .where("area != other_area")
+        .select("airport_code", "other_area")
+    )
+
+
+def _touching_spells(
+    cells: DataFrame, spells: DataFrame, in_reach: DataFrame, metres: float
+) -> DataFrame:
+    """Link two spells if a cell of one has a close cell of the other in its hour or the next.
+
+    The semi join stops at the first such cell, so pairs of airports are never listed.
+    """
+    probes = cells.join(in_reach, "airport_code").withColumn(
+        "other_hour", F.expr("explode(array(hour, hour + 1))")
+    )
+    others = cells.selectExpr(
+        "area AS found_area", "hour AS found_hour", "lat AS other_lat", "lon AS other_lon"
+    )
+    is_there = F.expr("found_area = other_area AND found_hour = other_hour")
+    return (
+        probes.join(others, is_there & (distance_to_other() <= metres), "semi")
+        .select(*_AREA_HOUR, "other_area", "other_hour")
+        .distinct()
+        .join(spells.toDF(*_AREA_HOUR, "a"), _AREA_HOUR)
+        .join(spells.toDF("other_area", "other_hour", "b"), ["other_area", "other_hour"])
+        .select("a", "b")
     )
-    return probes.join(spells, _SITE_HOUR).selectExpr("a", "node AS b")
 
 
 def weather_systems(
@@ -57,8 +84,7 @@ def weather_systems(
     """One row per system of real airport hours with at least ``min_severity``: extent and delay.
 
     Two such hours touch if they are at most one hour and ``metres`` apart, and a system is all
-    that is linked by a chain of them. Hours at one site are first merged into spells, which
-    leaves a much smaller graph to search.
+    that is linked by a chain of them.
     """
     severe = (
         with_hour(real_rows(served))
@@ -66,13 +92,14 @@ def weather_systems(
         .groupBy("airport_code", "hour")
         .agg(F.max("delay_minutes").alias("delay"))
     )
+    on_its_own = F.concat(F.lit("airport "), "airport_code")
+    airports = airports.withColumn("area", F.coalesce(close_area(metres), on_its_own))
     cells = materialize(severe.join(airports, "airport_code"), "storm-cells")
-    spells = materialize(_site_spells(cells), "storm-spells")
+    spells = materialize(_area_spells(cells), "storm-spells")
 
-    positions = airports.select(*POSITION).distinct()
-    edges = _touching_spells(spells, within_distance(positions, positions, metres))
+    edges = _touching_spells(cells, spells, _areas_in_reach(airports, metres), metres)
     return (
-        cells.join(with_component(spells, edges), _SITE_HOUR)
+        cells.join(with_component(spells, edges), _AREA_HOUR)
         .groupBy("component")
         .agg(
             hour_start(F.min("hour")).alias("first_hour"),

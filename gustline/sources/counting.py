@@ -1,4 +1,4 @@
-"""Row counts that are taken while a job runs, in place of a second pass over its data."""
+"""Row counts that cost no second pass over a job's data."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ class CountedRows:
         return self._observation.get["rows"]
 
 
+def has_rows(rows: DataFrame, more_than: int = 0) -> bool:
+    """Whether there are over so many rows. Unlike ``isEmpty``, it starts only the tasks needed."""
+    return bool(rows.select().offset(more_than).take(1))
+
+
 def write_parquet(rows: DataFrame, folder: str) -> int:
     """Write ``rows`` to a new folder and return their number."""
     counted = CountedRows(rows)

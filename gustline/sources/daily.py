@@ -1,31 +1,41 @@
-"""A table that a stream upserts into, rewriting only the days that each batch touches."""
+"""A table stored by day, in which a change rewrites only the days that it touches."""
 
 import json
 import math
 import posixpath
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.functions.clock import utc_date
 from gustline.sources import storage
 from gustline.sources.tables import read_folders
 from gustline.sources.versions import Versions
-from gustline.sources.workspace import cached
 
-_DAY = "day"
+DAY = "day"
+
 _INDEX_FILE = "_days.json"
 
 
+def day_name(time_column: str) -> Column:
+    """The UTC date of a row as it stands in folder names. Rows without a time have their own."""
+    return F.coalesce(utc_date(time_column).cast("string"), F.lit("undated")).alias(DAY)
+
+
+def days_of(rows: DataFrame, time_column: str) -> frozenset[str]:
+    """The names of the days that ``rows`` cover. The calendar bounds their number."""
+    return frozenset(name for (name,) in rows.select(day_name(time_column)).distinct().collect())
+
+
 @dataclass(frozen=True)
 class DailyTable:
     """Rows of ``schema``, stored by the UTC day of ``time_column``.
 
-    Each batch writes a version that holds the whole of the days that it changed, and a day's
-    current rows are those in the newest version that has it. So a batch shows all at once or not
-    at all, and readers need no deduplication.
+    A change writes the whole of its days as a new version, and then an index of where every day
+    now lies. Readers follow the newest index, so a change shows all at once or not at all.
     """
 
     spark: SparkSession
@@ -33,53 +43,52 @@ class DailyTable:
     schema: StructType | str
     time_column: str
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self._day_folders().values())
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows of ``days``, by default of all."""
+        folders = self._index()
+        return self._read(folders, folders if days is None else days)
+
+    def replace(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
+        """Let ``rows`` take the place of ``days``, in which they lie; by default of everything."""
+        folders = {} if days is None else self._index()
+        self._write(rows, kept={day: path for day, path in folders.items() if day not in days})
 
     def upsert(
         self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
-        """Replace the days of ``changes`` by ``merge(their stored rows, changes)``.
+        """Replace the days of a stream's ``changes`` by ``merge(their stored rows, changes)``.
 
         A batch that runs again starts from the same stored rows as the first time. Returns what
         was written, with any columns that ``merge`` added.
         """
-        day = utc_date(self.time_column).cast("string").alias(_DAY)
-        folders = self._day_folders(before=batch_id)
-        with cached(changes):
-            touched = {row[_DAY] for row in changes.select(day).distinct().collect()}
-            merged = merge(self._read(folders[name] for name in touched & folders.keys()), changes)
-            by_day = merged.select("*", day).hint("rebalance", _DAY)
-            version = self._versions.write(by_day, batch_id, partition_by=[_DAY])
-        index = json.dumps(folders | self._days_of(version))
-        storage.write_text(self.spark, storage.join(version, _INDEX_FILE), index)
-        return read_folders(self.spark, [version], merged.schema).drop(_DAY)
+        folders = self._index(before=batch_id)
+        merged = merge(self._read(folders, days_of(changes, self.time_column)), changes)
+        version = self._write(merged, kept=folders, number=batch_id)
+        return read_folders(self.spark, [version], merged.schema).drop(DAY)
 
     @property
     def _versions(self) -> Versions:
-        return Versions(self.spark, self.root)
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        return read_folders(self.spark, [storage.join(self.root, f) for f in folders], self.schema)
-
-    def _days_of(self, version: str) -> dict[str, str]:
-        """The days that one version holds, each with its folder relative to ``root``."""
-        prefix = f"{_DAY}="
-        return {
-            name.removeprefix(prefix): storage.join(posixpath.basename(version), name)
-            for name in storage.child_names(self.spark, version)
-            if name.startswith(prefix)
-        }
+        return Versions(self.spark, self.root, marker=_INDEX_FILE)
 
-    def _day_folders(self, before: float = math.inf) -> dict[str, str]:
-        """Where each day's rows are. The search ends at the first version that has its index."""
-        folders: dict[str, str] = {}
+    def _index(self, before: float = math.inf) -> dict[str, str]:
+        """Each day's folder, relative to ``root``."""
         for number, version in self._versions.newest_first():
-            if number >= before:
-                continue
-            index = storage.join(version, _INDEX_FILE)
-            if storage.exists(self.spark, index):
-                return json.loads(storage.read_text(self.spark, index)) | folders
-            folders = self._days_of(version) | folders
-        return folders
+            if number < before:
+                return json.loads(storage.read_text(self.spark, storage.join(version, _INDEX_FILE)))
+        return {}
+
+    def _read(self, folders: dict[str, str], days: Collection[str]) -> DataFrame:
+        paths = [storage.join(self.root, folders[day]) for day in days if day in folders]
+        return read_folders(self.spark, paths, self.schema)
+
+    def _write(self, rows: DataFrame, kept: dict[str, str], number: int | None = None) -> str:
+        # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
+        by_day = rows.select("*", day_name(self.time_column)).hint("rebalance", DAY)
+        version = self._versions.write(by_day, number, partition_by=[DAY])
+        written = {
+            day: storage.join(posixpath.basename(version), posixpath.basename(folder))
+            for day, folder in storage.partition_folders(self.spark, version, DAY).items()
+        }
+        index = json.dumps(kept | written)
+        storage.write_text(self.spark, storage.join(version, _INDEX_FILE), index)
+        return version

@@ -1,5 +1,6 @@
 """Folder names and small marker files, through the file systems that Spark is configured for."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -42,13 +43,23 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names directly below a folder of runs or versions; none if it does not exist."""
+    """Sorted names directly below a folder of runs, days or versions; none if it is missing."""
     file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def partition_folders(spark: SparkSession, root: str, column: str) -> dict[str, str]:
+    """The folders ``column=VALUE`` directly below ``root``, by their value."""
+    prefix = f"{column}="
+    return {
+        unquote(name.removeprefix(prefix)): join(root, name)
+        for name in child_names(spark, root)
+        if name.startswith(prefix)
+    }
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents where they are missing."""
     file_system, hadoop_path = resolve(spark, folder)

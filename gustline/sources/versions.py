@@ -23,11 +23,13 @@ class Versions:
     """Numbered Parquet folders below ``root``.
 
     Streams number them by batch. A batch that runs again after a failure writes a second folder
-    with the same number and the same rows, and readers take only one folder per number.
+    with the same number and the same rows, and readers take only one folder per number. An owner
+    that finishes each version with a file of its own names that file as the ``marker``.
     """
 
     spark: SparkSession
     root: str
+    marker: str = storage.SUCCESS_MARKER
 
     def write(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
@@ -44,8 +46,10 @@ class Versions:
         last_number = None
         for name in reversed(storage.child_names(self.spark, self.root)):
             match = _FOLDER_NAME.fullmatch(name)
+            if match is None or int(match[1]) == last_number:
+                continue
             folder = storage.join(self.root, name)
-            if match and int(match[1]) != last_number and storage.is_complete(self.spark, folder):
+            if storage.exists(self.spark, storage.join(folder, self.marker)):
                 last_number = int(match[1])
                 yield last_number, folder
 

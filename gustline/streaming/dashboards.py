@@ -12,6 +12,7 @@ from gustline.operators.scoring import row_severity, with_scores
 from gustline.sources.daily import DailyTable
 from gustline.sources.versions import Versions
 from gustline.sources.workspace import new_folder
+from gustline.streaming.repeats import SeenKeys
 from gustline.streaming.replay import replay_hours
 from gustline.streaming.runtime import StreamJob
 
@@ -23,9 +24,10 @@ _DISTRIBUTION = (
     "share double, last_fetched_at timestamp"
 )
 _WINDOWS = (
-    "airport_code string, window_start timestamp, row_count long, mean_severity double, "
+    "airport_code string, window_start timestamp, row_count long, total_severity long, "
     "max_severity int, max_wind double"
 )
+_ROW_KEY = ("forecast_id", "hour_pos")
 
 
 class DelayDistribution(StreamJob):
@@ -62,52 +64,65 @@ class SlidingSeverity(StreamJob):
     """Keeps each airport's severity in six-hour windows that start every three hours.
 
     A repeated row counts once and a late one corrects its windows. By default that holds for
-    ever; ``max_lateness``, such as "30 days", bounds the state at the price of ignoring rows whose
-    hour lies further than that behind the latest hour seen.
+    ever. ``max_lateness``, such as "30 days", suits short intervals better: repeats are then found
+    in the state store, and rows whose hour lies further behind the latest hour seen are ignored.
     """
 
     max_lateness: str | None = None
 
     def start(self, hours: DataFrame, airports: DataFrame) -> StreamingQuery:
-        """Store the windows that each batch changes."""
+        """Add the new rows of each batch to the stored figures of their windows."""
         readings = airport_hours(hours, airports).select(
-            "forecast_id",
-            "hour_pos",
+            *_ROW_KEY,
             "obs_time_utc",
             "airport_code",
             row_severity().alias("severity"),
             finite_or_null(F.col("wind_speed")).alias("wind"),
         )
-        if self.max_lateness is not None:
-            readings = readings.withWatermark("obs_time_utc", self.max_lateness)
-        windows = (
-            readings.dropDuplicates(["forecast_id", "hour_pos", "obs_time_utc"])
-            .groupBy("airport_code", F.window("obs_time_utc", WINDOW_LENGTH, WINDOW_STEP))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.avg("severity").alias("mean_severity"),
-                F.max("severity").alias("max_severity"),
-                F.max("wind").alias("max_wind"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
-        )
-        return self._start(windows.writeStream.outputMode("update").foreachBatch(self._store))
+        if self.max_lateness is None:
+            seen = SeenKeys(self._path("seen"), _ROW_KEY, "obs_time_utc")
+            store = seen.first_arrivals_to(self._store)
+        else:
+            recent = readings.withWatermark("obs_time_utc", self.max_lateness)
+            readings, store = recent.dropDuplicates([*_ROW_KEY, "obs_time_utc"]), self._store
+        return self._start(readings.writeStream.foreachBatch(store))
 
     def read(self) -> DataFrame:
         """The current figures of all windows, open ones included."""
-        return self._windows.read()
+        return self._windows.read().selectExpr(
+            "airport_code",
+            "window_start",
+            "row_count",
+            "total_severity / row_count AS mean_severity",
+            "max_severity",
+            "max_wind",
+        )
 
     @property
     def _windows(self) -> DailyTable:
         return DailyTable(self.spark, self._path("windows"), _WINDOWS, "window_start")
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self._windows.upsert(changed, batch_id, _overlay)
+    def _store(self, readings: DataFrame, batch_id: int) -> None:
+        additions = readings.select(
+            "airport_code",
+            F.window("obs_time_utc", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start"),
+            F.lit(1).alias("row_count"),
+            F.col("severity").alias("total_severity"),
+            F.col("severity").alias("max_severity"),
+            F.col("wind").alias("max_wind"),
+        )
+        self._windows.upsert(additions, batch_id, _add_up)
 
 
-def _overlay(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return stored.join(changed, ["airport_code", "window_start"], "anti").unionByName(changed)
+def _add_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    return (
+        stored.unionByName(additions)
+        .groupBy("airport_code", "window_start")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("row_count", "total_severity")),
+            *(F.max(name).alias(name) for name in ("max_severity", "max_wind")),
+        )
+    )
 
 
 def stream_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,27 +24,26 @@ _STORED = "airport_code string, last_good_at timestamp, resumed_at timestamp, si
 class FeedOutages(StreamJob):
     """Keeps a list of the silences that last longer than ``max_silence``.
 
-    Time is cut into slots of that length. An outage cannot fit inside one, so the state is just
-    the first and last good call of each airport and slot, and a late call simply moves these.
-    The slots depend on ``max_silence``: another value needs another ``root``.
+    The outages are the gaps between an airport's sessions of good calls. So the state has one
+    row per airport and one per outage, however long the stream runs, and a late call widens or
+    joins sessions. These depend on ``max_silence``: another value needs another ``root``.
     """
 
     max_silence: timedelta = DEFAULT_MAX_SILENCE
 
     def start(self, responses: DataFrame) -> StreamingQuery:
         """Replace the stored list after each batch of ``responses``."""
+        # Failed calls only tell how far the feed has come, so they are pooled under no airport.
+        heard_from = F.when(calls.is_served(), F.col("airport_code"))
+        session = F.session_window("fetched_at", f"{self._max_micros} microseconds")
         called = F.unix_micros("fetched_at")
-        succeeded = F.when(calls.is_served(), called)
-        slots = (
+        sessions = (
             calls.with_outcome(responses)
-            .groupBy("airport_code", F.floor(called / self._max_micros).alias("slot"))
-            .agg(
-                F.min(succeeded).alias("first_good"),
-                F.max(succeeded).alias("last_good"),
-                F.max(called).alias("last_call"),
-            )
+            .withColumn("airport_code", heard_from)
+            .groupBy("airport_code", session)
+            .agg(F.min(called).alias("first_call"), F.max(called).alias("last_call"))
         )
-        return self._start(slots.writeStream.outputMode("complete").foreachBatch(self._store))
+        return self._start(sessions.writeStream.outputMode("complete").foreachBatch(self._store))
 
     def read(self) -> DataFrame:
         """The outages. One that still lasts has no ``resumed_at`` and runs to the latest call."""
@@ -58,18 +57,18 @@ class FeedOutages(StreamJob):
     def _outages(self) -> Versions:
         return Versions(self.spark, self._path("outages"))
 
-    def _store(self, slots: DataFrame, batch_id: int) -> None:
-        with cached(slots):
-            latest_call = F.lit(slots.agg(F.max("last_call")).first()[0])
-            in_time = Window.partitionBy("airport_code").orderBy("slot")
+    def _store(self, sessions: DataFrame, batch_id: int) -> None:
+        with cached(sessions):
+            latest_call = F.lit(sessions.agg(F.max("last_call")).first()[0])
+            in_time = Window.partitionBy("airport_code").orderBy("first_call")
             outages = (
-                slots.where("last_good IS NOT NULL")
-                .withColumn("resumed", F.lead("first_good").over(in_time))
-                .withColumn("silent", F.coalesce("resumed", latest_call) - F.col("last_good"))
+                sessions.where("airport_code IS NOT NULL")
+                .withColumn("resumed", F.lead("first_call").over(in_time))
+                .withColumn("silent", F.coalesce("resumed", latest_call) - F.col("last_call"))
                 .where(F.col("silent") > self._max_micros)
                 .selectExpr(
                     "airport_code",
-                    "timestamp_micros(last_good) AS last_good_at",
+                    "timestamp_micros(last_call) AS last_good_at",
                     "timestamp_micros(resumed) AS resumed_at",
                     f"silent div {MICROS_PER_SECOND} AS silent_seconds",
                 )

@@ -10,7 +10,8 @@ from gustline.operators import calls
 from gustline.operators.scoring import scored_documents
 from gustline.sources.tables import read_table
 from gustline.sources.versions import Versions
-from gustline.sources.workspace import cached, new_folder
+from gustline.sources.workspace import new_folder
+from gustline.streaming.repeats import SeenKeys
 from gustline.streaming.replay import replay_table
 from gustline.streaming.runtime import StreamJob
 
@@ -23,15 +24,16 @@ class ResponseFeed(StreamJob):
     def start(self, responses: DataFrame, airports: DataFrame) -> StreamingQuery:
         """Append the scored hours of good responses, and put the others into the quarantine."""
 
-        def store(batch: DataFrame, batch_id: int) -> None:
-            with cached(calls.with_outcome(batch)) as judged:
-                self._table("quarantine").write(judged.where(~calls.is_served()), batch_id)
-                good = judged.where(calls.is_served()).withColumnRenamed("body", "content")
-                hours = scored_documents(good, airports, "fetch_id")
-                self._table("hours").write(schema.to_serving(hours, "fetch_id"), batch_id)
-                self._table("accepted").write(good.select("fetch_id", "outcome"), batch_id)
+        def store(judged: DataFrame, batch_id: int) -> None:
+            self._table("quarantine").write(judged.where(~calls.is_served()), batch_id)
+            good = judged.where(calls.is_served()).withColumnRenamed("body", "content")
+            hours = scored_documents(good, airports, "fetch_id")
+            self._table("hours").write(schema.to_serving(hours, "fetch_id"), batch_id)
+            self._table("accepted").write(good.select("fetch_id", "outcome"), batch_id)
 
-        return self._start(responses.dropDuplicates(["fetch_id"]).writeStream.foreachBatch(store))
+        seen = SeenKeys(self._path("seen"), ["fetch_id"], "fetched_at")
+        writer = calls.with_outcome(responses).writeStream
+        return self._start(writer.foreachBatch(seen.first_arrivals_to(store)))
 
     def hours(self) -> DataFrame:
         """The serving rows so far, each with the call that brought it."""

@@ -10,10 +10,10 @@ from gustline.session import session_settings
 from gustline.sources import storage
 from gustline.sources.landing import FILES_OF_ANY_AGE
 
-# Bounds a batch, and with it the rows of any one key that a stateful task can receive at once.
+# Bounds a batch, so that a long backlog is worked off, and committed, in steps.
 MAX_BYTES_PER_BATCH = 8 << 30
 
-# No row is dropped for lateness, so state keeps growing: it belongs on disk, not on the heap.
+# State grows with the number of airports, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # This statistic costs a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each task merges its own calls into sessions, so a busy airport costs the shuffle little.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
