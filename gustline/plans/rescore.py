@@ -26,12 +26,15 @@ class RescoreReport:
     changed_rows: int
 
 
-def rescore(snapshots: SnapshotStore, airports: DataFrame, run_ts: str) -> RescoreReport:
-    """Write the snapshot ``run_ts`` as a new one, with airport and scores derived afresh.
+def rescore(
+    snapshots: SnapshotStore, airports: DataFrame, run_ts: str | None = None
+) -> RescoreReport:
+    """Write the snapshot ``run_ts``, by default the newest, anew with fresh airports and scores.
 
     This mends what the audit finds, and gives 'UNK' rows the airports that were listed since.
     Readings and the split into real and synthetic rows stay, and so does the old snapshot.
     """
+    run_ts = snapshots.latest() if run_ts is None else run_ts
     derived = F.struct("airport_code", *SCORE_COLUMNS)
     stored = snapshots.read(run_ts).withColumn("former", derived).drop("airport_code")
     tally = Observation()
@@ -49,8 +52,7 @@ def rescore(snapshots: SnapshotStore, airports: DataFrame, run_ts: str) -> Resco
 def rescore_snapshot(spark: SparkSession, data_dir: str, run_ts: str | None = None) -> DataFrame:
     """Score one of a data folder's snapshots again, by default the newest; return the new one."""
     snapshots = restore_snapshots(spark, data_dir)
-    run_ts = snapshots.latest() if run_ts is None else run_ts
-    if run_ts is None:
+    if snapshots.latest() is None:
         return no_rows(spark, schema.SERVING)
     report = rescore(snapshots, read_table(spark, data_dir, "airports"), run_ts)
     return snapshots.read(report.run_ts)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from gustline import schema
 from gustline.operators.scoring import scored_documents
 from gustline.sources.landing import LandingZone
-from gustline.sources.tables import read_if_present, read_table
+from gustline.sources.tables import read_if_present
 from gustline.sources.workspace import new_folder
 from gustline.streaming.replay import replay_files
 from gustline.streaming.runtime import StreamJob
@@ -21,9 +21,10 @@ _STORED = StructType(_ORIGIN.fields + schema.SERVING.fields)
 class LandingCuration(StreamJob):
     """Appends the scored hours of each new raw file to a Parquet table, exactly once."""
 
-    def start(self, zone: LandingZone, airports: DataFrame) -> StreamingQuery:
-        """Watch ``zone``. A corrupt file gives no rows and does not stop the job."""
-        hours = scored_documents(zone.read_stream(MAX_FILES_PER_BATCH), airports, "path")
+    def watch(self, folder: str, airports: DataFrame) -> StreamingQuery:
+        """Watch the landing zone in ``folder``. A corrupt file gives no rows and stops nothing."""
+        files = LandingZone(self.spark, folder).read_stream(MAX_FILES_PER_BATCH)
+        hours = scored_documents(files, airports, "path")
         rows = schema.to_serving(hours, *_ORIGIN.fieldNames())
         return self._start(rows.writeStream.format("parquet").option("path", self._path("hours")))
 
@@ -34,9 +35,6 @@ class LandingCuration(StreamJob):
 
 def stream_curate_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate a data folder's raw files in their order of arrival; return the stored table."""
-    zone = LandingZone(spark, new_folder(spark, "landing"))
-    airports = read_table(spark, data_dir, "airports")
     job = LandingCuration(spark, new_folder(spark, "curation"))
-    files = read_table(spark, data_dir, "landing_files")
-    replay_files(files, zone, lambda: job.start(zone, airports))
+    replay_files(job, data_dir)
     return job.read()

@@ -13,8 +13,8 @@ from gustline.sources.daily import DailyTable
 from gustline.sources.versions import Versions
 from gustline.sources.workspace import new_folder
 from gustline.streaming.repeats import SeenKeys
-from gustline.streaming.replay import replay_hours
-from gustline.streaming.runtime import StreamJob
+from gustline.streaming.replay import replay_table
+from gustline.streaming.runtime import HourStreamJob
 
 WINDOW_LENGTH = "6 hours"
 WINDOW_STEP = "3 hours"
@@ -30,7 +30,7 @@ _WINDOWS = (
 _ROW_KEY = ("forecast_id", "hour_pos")
 
 
-class DelayDistribution(StreamJob):
+class DelayDistribution(HourStreamJob):
     """Keeps each airport's hours by delay bucket. Every row counts, as in batch curation."""
 
     def start(self, hours: DataFrame, airports: DataFrame) -> StreamingQuery:
@@ -60,7 +60,7 @@ class DelayDistribution(StreamJob):
 
 
 @dataclass(frozen=True)
-class SlidingSeverity(StreamJob):
+class SlidingSeverity(HourStreamJob):
     """Keeps each airport's severity in six-hour windows that start every three hours.
 
     A repeated row counts once and a late one corrects its windows. By default that holds for
@@ -128,12 +128,12 @@ def _add_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
 def stream_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's forecast hours; return the final delay distribution by airport."""
     job = DelayDistribution(spark, new_folder(spark, "distribution"))
-    replay_hours(spark, data_dir, job.start)
+    replay_table(job, data_dir, "weather_hours")
     return job.read()
 
 
 def stream_sliding_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's forecast hours; return the final severity of every window."""
     job = SlidingSeverity(spark, new_folder(spark, "severity"))
-    replay_hours(spark, data_dir, job.start)
+    replay_table(job, data_dir, "weather_hours")
     return job.read()

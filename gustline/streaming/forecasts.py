@@ -21,8 +21,8 @@ from gustline.operators.scoring import with_scores
 from gustline.sources.daily import DailyTable
 from gustline.sources.versions import Versions
 from gustline.sources.workspace import new_folder
-from gustline.streaming.replay import replay_hours
-from gustline.streaming.runtime import StreamJob
+from gustline.streaming.replay import replay_table
+from gustline.streaming.runtime import HourStreamJob
 
 DEFAULT_WARNING_MINUTES = 30
 
@@ -35,7 +35,7 @@ _NOTICE = f"{_HOUR}, {_ALERT}, notice string, batch_id long"
 _ALERT_COLUMNS = ("first_warned_at", "peak_delay", "latest_delay", "status")
 
 
-class LatestForecasts(StreamJob):
+class LatestForecasts(HourStreamJob):
     """Keeps the newest forecast of each airport hour. A late, older one never overwrites it."""
 
     def start(self, hours: DataFrame, airports: DataFrame) -> StreamingQuery:
@@ -60,7 +60,7 @@ def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class DelayAlerts(StreamJob):
+class DelayAlerts(HourStreamJob):
     """Raises one alert per airport hour for which a forecast implies ``warning_minutes`` of delay.
 
     The alert is 'active' while the hour's newest forecast still does, and 'withdrawn' otherwise.
@@ -127,12 +127,12 @@ class DelayAlerts(StreamJob):
 def stream_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's forecast hours; return the final table of newest forecasts."""
     job = LatestForecasts(spark, new_folder(spark, "latest"))
-    replay_hours(spark, data_dir, job.start)
+    replay_table(job, data_dir, "weather_hours")
     return job.read()
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's forecast hours; return the final state of all delay alerts."""
     job = DelayAlerts(spark, new_folder(spark, "alerts"))
-    replay_hours(spark, data_dir, job.start)
+    replay_table(job, data_dir, "weather_hours")
     return job.read()

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions.clock import MICROS_PER_SECOND
 from gustline.operators import calls
-from gustline.sources.tables import read_table
+from gustline.schema import RESPONSES
 from gustline.sources.versions import Versions
 from gustline.sources.workspace import cached, new_folder
 from gustline.streaming.replay import replay_table
-from gustline.streaming.runtime import StreamJob
+from gustline.streaming.runtime import StreamJob, watch_folder
 
 DEFAULT_MAX_SILENCE = timedelta(hours=12)
 
@@ -45,6 +45,10 @@ class FeedOutages(StreamJob):
         )
         return self._start(sessions.writeStream.outputMode("complete").foreachBatch(self._store))
 
+    def watch(self, folder: str, airports: DataFrame) -> StreamingQuery:
+        """Start on the Parquet files of responses in ``folder``. Calls name their own airport."""
+        return self.start(watch_folder(self.spark, folder, RESPONSES))
+
     def read(self) -> DataFrame:
         """The outages. One that still lasts has no ``resumed_at`` and runs to the latest call."""
         return self._outages.read_latest(_STORED)
@@ -81,5 +85,5 @@ def stream_feed_outages(
 ) -> DataFrame:
     """Watch a data folder's responses as a feed; return the final list of outages."""
     job = FeedOutages(spark, new_folder(spark, "outages"), max_silence=max_silence)
-    replay_table(read_table(spark, data_dir, "api_responses"), job.start)
+    replay_table(job, data_dir, "api_responses")
     return job.read()

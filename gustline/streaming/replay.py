@@ -4,66 +4,52 @@ The history arrives in several deliveries. The job is started after each and sto
 caught up, just as it does under a scheduler, so it continues from its stored progress alone.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from gustline.sources import storage
 from gustline.sources.landing import LandingZone
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import new_folder
-from gustline.streaming.runtime import watch_folder
+from gustline.streaming.runtime import StreamJob
 
 DELIVERIES = 3
 
 
-def replay_table(
-    scan: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
-) -> None:
-    """Feed all rows of a Parquet scan to the job that ``start`` starts, in their stored order.
+def replay_table(job: StreamJob, data_dir: str, name: str, deliveries: int = DELIVERIES) -> None:
+    """Feed all rows of a data folder's table ``name`` to ``job``, in their stored order.
 
     Each delivery brings the next stretch of every file, so rows that came late come late again.
     """
-    spark = scan.sparkSession
+    spark = job.spark
+    scan, airports = read_table(spark, data_dir, name), read_table(spark, data_dir, "airports")
     place = F.col("_metadata.row_index")
     last_place = scan.agg(F.max(place)).first()[0] or 0
     waiting, inbox = new_folder(spark, "deliveries"), new_folder(spark, "inbox")
     dealt = scan.withColumn("delivery", F.floor(place * deliveries / (last_place + 1)))
     dealt.write.partitionBy("delivery").parquet(waiting)
 
-    stream = watch_folder(spark, inbox, scan.schema)
-    for number in range(deliveries):
-        delivery = storage.join(waiting, f"delivery={number}")
-        if storage.exists(spark, delivery):
-            storage.rename(spark, delivery, storage.join(inbox, str(number)))
-            start(stream).awaitTermination()
+    storage.make_folder(spark, inbox)
+    folders = storage.partition_folders(spark, waiting, "delivery")
+    for number in sorted(folders, key=int):
+        storage.rename(spark, folders[number], storage.join(inbox, number))
+        job.watch(inbox, airports).awaitTermination()
 
 
-def replay_hours(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, DataFrame], StreamingQuery]
-) -> None:
-    """Feed a data folder's forecast hours to a job that takes hours and airports."""
+def replay_files(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> None:
+    """Land a data folder's raw files in order of arrival, in a new zone that ``job`` watches."""
+    spark = job.spark
+    files = read_table(spark, data_dir, "landing_files")
     airports = read_table(spark, data_dir, "airports")
-    replay_table(read_table(spark, data_dir, "weather_hours"), lambda hours: start(hours, airports))
-
-
-def replay_files(
-    files: DataFrame,
-    zone: LandingZone,
-    start: Callable[[], StreamingQuery],
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Put a table of raw files into ``zone`` in order of arrival, for the job that watches it."""
     arrival = F.unix_micros("modified_at")
     fractions = [(number + 1) / deliveries for number in range(deliveries)]
     quantiles = files.agg(F.percentile_approx(arrival, fractions)).first()[0]
     if quantiles is None:
         return
+
+    zone = LandingZone(spark, new_folder(spark, "landing"))
     for cut in sorted(set(quantiles[:-1])):
         zone.write(files.where(arrival <= cut))
-        start().awaitTermination()
+        job.watch(zone.root, airports).awaitTermination()
         files = files.where(arrival > cut)
     zone.write(files)
-    start().awaitTermination()
+    job.watch(zone.root, airports).awaitTermination()

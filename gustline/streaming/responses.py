@@ -8,12 +8,11 @@ from pyspark.sql.types import StructType
 from gustline import schema
 from gustline.operators import calls
 from gustline.operators.scoring import scored_documents
-from gustline.sources.tables import read_table
 from gustline.sources.versions import Versions
 from gustline.sources.workspace import new_folder
 from gustline.streaming.repeats import SeenKeys
 from gustline.streaming.replay import replay_table
-from gustline.streaming.runtime import StreamJob
+from gustline.streaming.runtime import StreamJob, watch_folder
 
 _STORED = StructType([schema.RESPONSES["fetch_id"], *schema.SERVING.fields])
 
@@ -35,6 +34,10 @@ class ResponseFeed(StreamJob):
         writer = calls.with_outcome(responses).writeStream
         return self._start(writer.foreachBatch(seen.first_arrivals_to(store)))
 
+    def watch(self, folder: str, airports: DataFrame) -> StreamingQuery:
+        """Start the job on the Parquet files of responses that arrive in ``folder``."""
+        return self.start(watch_folder(self.spark, folder, schema.RESPONSES), airports)
+
     def hours(self) -> DataFrame:
         """The serving rows so far, each with the call that brought it."""
         return self._table("hours").read_all(_STORED)
@@ -64,8 +67,6 @@ class ResponseFeed(StreamJob):
 
 def stream_responses_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve a data folder's responses as a feed; return what is stored for each call."""
-    airports = read_table(spark, data_dir, "airports")
     job = ResponseFeed(spark, new_folder(spark, "feed"))
-    responses = read_table(spark, data_dir, "api_responses")
-    replay_table(responses, lambda stream: job.start(stream, airports))
+    replay_table(job, data_dir, "api_responses")
     return job.receipts()

@@ -1,11 +1,13 @@
 """How the streaming jobs read a watched folder and how they are started."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from gustline.schema import FORECAST_HOURS
 from gustline.session import session_settings
 from gustline.sources import storage
 from gustline.sources.landing import FILES_OF_ANY_AGE
@@ -36,7 +38,7 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 
 @dataclass(frozen=True)
-class StreamJob:
+class StreamJob(ABC):
     """Base of the jobs that keep their tables and their progress below one ``root``.
 
     Without an ``interval`` a job works off what has arrived and stops; with one, such as
@@ -47,6 +49,10 @@ class StreamJob:
     root: str
     interval: str | None = None
 
+    @abstractmethod
+    def watch(self, folder: str, airports: DataFrame) -> StreamingQuery:
+        """Start the job on the files that arrive in ``folder``."""
+
     def _path(self, name: str) -> str:
         return storage.join(self.root, name)
 
@@ -56,3 +62,15 @@ class StreamJob:
         # A query copies the session's settings when it starts.
         with session_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
+
+
+class HourStreamJob(StreamJob):
+    """Base of the jobs that are fed with forecast hours."""
+
+    @abstractmethod
+    def start(self, hours: DataFrame, airports: DataFrame) -> StreamingQuery:
+        """Start the job on a stream of ``hours`` from any source."""
+
+    def watch(self, folder: str, airports: DataFrame) -> StreamingQuery:
+        """Start the job on the Parquet files of hours that arrive in ``folder``."""
+        return self.start(watch_folder(self.spark, folder, FORECAST_HOURS), airports)

@@ -15,10 +15,11 @@ from gustline.plans.curate import curate, curate_run
 from gustline.plans.end_to_end import Run
 from gustline.plans.ingest import IngestReport, ingest
 from gustline.plans.migrate import migrate_snapshots
+from gustline.plans.rescore import rescore
 from gustline.plans.sql import CURATE_ALL_HOURS
 from gustline.reports.snapshots import audit
 from gustline.sources.landing import LandingZone
-from gustline.sources.serving import CatalogTable
+from gustline.sources.serving import CatalogTable, DailyServingTable
 from gustline.sources.snapshots import SnapshotStore
 from gustline.sources.tables import read_table
 from gustline.sources.versions import Versions
@@ -199,6 +200,16 @@ def test_the_archive_takes_each_file_once_and_can_be_curated(spark, airports, sn
     assert curate(stored, airports, snapshots, target=None).final_rows == 3
 
 
+def test_a_file_that_was_landed_again_is_curated_in_its_last_form(spark, tmp_path):
+    forms = [raw_file("a.json", document([hour]), at(hour)) for hour in range(2)]
+    for form in forms:
+        archive.archive_files(frame(spark, "landing_files", [form]), str(tmp_path / "archive"))
+    stored = archive.read_archive(spark, str(tmp_path / "archive"))
+
+    assert stored.count() == 2
+    assert_same_rows(archive.current_files(stored), forms[1:])
+
+
 def test_a_backfill_touches_only_new_files_and_their_days(spark, airports, tmp_path):
     table = backfill.IncrementalTable(spark, str(tmp_path))
     early, late = raw_file("a.json", document([0, 24])), raw_file("b.json", document([25, 48]))
@@ -244,6 +255,30 @@ def test_a_merge_reports_its_rows_and_can_be_repeated(spark, airports, table):
     assert_same_rows(table.read(), merged)
 
 
+def test_a_merge_by_day_rewrites_only_the_days_of_its_updates(spark, airports, tmp_path):
+    table = DailyServingTable(spark, str(tmp_path))
+    kept = [served_hour(obs_time_utc=time) for time in (None, at(-1), at(1), at(24))]
+    table.replace(frame(spark, "served_hours", [served_hour(), *kept]))
+    hours = [forecast_hour(1, pos, obs_time_utc=at(pos), weather_main="Snow") for pos in (0, 50)]
+    updates = merge.serving_updates(frame(spark, "weather_hours", hours), airports)
+
+    assert merge.merge_updates(table, updates) == merge.MergeReport(1, 1, replaced=1, kept=4)
+    assert_same_rows(table.read(), kept + records(updates))
+    rewritten = sorted(day.name for day in tmp_path.glob("*/*/v0000000001-*/day=*"))
+    assert rewritten == ["day=2025-10-25", "day=2025-10-27"]
+
+
+def test_rescoring_mends_edited_and_unmatched_rows_in_a_new_snapshot(spark, airports, snapshots):
+    rows = [served_hour(delay_minutes=99), served_hour(airport_code="UNK")]
+    source = snapshots.write(frame(spark, "served_hours", rows))
+
+    first, second = (rescore(snapshots, airports) for _ in range(2))
+
+    assert (first.source_run_ts, first.rows, first.changed_rows) == (source, 2, 2)
+    assert (second.source_run_ts, second.rows, second.changed_rows) == (first.run_ts, 2, 0)
+    assert_same_rows(snapshots.read(source), rows)
+
+
 def test_the_history_tells_what_was_known_at_any_time(spark, airports):
     hours = [
         forecast_hour(number, fetched_at=at(number), weather_main=condition)

@@ -21,7 +21,7 @@ from gustline.reports.storms import storm_systems
 from gustline.reports.timelines import coverage_gaps
 from gustline.session import session_settings
 from gustline.streaming.dashboards import stream_delay_distribution
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, at, data_folder, physical_plan, run_sql, served_hour
 from tests.test_against_sql import STATEMENTS
 
 
@@ -82,6 +82,20 @@ def test_storms_are_the_same_when_their_graph_spans_many_tasks(spark, sample_dir
     _check(spark, sample_dir, storm_systems)
 
 
+@pytest.mark.parametrize("degrees", [0.5, 4.0])
+def test_storms_among_crowded_airports_are_exact(spark, tmp_path, degrees):
+    random = Random(11)
+    airports = [
+        {"airport_code": f"A{n}", "lat": random.random() * degrees, "lon": random.random() * degrees}
+        for n in range(150)
+    ]
+    served = [
+        served_hour(**random.choice(airports), obs_time_utc=at(hour), severity_score=40)
+        for hour in random.choices([0, 1, 2, 3, 5, 6, 9, *range(20, 200, 3)], k=500)
+    ]
+    _check(spark, data_folder(tmp_path, airports=airports, served_hours=served), storm_systems)
+
+
 def test_components_of_long_chains_hubs_and_lone_nodes(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 150)
     names = Random(5).sample(range(-(10**15), 10**15), 3000)

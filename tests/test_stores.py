@@ -1,6 +1,7 @@
 """The landing zone, snapshots, versions and serving tables, including their failures."""
 
 import math
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
@@ -13,7 +14,7 @@ from gustline.schema import MissingColumnsError
 from gustline.session import session_settings
 from gustline.sources import database, storage, workspace
 from gustline.sources.landing import LandingZone, selected_files
-from gustline.sources.serving import CatalogTable
+from gustline.sources.serving import CatalogTable, DailyServingTable
 from gustline.sources.snapshots import SnapshotStore, UnknownRunError
 from gustline.sources.tables import read_table
 from gustline.sources.versions import Versions
@@ -37,11 +38,13 @@ NEW = [
 ]
 
 
-@pytest.fixture(params=["catalog", "database"])
+@pytest.fixture(params=["catalog", "daily", "database"])
 def table(request, spark, tmp_path):
     name = f"tests.served_{uuid4().hex}"
     if request.param == "catalog":
         return CatalogTable(spark, str(tmp_path / "it's a folder"), name)
+    if request.param == "daily":
+        return DailyServingTable(spark, str(tmp_path / "it's a folder"), name)
     return database.DatabaseTable(spark, database.embedded_table(spark).url, name)
 
 
@@ -139,6 +142,21 @@ def test_a_catalog_that_forgot_the_table_gets_its_rows_back(spark, tmp_path):
     assert_same_rows(table.read(), NEW)
 
 
+def test_days_that_were_written_but_never_indexed_do_not_show(spark, tmp_path, monkeypatch):
+    table = DailyServingTable(spark, str(tmp_path))
+    table.replace(frame(spark, "served_hours", OLD))
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "write_text", Mock(side_effect=ConnectionError))
+        for _ in range(3):
+            with pytest.raises(ConnectionError):
+                table.replace(frame(spark, "served_hours", NEW))
+    assert_same_rows(table.read(), OLD)
+
+    elsewhere = [served_hour(obs_time_utc=at(100))]
+    table.replace(frame(spark, "served_hours", elsewhere))
+    assert_same_rows(table.read(), elsewhere)
+
+
 def test_a_table_name_must_be_plain(spark, tmp_path):
     with pytest.raises(ValueError, match="expected a name"):
         CatalogTable(spark, str(tmp_path), "tests.x; DROP TABLE y").create()

@@ -16,6 +16,7 @@ from gustline.streaming.curation import LandingCuration
 from gustline.streaming.dashboards import DelayDistribution, SlidingSeverity
 from gustline.streaming.forecasts import DelayAlerts, LatestForecasts
 from gustline.streaming.outages import FeedOutages
+from gustline.streaming.repeats import SeenKeys
 from gustline.streaming.responses import ResponseFeed
 from gustline.streaming.runtime import StreamJob, watch_folder
 from tests.support import (
@@ -76,7 +77,7 @@ def test_curation_reads_only_new_files_after_a_restart(spark, airports, tmp_path
     job = LandingCuration(spark, str(tmp_path / "job"))
     for name, expected in (("a.json", 3), ("late/b.JSON", 6)):
         zone.write(frame(spark, "landing_files", [raw_file(name, document())]))
-        query = job.start(zone, airports)
+        query = job.watch(zone.root, airports)
         query.awaitTermination()
         assert query.lastProgress["numInputRows"] == 1
         assert job.read().count() == expected
@@ -111,6 +112,17 @@ def test_a_call_is_served_once_despite_repeats_and_a_crash(spark, airports, tmp_
     assert_same_rows(feed.job.quarantine(), [refused | {"outcome": "http_error"}])
 
 
+def test_a_row_is_new_once_even_if_its_batch_runs_again(spark, tmp_path):
+    passed = []
+    seen = SeenKeys(str(tmp_path / "seen"), ["fetch_id"], "fetched_at")
+    handle = seen.first_arrivals_to(
+        lambda rows, _: passed.append(sorted(row.fetch_id for row in rows.collect()))
+    )
+    for batch_id, calls in ((0, [1, 1, 90]), (1, [1, 2]), (1, [1, 2]), (2, [90, 2, 3])):
+        handle(frame(spark, "api_responses", map(response, calls)), batch_id)
+    assert passed == [[1, 90], [2], [2], [3]]
+
+
 def test_an_upsert_keeps_the_newer_forecast_and_writes_only_its_days(spark, airports, tmp_path):
     feed = Feed(LatestForecasts(spark, str(tmp_path)), "weather_hours", airports)
     feed.deliver(forecast_hour(5, 0), forecast_hour(5, 1, obs_time_utc=at(500)))
@@ -146,6 +158,15 @@ def test_a_late_call_splits_the_outage_that_it_falls_into(spark, tmp_path):
     assert silences() == [26]
 
 
+def test_the_state_of_a_healthy_feed_does_not_grow(spark, airports, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(arrow_table("api_responses", map(response, range(500))), inbox / "a.parquet")
+    query = FeedOutages(spark, str(tmp_path / "job")).watch(str(inbox), airports)
+    query.awaitTermination()
+    assert spark.read.format("statestore").load(str(tmp_path / "job" / "progress")).count() == 1
+
+
 @pytest.mark.parametrize(("max_lateness", "row_count"), [(None, 2), ("2 days", 1)])
 def test_a_late_row_counts_within_the_allowed_lateness(
     spark, airports, tmp_path, max_lateness, row_count
