@@ -3,11 +3,9 @@
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
-
 from gustline.cli.names import QUERIES, STREAMS
-from gustline.cli.options import SERVING_OPTIONS, Request
-from gustline.plans.archive import archive_files, current_files, read_archive
+from gustline.cli.options import RAW_FILE_OPTIONS, SERVING_OPTIONS, Request
+from gustline.plans.archive import archive_files
 from gustline.plans.backfill import IncrementalTable
 from gustline.plans.curate import curate
 from gustline.plans.end_to_end import Run
@@ -37,8 +35,6 @@ class Command:
 
 COMMANDS: dict[str, Command] = {}
 
-_RAW_FILE_OPTIONS = ("--raw", "--from-archive")
-
 
 def _command(name: str, *options: str) -> Callable[[Work], Work]:
     def register(work: Work) -> Work:
@@ -48,12 +44,6 @@ def _command(name: str, *options: str) -> Callable[[Work], Work]:
     return register
 
 
-def _raw_files(request: Request) -> DataFrame:
-    if request.options.from_archive:
-        return current_files(read_archive(request.spark, request.options.raw))
-    return request.zone().read()
-
-
 @_command("fetch", "--url-template", "--out", "--airports", "--connections")
 def _fetch(request: Request) -> dict:
     """Call the weather service once for every airport and store the responses."""
@@ -69,10 +59,10 @@ def _ingest(request: Request) -> dict:
     return asdict(ingest(request.responses(), request.zone(), call_logs))
 
 
-@_command("curate", *_RAW_FILE_OPTIONS, "--snapshots", "--airports", "--target")
+@_command("curate", *RAW_FILE_OPTIONS, "--snapshots", "--airports", "--target")
 def _curate(request: Request) -> dict:
     """Turn the raw files into a new snapshot of scored airport hours."""
-    files, target = _raw_files(request), request.options.target
+    files, target = request.raw_files(), request.options.target
     return asdict(curate(files, request.airports(), request.snapshots(), target))
 
 
@@ -119,11 +109,13 @@ def _merge(request: Request) -> dict:
     return asdict(merge_updates(request.serving_table(), updates))
 
 
-@_command("backfill", *_RAW_FILE_OPTIONS, "--out", "--airports")
+@_command("backfill", *RAW_FILE_OPTIONS, "--out", "--airports")
 def _backfill(request: Request) -> dict:
     """Add the hours of new and late raw files to a table that is stored by day."""
     table = IncrementalTable(request.spark, request.options.out)
-    return asdict(table.load(_raw_files(request), request.airports()))
+    if request.options.from_archive:
+        return asdict(table.load(request.raw_files(), request.airports()))
+    return asdict(table.load(request.raw_paths(), request.airports(), request.zone()))
 
 
 @_command("archive", "--raw", "--archive")
@@ -132,10 +124,10 @@ def _archive(request: Request) -> dict:
     return {"files_added": archive_files(request.zone().read(), request.options.archive)}
 
 
-@_command("check-files", *_RAW_FILE_OPTIONS, "--quarantine")
+@_command("check-files", *RAW_FILE_OPTIONS, "--quarantine")
 def _check_files(request: Request) -> dict:
     """Copy the raw files whose hours curation would lose or damage to a quarantine."""
-    return asdict(quarantine_files(_raw_files(request), request.options.quarantine))
+    return asdict(quarantine_files(request.raw_files(), request.options.quarantine))
 
 
 @_command("check-hours", "--hours", "--out", "--quarantine")

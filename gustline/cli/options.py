@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.cli.names import QUERIES, STREAMS
+from gustline.plans.archive import current_files, read_archive
 from gustline.plans.curate import DEFAULT_TARGET_ROWS
 from gustline.sources.database import DatabaseTable
 from gustline.sources.landing import RAW_PREFIX, LandingZone
@@ -40,6 +41,7 @@ _OPTIONS = {
     "--from-archive": {"action": "store_true", "help": "--raw names an archive of raw files"},
     "--hours": _place("Parquet table of forecast hours"),
     "--interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
+    "--inventory": {"metavar": "PATH", "help": "Parquet table of paths, to spare listing --raw"},
     "--jdbc-property": {
         "action": "append",
         "default": [],
@@ -68,6 +70,7 @@ _OPTIONS = {
     "stream": {"choices": STREAMS, "metavar": "STREAM", "help": "one of: %(choices)s"},
 }
 
+RAW_FILE_OPTIONS = ("--raw", "--from-archive", "--inventory")
 SERVING_OPTIONS = ("--serving", "--table", "--by-day", "--jdbc-property", "--connections")
 
 
@@ -102,6 +105,20 @@ class Request:
         """The landing zone of ``--raw``."""
         return LandingZone(self.spark, self.options.raw)
 
+    def raw_paths(self) -> DataFrame:
+        """The ``path`` of each file in the zone, from its inventory if there is one."""
+        if self.options.inventory is None:
+            return self.zone().read().select("path")
+        return self.spark.read.parquet(self.options.inventory).select("path").distinct()
+
+    def raw_files(self) -> DataFrame:
+        """``path`` and ``content`` of the files that the ``RAW_FILE_OPTIONS`` describe."""
+        if self.options.from_archive:
+            return current_files(read_archive(self.spark, self.options.raw))
+        if self.options.inventory is None:
+            return self.zone().read()
+        return self.zone().open(self.raw_paths())
+
     def snapshots(self) -> SnapshotStore:
         """The store of ``--snapshots``."""
         return SnapshotStore(self.spark, self.options.snapshots)

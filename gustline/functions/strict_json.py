@@ -1,80 +1,82 @@
 """JSON by the letter of the standard.
 
 Spark's parsers stop after the first value and ignore what follows it, so a file with a damaged
-tail would pass. The functions here embed the text in a frame that has to parse to its end.
-"""
+tail would pass. The expressions here embed the text in a frame that has to parse to its end.
 
-from functools import reduce
-from operator import or_
+They grow with the schema, so they take and give SQL text: Spark reads that in one call, where
+``Column`` objects would cost a thousand.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def framed(before: str, text: Column, after: str) -> Column:
-    """``text`` between two literal strings."""
-    return F.concat(F.lit(before), text, F.lit(after))
+_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                  'columnNameOfCorruptRecord', 'rejected')"""
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> str:
     """Whether ``text`` is exactly one valid JSON value. False for null and empty text.
 
     Only a lone value fits both as a member of an object and as the one element of a list. Both
     checks skip over the value without building it.
     """
-    as_member = F.from_json(
-        framed('{"value":', text, ',"closed":true}'), "closed boolean", STRICT_OPTIONS
-    )
-    as_element = F.json_array_length(framed("[", text, "]")) == 1
-    return F.coalesce(as_member["closed"] & as_element, F.lit(False))
+    as_member = f"""concat('{{"value":', {text}, ',"closed":true}}')"""
+    return f"""coalesce(from_json({as_member}, 'closed boolean', {_OPTIONS}).closed
+                        AND json_array_length(concat('[', {text}, ']')) = 1, false)"""
 
 
-def is_json_list(text: Column) -> Column:
+def is_json_list(text: str) -> str:
     """Whether ``text`` opens a JSON list. The first test spares most texts the pattern."""
-    return ~text.startswith("{") & text.rlike(r"^\s*\[")
+    return rf"(NOT startswith({text}, '{{') AND {text} RLIKE r'^\s*\[')"
+
+
+def parse_values(text: str, data_type: DataType) -> str:
+    """A struct whose ``values`` are those that ``text`` lists, straight in ``data_type``."""
+    frame = f"""concat('{{"values":[', {text}, '],"closed":true}}')"""
+    fields = f"values array<{data_type.simpleString()}>, closed boolean, rejected string"
+    return f"from_json({frame}, '{fields}', {_OPTIONS})"
+
+
+def is_one_fitting_value(parsed: str) -> str:
+    """Whether ``parse_values`` found valid JSON with exactly one value, and that of its type."""
+    return f"""coalesce({parsed}.closed AND {parsed}.rejected IS NULL
+                        AND size({parsed}.values) = 1, false)"""
 
 
-def _member(value: Column, name: str) -> Column:
-    return F.try_variant_get(value, f"$.{name}", "variant")
+def _member(value: str, name: str) -> str:
+    return f"try_variant_get({value}, '$.{name}')"
 
 
-def _elements(value: Column) -> Column:
-    return value.try_cast("array<variant>")
+def _for_elements(function: str, value: str, body: str) -> str:
+    return f"{function}(try_cast({value} AS array<variant>), item -> {body})"
 
 
-def _is_number(value: Column) -> Column:
-    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+def _is_number(value: str) -> str:
+    return f"(schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)')"
 
 
-def conform(value: Column, data_type: DataType) -> Column:
+def conform(value: str, data_type: DataType) -> str:
     """Convert a variant to ``data_type``; each part that has another JSON type becomes null.
 
     A plain cast would read the string "80" and the boolean true as numbers.
     """
     if isinstance(data_type, StructType):
-        members = [conform(_member(value, f.name), f.dataType).alias(f.name) for f in data_type]
-        return F.when(value.try_cast("struct<>").isNotNull(), F.struct(*members))
+        members = (f"{conform(_member(value, f.name), f.dataType)} AS {f.name}" for f in data_type)
+        return f"IF(try_cast({value} AS struct<>) IS NULL, NULL, struct({', '.join(members)}))"
     if isinstance(data_type, ArrayType):
-        return F.transform(_elements(value), lambda item: conform(item, data_type.elementType))
+        return _for_elements("transform", value, conform("item", data_type.elementType))
     if isinstance(data_type, DoubleType):
-        return F.when(_is_number(value), value.try_cast("double"))
-    return value.try_cast(data_type.simpleString())
+        return f"IF({_is_number(value)}, try_cast({value} AS double), NULL)"
+    return f"try_cast({value} AS {data_type.simpleString()})"
 
 
-def has_mistyped_number(value: Column, data_type: DataType) -> Column:
+def has_mistyped_number(value: str, data_type: DataType) -> str:
     """Whether a variant holds anything but a number or null where ``data_type`` has a number."""
     if isinstance(data_type, StructType):
-        return reduce(
-            or_, (has_mistyped_number(_member(value, f.name), f.dataType) for f in data_type)
-        )
+        found = (has_mistyped_number(_member(value, f.name), f.dataType) for f in data_type)
+        return f"({' OR '.join(found)})"
     if isinstance(data_type, ArrayType):
-        found = F.exists(
-            _elements(value), lambda item: has_mistyped_number(item, data_type.elementType)
-        )
-        return F.coalesce(found, F.lit(False))
+        in_item = has_mistyped_number("item", data_type.elementType)
+        return f"coalesce({_for_elements('exists', value, in_item)}, false)"
     if isinstance(data_type, DoubleType):
-        return value.isNotNull() & ~F.is_variant_null(value) & ~_is_number(value)
-    return F.lit(False)
+        return f"({value} IS NOT NULL AND NOT is_variant_null({value}) AND NOT {_is_number(value)})"
+    return "false"

@@ -29,7 +29,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     outcome = (
         F.when(status.isNull(), NO_ANSWER)
         .when(status >= _FIRST_ERROR_STATUS, HTTP_ERROR)
-        .when(is_json(F.col("body")), SERVED)
+        .when(F.expr(is_json("body")), SERVED)
         .otherwise(BAD_BODY)
     )
     return responses.withColumn("outcome", outcome)

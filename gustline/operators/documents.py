@@ -2,17 +2,17 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from gustline.functions import strict_json
 from gustline.functions.clock import from_epoch_seconds
-from gustline.functions.strict_json import STRICT_OPTIONS, conform, framed, is_json, is_json_list
 from gustline.schema import FORECAST_DOCUMENT, REAL
 from gustline.sources.landing import read_selected_files
 
-
-def as_document_list(content: Column) -> Column:
-    """A file holds one document or a list of them; this is the text of a list in both cases."""
-    return F.when(is_json_list(content), content).otherwise(framed("[", content, "]"))
+# A file holds one document or a list of them; this is the text of a list in both cases.
+_IS_LIST = strict_json.is_json_list("content")
+_AS_LIST = f"IF({_IS_LIST}, content, concat('[', content, ']'))"
+_AS_VARIANT = f"try_parse_json({_AS_LIST})"
 
 
 def parse_documents(files: DataFrame, document: StructType = FORECAST_DOCUMENT) -> DataFrame:
@@ -25,31 +25,31 @@ def parse_documents(files: DataFrame, document: StructType = FORECAST_DOCUMENT)
     Regular files are parsed once, straight into their types. Only the others take the slower way
     through a variant, which can drop one value at a time.
     """
-    content = F.col("content")
-    listed = as_document_list(content)
-    frame = (
-        StructType()
-        .add("lists", ArrayType(ArrayType(document)))
-        .add("closed", BooleanType())
-        .add("rejected", StringType())
-    )
-    options = {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "rejected"}
-    typed = F.from_json(framed('{"lists":[', listed, '],"closed":true}'), frame, options)
-
-    fitted = F.get("_typed.lists", 0)
-    whole = F.expr("_typed.closed AND _typed.rejected IS NULL AND size(_typed.lists) = 1")
-    regular = F.coalesce(whole & (is_json_list(content) | (F.size(fitted) == 1)), F.lit(False))
-    salvaged = F.coalesce(conform(F.try_parse_json(listed), ArrayType(document)), fitted)
-    values = F.when(F.col("regular"), fitted).when(is_json(content), salvaged)
+    documents = ArrayType(document)
+    fitted = "get(_typed.values, 0)"
+    regular = f"{strict_json.is_one_fitting_value('_typed')} AND ({_IS_LIST} OR size({fitted}) = 1)"
+    values = f"""CASE WHEN {regular} THEN {fitted}
+                      WHEN {strict_json.is_json("content")}
+                      THEN coalesce({strict_json.conform(_AS_VARIANT, documents)}, {fitted}) END"""
     return (
-        files.withColumn("_typed", typed)
-        .withColumn("regular", regular)
-        .withColumn("_values", values)
-        .withColumn("documents", F.expr("IF(forall(_values, v -> v IS NOT NULL), _values, NULL)"))
+        files.selectExpr("*", f"{strict_json.parse_values(_AS_LIST, documents)} AS _typed")
+        .selectExpr("*", f"{regular} AS regular", f"{values} AS _values")
+        .selectExpr("*", "IF(forall(_values, v -> v IS NOT NULL), _values, NULL) AS documents")
         .drop("_typed", "_values")
     )
 
 
+def holds_list() -> Column:
+    """Whether a file holds a list of documents rather than a single one."""
+    return F.expr(_IS_LIST)
+
+
+def has_wrong_type() -> Column:
+    """Whether a parsed file has something else where a number belongs. Regular ones never do."""
+    mistyped = strict_json.has_mistyped_number(_AS_VARIANT, ArrayType(FORECAST_DOCUMENT))
+    return F.expr(f"NOT regular AND {mistyped}")
+
+
 def entry_count() -> Column:
     """The number of hourly entries in a parsed file; 0 if it is corrupt."""
     return F.expr(

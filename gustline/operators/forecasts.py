@@ -1,12 +1,12 @@
 """Choose among the overlapping forecasts that exist for one airport and hour.
 
-Choices are aggregates rather than window ranks: each task reduces its own rows first, so an
-hour with millions of forecasts costs the shuffle one row per task.
+Each task makes its own choice first, so an hour with millions of forecasts costs the shuffle one
+row per task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY
@@ -28,6 +28,12 @@ FORECAST_SUMMARY = (
 )
 
 
+def newest_rows(hours: DataFrame) -> DataFrame:
+    """The newest row of each airport and hour. Spark applies the rank limit before the shuffle."""
+    newest_first = Window.partitionBy(*AIRPORT_HOUR).orderBy(*map(F.desc, RECENCY))
+    return hours.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
 def newest(columns: Sequence[str], where: Column | None = None) -> Column:
     """Aggregate: a struct with ``columns`` of the newest row, or of the newest that matches."""
     row = F.struct(*RECENCY, *(name for name in columns if name not in RECENCY))
@@ -35,7 +41,7 @@ def newest(columns: Sequence[str], where: Column | None = None) -> Column:
 
 
 def latest_forecasts(hours: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Per airport and hour, ``columns`` of the newest row, then any further ``aggregates``."""
+    """Per airport and hour, ``columns`` of the newest row, then ``aggregates`` of all rows."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     grouped = hours.groupBy(*AIRPORT_HOUR).agg(newest(columns).alias("newest"), *named)
     return grouped.select(*AIRPORT_HOUR, *(f"newest.{name}" for name in columns), *aggregates)

@@ -14,7 +14,7 @@ from gustline.functions.numeric import uniform_draw
 from gustline.operators.airports import with_airport
 from gustline.operators.ranks import among_lowest
 from gustline.operators.scoring import with_scores
-from gustline.schema import REAL, SYNTHETIC, to_serving
+from gustline.schema import REAL, SERVING_COLUMNS, SYNTHETIC, to_serving
 from gustline.sources.tables import ROW_ID, read_table, with_row_id
 
 # How far a copy's readings move either way: in °C, m/s and percentage points.
@@ -28,12 +28,16 @@ _OUTPUT_ROWS_PER_TASK = 2_000_000
 
 _FORECAST_KEY = ("forecast_id", "hour_pos")
 
+# Copies are numbered from 0; while they are made, this number stands for the real row itself.
+_ORIGINAL = -1
+
 
 def _jittered_readings(seed: int) -> dict[str, Column]:
     """A missing temperature stays missing; the clamps turn other missing readings into 0."""
+    copy = F.xxhash64(F.lit(seed), ROW_ID, "rep_id")
 
     def draw(reading: str) -> Column:
-        return uniform_draw(F.lit(f"{reading}/{seed}"), ROW_ID, "rep_id")
+        return uniform_draw(copy, F.lit(SERVING_COLUMNS.index(reading)))
 
     def moved(reading: str, reach: int) -> Column:
         return F.col(reading) + (draw(reading) * (2 * reach) - reach)
@@ -52,9 +56,18 @@ def _jittered_readings(seed: int) -> dict[str, Column]:
 
 
 def _as_copies(hours: DataFrame, first: Column, last: Column, seed: int) -> DataFrame:
-    """Replace each row by jittered copies with the ``rep_id`` numbers ``first`` to ``last``."""
+    """Replace each row by its copies with the ``rep_id`` numbers ``first`` to ``last``."""
+    is_copy = F.col("rep_id") != _ORIGINAL
+    readings = {
+        name: F.when(is_copy, jittered).otherwise(F.col(name))
+        for name, jittered in _jittered_readings(seed).items()
+    }
+    labels = {
+        "data_source": F.when(is_copy, SYNTHETIC).otherwise(REAL),
+        "rep_id": F.when(is_copy, F.col("rep_id")),
+    }
     numbered = hours.withColumn("rep_id", F.explode(F.sequence(first, last)))
-    return numbered.withColumns({**_jittered_readings(seed), "data_source": F.lit(SYNTHETIC)})
+    return numbered.withColumns(readings | labels)
 
 
 def replicate(hours: DataFrame, copies: int, seed: int = 0) -> DataFrame:
@@ -85,8 +98,8 @@ def expand(
         raise ValueError("the target must not be below the row count")
     each, rest = divmod(target - row_count, row_count) if row_count else (0, 0)
     one_more = among_lowest(hours, [*order_by, ROW_ID], rest).cast("int")
-    owed = hours.withColumn("_last", one_more + (each - 1)).where("_last >= 0")
-    first, last = F.lit(0), F.col("_last")
+    owed = hours.withColumn("_last", one_more + (each - 1))
+    first, last = F.lit(_ORIGINAL), F.col("_last")
     if each >= COPIES_PER_BLOCK:
         # Few rows become very many, so their copies are dealt out to the cluster in blocks.
         cores = hours.sparkSession.sparkContext.defaultParallelism
@@ -95,10 +108,7 @@ def expand(
         owed = owed.withColumn("_first", starts).repartition(tasks, ROW_ID, "_first")
         first = F.col("_first")
         last = F.least(last, first + (COPIES_PER_BLOCK - 1))
-
-    real = hours.withColumn("data_source", F.lit(REAL))
-    copies = _as_copies(owed, first, last, seed).drop("_first", "_last")
-    return real.unionByName(copies, allowMissingColumns=True)
+    return _as_copies(owed, first, last, seed).drop("_first", "_last")
 
 
 def resize(hours: DataFrame, row_count: int, target: int) -> DataFrame:

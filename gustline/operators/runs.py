@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.operators.joins import lookup_join
-from gustline.sources.workspace import materialize
+from gustline.sources.workspace import cached, materialize
 
-MAX_GROUP_ROWS = 2_000_000
+MAX_GROUP_ROWS = 500_000
 
 
 def hour_streak(*keys: str) -> Column:
@@ -93,12 +93,12 @@ def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
     Groups of more than ``MAX_GROUP_ROWS`` are worked on in slices.
     """
     rows = rows.select(*keys, *order, value)
-    heavy = rows.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS)
-    heavy_rows = heavy.agg(F.sum("count")).first()[0]
-    if not heavy_rows:
-        return _runs_within(rows, keys, order, value)
+    with cached(rows.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS)) as heavy:
+        heavy_rows = heavy.agg(F.sum("count")).first()[0]
+        if not heavy_rows:
+            return _runs_within(rows, keys, order, value)
+        heavy_keys = materialize(heavy.select(*keys), "heavy-groups")
 
-    heavy_keys = materialize(heavy.select(*keys), "heavy-groups")
     light = lookup_join(rows, heavy_keys, keys, "anti")
     sliced = with_slice(
         lookup_join(rows, heavy_keys, keys, "semi").distinct(),

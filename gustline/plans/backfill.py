@@ -15,7 +15,7 @@ from gustline.operators.joins import unseen_rows
 from gustline.operators.scoring import scored_documents
 from gustline.sources import storage
 from gustline.sources.counting import CountedRows, write_parquet
-from gustline.sources.landing import read_selected_files
+from gustline.sources.landing import LandingZone, read_selected_files
 from gustline.sources.tables import read_folders, read_table
 from gustline.sources.workspace import new_folder
 
@@ -44,13 +44,19 @@ class IncrementalTable:
     spark: SparkSession
     root: str
 
-    def load(self, files: DataFrame, airports: DataFrame) -> LoadReport:
-        """Parse those of ``files`` whose path is new, and add their hours to the days covered."""
+    def load(
+        self, files: DataFrame, airports: DataFrame, zone: LandingZone | None = None
+    ) -> LoadReport:
+        """Parse those of ``files`` whose path is new, and add their hours to the days covered.
+
+        With a ``zone``, ``files`` is just a listing of its paths, and only new files are opened.
+        """
         lists = [self._file_list(load_id) for load_id in self._finished_loads()]
         loaded = read_folders(self.spark, lists, "path string")
         load_id = uuid4().hex
         with unseen_rows(files, loaded, ["path"]) as new_files:
-            row_count = self._append(scored_documents(new_files, airports), load_id)
+            opened = new_files if zone is None else zone.open(new_files)
+            row_count = self._append(scored_documents(opened, airports), load_id)
             file_count = write_parquet(new_files.select("path"), self._file_list(load_id))
         storage.mark_complete(self.spark, self._file_list(load_id))
         report = LoadReport(load_id, file_count, row_count)

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSessio
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_stamp
-from gustline.functions.strict_json import is_json_list
 from gustline.operators import calls
-from gustline.operators.documents import entry_count, parse_documents
+from gustline.operators.documents import entry_count, holds_list, parse_documents
 from gustline.sources.landing import RAW_PREFIX, LandingZone
 from gustline.sources.tables import read_table
 from gustline.sources.versions import Versions
@@ -76,6 +75,5 @@ def land_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = _by_file(call_logs.read_latest(calls.CALL_LOG)).agg(
         _of_last_call("fetch_id").alias("fetch_id"), (F.count("*") - 1).alias("overwritten")
     )
-    hour_count = F.when(is_json_list(F.col("content")), 0).otherwise(entry_count())
-    stored = parse_documents(zone.read()).select("path", hour_count.alias("hour_count"))
-    return winners.join(stored, "path")
+    hour_count = F.when(holds_list(), 0).otherwise(entry_count()).alias("hour_count")
+    return parse_documents(zone.open(winners)).select(*winners.columns, hour_count)

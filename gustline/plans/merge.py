@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gustline import schema
 from gustline.functions.clock import hour_number
 from gustline.operators.airports import airport_hours
-from gustline.operators.forecasts import latest_forecasts
+from gustline.operators.forecasts import newest_rows
 from gustline.operators.joins import lookup_join
 from gustline.operators.scoring import with_scores
 from gustline.sources.serving import DailyServingTable, ServingTable
@@ -33,7 +33,7 @@ class MergeReport:
 
 def serving_updates(hours: DataFrame, airports: DataFrame) -> DataFrame:
     """The newest forecast of each airport and hour, as a scored serving row."""
-    winners = latest_forecasts(airport_hours(hours, airports), schema.FORECAST_HOURS.fieldNames())
+    winners = newest_rows(airport_hours(hours, airports))
     return schema.to_serving(with_scores(winners.withColumn("data_source", F.lit(schema.REAL))))
 
 

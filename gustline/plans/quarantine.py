@@ -5,13 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from gustline.functions.geo import is_position
 from gustline.functions.numeric import is_finite
-from gustline.functions.strict_json import has_mistyped_number
-from gustline.operators.documents import as_document_list, entry_count, parse_documents
-from gustline.schema import FORECAST_DOCUMENT
+from gustline.operators.documents import entry_count, has_wrong_type, parse_documents
 from gustline.sources.counting import CountedRows, write_parquet
 from gustline.sources.landing import read_selected_files
 from gustline.sources.tables import read_table
@@ -30,13 +27,11 @@ class QuarantineReport:
 
 
 def _file_fault() -> Column:
-    """The first fault of a parsed file, or null. Only irregular files can have a wrong type."""
-    documents = F.try_parse_json(as_document_list(F.col("content")))
-    mistyped = ~F.col("regular") & has_mistyped_number(documents, ArrayType(FORECAST_DOCUMENT))
+    """The first fault of a parsed file, or null."""
     return (
         F.when(F.col("documents").isNull(), "corrupt")
         .when(entry_count() == 0, "no_hours")
-        .when(mistyped, "wrong_type")
+        .when(has_wrong_type(), "wrong_type")
         .when(F.expr("exists(documents, d -> d.lat IS NULL OR d.lon IS NULL)"), "no_position")
     )
 

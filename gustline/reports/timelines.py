@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import hour_number, hour_start, local_hour
 from gustline.functions.numeric import is_finite, true_rate
 from gustline.operators.airports import POSITION, positioned, read_airport_hours
-from gustline.operators.forecasts import latest_forecasts
+from gustline.operators.forecasts import newest_rows
 from gustline.operators.runs import hour_streak
 from gustline.operators.scoring import read_scored_hours
 from gustline.operators.served import real_airport_hours, with_hour
@@ -122,7 +122,7 @@ def interpolated_winds(hours: DataFrame, max_span_hours: int = MAX_FILL_SPAN_HOU
     wind = F.col("wind_speed")
     usable = F.when(is_finite(wind) & (wind >= 0), F.struct("hour", wind.alias("wind")))
     series = (
-        latest_forecasts(hours, ["wind_speed"])
+        newest_rows(hours)
         .withColumn("hour", hour_number("hour_utc"))
         .withColumn("usable", usable)
     )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from gustline import schema
 from gustline.session import session_with
 from gustline.sources import storage
-from gustline.sources.named_files import write_named_files
+from gustline.sources.named_files import read_named_files, write_named_files
 from gustline.sources.tables import no_rows, read_table, spread
 
 RAW_PREFIX = "raw/onecall/"
@@ -45,21 +45,28 @@ def _given_name(stored: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(stored, F.lit("+"), F.lit("%2B"))), stored)
 
 
+def _is_json_name(path: Column) -> Column:
+    return F.lower(path).endswith(".json")
+
+
 def file_status(path: Column, content: Column) -> Column:
     """'selected' if curation reads the file, else the first reason why it does not."""
     return (
         F.when(~path.startswith(RAW_PREFIX), "outside_prefix")
-        .when(~F.lower(path).endswith(".json"), "not_json")
+        .when(~_is_json_name(path), "not_json")
         .when(F.octet_length(content) == 0, "empty")
         .otherwise(SELECTED)
     )
 
 
+def _with_raw_names(files: DataFrame) -> DataFrame:
+    path = F.col("path")
+    return files.where(path.startswith(RAW_PREFIX) & _is_json_name(path))
+
+
 def selected_files(files: DataFrame) -> DataFrame:
     """The rows of a table of raw files that curation reads."""
-    path = F.col("path")
-    in_prefix = files.where(path.startswith(RAW_PREFIX))
-    return in_prefix.where(file_status(path, F.col("content")) == SELECTED)
+    return _with_raw_names(files).where("content != ''")
 
 
 def read_selected_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +92,19 @@ class LandingZone:
             return no_rows(self.spark, schema.RAW_FILES)
         return self._load(self._small_file_session().read)
 
+    def open(self, listing: DataFrame) -> DataFrame:
+        """Add ``content`` to the rows whose ``path`` names one of the files of ``read``.
+
+        Nothing is listed and no other file is touched, so this suits a few new files as well as a
+        storage inventory of billions. Rows that name any other or a missing file are left out.
+        """
+        # A name is a hundredth of its file, so Spark's own sizing would give far too few tasks.
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        dealt = _with_raw_names(listing).repartition(tasks, "path")
+        opened = read_named_files(dealt.withColumn("name", _stored_name(F.col("path"))), self.root)
+        return selected_files(opened.select(*listing.columns, F.col("content").cast("string")))
+
     def read_stream(self, max_files_per_batch: int) -> DataFrame:
         """The files of ``read`` as a stream, each once, when it arrives."""
         storage.make_folder(self.spark, self._raw_folder)

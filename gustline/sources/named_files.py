@@ -1,7 +1,13 @@
-"""Files with given names, written by the executors. Spark's writers choose their own names."""
+"""Files with given names, written and read by the executors.
+
+Spark's writers choose their own names, and its readers need the list of all files on one machine.
+The task functions are closures, so executors need not have this package installed.
+"""
 
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -9,12 +15,18 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gustline.sources import storage
 
 # Hadoop's URI schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# A small file on remote storage is mostly waiting time, so each task has several under way.
+_REMOTE_REQUESTS_PER_TASK = 16
+
+_FILES_PER_BATCH = 500
+
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """``path`` as the URI under which Arrow's file systems find it."""
@@ -23,37 +35,61 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{authority}{quote(rest, safe='/:@')}"
 
 
-def _file_writer(root_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. It is a closure, so executors need not have this package installed."""
+def _requests_per_task(root_uri: str) -> int:
+    return 1 if root_uri.startswith("file:") else _REMOTE_REQUESTS_PER_TASK
+
+
+def write_named_files(files: DataFrame, root: str) -> int:
+    """Write each row's ``content`` to ``root/name``, replacing a file of that name.
+
+    Names must be unique, relative and free of ``..``. Each file appears whole, and a task that
+    runs twice leaves the same files. Returns their number.
+    """
+    root_uri = arrow_uri(files.sparkSession, root)
+    requests = _requests_per_task(root_uri)
 
-    def put(file_system: FileSystem, target: str, content: bytes) -> None:
+    def put(file_system: FileSystem, target: str, content: pa.BinaryScalar) -> None:
         # An object store shows an object only when it is whole; elsewhere a rename does that.
         needs_rename = file_system.type_name in ("local", "hdfs")
         draft = f"{posixpath.dirname(target)}/.{uuid4().hex}.part" if needs_rename else target
         with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+            stream.write(content.as_buffer())
         if needs_rename:
             file_system.move(draft, target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(root_uri)
-        for batch in batches:
-            targets = [f"{root}/{name}" for name in batch["name"].to_pylist()]
-            for folder in {posixpath.dirname(target) for target in targets}:
-                file_system.create_dir(folder)
-            for target, content in zip(targets, batch["content"], strict=True):
-                put(file_system, target, content.as_py())
-            yield pa.record_batch({"written": pa.array([batch.num_rows], pa.int64())})
+        file_system, base = FileSystem.from_uri(root_uri)
+        with ThreadPoolExecutor(requests) as pool:
+            for batch in batches:
+                targets = [f"{base}/{name}" for name in batch["name"].to_pylist()]
+                for folder in {posixpath.dirname(target) for target in targets}:
+                    file_system.create_dir(folder)
+                done = list(pool.map(partial(put, file_system), targets, batch["content"]))
+                yield pa.record_batch({"written": pa.array([len(done)], pa.int64())})
 
-    return write
+    counts = files.select("name", F.col("content").cast("binary")).mapInArrow(write, "written long")
+    return counts.agg(F.sum("written")).first()[0] or 0
 
 
-def write_named_files(files: DataFrame, root: str) -> int:
-    """Write each row's ``content`` to ``root/name``, replacing a file of that name.
+def read_named_files(files: DataFrame, root: str) -> DataFrame:
+    """Add the bytes of ``root/name`` to each row as ``content``; null if there is no such file."""
+    root_uri = arrow_uri(files.sparkSession, root)
+    requests = _requests_per_task(root_uri)
 
-    Names must be unique, relative and free of ``..``. Each file appears whole, and a task that
-    runs twice leaves the same files. Returns their number.
-    """
-    write = _file_writer(arrow_uri(files.sparkSession, root))
-    counts = files.select("name", F.col("content").cast("binary")).mapInArrow(write, "written long")
-    return counts.agg(F.sum("written")).first()[0] or 0
+    def get(file_system: FileSystem, source: str) -> bytes | None:
+        try:
+            with file_system.open_input_file(source) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(root_uri)
+        with ThreadPoolExecutor(requests) as pool:
+            for batch in batches:
+                for named in pa.table(batch).to_batches(_FILES_PER_BATCH):
+                    sources = [f"{base}/{name}" for name in named["name"].to_pylist()]
+                    contents = list(pool.map(partial(get, file_system), sources))
+                    yield named.append_column("content", pa.array(contents, pa.binary()))
+
+    return files.mapInArrow(read, StructType(list(files.schema)).add("content", "binary"))

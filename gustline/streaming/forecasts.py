@@ -16,6 +16,7 @@ from gustline.operators.forecasts import (
     FORECAST_SUMMARY,
     RECENCY,
     latest_forecasts,
+    newest_rows,
 )
 from gustline.operators.scoring import with_scores
 from gustline.sources.daily import DailyTable
@@ -56,7 +57,7 @@ class LatestForecasts(HourStreamJob):
 
 
 def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return latest_forecasts(stored.unionByName(arrived), FORECAST_SUMMARY)
+    return newest_rows(stored.unionByName(arrived))
 
 
 @dataclass(frozen=True)

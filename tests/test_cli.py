@@ -96,6 +96,17 @@ def test_an_archive_can_stand_in_for_the_raw_files(command, raw, tmp_path):
     assert command("backfill", raw=raw, out=tmp_path / "days")["rows"] == 0
 
 
+def test_an_inventory_can_stand_in_for_a_listing(spark, command, raw, tmp_path):
+    listed = frame(spark, "landing_files", [raw_file("b.json", document(range(5)))])
+    LandingZone(spark, str(raw)).write(listed)
+    listed.select("path").write.parquet(str(tmp_path / "inventory"))
+
+    source = (f"--raw={raw}", f"--inventory={tmp_path / 'inventory'}")
+    assert command("curate", *source, snapshots=tmp_path / "runs", target="all")["final_rows"] == 5
+    assert command("backfill", *source, out=tmp_path / "days")["rows"] == 5
+    assert command("backfill", raw=raw, out=tmp_path / "days")["rows"] == 3
+
+
 def test_hours_are_checked_and_their_history_is_stored(command, data, tmp_path):
     hours = data / "weather_hours.parquet"
     checked = command("check-hours", hours=hours, out=tmp_path / "ok", quarantine=tmp_path / "bad")

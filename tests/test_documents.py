@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from gustline.functions.strict_json import is_json
 from gustline.operators.documents import flatten, parse_documents
 from gustline.reports.schema_drift import field_census
@@ -43,7 +41,7 @@ def _hours(spark, *contents) -> list[dict]:
 
 
 def test_only_one_standard_json_value_is_valid(spark):
-    judged = _files(spark, *VALID, *INVALID, None).where(is_json(F.col("content")))
+    judged = _files(spark, *VALID, *INVALID, None).where(is_json("content"))
     assert [row.content for row in judged.collect()] == VALID
 
 

@@ -1,5 +1,6 @@
 """The ways that jobs take on very large or skewed input, forced here by lowering their bounds."""
 
+import re
 from random import Random
 
 import pytest
@@ -13,12 +14,14 @@ from gustline.operators.scoring import score_severity
 from gustline.plans.archive import compact_landing_zone
 from gustline.plans.history import forecast_version_history
 from gustline.plans.merge import upsert_serving_hours
+from gustline.reports.dashboards import worst_airports_per_day
+from gustline.reports.estimates import stratified_dashboard_sample
 from gustline.reports.fidelity import synthetic_fidelity
 from gustline.reports.forecast_skill import forecast_error_by_lead
 from gustline.reports.raw_files import hidden_weather_conditions, raw_to_delay_distribution
 from gustline.reports.spatial import neighbour_delay_overlap
 from gustline.reports.storms import storm_systems
-from gustline.reports.timelines import coverage_gaps
+from gustline.reports.timelines import coverage_gaps, fill_missing_wind
 from gustline.session import session_settings
 from gustline.streaming.dashboards import stream_delay_distribution
 from tests.support import assert_same_rows, at, data_folder, physical_plan, run_sql, served_hour
@@ -119,6 +122,13 @@ def test_rows_are_not_shuffled(spark, sample_dir, query):
     assert "Exchange" not in physical_plan(query(spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    "query", [fill_missing_wind, stratified_dashboard_sample, worst_airports_per_day], ids=_name
+)
+def test_ranked_groups_are_cut_before_the_shuffle(spark, sample_dir, query):
+    assert re.search(r"WindowGroupLimit .*, Partial", physical_plan(query(spark, sample_dir)))
+
+
 @pytest.mark.parametrize(
     "query", [expand_to_target, neighbour_delay_overlap, coverage_gaps], ids=_name
 )
@@ -132,4 +142,4 @@ def test_no_join_compares_all_pairs(spark, sample_dir, query):
     "query", [flatten_hourly, hidden_weather_conditions, raw_to_delay_distribution], ids=_name
 )
 def test_the_optimizer_does_not_repeat_the_parse(spark, sample_dir, query):
-    assert physical_plan(query(spark, sample_dir)).count("from_json(StructField(lists") == 1
+    assert physical_plan(query(spark, sample_dir)).count("from_json(StructField(values") == 1

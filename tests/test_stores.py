@@ -62,6 +62,15 @@ def test_files_of_any_name_come_back_unchanged_and_stay_in_the_zone(spark, awkwa
     assert all(name.startswith("the zone/raw/onecall/") for name in files_below(tmp_path))
 
 
+def test_files_that_are_opened_by_name_are_those_of_a_listing(spark, awkward_dir, tmp_path):
+    files = read_table(spark, awkward_dir, "landing_files")
+    zone = LandingZone(spark, str(tmp_path / "the zone"))
+    zone.write(files)
+    listing = files.union(frame(spark, "landing_files", [raw_file("never landed.json", "{}")]))
+
+    assert_same_rows(zone.open(listing.drop("content")), records(selected_files(files)))
+
+
 def test_a_file_replaces_an_older_one_of_its_name(spark, tmp_path):
     zone = LandingZone(spark, str(tmp_path))
     for content in ("a longer, older text", "newer"):
