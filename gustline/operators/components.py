@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.operators.joins import lookup_join
 from gustline.sources.counting import CountedRows
 from gustline.sources.workspace import materialize
 
@@ -42,15 +43,15 @@ def _share_labeller() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, pass_no: int) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, or by their new names if they have none."""
     renamed = rows.withColumn("name", F.xxhash64(F.lit(pass_no), column))
-    labelled = renamed.join(labels, "name", "left")
+    labelled = lookup_join(renamed, labels, ["name"], "left")
     return labelled.withColumn(column, F.coalesce("label", "name")).select(*rows.columns)
 
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component``, a number shared by exactly the rows whose ``node`` is connected.
 
-    ``edges`` has the bigint columns ``a`` and ``b``. Hashing one bigint is a bijection, so the
-    renaming in each pass never merges two nodes by accident.
+    ``edges`` has the bigint columns ``a`` and ``b`` and is read only during the call. Hashing one
+    bigint is a bijection, so the renaming in each pass never merges two nodes by accident.
     """
     nodes = nodes.withColumn("component", F.col("node"))
     for pass_no in itertools.count():
@@ -65,9 +66,10 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             *(F.xxhash64(F.lit(pass_no), end).alias(end) for end in ("a", "b"))
         )
         offered = shares.mapInArrow(_share_labeller(), "name long, label long")
+        labels = materialize(offered.groupBy("name").agg(F.min("label").alias("label")), "labels")
+        nodes = _relabel(nodes, "component", labels, pass_no)
         if tasks == 1:
-            return _relabel(nodes, "component", offered, pass_no)
+            return nodes
 
-        labels = materialize(offered.groupBy("name").agg(F.min("label").alias("label")), "labels")
-        nodes = materialize(_relabel(nodes, "component", labels, pass_no), "nodes")
+        nodes = materialize(nodes, "nodes")
         edges = _relabel(_relabel(edges, "a", labels, pass_no), "b", labels, pass_no)

@@ -1,9 +1,13 @@
-"""Joins of a large, possibly skewed table with a lookup table of unknown size."""
+"""Joins that broadcast a table only after counting its rows.
+
+Left to itself Spark goes by the size of a table's files, and keys compress so well that it would
+broadcast tens of millions of them.
+"""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.sources.counting import has_rows
@@ -40,6 +44,13 @@ def lookup_join(
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def shuffle_join(
+    rows: DataFrame, other: DataFrame, on: list[str] | Column, how: str = "inner"
+) -> DataFrame:
+    """A join of two tables that both grow with the data and have few rows for any one key."""
+    return rows.join(other.hint("merge"), on, how)
+
+
 @contextmanager
 def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """Inside a ``with`` block, the ``rows`` whose unique ``keys`` do not occur in ``seen``.
@@ -50,5 +61,5 @@ def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> Iterat
     if not has_rows(seen):
         yield rows
         return
-    with staged(rows.select(*keys).join(seen, list(keys), "anti"), "new-keys") as new_keys:
+    with staged(shuffle_join(rows.select(*keys), seen, list(keys), "anti"), "keys") as new_keys:
         yield lookup_join(rows, new_keys, keys, "semi")

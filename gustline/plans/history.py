@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gustline.operators.airports import airport_hours
 from gustline.operators.forecasts import AIRPORT_HOUR, RECENCY
+from gustline.operators.joins import shuffle_join
 from gustline.operators.runs import value_runs
 from gustline.operators.scoring import row_severity
 from gustline.sources.tables import read_table
@@ -52,7 +53,7 @@ def revisions_since(history: DataFrame, moment: datetime) -> DataFrame:
         *AIRPORT_HOUR, "severity_score AS severity_then", "version_no AS version_then"
     )
     return (
-        then.join(history.where("valid_to IS NULL"), AIRPORT_HOUR)
+        shuffle_join(then, history.where("valid_to IS NULL"), AIRPORT_HOUR)
         .where("severity_score != severity_then")
         .selectExpr(
             *AIRPORT_HOUR,

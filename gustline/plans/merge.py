@@ -10,7 +10,7 @@ from gustline import schema
 from gustline.functions.clock import hour_number
 from gustline.operators.airports import airport_hours
 from gustline.operators.forecasts import newest_rows
-from gustline.operators.joins import lookup_join
+from gustline.operators.joins import lookup_join, shuffle_join
 from gustline.operators.scoring import with_scores
 from gustline.sources.serving import DailyServingTable, ServingTable
 from gustline.sources.tables import read_table
@@ -51,7 +51,7 @@ def merge_updates(table: ServingTable, updates: DataFrame) -> MergeReport:
         part = table.part_for(changes)
         stored = _keyed(part.read())
         stored_hours = stored.groupBy(*_KEY).count()
-        with staged(stored_hours.join(changes, _KEY, "semi"), "matches") as matches:
+        with staged(shuffle_join(stored_hours, changes, _KEY, "semi"), "matches") as matches:
             matched, replaced = matches.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
             unmatched = lookup_join(stored, matches.select(*_KEY), _KEY, "anti")
             part.replace(unmatched.unionByName(changes))

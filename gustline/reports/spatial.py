@@ -7,9 +7,11 @@ from gustline.functions.clock import hour_start
 from gustline.functions.geo import is_position
 from gustline.functions.numeric import correlation
 from gustline.operators.airports import POSITION, sites
+from gustline.operators.joins import lookup_join, shuffle_join
 from gustline.operators.proximity import NEIGHBOUR_DISTANCE_M, within_distance
 from gustline.operators.served import real_rows, with_hour
 from gustline.sources.tables import read_table
+from gustline.sources.workspace import materialize
 
 RECOVERY_DISTANCE_M = 5_000
 
@@ -23,12 +25,11 @@ def _nearest(code: str) -> Column:
 
 
 def _neighbours(airports: DataFrame, metres: float) -> DataFrame:
-    """Each ``airport_a`` with every other ``airport_b`` within ``metres``."""
-    return (
-        within_distance(airports, airports, metres)
-        .selectExpr("airport_code AS airport_a", "other_airport_code AS airport_b", "distance_m")
-        .where("airport_a != airport_b")
+    """Each ``airport_a`` with every other ``airport_b`` within ``metres``, stored to be sized."""
+    pairs = within_distance(airports, airports, metres).selectExpr(
+        "airport_code AS airport_a", "other_airport_code AS airport_b", "distance_m"
     )
+    return materialize(pairs.where("airport_a != airport_b"), "neighbours")
 
 
 def _worst_of_each_hour(served: DataFrame, side: str) -> DataFrame:
@@ -74,9 +75,8 @@ def delay_overlap(
 ) -> DataFrame:
     """Per pair of airports within ``metres``: their shared hours, by how many were delayed."""
     pairs = _neighbours(airports, metres).where("airport_a < airport_b").drop("distance_m")
-    shared = pairs.join(_worst_of_each_hour(served, "a"), "airport_a").join(
-        _worst_of_each_hour(served, "b"), ["airport_b", "hour"]
-    )
+    at_a = lookup_join(_worst_of_each_hour(served, "a"), pairs, ["airport_a"])
+    shared = shuffle_join(at_a, _worst_of_each_hour(served, "b"), ["airport_b", "hour"])
     # A row of nulls for every pair keeps those without shared hours; aggregates skip it.
     return (
         shared.unionByName(pairs, allowMissingColumns=True)
@@ -100,9 +100,9 @@ def alternates(
     """
     delayed = _worst_of_each_hour(served, "a").where("delayed_a")
     on_time = _worst_of_each_hour(served, "b").where("NOT delayed_b")
+    candidates = lookup_join(delayed, _neighbours(airports, metres), ["airport_a"])
     return (
-        delayed.join(_neighbours(airports, metres), "airport_a")
-        .join(on_time, ["airport_b", "hour"])
+        shuffle_join(candidates, on_time, ["airport_b", "hour"])
         .groupBy("airport_a", "hour", "delay_a")
         .agg(_nearest("airport_b").alias("best"), F.count("*").alias("alternate_count"))
         .select(

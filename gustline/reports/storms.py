@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import hour_start
+from gustline.functions.numeric import varies
 from gustline.operators.airports import POSITION
 from gustline.operators.components import with_component
+from gustline.operators.joins import lookup_join, shuffle_join
 from gustline.operators.proximity import (
     NEIGHBOUR_DISTANCE_M,
     close_area,
@@ -19,7 +21,7 @@ from gustline.operators.proximity import (
 from gustline.operators.runs import hour_streak
 from gustline.operators.served import real_rows, with_hour
 from gustline.sources.tables import read_table
-from gustline.sources.workspace import materialize
+from gustline.sources.workspace import cached, materialize, staged
 
 STORM_SEVERITY = 40
 
@@ -27,7 +29,10 @@ _AREA_HOUR = ["area", "hour"]
 
 
 def _area_spells(cells: DataFrame) -> DataFrame:
-    """One row per area and severe hour, with one ``node`` for each unbroken spell of them."""
+    """One row per area and severe hour, with one ``node`` for each unbroken spell of them.
+
+    Another execution may number the nodes differently, so store them before they are used.
+    """
     spell = Window.partitionBy("area", "spell")
     return (
         cells.select(*_AREA_HOUR)
@@ -43,36 +48,30 @@ def _areas_in_reach(airports: DataFrame, metres: float) -> DataFrame:
 
     Any one airport stands for its area, since none of the others is over ``metres`` from it.
     """
-    landmarks = airports.groupBy("area").agg(F.min(F.struct(*POSITION)).alias("site"))
+    site = F.struct(*POSITION)
+    landmarks = airports.groupBy("area").agg(
+        F.min(site).alias("site"), F.when(varies(site), 2 * metres).otherwise(metres).alias("reach")
+    )
     return (
-        within_distance(airports, landmarks.select("area", "site.*"), 2 * metres)
-        .where("area != other_area")
+        within_distance(airports, landmarks.select("area", "site.*", "reach"), 2 * metres)
+        .where("area != other_area AND distance_m <= other_reach")
         .select("airport_code", "other_area")
     )
 
 
-def _touching_spells(
-    cells: DataFrame, spells: DataFrame, in_reach: DataFrame, metres: float
-) -> DataFrame:
+def _touching_spells(cells: DataFrame, in_reach: DataFrame, metres: float) -> DataFrame:
     """Link two spells if a cell of one has a close cell of the other in its hour or the next.
 
     The semi join stops at the first such cell, so pairs of airports are never listed.
     """
-    probes = cells.join(in_reach, "airport_code").withColumn(
-        "other_hour", F.expr("explode(array(hour, hour + 1))")
-    )
-    others = cells.selectExpr(
-        "area AS found_area", "hour AS found_hour", "lat AS other_lat", "lon AS other_lon"
-    )
-    is_there = F.expr("found_area = other_area AND found_hour = other_hour")
-    return (
-        probes.join(others, is_there & (distance_to_other() <= metres), "semi")
-        .select(*_AREA_HOUR, "other_area", "other_hour")
-        .distinct()
-        .join(spells.toDF(*_AREA_HOUR, "a"), _AREA_HOUR)
-        .join(spells.toDF("other_area", "other_hour", "b"), ["other_area", "other_hour"])
-        .select("a", "b")
+    probes = lookup_join(cells, in_reach, ["airport_code"]).selectExpr(
+        "node AS a", *POSITION, "other_area", "explode(array(hour, hour + 1)) AS other_hour"
     )
+    others = cells.selectExpr(*_AREA_HOUR, "lat AS other_lat", "lon AS other_lon", "node AS b")
+    is_there = F.expr("area = other_area AND hour = other_hour")
+    touching = shuffle_join(probes, others, is_there & (distance_to_other() <= metres), "semi")
+    spells = others.select(*_AREA_HOUR, "b").distinct()
+    return shuffle_join(touching, spells, is_there).select("a", "b")
 
 
 def weather_systems(
@@ -94,13 +93,15 @@ def weather_systems(
     )
     on_its_own = F.concat(F.lit("airport "), "airport_code")
     airports = airports.withColumn("area", F.coalesce(close_area(metres), on_its_own))
-    cells = materialize(severe.join(airports, "airport_code"), "storm-cells")
-    spells = materialize(_area_spells(cells), "storm-spells")
-
-    edges = _touching_spells(cells, spells, _areas_in_reach(airports, metres), metres)
+    with (
+        cached(lookup_join(severe, airports, ["airport_code"])) as placed,
+        staged(_area_spells(placed), "storm-spells") as spells,
+        staged(_areas_in_reach(airports, metres), "storm-areas") as in_reach,
+    ):
+        cells = materialize(shuffle_join(placed, spells, _AREA_HOUR), "storm-cells")
+        grouped = with_component(cells, _touching_spells(cells, in_reach, metres))
     return (
-        cells.join(with_component(spells, edges), _AREA_HOUR)
-        .groupBy("component")
+        grouped.groupBy("component")
         .agg(
             hour_start(F.min("hour")).alias("first_hour"),
             F.min_by("airport_code", F.struct("hour", "airport_code")).alias("first_airport"),

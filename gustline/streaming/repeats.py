@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.operators.joins import shuffle_join
 from gustline.sources import storage
 from gustline.sources.daily import DAY, day_name, days_of
 from gustline.sources.tables import read_folders
@@ -34,9 +35,8 @@ class SeenKeys:
         """A handler for ``foreachBatch`` that passes on the rows which no earlier batch had."""
 
         def handle_new(batch: DataFrame, batch_id: int) -> None:
-            keys = list(self.keys)
-            unseen = batch.dropDuplicates(keys).join(self._before(batch, batch_id), keys, "anti")
-            with cached(unseen):
+            keys, seen = list(self.keys), self._before(batch, batch_id)
+            with cached(shuffle_join(batch.dropDuplicates(keys), seen, keys, "anti")) as unseen:
                 handle(unseen, batch_id)
                 self._remember(unseen, batch_id)
 

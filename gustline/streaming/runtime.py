@@ -15,8 +15,8 @@ from gustline.sources.landing import FILES_OF_ANY_AGE
 # Bounds a batch, so that a long backlog is worked off, and committed, in steps.
 MAX_BYTES_PER_BATCH = 8 << 30
 
-# State grows with the number of airports, so it belongs on disk and not on the heap.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # State grows with the number of airports, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,6 +25,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges its own calls into sessions, so a busy airport costs the shuffle little.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Lets a small cached batch shrink to a few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -60,7 +62,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self._path("progress")).trigger(**trigger)
         # A query copies the session's settings when it starts.
-        with session_settings(self.spark, _STATE_SETTINGS):
+        with session_settings(self.spark, _STREAM_SETTINGS):
             return writer.start()
 
 
