@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark reckons 4 MB for opening a file, and would give a task only 32 raw files of 10 KB.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(32 << 10)}
+
 RECOMMENDED_SETTINGS = {
+    **SMALL_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has row-group statistics, so time filters skip data.
@@ -38,7 +42,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A copy of the session with other settings, for plans that run after the call returns."""
+    """The session or a copy of it with these settings, for plans that run after the call."""
+    if all(spark.conf.get(key, None) == value for key, value in settings.items()):
+        return spark
     copy = spark.newSession()
     initial = copy.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():

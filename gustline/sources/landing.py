@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gustline import schema
-from gustline.session import session_with
+from gustline.session import SMALL_FILE_SETTINGS, session_with
 from gustline.sources import storage
 from gustline.sources.named_files import read_named_files, write_named_files
 from gustline.sources.tables import no_rows, read_table, spread
@@ -21,9 +21,6 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*{.,%2E}[jJ][sS][oO][nN]"}
 
-# Spark reckons 4 MB for opening a file, and would give a task only 32 raw files of 10 KB.
-_OPEN_COST_BYTES = 32 << 10
-
 # A name is stored percent-encoded if it has '%', ':' or anything but printable ASCII, which
 # Hadoop paths or a JVM's locale may be unable to address.
 _NEEDS_ENCODING = r"[%:]|[^ -~]"
@@ -90,7 +87,7 @@ class LandingZone:
         """The non-empty JSON files under the raw prefix, sub-folders included."""
         if not storage.exists(self.spark, self._raw_folder):
             return no_rows(self.spark, schema.RAW_FILES)
-        return self._load(self._small_file_session().read)
+        return self._load(session_with(self.spark, SMALL_FILE_SETTINGS).read)
 
     def open(self, listing: DataFrame) -> DataFrame:
         """Add ``content`` to the rows whose ``path`` names one of the files of ``read``.
@@ -108,22 +105,17 @@ class LandingZone:
     def read_stream(self, max_files_per_batch: int) -> DataFrame:
         """The files of ``read`` as a stream, each once, when it arrives."""
         storage.make_folder(self.spark, self._raw_folder)
-        reader = self._small_file_session().readStream.options(**FILES_OF_ANY_AGE)
+        # A stream would otherwise start one task for every file, just to look it up.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        session = session_with(self.spark, SMALL_FILE_SETTINGS | lookups)
+        reader = session.readStream.options(**FILES_OF_ANY_AGE)
         return self._load(reader.option("maxFilesPerTrigger", max_files_per_batch))
 
     @property
     def _raw_folder(self) -> str:
         return storage.join(self.root, RAW_PREFIX)
 
-    def _small_file_session(self) -> SparkSession:
-        cores = self.spark.sparkContext.defaultParallelism
-        settings = {
-            "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
-            # A stream would otherwise start one task for every file, just to look it up.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        }
-        return session_with(self.spark, settings)
-
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         scan = reader.load(self._raw_folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
         root = storage.join(storage.qualified(self.spark, self.root), "")
