@@ -18,6 +18,7 @@ from gustline.plans.migrate import migrate_snapshots
 from gustline.plans.preview import preview
 from gustline.plans.publish import publish
 from gustline.plans.quarantine import quarantine_files, quarantine_hours
+from gustline.plans.repair import repair_hours
 from gustline.plans.rescore import rescore
 from gustline.sources.counting import write_parquet
 from gustline.sources.versions import Versions
@@ -72,10 +73,11 @@ def _create_table(request: Request) -> dict:
     return {"rows": request.serving_table().read().count()}
 
 
-@_command("publish", "--snapshots", "--run-ts", *SERVING_OPTIONS)
+@_command("publish", "--snapshots", "--run-ts", "--vet", *SERVING_OPTIONS)
 def _publish(request: Request) -> dict:
     """Replace the whole serving table by one snapshot."""
-    return asdict(publish(request.snapshots(), request.serving_table(), request.options.run_ts))
+    options, table = request.options, request.serving_table()
+    return asdict(publish(request.snapshots(), table, options.run_ts, options.limits))
 
 
 @_command(
@@ -86,12 +88,14 @@ def _publish(request: Request) -> dict:
     "--snapshots",
     "--airports",
     "--target",
+    "--vet",
     *SERVING_OPTIONS,
 )
 def _run(request: Request) -> dict:
     """Ingest, curate and publish, carrying on where a stopped run left off."""
+    options = request.options
     stores = request.zone(), request.snapshots(), request.serving_table()
-    run = Run(request.spark, request.options.run_dir, *stores, request.options.target)
+    run = Run(request.spark, options.run_dir, *stores, options.target, options.limits)
     return asdict(run.execute(request.responses(), request.airports()))
 
 
@@ -137,6 +141,12 @@ def _check_hours(request: Request) -> dict:
     return asdict(quarantine_hours(request.hours(), options.out, options.quarantine))
 
 
+@_command("repair", "--hours", "--out", "--airports")
+def _repair(request: Request) -> dict:
+    """Mend rounded positions, misspelt conditions and temperatures in kelvin."""
+    return asdict(repair_hours(request.hours(), request.airports(), request.options.out))
+
+
 @_command("history", "--hours", "--out", "--airports")
 def _history(request: Request) -> dict:
     """Store how the forecast severity of each airport hour changed."""

@@ -58,6 +58,7 @@ _QUERIES = (
     snapshots.provenance_by_run,
     snapshots.diff_latest_runs,
     snapshots.audit_curated_runs,
+    snapshots.vet_latest_run,
     spatial.nearest_airport_recovery,
     spatial.neighbour_delay_overlap,
     spatial.diversion_alternates,

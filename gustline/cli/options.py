@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gustline.cli.names import QUERIES, STREAMS
 from gustline.plans.archive import current_files, read_archive
 from gustline.plans.curate import DEFAULT_TARGET_ROWS
+from gustline.reports.snapshots import RELEASE_LIMITS
 from gustline.sources.database import DatabaseTable
 from gustline.sources.landing import RAW_PREFIX, LandingZone
 from gustline.sources.serving import SERVING_TABLE, CatalogTable, DailyServingTable, ServingTable
@@ -66,6 +67,12 @@ _OPTIONS = {
         "help": "rows in the snapshot (%(default)s), or 'all' for just the real hours",
     },
     "--url-template": {"required": True, "help": "URL of the service, with {lat} and {lon}"},
+    "--vet": {
+        "action": "store_const",
+        "const": RELEASE_LIMITS,
+        "dest": "limits",
+        "help": "refuse a snapshot that breaks the rules or lacks much of what is served now",
+    },
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS, "metavar": "STREAM", "help": "one of: %(choices)s"},
 }

@@ -6,6 +6,7 @@ credit to a factor that merely goes along with another, as humidity does with ra
 model the Shapley value of a factor is exactly its curve's distance from the curve's own mean.
 """
 
+import logging
 from dataclasses import dataclass
 from itertools import accumulate, combinations
 
@@ -17,6 +18,8 @@ from gustline.models.levels import LEVEL_COLUMNS, LEVEL_COUNTS, by_level, with_l
 from gustline.operators.served import real_rows
 from gustline.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # All factors' levels are numbered through; these are the places of each factor's own.
 _ENDS = dict(zip(LEVEL_COUNTS, accumulate(LEVEL_COUNTS.values()), strict=True))
 _PLACES = {factor: slice(end - LEVEL_COUNTS[factor], end) for factor, end in _ENDS.items()}
@@ -28,15 +31,20 @@ _PRIOR_ROWS = 0.5
 
 @dataclass(frozen=True)
 class DelayCurves:
-    """The mean delay, and per factor the minutes that each of its levels adds or takes away."""
+    """The mean delay, and per factor the minutes that each of its levels adds or takes away.
+
+    ``r_squared`` is the share of the delay's variance that the curves account for.
+    """
 
     baseline: float
     curves: dict[str, np.ndarray]
+    r_squared: float | None
 
     def explain(self, hours: DataFrame) -> DataFrame:
         """Add ``FACTOR_minutes`` and ``baseline_minutes``, which add up to ``predicted_delay``.
 
-        ``main_factor`` is the one that adds most, and null if none adds anything.
+        ``unexplained_minutes`` is the rest of the stored delay. ``main_factor`` is the one that
+        adds most, and null if none adds anything.
         """
         minutes = {f"{factor}_minutes": by_level(factor, c) for factor, c in self.curves.items()}
         ranked = [f"({factor}_minutes AS minutes, '{factor}' AS factor)" for factor in self.curves]
@@ -45,49 +53,57 @@ class DelayCurves:
             with_levels(hours)
             .withColumns({"baseline_minutes": F.lit(self.baseline), **minutes})
             .withColumn("predicted_delay", F.expr(" + ".join(["baseline_minutes", *minutes])))
+            .withColumn("unexplained_minutes", F.expr("delay_minutes - predicted_delay"))
             .withColumn("main_factor", F.when(strongest["minutes"] > 0, strongest["factor"]))
             .drop(*LEVEL_COLUMNS.values())
         )
 
 
-def _normal_equations(hours: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How often any two levels occur together, and the total delay at each level.
+def _normal_equations(hours: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often any two levels occur together, and the total delay and squared delay at each.
 
-    One pass gives both, in a number of rows that only the fixed levels determine.
+    One pass gives them all, in a number of rows that only the fixed levels determine.
     """
     columns = list(LEVEL_COLUMNS.values())
     cells = (
         with_levels(hours)
         .groupBy(*columns)
-        .agg(F.count("*").alias("hours"), F.sum("delay_minutes").alias("delay"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.sum("delay_minutes").alias("delay"),
+            F.sum(F.pow("delay_minutes", 2)).alias("squares"),
+        )
     )
     margins = [[column] for column in columns] + [list(two) for two in combinations(columns, 2)]
-    tallies = cells.groupingSets(margins, *columns).agg(F.sum("hours"), F.sum("delay"))
+    tallies = cells.groupingSets(margins, *columns).sum("hours", "delay", "squares")
 
-    together, delay = np.zeros((_LEVELS, _LEVELS)), np.zeros(_LEVELS)
-    for *found, hour_count, total_delay in tallies.collect():
+    together, delay, squares = np.zeros((_LEVELS, _LEVELS)), np.zeros(_LEVELS), np.zeros(_LEVELS)
+    for *found, hour_count, total_delay, total_squares in tallies.collect():
         places = zip(_PLACES.values(), found, strict=True)
         numbers = [place.start + level for place, level in places if level is not None]
         together[numbers[0], numbers[-1]] = together[numbers[-1], numbers[0]] = hour_count
         if len(numbers) == 1:
-            delay[numbers[0]] = total_delay
-    return together, delay
+            delay[numbers[0]], squares[numbers[0]] = total_delay, total_squares
+    return together, delay, squares
 
 
 def fit_curves(hours: DataFrame) -> DelayCurves:
-    """Learn the curves from ``delay_minutes``. Each averages 0 over the rows it was learned from."""
-    together, delay = _normal_equations(hours)
+    """Learn the curves from ``delay_minutes``. Each of them averages 0 over ``hours``."""
+    together, delay, squares = _normal_equations(hours)
     counts = np.diag(together)
     row_count = max(counts[_PLACES["condition"]].sum(), 1)
     mean = delay[_PLACES["condition"]].sum() / row_count
 
     centred = together - np.outer(counts, counts) / row_count
-    steps = np.linalg.solve(centred + _PRIOR_ROWS * np.eye(_LEVELS), delay - counts * mean)
+    excess = delay - counts * mean
+    steps = np.linalg.solve(centred + _PRIOR_ROWS * np.eye(_LEVELS), excess)
     curves = {
         factor: steps[place] - counts[place] @ steps[place] / row_count
         for factor, place in _PLACES.items()
     }
-    return DelayCurves(float(mean), curves)
+    spread = squares[_PLACES["condition"]].sum() - row_count * mean**2
+    explained = steps @ (2 * excess - centred @ steps)
+    return DelayCurves(float(mean), curves, float(explained / spread) if spread > 0 else None)
 
 
 def delay_driver_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +123,6 @@ def delay_driver_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "humidity",
         "delay_minutes",
     )
-    return fit_curves(real_rows(served)).explain(hours)
+    model = fit_curves(real_rows(served))
+    log.info("share of the variance in delay that the weather explains: %s", model.r_squared)
+    return model.explain(hours)

@@ -10,19 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The condition names that the weather service uses.
-CONDITIONS = (
-    "Clear",
-    "Clouds",
-    "Drizzle",
-    "Rain",
-    "Snow",
-    "Thunderstorm",
-    "Fog",
-    "Mist",
-    "Haze",
-    "Squall",
-)
+from gustline.schema import CONDITIONS
 
 MISSING, NOT_A_NUMBER, FIRST_BAND = 0, 1, 2
 

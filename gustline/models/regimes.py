@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from gustline.functions.numeric import varies
 from gustline.operators.served import real_rows
+from gustline.schema import PLAUSIBLE_PERCENTAGE, PLAUSIBLE_TEMPERATURE, PLAUSIBLE_WIND
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import cached
 
 # The readings that make a regime: short name, column and plausible range.
 _READINGS = {
-    "temp": ("temp_c", -90, 60),
-    "wind": ("wind_speed", 0, 60),
-    "humidity": ("humidity", 0, 100),
-    "clouds": ("clouds", 0, 100),
+    "temp": ("temp_c", *PLAUSIBLE_TEMPERATURE),
+    "wind": ("wind_speed", *PLAUSIBLE_WIND),
+    "humidity": ("humidity", *PLAUSIBLE_PERCENTAGE),
+    "clouds": ("clouds", *PLAUSIBLE_PERCENTAGE),
 }
 _COLUMNS = [column for column, _, _ in _READINGS.values()]
 _SCALED = [f"scaled_{name}" for name in _READINGS]

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gustline.operators.airports import read_airport_hours
 from gustline.operators.forecasts import early_and_final
+from gustline.schema import PLAUSIBLE_WIND
 
 MIN_TRAINING_HOURS = 10
-PLAUSIBLE_WIND = (0, 60)
 
 
 def fit_and_test(winds: DataFrame, cutoff: datetime) -> DataFrame:

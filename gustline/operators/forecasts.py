@@ -31,7 +31,8 @@ FORECAST_SUMMARY = (
 def newest_rows(hours: DataFrame) -> DataFrame:
     """The newest row of each airport and hour. Spark applies the rank limit before the shuffle."""
     newest_first = Window.partitionBy(*AIRPORT_HOUR).orderBy(*map(F.desc, RECENCY))
-    return hours.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    ranked = hours.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def newest(columns: Sequence[str], where: Column | None = None) -> Column:

@@ -1,6 +1,7 @@
 """Incremental curation: add new and late raw files to a table that is stored by day."""
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -17,7 +18,7 @@ from gustline.sources import storage
 from gustline.sources.counting import CountedRows, write_parquet
 from gustline.sources.landing import LandingZone, read_selected_files
 from gustline.sources.tables import read_folders, read_table
-from gustline.sources.workspace import new_folder
+from gustline.sources.workspace import new_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +55,11 @@ class IncrementalTable:
         lists = [self._file_list(load_id) for load_id in self._finished_loads()]
         loaded = read_folders(self.spark, lists, "path string")
         load_id = uuid4().hex
-        with unseen_rows(files, loaded, ["path"]) as new_files:
-            opened = new_files if zone is None else zone.open(new_files)
-            row_count = self._append(scored_documents(opened, airports), load_id)
+        with (
+            unseen_rows(files, loaded, ["path"]) as new,
+            nullcontext(new) if zone is None else staged(zone.open(new), "files") as new_files,
+        ):
+            row_count = self._append(scored_documents(new_files, airports), load_id)
             file_count = write_parquet(new_files.select("path"), self._file_list(load_id))
         storage.mark_complete(self.spark, self._file_list(load_id))
         report = LoadReport(load_id, file_count, row_count)

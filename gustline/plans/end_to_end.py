@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from typing import TypeVar
 
@@ -51,6 +51,7 @@ class Run:
     snapshots: SnapshotStore
     table: ServingTable
     target: int | None = DEFAULT_TARGET_ROWS
+    release_limits: Mapping[str, float] | None = None
 
     def execute(self, responses: DataFrame, airports: DataFrame) -> RunReport:
         """Land ``responses``, curate the whole zone and publish exactly that snapshot."""
@@ -66,7 +67,9 @@ class Run:
         if curated.run_ts is None:
             return RunReport(ingested, curated, NOTHING_PUBLISHED)
         published = self._once(
-            "publish", PublishReport, lambda: publish(self.snapshots, self.table, curated.run_ts)
+            "publish",
+            PublishReport,
+            lambda: publish(self.snapshots, self.table, curated.run_ts, self.release_limits),
         )
         return RunReport(ingested, curated, published)
 

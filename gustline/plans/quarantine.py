@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gustline.functions.geo import is_position
 from gustline.functions.numeric import is_finite
 from gustline.operators.documents import entry_count, has_wrong_type, parse_documents
+from gustline.schema import PLAUSIBLE_PERCENTAGE, PLAUSIBLE_TEMPERATURE
 from gustline.sources.counting import CountedRows, write_parquet
 from gustline.sources.landing import read_selected_files
 from gustline.sources.tables import read_table
@@ -59,10 +60,10 @@ def hour_faults() -> Column:
     faults = {
         "no_time": F.isnull("obs_time_utc"),
         "bad_position": ~is_position(F.col("lat"), F.col("lon")),
-        "bad_temp": ~F.col("temp_c").between(-90, 60),
-        "bad_humidity": ~F.col("humidity").between(0, 100),
+        "bad_temp": ~F.col("temp_c").between(*PLAUSIBLE_TEMPERATURE),
+        "bad_humidity": ~F.col("humidity").between(*PLAUSIBLE_PERCENTAGE),
         "bad_wind": (wind < 0) | ~is_finite(wind),
-        "bad_clouds": ~F.col("clouds").between(0, 100),
+        "bad_clouds": ~F.col("clouds").between(*PLAUSIBLE_PERCENTAGE),
     }
     return F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
 

@@ -1,7 +1,8 @@
 """What the batch jobs leave behind, as plain DuckDB SQL over the input tables, for the tests."""
 
 from gustline.operators import sql as shared
-from gustline.schema import SERVING_COLUMNS
+from gustline.reports.sql import NEAREST_AIRPORT_RECOVERY
+from gustline.schema import CONDITIONS, SERVING_COLUMNS
 
 _SERVING = ", ".join(SERVING_COLUMNS)
 
@@ -113,6 +114,25 @@ SELECT forecast_id, hour_pos,
            IF(clouds NOT BETWEEN 0 AND 100, 'bad_clouds', NULL)) AS faults
 FROM weather_hours WHERE faults != ''"""
 
+REPAIR_HOURLY_ROWS = f"""
+WITH moved AS (
+    SELECT n.lat, n.lon, a.lat AS true_lat, a.lon AS true_lon
+    FROM ({NEAREST_AIRPORT_RECOVERY}) n JOIN airports a ON nearest_code = airport_code),
+marked AS (
+    SELECT *, isfinite(temp_c) AND temp_c - 273.15 BETWEEN -90 AND 60 AS temp_k,
+           isfinite(feels_like_c) AND feels_like_c - 273.15 BETWEEN -90 AND 60 AS feels_k
+    FROM weather_hours LEFT JOIN moved USING (lat, lon)
+    LEFT JOIN unnest({list(CONDITIONS)}) AS c(proper) ON lower(trim(weather_main)) = lower(proper))
+SELECT * EXCLUDE (true_lat, true_lon, proper, temp_k, feels_k)
+         REPLACE (coalesce(true_lat, lat) AS lat, coalesce(true_lon, lon) AS lon,
+                  coalesce(proper, weather_main) AS weather_main,
+                  IF(temp_k, temp_c - 273.15, temp_c) AS temp_c,
+                  IF(feels_k, feels_like_c - 273.15, feels_like_c) AS feels_like_c),
+       concat_ws(',', IF(true_lat IS NULL, NULL, 'position'),
+                 IF(proper != weather_main, 'condition', NULL),
+                 IF(temp_k OR feels_k, 'kelvin', NULL)) AS repairs
+FROM marked"""
+
 UPSERT_SERVING_HOURS = f"""
 WITH updates AS (
     SELECT *, 'real_api' AS data_source FROM ({shared.with_scores(shared.LATEST_FORECAST_ROWS)}))

@@ -177,6 +177,29 @@ FROM (SELECT run_ts, airport_code, severity_score != {shared.SEVERITY} AS severi
       FROM curated_runs)
 GROUP BY ALL"""
 
+VET_LATEST_RUN = f"""
+WITH aged AS (SELECT *, dense_rank() OVER (ORDER BY run_ts DESC) AS age FROM curated_runs),
+real_rows AS (FROM aged WHERE data_source = 'real_api' AND age <= 2),
+checks(check_name, amount, allowed) AS (
+    SELECT 'rule_breaking_share', sum(row_count - clean_count) / sum(row_count), 0.01
+    FROM ({AUDIT_CURATED_RUNS}) WHERE run_ts = (SELECT max(run_ts) FROM curated_runs)
+    UNION ALL
+    SELECT 'unknown_airport_share', avg((airport_code = 'UNK')::INT), 0.1 FROM aged WHERE age = 1
+    UNION ALL
+    SELECT 'lost_row_share', sum(IF(age = 1, -1, 1)) / nullif(count(*) FILTER (age = 2), 0), 0.05
+    FROM real_rows
+    UNION ALL
+    SELECT 'lost_airport_share', avg(youngest - 1), 0.02
+    FROM (SELECT min(age) AS youngest FROM real_rows WHERE airport_code != 'UNK'
+          GROUP BY airport_code HAVING max(age) = 2)
+    UNION ALL
+    SELECT 'lost_horizon_hours',
+           max({_OBS_HOUR}) FILTER (age = 2) - max({_OBS_HOUR}) FILTER (age = 1), 0
+    FROM aged)
+SELECT check_name, greatest(amount, 0)::DOUBLE AS found, allowed::DOUBLE AS allowed,
+       found <= allowed AS passed
+FROM checks"""
+
 DELAY_DISTRIBUTION_BY_AIRPORT = """
 SELECT airport_code, delay_bucket, count(*) AS row_count,
        count(*) / sum(count(*)) OVER (PARTITION BY airport_code) AS share

@@ -20,6 +20,25 @@ SYNTHETIC = "synthetic"
 SIMULATED = "simulated"
 UNKNOWN_AIRPORT = "UNK"
 
+# The condition names that the weather service uses.
+CONDITIONS = (
+    "Clear",
+    "Clouds",
+    "Drizzle",
+    "Rain",
+    "Snow",
+    "Thunderstorm",
+    "Fog",
+    "Mist",
+    "Haze",
+    "Squall",
+)
+
+# The least and the greatest reading that can be true: in °C, m/s and percent.
+PLAUSIBLE_TEMPERATURE = (-90, 60)
+PLAUSIBLE_WIND = (0, 60)
+PLAUSIBLE_PERCENTAGE = (0, 100)
+
 
 def _fields(**types: DataType) -> list[StructField]:
     return [StructField(name, data_type) for name, data_type in types.items()]

@@ -45,9 +45,7 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """The session or a copy of it with these settings, for plans that run after the call."""
     if all(spark.conf.get(key, None) == value for key, value in settings.items()):
         return spark
-    copy = spark.newSession()
-    initial = copy.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(key) != value:
-            copy.conf.set(key, value)
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
     return copy

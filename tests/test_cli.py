@@ -62,7 +62,7 @@ def test_the_stages_lead_from_responses_to_dashboards(spark, command, data, serv
     ingested = command("ingest", responses=responses, raw=raw, call_log=tmp_path / "calls")
     assert ingested["files_landed"] == 2
     assert command("curate", raw=raw, snapshots=snapshots, target=20)["real_rows"] == 6
-    assert command("publish", *serving, snapshots=snapshots)["rows_inserted"] == 20
+    assert command("publish", "--vet", *serving, snapshots=snapshots)["rows_inserted"] == 20
     assert command("merge", *serving, hours=hours)["replaced"] == 2
     assert command("create-table", *serving) == {"rows": 19}
 
@@ -107,11 +107,12 @@ def test_an_inventory_can_stand_in_for_a_listing(spark, command, raw, tmp_path):
     assert command("backfill", raw=raw, out=tmp_path / "days")["rows"] == 3
 
 
-def test_hours_are_checked_and_their_history_is_stored(command, data, tmp_path):
+def test_hours_are_checked_and_mended_and_their_history_is_stored(command, data, tmp_path):
     hours = data / "weather_hours.parquet"
     checked = command("check-hours", hours=hours, out=tmp_path / "ok", quarantine=tmp_path / "bad")
     assert checked == {"checked": 2, "accepted": 1, "faulty": 1}
-    assert command("history", hours=tmp_path / "ok", out=tmp_path / "history")["rows"] == 1
+    assert command("repair", hours=tmp_path / "ok", out=tmp_path / "mended")["rows"] == 1
+    assert command("history", hours=tmp_path / "mended", out=tmp_path / "history")["rows"] == 1
 
 
 def test_a_query_is_stored_and_previewed(command, data, tmp_path):

@@ -15,9 +15,11 @@ from gustline.plans.curate import curate, curate_run
 from gustline.plans.end_to_end import Run
 from gustline.plans.ingest import IngestReport, ingest
 from gustline.plans.migrate import migrate_snapshots
+from gustline.plans.publish import UnfitSnapshotError
+from gustline.plans.repair import RepairReport, repair_hours
 from gustline.plans.rescore import rescore
 from gustline.plans.sql import CURATE_ALL_HOURS
-from gustline.reports.snapshots import audit
+from gustline.reports.snapshots import RELEASE_LIMITS, audit
 from gustline.sources.landing import LandingZone
 from gustline.sources.serving import CatalogTable, DailyServingTable
 from gustline.sources.snapshots import SnapshotStore
@@ -160,6 +162,35 @@ def test_a_run_without_hours_does_not_publish_an_old_snapshot(spark, airports, r
     assert run.table.read().isEmpty()
 
 
+def test_a_vetted_run_keeps_the_table_when_its_airports_go_missing(spark, airports, run, tmp_path):
+    responses = frame(spark, "api_responses", [response(1)])
+    first = replace(run, release_limits=RELEASE_LIMITS)
+    first.execute(responses, airports)
+    served = records(run.table.read())
+
+    second = replace(first, run_dir=str(tmp_path / "next"))
+    with pytest.raises(UnfitSnapshotError, match="unknown_airport_share is 1.*lost_airport_share"):
+        second.execute(responses, airports.limit(0))
+    assert_same_rows(run.table.read(), served)
+
+    replace(second, release_limits=None).execute(responses, airports)
+    assert {row.airport_code for row in run.table.read().collect()} == {"UNK"}
+
+
+def test_a_repair_mends_only_what_has_one_cure_and_only_once(spark, airports, tmp_path):
+    mendable = forecast_hour(1, lat=53.42, weather_main=" RAIN ", temp_c=283.15)
+    hopeless = forecast_hour(2, lat=50.0, weather_main="rainy", temp_c=999.0, feels_like_c=None)
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+
+    report = repair_hours(frame(spark, "weather_hours", [mendable, hopeless]), airports, once)
+
+    mended = forecast_hour(1, weather_main="Rain", repairs="position,condition,kelvin")
+    assert_same_rows(spark.read.parquet(once), [mended, hopeless | {"repairs": ""}])
+    assert report == RepairReport(2, {"position": 1, "condition": 1, "kelvin": 1})
+    again = repair_hours(spark.read.parquet(once).drop("repairs"), airports, twice)
+    assert not any(again.repaired.values())
+
+
 def test_a_refresh_replaces_every_panel(spark, tmp_path):
     store = Versions(spark, str(tmp_path))
     for code in ("OLD", "NEW"):

@@ -85,11 +85,11 @@ def test_storms_are_the_same_when_their_graph_spans_many_tasks(spark, sample_dir
     _check(spark, sample_dir, storm_systems)
 
 
-@pytest.mark.parametrize("degrees", [0.5, 4.0])
-def test_storms_among_crowded_airports_are_exact(spark, tmp_path, degrees):
+@pytest.mark.parametrize("span", [0.5, 4.0])
+def test_storms_among_crowded_airports_are_exact(spark, tmp_path, span):
     random = Random(11)
     airports = [
-        {"airport_code": f"A{n}", "lat": random.random() * degrees, "lon": random.random() * degrees}
+        {"airport_code": f"A{n}", "lat": random.random() * span, "lon": random.random() * span}
         for n in range(150)
     ]
     served = [

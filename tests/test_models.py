@@ -218,6 +218,13 @@ def test_attributions_add_up_to_the_prediction_of_every_hour(spark, filled_dir):
         assert sum(row[f"{p}_minutes"] for p in parts) == pytest.approx(row["predicted_delay"])
 
 
+def test_the_explained_share_is_that_of_the_rows_themselves(spark, filled_dir):
+    hours = _real(spark, filled_dir)
+    model = attribution.fit_curves(hours)
+    explained = "1 - avg(pow(unexplained_minutes, 2)) / var_pop(delay_minutes)"
+    assert model.explain(hours).selectExpr(explained).first()[0] == pytest.approx(model.r_squared)
+
+
 def test_attribution_recovers_the_rules_and_predicts_later_hours(spark, sample_dir):
     hours = _real(spark, sample_dir).where("delay_minutes < 60")
     model = attribution.fit_curves(hours.where(F.col("obs_time_utc") < CUTOFF))

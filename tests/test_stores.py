@@ -71,6 +71,15 @@ def test_files_that_are_opened_by_name_are_those_of_a_listing(spark, awkward_dir
     assert_same_rows(zone.open(listing.drop("content")), records(selected_files(files)))
 
 
+def test_small_files_share_tasks_in_any_session_and_leave_it_as_it_was(spark, tmp_path):
+    zone, open_cost = LandingZone(spark, str(tmp_path)), "spark.sql.files.openCostInBytes"
+    count = 80 * spark.sparkContext.defaultParallelism
+    zone.write(frame(spark, "landing_files", [raw_file(f"{n}.json", "{}") for n in range(count)]))
+    with session_settings(spark, {open_cost: "4MB"}):
+        assert zone.read().rdd.getNumPartitions() <= count / 40
+        assert spark.conf.get(open_cost) == "4MB"
+
+
 def test_a_file_replaces_an_older_one_of_its_name(spark, tmp_path):
     zone = LandingZone(spark, str(tmp_path))
     for content in ("a longer, older text", "newer"):
