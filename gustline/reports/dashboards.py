@@ -55,7 +55,10 @@ def delay_summary(served: DataFrame) -> DataFrame:
 
 
 def ranked_conditions(served: DataFrame) -> DataFrame:
-    """Per condition: total delay, its rank, and its share and cumulative share of all delay."""
+    """Per condition: total delay, its rank, and its share and cumulative share of all delay.
+
+    The ranking is a single window, but over one row per condition name: some dozens.
+    """
     ranking = Window.orderBy(F.desc("total_delay"), F.asc_nulls_last("weather_main"))
     whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     all_delay = F.sum("total_delay").over(whole)

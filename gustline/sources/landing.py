@@ -1,5 +1,6 @@
 """The landing zone: a folder of raw JSON files, one for each answer of the weather service."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -21,6 +22,8 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*{.,%2E}[jJ][sS][oO][nN]"}
 
+_FILES_PER_TASK = 10_000
+
 # A name is stored percent-encoded if it has '%', ':' or anything but printable ASCII, which
 # Hadoop paths or a JVM's locale may be unable to address.
 _NEEDS_ENCODING = r"[%:]|[^ -~]"
@@ -95,10 +98,10 @@ class LandingZone:
         Nothing is listed and no other file is touched, so this suits a few new files as well as a
         storage inventory of billions. Rows that name any other or a missing file are left out.
         """
+        wanted = _with_raw_names(listing)
         # A name is a hundredth of its file, so Spark's own sizing would give far too few tasks.
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        dealt = _with_raw_names(listing).repartition(tasks, "path")
+        tasks = math.ceil(wanted.count() / _FILES_PER_TASK)
+        dealt = wanted.repartition(max(tasks, self.spark.sparkContext.defaultParallelism), "path")
         opened = read_named_files(dealt.withColumn("name", _stored_name(F.col("path"))), self.root)
         return selected_files(opened.select(*listing.columns, F.col("content").cast("string")))
 

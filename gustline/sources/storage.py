@@ -1,5 +1,6 @@
 """Folder names and small marker files, through the file systems that Spark is configured for."""
 
+import posixpath
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -47,7 +48,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    # Fetched one by one, the versions of a stream that has run for weeks would take many seconds.
+    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in listed.split("\0") if path)
 
 
 def partition_folders(spark: SparkSession, root: str, column: str) -> dict[str, str]:

@@ -44,7 +44,8 @@ class DelayDistribution(HourStreamJob):
                 F.max("fetched_at").alias("last_fetched_at"),
             )
         )
-        return self._start(totals.writeStream.outputMode("complete").foreachBatch(self._store))
+        writer = totals.writeStream.outputMode("complete").foreachBatch(self._store)
+        return self._start_with_state(writer)
 
     def read(self) -> DataFrame:
         """The current summary."""
@@ -81,11 +82,11 @@ class SlidingSeverity(HourStreamJob):
         )
         if self.max_lateness is None:
             seen = SeenKeys(self._path("seen"), _ROW_KEY, "obs_time_utc")
-            store = seen.first_arrivals_to(self._store)
-        else:
-            recent = readings.withWatermark("obs_time_utc", self.max_lateness)
-            readings, store = recent.dropDuplicates([*_ROW_KEY, "obs_time_utc"]), self._store
-        return self._start(readings.writeStream.foreachBatch(store))
+            first_arrivals = seen.first_arrivals_to(self._store)
+            return self._start(readings.writeStream.foreachBatch(first_arrivals))
+        recent = readings.withWatermark("obs_time_utc", self.max_lateness)
+        unique = recent.dropDuplicates([*_ROW_KEY, "obs_time_utc"])
+        return self._start_with_state(unique.writeStream.foreachBatch(self._store))
 
     def read(self) -> DataFrame:
         """The current figures of all windows, open ones included."""

@@ -43,7 +43,8 @@ class FeedOutages(StreamJob):
             .groupBy("airport_code", session)
             .agg(F.min(called).alias("first_call"), F.max(called).alias("last_call"))
         )
-        return self._start(sessions.writeStream.outputMode("complete").foreachBatch(self._store))
+        writer = sessions.writeStream.outputMode("complete").foreachBatch(self._store)
+        return self._start_with_state(writer)
 
     def watch(self, folder: str, airports: DataFrame) -> StreamingQuery:
         """Start on the Parquet files of responses in ``folder``. Calls name their own airport."""

@@ -15,7 +15,10 @@ from gustline.sources.landing import FILES_OF_ANY_AGE
 # Bounds a batch, so that a long backlog is worked off, and committed, in steps.
 MAX_BYTES_PER_BATCH = 8 << 30
 
-_STREAM_SETTINGS = {
+# Lets a small cached batch shrink to a few partitions.
+_BATCH_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+_STATE_SETTINGS = {
     # State grows with the number of airports, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,8 +28,6 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges its own calls into sessions, so a busy airport costs the shuffle little.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Lets a small cached batch shrink to a few partitions.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -45,11 +46,15 @@ class StreamJob(ABC):
 
     Without an ``interval`` a job works off what has arrived and stops; with one, such as
     "1 minute", it keeps running. Started again on the same ``root``, it carries on where it was.
+
+    A job that keeps state on the executors fixes its ``state_partitions`` at the first start, by
+    default at one per core: each costs files in every batch, however few rows it holds.
     """
 
     spark: SparkSession
     root: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     @abstractmethod
     def watch(self, folder: str, airports: DataFrame) -> StreamingQuery:
@@ -62,9 +67,15 @@ class StreamJob(ABC):
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self._path("progress")).trigger(**trigger)
         # A query copies the session's settings when it starts.
-        with session_settings(self.spark, _STREAM_SETTINGS):
+        with session_settings(self.spark, _BATCH_SETTINGS):
             return writer.start()
 
+    def _start_with_state(self, writer: DataStreamWriter) -> StreamingQuery:
+        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+        with session_settings(self.spark, settings):
+            return self._start(writer)
+
 
 class HourStreamJob(StreamJob):
     """Base of the jobs that are fed with forecast hours."""

@@ -162,9 +162,26 @@ def test_the_state_of_a_healthy_feed_does_not_grow(spark, airports, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     pq.write_table(arrow_table("api_responses", map(response, range(500))), inbox / "a.parquet")
-    query = FeedOutages(spark, str(tmp_path / "job")).watch(str(inbox), airports)
+    job = FeedOutages(spark, str(tmp_path / "job"), state_partitions=2)
+    query = job.watch(str(inbox), airports)
     query.awaitTermination()
-    assert spark.read.format("statestore").load(str(tmp_path / "job" / "progress")).count() == 1
+
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+    assert spark.read.format("statestore").load(f"{job.root}/progress").count() == 1
+
+
+def test_a_job_with_an_interval_keeps_running(spark, airports, tmp_path):
+    job = LatestForecasts(spark, str(tmp_path / "job"), interval="100 milliseconds")
+    query = job.watch(str(tmp_path / "inbox"), airports)
+    try:
+        for number in range(2):
+            draft = tmp_path / f"{number}.parquet"
+            pq.write_table(arrow_table("weather_hours", [forecast_hour(number)]), draft)
+            draft.rename(tmp_path / "inbox" / draft.name)
+            query.processAllAvailable()
+            assert job.read().first().forecast_id == number
+    finally:
+        query.stop()
 
 
 @pytest.mark.parametrize(("max_lateness", "row_count"), [(None, 2), ("2 days", 1)])
