@@ -20,7 +20,7 @@ _FIRST_ERROR_STATUS = 400
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's ``api_responses``, ready to have their JSON checked."""
-    return spread(read_table(spark, data_dir, "api_responses"), "fetch_id")
+    return spread(read_table(spark, data_dir, "api_responses"))
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:

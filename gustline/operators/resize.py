@@ -23,6 +23,8 @@ WIND_JITTER = 3
 HUMIDITY_JITTER = 10
 CLOUD_JITTER = 15
 
+# From this many copies of each row on, a shuffle of the rows costs little beside making them.
+_DEAL_FROM_COPIES = 8
 COPIES_PER_BLOCK = 64
 _OUTPUT_ROWS_PER_TASK = 2_000_000
 
@@ -100,7 +102,7 @@ def expand(
     one_more = among_lowest(hours, [*order_by, ROW_ID], rest).cast("int")
     owed = hours.withColumn("_last", one_more + (each - 1))
     first, last = F.lit(_ORIGINAL), F.col("_last")
-    if each >= COPIES_PER_BLOCK:
+    if each >= _DEAL_FROM_COPIES:
         # Few rows become very many, so their copies are dealt out to the cluster in blocks.
         cores = hours.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(target / _OUTPUT_ROWS_PER_TASK))

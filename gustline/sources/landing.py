@@ -71,7 +71,7 @@ def selected_files(files: DataFrame) -> DataFrame:
 
 def read_selected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected rows of a data folder's ``landing_files``, ready for parsing."""
-    return selected_files(spread(read_table(spark, data_dir, "landing_files"), "path"))
+    return selected_files(spread(read_table(spark, data_dir, "landing_files")))
 
 
 @dataclass(frozen=True)

@@ -78,10 +78,13 @@ def with_row_id(scan: DataFrame) -> DataFrame:
     return scan.withColumn(ROW_ID, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal out a scan that would leave most cores idle; leave larger scans alone.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a Parquet scan that would leave most cores idle; leave larger scans alone.
 
-    JSON compresses so well that one small split can hold a great deal of parsing.
+    JSON compresses so well that one small split can hold a great deal of parsing. Rows are dealt
+    by their place in the file, so copies of one row spread as evenly as any others.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return with_row_id(scan).repartition(cores, ROW_ID).drop(ROW_ID)
