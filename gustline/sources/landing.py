@@ -1,6 +1,5 @@
 """The landing zone: a folder of raw JSON files, one for each answer of the weather service."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -22,7 +21,9 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*{.,%2E}[jJ][sS][oO][nN]"}
 
-_FILES_PER_TASK = 10_000
+# When files are opened by name: the fewest that are worth a task, and the most that one gets.
+_MIN_FILES_PER_TASK = 500
+_MAX_FILES_PER_TASK = 10_000
 
 # A name is stored percent-encoded if it has '%', ':' or anything but printable ASCII, which
 # Hadoop paths or a JVM's locale may be unable to address.
@@ -64,6 +65,13 @@ def _with_raw_names(files: DataFrame) -> DataFrame:
     return files.where(path.startswith(RAW_PREFIX) & _is_json_name(path))
 
 
+def _dealt_out(listing: DataFrame) -> DataFrame:
+    """A name is a hundredth of its file, so Spark's own sizing would give far too few tasks."""
+    files, cores = listing.count(), listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, files // _MIN_FILES_PER_TASK), files // _MAX_FILES_PER_TASK + 1)
+    return listing.repartition(tasks, "path")
+
+
 def selected_files(files: DataFrame) -> DataFrame:
     """The rows of a table of raw files that curation reads."""
     return _with_raw_names(files).where("content != ''")
@@ -98,10 +106,7 @@ class LandingZone:
         Nothing is listed and no other file is touched, so this suits a few new files as well as a
         storage inventory of billions. Rows that name any other or a missing file are left out.
         """
-        wanted = _with_raw_names(listing)
-        # A name is a hundredth of its file, so Spark's own sizing would give far too few tasks.
-        tasks = math.ceil(wanted.count() / _FILES_PER_TASK)
-        dealt = wanted.repartition(max(tasks, self.spark.sparkContext.defaultParallelism), "path")
+        dealt = _dealt_out(_with_raw_names(listing))
         opened = read_named_files(dealt.withColumn("name", _stored_name(F.col("path"))), self.root)
         return selected_files(opened.select(*listing.columns, F.col("content").cast("string")))
 
