@@ -9,7 +9,7 @@ from gustline.functions.clock import utc_date
 from gustline.operators.joins import lookup_join, unseen_rows
 from gustline.plans.curate import curated_snapshot
 from gustline.schema import RAW_FILES
-from gustline.sources.counting import CountedRows
+from gustline.sources.counting import append_parquet
 from gustline.sources.landing import selected_files
 from gustline.sources.tables import read_if_present, read_table
 from gustline.sources.workspace import new_folder
@@ -43,12 +43,9 @@ def archive_files(files: DataFrame, archive_dir: str) -> int:
     )
     archived = read_archive(files.sparkSession, archive_dir)
     with unseen_rows(described, archived, ["path", "content_sha256"]) as new_files:
-        # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
-        added = CountedRows(new_files.hint("rebalance", "arrival_date"))
-        writer = added.rows.write.mode("append").partitionBy("arrival_date")
-        writer.parquet(archive_dir, compression="zstd")
-    log.info("added %d files to %s", added.count, archive_dir)
-    return added.count
+        added = append_parquet(new_files, archive_dir, "arrival_date", compression="zstd")
+    log.info("added %d files to %s", added, archive_dir)
+    return added
 
 
 def mark_copies(archive: DataFrame) -> DataFrame:

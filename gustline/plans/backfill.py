@@ -15,7 +15,7 @@ from gustline.functions.clock import utc_date
 from gustline.operators.joins import unseen_rows
 from gustline.operators.scoring import scored_documents
 from gustline.sources import storage
-from gustline.sources.counting import CountedRows, write_parquet
+from gustline.sources.counting import append_parquet, write_parquet
 from gustline.sources.landing import LandingZone, read_selected_files
 from gustline.sources.tables import read_folders, read_table
 from gustline.sources.workspace import new_folder, staged
@@ -78,10 +78,7 @@ class IncrementalTable:
 
     def _append(self, scored: DataFrame, load_id: str) -> int:
         folders = {"obs_date": utc_date("obs_time_utc"), "load_id": F.lit(load_id)}
-        dated = schema.to_serving(scored).withColumns(folders)
-        added = CountedRows(dated.hint("rebalance", "obs_date"))
-        added.rows.write.mode("append").partitionBy(*folders).parquet(self._hours)
-        return added.count
+        return append_parquet(schema.to_serving(scored).withColumns(folders), self._hours, *folders)
 
     def _file_list(self, load_id: str) -> str:
         return storage.join(self.root, "loads", load_id)

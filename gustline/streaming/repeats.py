@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gustline.operators.joins import shuffle_join
 from gustline.sources import storage
+from gustline.sources.counting import append_parquet
 from gustline.sources.daily import DAY, day_name, days_of
 from gustline.sources.tables import read_folders
 from gustline.sources.workspace import cached
@@ -38,7 +39,7 @@ class SeenKeys:
             keys, seen = list(self.keys), self._before(batch, batch_id)
             with cached(shuffle_join(batch.dropDuplicates(keys), seen, keys, "anti")) as unseen:
                 handle(unseen, batch_id)
-                self._remember(unseen, batch_id)
+                append_parquet(self._entries(unseen, batch_id), self.root, DAY)
 
         return handle_new
 
@@ -54,7 +55,3 @@ class SeenKeys:
         columns = self._entries(batch, batch_id).drop(DAY).schema
         stored = read_folders(spark, [folders[day] for day in days], columns)
         return stored.where(F.col("batch_id") < batch_id)
-
-    def _remember(self, rows: DataFrame, batch_id: int) -> None:
-        by_day = self._entries(rows, batch_id).hint("rebalance", DAY)
-        by_day.write.mode("append").partitionBy(DAY).parquet(self.root)

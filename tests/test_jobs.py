@@ -231,6 +231,15 @@ def test_the_archive_takes_each_file_once_and_can_be_curated(spark, airports, sn
     assert curate(stored, airports, snapshots, target=None).final_rows == 3
 
 
+def test_what_a_killed_run_left_behind_is_not_archived_as_well(spark, tmp_path):
+    files = frame(spark, "landing_files", [raw_file("a.json", document())])
+    finished_task = tmp_path / "_temporary" / "0" / "task_202510250000_0001_m_000000"
+    archive.archive_files(files, str(finished_task))
+
+    assert archive.archive_files(files, str(tmp_path)) == 1
+    assert archive.read_archive(spark, str(tmp_path)).count() == 1
+
+
 def test_a_file_that_was_landed_again_is_curated_in_its_last_form(spark, tmp_path):
     forms = [raw_file("a.json", document([hour]), at(hour)) for hour in range(2)]
     for form in forms:

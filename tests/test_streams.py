@@ -123,6 +123,18 @@ def test_a_row_is_new_once_even_if_its_batch_runs_again(spark, tmp_path):
     assert passed == [[1, 90], [2], [2], [3]]
 
 
+@pytest.mark.parametrize("job_type", [LatestForecasts, SlidingSeverity, DelayAlerts])
+def test_batches_that_bring_nothing_new_change_nothing(spark, airports, tmp_path, job_type):
+    feed = Feed(job_type(spark, str(tmp_path)), "weather_hours", airports)
+    feed.deliver(forecast_hour(1, lat=None))
+    feed.deliver(forecast_hour(2, **STORM))
+    stored = records(feed.job.read())
+    feed.deliver(forecast_hour(2, **STORM), forecast_hour(3, obs_time_utc=None))
+
+    assert stored
+    assert_same_rows(feed.job.read(), stored)
+
+
 def test_an_upsert_keeps_the_newer_forecast_and_writes_only_its_days(spark, airports, tmp_path):
     feed = Feed(LatestForecasts(spark, str(tmp_path)), "weather_hours", airports)
     feed.deliver(forecast_hour(5, 0), forecast_hour(5, 1, obs_time_utc=at(500)))
