@@ -4,18 +4,22 @@ Left to itself Spark goes by the size of a table's files, and keys compress so w
 broadcast tens of millions of them.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.session import shuffle_partitions
 from gustline.sources.counting import has_rows
+from gustline.sources.tables import small_table
 from gustline.sources.workspace import staged
 
 # Lookup rows hold a key and a code, a path or a few numbers, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
-SALTS = 16
+# Keys are counted by hash in this many slots, which bounds the count's shuffle and its result.
+KEY_SLOTS = 1 << 16
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -32,16 +36,48 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task gets all the rows of one key.
 
-    A lookup that passes the size check is broadcast, and ``rows`` are not shuffled at all. A
-    larger one is repeated for each salt, and each partition of ``rows`` joins one repetition;
-    adaptive execution splits what is still too large. ``bounded_by`` is a table that is cheaper
-    to check than ``lookup`` and has at least as many rows.
+    A lookup that passes the size check is broadcast, and ``rows`` are not shuffled at all; a
+    larger one takes ``skew_join``. ``bounded_by`` is a table that is cheaper to check than
+    ``lookup`` and has at least as many rows.
     """
     if fits_broadcast(lookup if bounded_by is None else bounded_by):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return skew_join(rows, lookup, keys, how)
+
+
+def _hot_slots(rows: DataFrame, slot: Column) -> list[tuple[int, int]]:
+    """The slots with more rows than a task should get, and over how many tasks to spread each."""
+    counts = rows.groupBy(slot.alias("slot")).count().toArrow().to_pydict()
+    fair_share = sum(counts["count"]) / min(shuffle_partitions(rows.sparkSession), KEY_SLOTS // 2)
+    return [
+        (number, math.ceil(2 * count / fair_share))
+        for number, count in zip(counts["slot"], counts["count"], strict=True)
+        if count > fair_share
+    ]
+
+
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti shuffle join that splits the hot keys of ``rows``.
+
+    The keys are counted first. Only the lookup rows of hot keys are repeated, once for each task
+    that the key needs, and each partition of ``rows`` joins one repetition. A stream cannot be
+    counted and is joined as it is; the size of its batches bounds its tasks.
+    """
+    slot = F.pmod(F.xxhash64(*(F.col(k).cast(rows.schema[k].dataType) for k in keys)), KEY_SLOTS)
+    hot = [] if rows.isStreaming else _hot_slots(rows, slot)
+    if not hot:
+        return shuffle_join(rows, lookup, list(keys), how)
+    salts = F.broadcast(small_table(rows.sparkSession, hot, "_slot long, _salts int"))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.withColumn("_slot", slot).join(salts, "_slot", "left").fillna({"_salts": 1})
+        return marked.withColumn("_salt", salt).drop("_slot", "_salts")
+
+    dealt = salted(rows, F.spark_partition_id() % F.col("_salts"))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return shuffle_join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def shuffle_join(

@@ -25,6 +25,11 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("gustline").config(map=RECOMMENDED_SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the former values back after it."""
