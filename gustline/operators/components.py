@@ -16,30 +16,43 @@ from pyspark.sql import functions as F
 
 from gustline.operators.joins import lookup_join
 from gustline.sources.counting import CountedRows
-from gustline.sources.workspace import materialize
+from gustline.sources.workspace import Scratch, materialize
 
-EDGES_PER_TASK = 2_000_000
+EDGES_PER_TASK = 500_000
 
 
-def _share_labeller() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. It is a closure, so executors need not have this package installed."""
+def array_labeller() -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function from a 2-by-n array of edges to their nodes and the least node that each reaches.
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
+    It is a closure, so executors need not have this package installed.
+    """
+
+    def label(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        nodes, ends = np.unique(edges, return_inverse=True)
         ends = ends.reshape(2, -1)
         parent = np.arange(len(nodes))
         while not np.array_equal(*(roots := parent[ends])):
             np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
             while not np.array_equal(parent, grandparent := parent[parent]):
                 parent = grandparent
-        yield pa.record_batch({"name": nodes, "label": nodes[parent]})
+        return nodes, nodes[parent]
 
     return label
 
 
+def _share_labels(shares: DataFrame) -> DataFrame:
+    """Each node's ``name`` and the least ``label`` that any partition of the edges gives it."""
+    label = array_labeller()
+
+    def label_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+        if pairs:
+            yield pa.record_batch(list(label(np.concatenate(pairs, axis=1))), ["name", "label"])
+
+    offered = shares.mapInArrow(label_share, "name long, label long")
+    return offered.groupBy("name").agg(F.min("label").alias("label"))
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, pass_no: int) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, or by their new names if they have none."""
     renamed = rows.withColumn("name", F.xxhash64(F.lit(pass_no), column))
@@ -54,22 +67,23 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     bigint is a bijection, so the renaming in each pass never merges two nodes by accident.
     """
     nodes = nodes.withColumn("component", F.col("node"))
-    for pass_no in itertools.count():
-        links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        counted = CountedRows(links.distinct())
-        edges = materialize(counted.rows, "edges")
-        tasks = math.ceil(counted.count / EDGES_PER_TASK)
-        if tasks == 0:
-            return nodes
-
-        shares = edges.repartitionByRange(tasks, "a", "b").select(
-            *(F.xxhash64(F.lit(pass_no), end).alias(end) for end in ("a", "b"))
-        )
-        offered = shares.mapInArrow(_share_labeller(), "name long, label long")
-        labels = materialize(offered.groupBy("name").agg(F.min("label").alias("label")), "labels")
-        nodes = _relabel(nodes, "component", labels, pass_no)
-        if tasks == 1:
-            return nodes
-
-        nodes = materialize(nodes, "nodes")
-        edges = _relabel(_relabel(edges, "a", labels, pass_no), "b", labels, pass_no)
+    with Scratch(nodes.sparkSession) as scratch:
+        for pass_no in itertools.count():
+            links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            counted = CountedRows(links.distinct())
+            edges = scratch.write(counted.rows, "edges")
+            scratch.keep_only(nodes, edges)
+            tasks = math.ceil(counted.count / EDGES_PER_TASK)
+            if tasks == 0:
+                break
+
+            dealt = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+            shares = dealt.select(*(F.xxhash64(F.lit(pass_no), end).alias(end) for end in "ab"))
+            labels = scratch.write(_share_labels(shares), "labels")
+            nodes = _relabel(nodes, "component", labels, pass_no)
+            if tasks == 1:
+                break
+
+            nodes = scratch.write(nodes, "nodes")
+            edges = _relabel(_relabel(edges, "a", labels, pass_no), "b", labels, pass_no)
+        return materialize(nodes, "components")

@@ -1,24 +1,30 @@
 """Intermediate results, kept where they outlive the loss of an executor."""
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.session import session_settings
 from gustline.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a written table again, so they need not wait for a collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. Only a one-process session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gustline-"))
     return context.getCheckpointDir()
@@ -30,7 +36,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -39,16 +46,40 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+class Scratch:
+    """The intermediate tables of a ``with`` block, whose folders are removed at its end."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._own_folders: dict[str, DataFrame | None] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.keep_only()
+
+    def write(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute ``rows`` once into a new folder and cut their lineage."""
+        folder = new_folder(self._spark, label)
+        self._own_folders[folder] = None
+        table = self._own_folders[folder] = _write_and_read(rows, folder)
+        return table
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Remove what ``write`` has made so far, except for ``tables``."""
+        for folder, table in list(self._own_folders.items()):
+            if not any(table is wanted for wanted in tables):
+                file_system, hadoop_path = storage.resolve(self._spark, folder)
+                file_system.delete(hadoop_path, True)
+                del self._own_folders[folder]
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but the folder made here is removed at the end of the block."""
-    spark = rows.sparkSession
-    own_folder = new_folder(spark, label)
-    try:
-        yield _write_and_read(rows, own_folder)
-    finally:
-        file_system, hadoop_path = storage.resolve(spark, own_folder)
-        file_system.delete(hadoop_path, True)
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.write(rows, label)
 
 
 @contextmanager
