@@ -50,7 +50,7 @@ def _total(numbers: Column) -> Column:
 
 def _shares(counts: Column) -> Column:
     def divided(values: Column) -> Column:
-        return let(_total(values), lambda all_: F.transform(values, lambda n: F.try_divide(n, all_)))
+        return let(_total(values), lambda n: F.transform(values, lambda k: F.try_divide(k, n)))
 
     return let(counts, divided)
 
@@ -184,15 +184,16 @@ def _measures() -> Column:
 
 
 def _diverges(rules: QualityRules) -> Column:
-    def beyond(distance: str, limit: float, bins: int, samples: str) -> Column:
-        # The expected divergence of so many samples from their own distribution, in bits.
-        noise = (bins - 1) / (8 * math.log(2) * F.greatest(samples, F.lit(1)))
+    def beyond(distance: str, limit: float, bins: int) -> Column:
+        # The expected divergence of a sample from its own distribution, in bits. A word's
+        # characters come together, so for both histograms the sample's size is its words.
+        noise = (bins - 1) / (8 * math.log(2) * F.greatest("n_words", F.lit(1)))
         widened = F.sqrt(limit**2 + rules.noise_allowance * noise)
         return F.coalesce(F.col(distance) > widened, F.lit(False))
 
     classes, words = len(CHARACTER_CLASSES) + 1, rules.common_words + 1
-    odd_characters = beyond("char_distance", rules.max_character_distance, classes, "word_chars")
-    odd_words = beyond("word_distance", rules.max_word_distance, words, "n_words")
+    odd_characters = beyond("char_distance", rules.max_character_distance, classes)
+    odd_words = beyond("word_distance", rules.max_word_distance, words)
     return (odd_characters & (F.col("word_chars") >= rules.min_histogram_characters)) | (
         odd_words & (F.col("n_words") >= rules.min_histogram_words)
     )
