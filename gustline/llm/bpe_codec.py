@@ -7,7 +7,9 @@ longest token that suits the one before, and steps back where none does.
 
 import json
 import math
+import re
 from array import array
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,6 +21,15 @@ from gustline.llm.arrays import offsets_of
 
 # How a byte-level tokenizer cuts text into words, within which merges apply.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Letters and digits that came after Unicode 16. To the ``tokenizers`` library they are symbols.
+_NEWER_CODE_POINTS = """
+0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+2B81E 2CEA2-2CEAD 323B0-33479
+"""
 # Bytes that a tokenizer file writes as themselves. The others are numbered on from U+0100.
 _PRINTABLE_BYTES = (range(0x21, 0x7F), range(0xA1, 0xAD), range(0xAE, 0x100))
 
@@ -66,6 +77,20 @@ def parse_vocabulary(text: str) -> Vocabulary:
     return Vocabulary(tokens, [(spelt(left), spelt(right)) for left, right in pairs], special)
 
 
+def _word_splitter() -> Callable[[str], list[str]]:
+    """``WORD_PATTERN`` under Unicode 16. Only texts with newer characters take its slower form."""
+    newer = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS)
+    has_newer = re.compile(f"[{newer[0]}-{newer[-1]}](?<=[{newer}])")
+    usual = regex.compile(WORD_PATTERN)
+    exact = regex.compile(re.sub(r"\\p\{.\}", rf"[\g<0>--[{newer}]]", WORD_PATTERN), regex.V1)
+
+    def split(text: str) -> list[str]:
+        pattern = usual if text.isascii() or not has_newer.search(text) else exact
+        return pattern.findall(text, concurrent=False)
+
+    return split
+
+
 class Encoder:
     """Turns texts into token ids, in time linear in their length."""
 
@@ -76,7 +101,7 @@ class Encoder:
         self._special = vocabulary.special
         names = sorted(self._special, key=len, reverse=True)
         self._special_pattern = regex.compile(f"({'|'.join(map(regex.escape, names)) or '(?!)'})")
-        self._word_pattern = regex.compile(WORD_PATTERN)
+        self._split = _word_splitter()
         self._merge_rank = {(ids[a], ids[b]): r for r, (a, b) in enumerate(vocabulary.merges)}
         self._compatible_pairs: dict[tuple[int, int], bool] = {}
         self._words: dict[str, bytes] = {}
@@ -166,8 +191,7 @@ class Encoder:
             if number % 2:
                 parts.append(array("i", [self._special[part]]).tobytes())
             else:
-                words = self._word_pattern.findall(part, concurrent=False)
-                parts += [known(word) or self._learn(word) for word in words]
+                parts += [known(word) or self._learn(word) for word in self._split(part)]
         return np.frombuffer(b"".join(parts), np.int32)
 
 

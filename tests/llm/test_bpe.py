@@ -45,6 +45,13 @@ def test_any_text_gets_the_ids_of_the_library(parts):
     assert ENCODER.encode(text).tolist() == library_ids(text)
 
 
+def test_every_code_point_is_a_letter_digit_space_or_symbol_as_in_the_library():
+    points = [*range(0xD800), *range(0xE000, 0x34000)]
+    for start in range(0, len(points), 1000):
+        text = "".join(f"{chr(point)}'s" for point in points[start : start + 1000])
+        assert ENCODER.encode(text).tolist() == library_ids(text)
+
+
 @pytest.mark.parametrize("unit", ["a", "ab", "=", "0", " ", "漢", "ingtheer"])
 def test_a_very_long_word(unit):
     assert ENCODER.encode(unit * 10_001).tolist() == library_ids(unit * 10_001)
