@@ -1,6 +1,7 @@
 """Writes and checks that tell a row count without a second pass over the data."""
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -31,12 +32,15 @@ def write_parquet(rows: DataFrame, folder: str) -> int:
     return counted.count
 
 
-def append_parquet(rows: DataFrame, folder: str, *partition_by: str, **options: str) -> int:
+def append_parquet(
+    rows: DataFrame, folder: str, *partition_by: str, sort_by: Sequence[str] = (), **options: str
+) -> int:
     """Add ``rows`` to a partitioned folder and return their number."""
     # Rebalancing gathers a quiet partition into one file and splits a busy one over many tasks.
     counted = CountedRows(rows.hint("rebalance", *partition_by))
     # Under the usual attempt number 0, the commit would take in the files of a killed job too.
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    writer = counted.rows.write.mode("append").options(**attempt, **options)
+    rows = counted.rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else counted.rows
+    writer = rows.write.mode("append").options(**attempt, **options)
     writer.partitionBy(*partition_by).parquet(folder)
     return counted.count

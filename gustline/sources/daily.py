@@ -1,9 +1,8 @@
 """A table stored by day, in which a change rewrites only the days that it touches."""
 
 import json
-import math
 import posixpath
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,42 +52,28 @@ class DailyTable:
         folders = {} if days is None else self._index()
         self._write(rows, kept={day: path for day, path in folders.items() if day not in days})
 
-    def upsert(
-        self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Replace the days of a stream's ``changes`` by ``merge(their stored rows, changes)``.
-
-        A batch that runs again starts from the same stored rows as the first time. Returns what
-        was written, with any columns that ``merge`` added.
-        """
-        folders = self._index(before=batch_id)
-        merged = merge(self._read(folders, days_of(changes, self.time_column)), changes)
-        version = self._write(merged, kept=folders, number=batch_id)
-        return read_folders(self.spark, [version], merged.schema).drop(DAY)
-
     @property
     def _versions(self) -> Versions:
         return Versions(self.spark, self.root, marker=_INDEX_FILE)
 
-    def _index(self, before: float = math.inf) -> dict[str, str]:
+    def _index(self) -> dict[str, str]:
         """Each day's folder, relative to ``root``."""
-        for number, version in self._versions.newest_first():
-            if number < before:
-                return json.loads(storage.read_text(self.spark, storage.join(version, _INDEX_FILE)))
-        return {}
+        version = self._versions.latest()
+        if version is None:
+            return {}
+        return json.loads(storage.read_text(self.spark, storage.join(version, _INDEX_FILE)))
 
     def _read(self, folders: dict[str, str], days: Collection[str]) -> DataFrame:
         paths = [storage.join(self.root, folders[day]) for day in days if day in folders]
         return read_folders(self.spark, paths, self.schema)
 
-    def _write(self, rows: DataFrame, kept: dict[str, str], number: int | None = None) -> str:
+    def _write(self, rows: DataFrame, kept: dict[str, str]) -> None:
         # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
         by_day = rows.select("*", day_name(self.time_column)).hint("rebalance", DAY)
-        version = self._versions.write(by_day, number, partition_by=[DAY])
+        version = self._versions.write(by_day, partition_by=[DAY])
         written = {
             day: storage.join(posixpath.basename(version), posixpath.basename(folder))
             for day, folder in storage.partition_folders(self.spark, version, DAY).items()
         }
         index = json.dumps(kept | written)
         storage.write_text(self.spark, storage.join(version, _INDEX_FILE), index)
-        return version

@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, hadoop_path = resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote ``folder`` ran to its end."""
     return exists(spark, join(folder, SUCCESS_MARKER))

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gustline.functions.numeric import finite_or_null, share_within
 from gustline.operators.airports import airport_hours, with_airport
 from gustline.operators.scoring import row_severity, with_scores
-from gustline.sources.daily import DailyTable
+from gustline.sources.changes import ChangeTable
 from gustline.sources.versions import Versions
 from gustline.sources.workspace import new_folder
-from gustline.streaming.repeats import SeenKeys
+from gustline.streaming.repeats import first_arrivals
 from gustline.streaming.replay import replay_table
 from gustline.streaming.runtime import HourStreamJob
 
@@ -65,8 +65,8 @@ class SlidingSeverity(HourStreamJob):
     """Keeps each airport's severity in six-hour windows that start every three hours.
 
     A repeated row counts once and a late one corrects its windows. By default that holds for
-    ever. ``max_lateness``, such as "30 days", suits short intervals better: repeats are then found
-    in the state store, and rows whose hour lies further behind the latest hour seen are ignored.
+    ever, and the state on disk grows by a key for each row. With ``max_lateness``, such as
+    "30 days", hours that lie further behind the latest one seen are forgotten and ignored.
     """
 
     max_lateness: str | None = None
@@ -80,13 +80,10 @@ class SlidingSeverity(HourStreamJob):
             row_severity().alias("severity"),
             finite_or_null(F.col("wind_speed")).alias("wind"),
         )
-        if self.max_lateness is None:
-            seen = SeenKeys(self._path("seen"), _ROW_KEY, "obs_time_utc")
-            first_arrivals = seen.first_arrivals_to(self._store)
-            return self._start(readings.writeStream.foreachBatch(first_arrivals))
-        recent = readings.withWatermark("obs_time_utc", self.max_lateness)
-        unique = recent.dropDuplicates([*_ROW_KEY, "obs_time_utc"])
-        return self._start_with_state(unique.writeStream.foreachBatch(self._store))
+        if self.max_lateness is not None:
+            readings = readings.withWatermark("obs_time_utc", self.max_lateness)
+        writer = first_arrivals(readings, [*_ROW_KEY, "obs_time_utc"]).writeStream
+        return self._start_with_state(writer.outputMode("update").foreachBatch(self._store))
 
     def read(self) -> DataFrame:
         """The current figures of all windows, open ones included."""
@@ -100,8 +97,8 @@ class SlidingSeverity(HourStreamJob):
         )
 
     @property
-    def _windows(self) -> DailyTable:
-        return DailyTable(self.spark, self._path("windows"), _WINDOWS, "window_start")
+    def _windows(self) -> ChangeTable:
+        return ChangeTable(self.spark, self._path("windows"), _WINDOWS, "window_start", _add_up)
 
     def _store(self, readings: DataFrame, batch_id: int) -> None:
         additions = readings.select(
@@ -112,17 +109,13 @@ class SlidingSeverity(HourStreamJob):
             F.col("severity").alias("max_severity"),
             F.col("wind").alias("max_wind"),
         )
-        self._windows.upsert(additions, batch_id, _add_up)
+        self._windows.upsert(additions, batch_id)
 
 
-def _add_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(additions)
-        .groupBy("airport_code", "window_start")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("row_count", "total_severity")),
-            *(F.max(name).alias(name) for name in ("max_severity", "max_wind")),
-        )
+def _add_up(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("airport_code", "window_start").agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "total_severity")),
+        *(F.max(name).alias(name) for name in ("max_severity", "max_wind")),
     )
 
 

@@ -1,7 +1,7 @@
 """The current state of every airport hour, kept up to date from a stream of forecasts.
 
 Both jobs merge with least and greatest values only, so repeats and the order of arrival make no
-difference. Their stored table is all their state: nothing grows in the executors.
+difference. A batch reads and writes only what concerns its own airport hours.
 """
 
 from dataclasses import dataclass
@@ -11,17 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.operators.airports import airport_hours
-from gustline.operators.forecasts import (
-    AIRPORT_HOUR,
-    FORECAST_SUMMARY,
-    RECENCY,
-    latest_forecasts,
-    newest_rows,
-)
+from gustline.operators.forecasts import AIRPORT_HOUR, FORECAST_SUMMARY, newest, newest_rows
 from gustline.operators.scoring import with_scores
-from gustline.sources.daily import DailyTable
+from gustline.sources.changes import ChangeTable
 from gustline.sources.versions import Versions
-from gustline.sources.workspace import new_folder
+from gustline.sources.workspace import cached, new_folder
+from gustline.streaming.repeats import batch_time
 from gustline.streaming.replay import replay_table
 from gustline.streaming.runtime import HourStreamJob
 
@@ -31,8 +26,7 @@ _HOUR = "airport_code string, hour_utc timestamp"
 _ORIGIN = "forecast_id long, hour_pos int, fetched_at timestamp"
 _FORECAST = f"{_HOUR}, {_ORIGIN}, temp_c double, wind_speed double, clouds int, weather_main string"
 _ALERT = "first_warned_at timestamp, peak_delay int, latest_delay int, status string"
-_WATCHED = f"{_HOUR}, {_ORIGIN}, {_ALERT}"
-_NOTICE = f"{_HOUR}, {_ALERT}, notice string, batch_id long"
+_NOTICE = f"{_HOUR}, {_ALERT}, latest_fetched_at timestamp, notice string, batch_id long"
 _ALERT_COLUMNS = ("first_warned_at", "peak_delay", "latest_delay", "status")
 
 
@@ -42,22 +36,15 @@ class LatestForecasts(HourStreamJob):
     def start(self, hours: DataFrame, airports: DataFrame) -> StreamingQuery:
         """Upsert each batch of ``hours``."""
         forecasts = airport_hours(hours, airports).select(*AIRPORT_HOUR, *FORECAST_SUMMARY)
-        return self._start(forecasts.writeStream.foreachBatch(self._store))
+        return self._start(forecasts.writeStream.foreachBatch(self._table.upsert))
 
     def read(self) -> DataFrame:
         """The current forecasts."""
         return self._table.read()
 
     @property
-    def _table(self) -> DailyTable:
-        return DailyTable(self.spark, self._path("forecasts"), _FORECAST, "hour_utc")
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, batch_id, _keep_newest)
-
-
-def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return newest_rows(stored.unionByName(arrived))
+    def _table(self) -> ChangeTable:
+        return ChangeTable(self.spark, self._path("forecasts"), _FORECAST, "hour_utc", newest_rows)
 
 
 @dataclass(frozen=True)
@@ -65,64 +52,73 @@ class DelayAlerts(HourStreamJob):
     """Raises one alert per airport hour for which a forecast implies ``warning_minutes`` of delay.
 
     The alert is 'active' while the hour's newest forecast still does, and 'withdrawn' otherwise.
-    Quiet hours are stored too: an older warning that arrives late must find the newer all-clear.
+    Keyed state holds quiet hours too: an older warning that arrives late must find the all-clear.
     """
 
     warning_minutes: int = DEFAULT_WARNING_MINUTES
 
     def start(self, hours: DataFrame, airports: DataFrame) -> StreamingQuery:
         """After each batch, update the alerts and write notices of the new and changed ones."""
-        delay = F.col("delay_minutes")
-        forecasts = with_scores(airport_hours(hours, airports)).select(
-            *AIRPORT_HOUR,
-            *RECENCY,
-            F.when(self._warns(delay), F.col("fetched_at")).alias("first_warned_at"),
-            delay.alias("peak_delay"),
-            delay.alias("latest_delay"),
-        )
-        return self._start(forecasts.writeStream.foreachBatch(self._store))
+        forecasts = with_scores(airport_hours(hours, airports))
+        writer = self._news(forecasts).writeStream.outputMode("update")
+        return self._start_with_state(writer.foreachBatch(self._store))
 
     def read(self) -> DataFrame:
         """All alerts as they stand."""
-        alerts = self._watched.read().where("status IS NOT NULL")
-        return alerts.select(*AIRPORT_HOUR, *_ALERT_COLUMNS)
+        return self._alerts.read().select(*AIRPORT_HOUR, *_ALERT_COLUMNS)
 
     def notices(self) -> DataFrame:
-        """What to tell subscribers: one 'raised' per alert, and a 'changed' for each revision."""
+        """What to tell subscribers: one 'raised' per alert, and a 'changed' for each revision.
+
+        A newer forecast, an earlier warning and a higher peak each revise an alert.
+        """
         return self._notices.read_all(_NOTICE)
 
     @property
-    def _watched(self) -> DailyTable:
-        return DailyTable(self.spark, self._path("hours"), _WATCHED, "hour_utc")
+    def _alerts(self) -> ChangeTable:
+        return ChangeTable(self.spark, self._path("alerts"), _NOTICE, "hour_utc", _last_notices)
 
     @property
     def _notices(self) -> Versions:
         return Versions(self.spark, self._path("notices"))
 
-    def _warns(self, delay: Column) -> Column:
-        return delay >= self.warning_minutes
-
-    def _merge(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        alert = F.when(F.isnotnull("status"), F.struct(*_ALERT_COLUMNS))
-        merged = latest_forecasts(
-            stored.unionByName(arrived, allowMissingColumns=True),
-            [*RECENCY, "latest_delay"],
-            first_warned_at=F.min("first_warned_at"),
-            peak_delay=F.max("peak_delay"),
-            former=F.max(alert),
+    def _warns(self, delay: str) -> Column:
+        return F.col(delay) >= self.warning_minutes
+
+    def _news(self, forecasts: DataFrame) -> DataFrame:
+        """The alerts that the running batch raises or revises.
+
+        Each extreme in the state carries the first batch that brought it, so repeats are no news.
+        """
+        now, warns = batch_time(), self._warns("delay_minutes")
+        stamped = forecasts.withColumns({"batch": now, "age": -now})
+        known = stamped.groupBy(*AIRPORT_HOUR).agg(
+            F.min(F.when(warns, F.col("batch"))).alias("raised_in"),
+            F.min(F.when(warns, F.struct("fetched_at", "batch"))).alias("first"),
+            F.max(F.struct("delay_minutes", "age")).alias("peak"),
+            newest(["delay_minutes", "age"]).alias("latest"),
         )
-        status = F.when(self._warns(F.col("latest_delay")), "active").when(
-            F.isnotnull("first_warned_at"), "withdrawn"
+        revised = now.isin(F.col("first.batch"), -F.col("peak.age"), -F.col("latest.age"))
+        status = F.when(self._warns("latest.delay_minutes"), "active").otherwise("withdrawn")
+        return known.where(F.isnotnull("raised_in") & revised).select(
+            *AIRPORT_HOUR,
+            F.col("first.fetched_at").alias("first_warned_at"),
+            F.col("peak.delay_minutes").alias("peak_delay"),
+            F.col("latest.delay_minutes").alias("latest_delay"),
+            status.alias("status"),
+            F.col("latest.fetched_at").alias("latest_fetched_at"),
+            F.when(F.col("raised_in") == now, "raised").otherwise("changed").alias("notice"),
         )
-        kind = F.when(F.isnull("former"), "raised").otherwise("changed")
-        notice = F.when(~alert.eqNullSafe(F.col("former")), kind)
-        return merged.withColumn("status", status).withColumn("notice", notice).drop("former")
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._watched.upsert(batch, batch_id, self._merge).where("notice IS NOT NULL")
-        number = F.lit(batch_id).cast("long").alias("batch_id")
-        notices = changed.select(*AIRPORT_HOUR, *_ALERT_COLUMNS, "notice", number)
-        self._notices.write(notices, batch_id)
+
+    def _store(self, news: DataFrame, batch_id: int) -> None:
+        with cached(news.withColumn("batch_id", F.lit(batch_id).cast("long"))) as notices:
+            self._notices.write(notices, batch_id)
+            self._alerts.upsert(notices, batch_id)
+
+
+def _last_notices(notices: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("*"), "batch_id").alias("last")
+    return notices.groupBy(*AIRPORT_HOUR).agg(last).select("last.*")
 
 
 def stream_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,46 @@
 """Let each row of a stream through once, however late it is delivered again.
 
-Without a watermark, ``dropDuplicates`` would keep every key ever seen on the executors, and it
-sends all copies of a row to one task. Here copies are merged before the shuffle and the keys lie
-in Parquet by day, so the work of a batch depends on the days it covers and not on the stream's age.
+``dropDuplicates`` would send all copies of a row to one task. Both ways here merge copies before
+the shuffle. Narrow rows are remembered in keyed state, where a batch touches only its own keys. Of
+wide rows just the keys are stored, in sorted Parquet files that a batch reads in its key ranges.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.operators.joins import shuffle_join
 from gustline.sources import storage
 from gustline.sources.counting import append_parquet
-from gustline.sources.daily import DAY, day_name, days_of
-from gustline.sources.tables import read_folders
+from gustline.sources.daily import DAY, day_name
+from gustline.sources.tables import no_rows, read_folders
 from gustline.sources.workspace import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def batch_time() -> Column:
+    """The microsecond that names the running batch. A batch that runs again has the same."""
+    return F.unix_micros(F.current_timestamp())
+
+
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream, to be written in update mode, of one row for each value of ``keys``."""
+    others = [name for name in rows.columns if name not in keys]
+    stamped = rows.withColumn("at", batch_time())
+    known = stamped.groupBy(*keys).agg(F.min(F.struct("at", *others)).alias("first"))
+    return known.where(F.col("first.at") == batch_time()).select(*keys, "first.*").drop("at")
+
+
 @dataclass(frozen=True)
 class SeenKeys:
     """The ``keys`` that a stream has handled, kept below ``root``.
 
-    Rows with equal keys must be copies, so that they agree in the day of ``time_column``.
+    Rows with equal keys must be copies, so that they agree in the day of ``time_column``. The more
+    closely the first key follows the order of arrival, the less a batch has to read.
     """
 
     root: str
@@ -36,22 +51,27 @@ class SeenKeys:
         """A handler for ``foreachBatch`` that passes on the rows which no earlier batch had."""
 
         def handle_new(batch: DataFrame, batch_id: int) -> None:
-            keys, seen = list(self.keys), self._before(batch, batch_id)
+            keys, seen = list(self.keys), self.before(batch, batch_id)
             with cached(shuffle_join(batch.dropDuplicates(keys), seen, keys, "anti")) as unseen:
                 handle(unseen, batch_id)
-                append_parquet(self._entries(unseen, batch_id), self.root, DAY)
+                append_parquet(self._entries(unseen, batch_id), self.root, DAY, sort_by=keys)
 
         return handle_new
 
+    def before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The keys of earlier batches that lie, on their day, within the range of this batch's."""
+        spark, key = batch.sparkSession, F.col(self.keys[0])
+        columns = self._entries(batch, batch_id).drop(DAY).schema
+        folders = storage.partition_folders(spark, self.root, DAY)
+        ranges = batch.groupBy(day_name(self.time_column)).agg(F.min(key), F.max(key))
+        parts = (
+            read_folders(spark, [folders[day]], columns).where(key.between(least, greatest))
+            for day, least, greatest in (ranges.collect() if folders else ())
+            if day in folders
+        )
+        stored = reduce(DataFrame.unionByName, parts, no_rows(spark, columns))
+        return stored.where(F.col("batch_id") < batch_id)
+
     def _entries(self, rows: DataFrame, batch_id: int) -> DataFrame:
         number = F.lit(batch_id).cast("long").alias("batch_id")
         return rows.select(*self.keys, number, day_name(self.time_column))
-
-    def _before(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Earlier keys of the batch's days. What a failed attempt of it left is not among them."""
-        spark = batch.sparkSession
-        folders = storage.partition_folders(spark, self.root, DAY)
-        days = folders.keys() & days_of(batch, self.time_column) if folders else ()
-        columns = self._entries(batch, batch_id).drop(DAY).schema
-        stored = read_folders(spark, [folders[day] for day in days], columns)
-        return stored.where(F.col("batch_id") < batch_id)

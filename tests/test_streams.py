@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gustline.sources import changes
 from gustline.sources.landing import LandingZone
 from gustline.sources.tables import TABLE_SCHEMAS
 from gustline.sources.versions import Versions
@@ -17,6 +19,7 @@ from gustline.streaming.dashboards import DelayDistribution, SlidingSeverity
 from gustline.streaming.forecasts import DelayAlerts, LatestForecasts
 from gustline.streaming.outages import FeedOutages
 from gustline.streaming.repeats import SeenKeys
+from gustline.streaming.replay import replay_table
 from gustline.streaming.responses import ResponseFeed
 from gustline.streaming.runtime import StreamJob, watch_folder
 from tests.support import (
@@ -27,6 +30,7 @@ from tests.support import (
     document,
     forecast_hour,
     frame,
+    physical_plan,
     raw_file,
     records,
     response,
@@ -207,3 +211,35 @@ def test_a_late_row_counts_within_the_allowed_lateness(
 
     counts = {row["window_start"]: row["row_count"] for row in records(job.read())}
     assert counts[at(-3)] == counts[at(0)] == row_count
+
+
+def test_four_times_the_batches_write_at_most_twice_the_rows(spark, sample_dir, tmp_path):
+    written = []
+    for deliveries in (3, 12):
+        job = LatestForecasts(spark, str(tmp_path / str(deliveries)))
+        replay_table(job, sample_dir, "weather_hours", deliveries)
+        written.append(sum(pq.read_metadata(p).num_rows for p in Path(job.root).rglob("*.parquet")))
+    assert written[1] <= 2 * written[0]
+
+
+def test_change_sets_are_merged_once_they_outgrow_their_base(spark, tmp_path, monkeypatch):
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour").agg(F.sum("total").alias("total"))
+
+    monkeypatch.setattr(changes, "MERGE_SETS", 3)
+    table = changes.ChangeTable(spark, str(tmp_path), "hour timestamp, total long", "hour", add_up)
+    folders = []
+    for batch_id in (0, 1, 2, 2, 3):
+        table.upsert(spark.createDataFrame([(at(0), 10**batch_id)], table.schema), batch_id)
+        folders.append(len(table.read().inputFiles()))
+    assert folders == [1, 2, 1, 1, 2]
+    assert_same_rows(table.read(), [{"hour": at(0), "total": 1111}])
+
+
+def test_a_batch_reads_only_the_stored_keys_in_its_range(spark, tmp_path):
+    seen = SeenKeys(str(tmp_path), ["fetch_id"], "fetched_at")
+    remember = seen.first_arrivals_to(lambda *_: None)
+    remember(frame(spark, "api_responses", map(response, range(40))), 0)
+    stored = seen.before(frame(spark, "api_responses", map(response, [3, 5, 30])), 1)
+    assert sorted(row.fetch_id for row in stored.collect()) == [3, 4, 5, 30]
+    assert "GreaterThanOrEqual(fetch_id,30)" in physical_plan(stored)
