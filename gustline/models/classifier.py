@@ -6,14 +6,15 @@ from datetime import UTC, datetime
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.models import levels
 from gustline.operators.served import real_rows
 from gustline.sources.tables import read_table
-from gustline.sources.workspace import cached, new_folder
+from gustline.sources.workspace import cached, new_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +23,6 @@ log = logging.getLogger(__name__)
 _PRIOR_PRECISION = 0.25
 
 _CELLS_PER_TASK = 50_000
-_SCORE_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,10 @@ def train_classifier(hours: DataFrame, model_dir: str) -> None:
         regression = LogisticRegression(
             weightCol="weight", regParam=_PRIOR_PRECISION / row_count, standardization=False
         )
-        regression.fit(training).save(model_dir)
+        model = regression.fit(training)
+    if model.summary.totalIterations >= regression.getMaxIter():
+        log.warning("the regression has not converged in %d steps", regression.getMaxIter())
+    model.save(model_dir)
 
 
 def with_delay_probability(hours: DataFrame, model_dir: str) -> DataFrame:
@@ -87,36 +90,22 @@ def with_delay_probability(hours: DataFrame, model_dir: str) -> DataFrame:
     return levels.with_levels(hours).select(*hours.columns, probability)
 
 
-def _area_under_roc(steps: list[Row]) -> float | None:
-    """The chance that a delayed hour outscores one on time, from counts in rising score order."""
-    delayed = np.array([step.delayed for step in steps], dtype=float)
-    on_time = np.array([step.hours for step in steps]) - delayed
-    comparisons = delayed.sum() * on_time.sum()
-    return float(delayed @ (on_time.cumsum() - on_time / 2) / comparisons) if comparisons else None
-
-
 def assess(scored: DataFrame) -> Quality:
-    """Measure scored hours in one pass, telling scores apart to a thousandth of their range."""
-    steps = (
-        scored.withColumn("severity", F.expr("least(greatest(severity_score / 100, 0), 1)"))
-        .unpivot("is_delayed", ["probability", "severity"], "kind", "score")
-        .groupBy("kind", F.round(F.col("score") * _SCORE_STEPS).alias("step"))
-        .agg(
-            F.count("*").alias("hours"),
-            F.count_if("is_delayed").alias("delayed"),
-            F.sum("score").alias("expected"),
-        )
-        .collect()
-    )
-    model = sorted(step for step in steps if step.kind == "probability")
-    severity = sorted(step for step in steps if step.kind == "severity")
-    hours = sum(step.hours for step in model)
-    return Quality(
-        _area_under_roc(model),
-        _area_under_roc(severity),
-        sum(step.expected for step in model) / hours if hours else None,
-        sum(step.delayed for step in model) / hours if hours else None,
-    )
+    """Measure scored hours by their exact scores. The areas need hours of both labels."""
+    label = F.col("is_delayed").cast("double").alias("label")
+    severity = F.col("severity_score").cast("double").alias("severity")
+    counts = scored.groupBy(label, severity, "probability").agg(F.count("*").alias("weight"))
+    with staged(counts.dropna(), "scores") as cells:
+        means = (f"sum({name} * weight) / sum(weight)" for name in ("probability", "label"))
+        mean_probability, delayed_share = cells.selectExpr(*means).first()
+
+        def area(score: str) -> float | None:
+            if delayed_share in (None, 0, 1):
+                return None
+            curve = BinaryClassificationEvaluator(weightCol="weight", numBins=0)
+            return curve.setRawPredictionCol(score).evaluate(cells)
+
+        return Quality(area("probability"), area("severity"), mean_probability, delayed_share)
 
 
 def delay_classifier(

@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 
 from gustline.operators.served import at_known_airports, real_rows
 from gustline.sources.tables import read_table, small_table
-from gustline.sources.workspace import materialize
+from gustline.sources.workspace import Scratch, materialize
 
 # Up to this many conditions, the system is a small matrix; beyond it, it is solved on Spark.
 MAX_DIRECT_CONDITIONS = 500
+# That solver gives up when so many steps in a row have not lowered its residual.
+STALLED_STEPS = 30
 
 _RELATIVE_RESIDUAL = 1e-11
 _RANK_TOLERANCE = 1e-12
 
 
+class StalledFitError(RuntimeError):
+    """The iteration has stopped coming closer to the solution."""
+
+
 def _overlap_summer(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. It is a closure, so executors need not have this package installed."""
 
@@ -75,30 +81,37 @@ def _beyond_airport_mean(cells: DataFrame, amount: str) -> DataFrame:
     return cells.join(means, "airport_code").groupBy("condition").agg(excess)
 
 
+def _residual_size(state: DataFrame) -> float:
+    return state.selectExpr("sum(residual * residual / hours)").first()[0]
+
+
 def _solve_iteratively(cells: DataFrame, conditions: DataFrame) -> DataFrame:
     """The same solution by conjugate gradients, with every vector a table."""
     start = conditions.join(_beyond_airport_mean(cells, "delay"), "condition").selectExpr(
         "condition", "hours", "0D AS effect", "excess AS residual", "excess / hours AS direction"
     )
-    state = materialize(start, "effects")
-    residual_size = F.expr("sum(residual * residual / hours)")
-    size = state.agg(residual_size).first()[0]
     enough = conditions.selectExpr("sum(pow(delay, 2) / hours)").first()[0] * _RELATIVE_RESIDUAL**2
-    while size > enough:
-        directed = cells.join(state.select("condition", "direction"), "condition")
-        image = _beyond_airport_mean(directed, "hours * direction")
-        state = materialize(state.join(image, "condition"), "effects")
-        step = size / state.selectExpr("sum(direction * excess)").first()[0]
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("excess"),
-            }
-        ).drop("excess")
-        size, former_size = state.agg(residual_size).first()[0], size
-        turned = F.expr("residual / hours") + size / former_size * F.col("direction")
-        state = state.withColumn("direction", turned)
-    return state.select("condition", "effect")
+    with Scratch(cells.sparkSession) as scratch:
+        state = scratch.write(start, "effects")
+        sizes = [_residual_size(state)]
+        while not sizes[-1] <= enough:
+            if len(sizes) - 1 - sizes.index(min(sizes)) >= STALLED_STEPS:
+                raise StalledFitError(f"the residual stays at {min(sizes):g}, above {enough:g}")
+            directed = cells.join(state.select("condition", "direction"), "condition")
+            image = _beyond_airport_mean(directed, "hours * direction")
+            state = scratch.write(state.join(image, "condition"), "effects")
+            scratch.keep_only(state)
+            step = sizes[-1] / state.selectExpr("sum(direction * excess)").first()[0]
+            state = state.withColumns(
+                {
+                    "effect": F.col("effect") + step * F.col("direction"),
+                    "residual": F.col("residual") - step * F.col("excess"),
+                }
+            ).drop("excess")
+            sizes.append(_residual_size(state))
+            turned = F.expr("residual / hours") + sizes[-1] / sizes[-2] * F.col("direction")
+            state = state.withColumn("direction", turned)
+        return materialize(state.select("condition", "effect"), "effects")
 
 
 def adjusted_means(hours: DataFrame) -> DataFrame:

@@ -1,24 +1,17 @@
-"""Typical kinds of weather, found by k-means over temperature, wind, humidity and cloud cover.
+"""Typical kinds of weather, found by k-means over temperature, wind, humidity and cloud cover."""
 
-Restarts are what makes k-means reliable, and each costs dozens of passes over the data. So all
-rows are first summed up on a grid of bounded size, the restarts run on its weighted cells, and
-only the best of them is refined on the rows themselves.
-"""
-
-import math
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.numeric import varies
+from gustline.models.kmeans import fit_centres
 from gustline.operators.served import real_rows
 from gustline.schema import PLAUSIBLE_PERCENTAGE, PLAUSIBLE_TEMPERATURE, PLAUSIBLE_WIND
 from gustline.sources.tables import read_table
-from gustline.sources.workspace import cached
+from gustline.sources.workspace import staged
 
 # The readings that make a regime: short name, column and plausible range.
 _READINGS = {
@@ -31,16 +24,6 @@ _COLUMNS = [column for column, _, _ in _READINGS.values()]
 _SCALED = [f"scaled_{name}" for name in _READINGS]
 
 REGIME_COUNT = 6
-RESTARTS = 10
-_MAX_STEPS = 100
-_SETTLED = 1e-3
-
-# Cells are a third of a standard deviation wide at the mean and widen outwards. There are at
-# most 19 along each reading, or 130,321 in all.
-_CELL = "greatest(-9, least(9, floor(3 * asinh({}))))"
-
-# The grid is too coarse if more than this share of the spread lies hidden inside its cells.
-_MAX_HIDDEN_SHARE = 0.15
 
 
 @dataclass(frozen=True)
@@ -78,64 +61,6 @@ def plausible_readings(hours: DataFrame) -> DataFrame:
     return hours.where(" AND ".join(ranges))
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    squares = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1)
-    return np.maximum(squares - 2 * np.einsum("pd,cd->pc", points, centres), 0)
-
-
-def _cluster_cells(
-    points: np.ndarray, weights: np.ndarray, count: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """One weighted k-means++ run over the grid: its spread and its centres."""
-    random = np.random.default_rng(seed)
-    centres, odds = points[:0], weights
-    while len(centres) < min(count, len(points)) and odds.sum() > 0:
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-
-    spread = math.inf
-    for _ in range(_MAX_STEPS):
-        distances = _squared_distances(points, centres)
-        spread, former = float(weights @ distances.min(axis=1)), spread
-        if former - spread <= _SETTLED / 10 * spread:
-            break
-        nearest = distances.argmin(axis=1)
-        members = [nearest == number for number in np.unique(nearest)]
-        centres = np.array([np.average(points[m], axis=0, weights=weights[m]) for m in members])
-    return spread, centres
-
-
-def _cluster_rows(scaled: DataFrame, count: int) -> tuple[float, np.ndarray]:
-    """The slow way, for data that is too tightly packed for the grid: restarts on all rows."""
-    with cached(scaled.select(array_to_vector(F.array(*_SCALED)).alias("features"))) as rows:
-        fits = [KMeans(k=count, seed=seed).fit(rows) for seed in range(RESTARTS)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.summary.trainingCost, np.array(best.clusterCenters())
-
-
-def _first_centres(scaled: DataFrame, count: int) -> tuple[float, np.ndarray]:
-    """Good centres to refine, and an upper bound of their spread."""
-    cells = (
-        scaled.groupBy(*(F.expr(_CELL.format(name)).alias(f"cell_{name}") for name in _SCALED))
-        .agg(
-            F.count("*").cast("double").alias("rows"),
-            F.expr(" + ".join(f"var_pop({name})" for name in _SCALED)).alias("variance"),
-            *(F.avg(name).alias(name) for name in _SCALED),
-        )
-        .toArrow()
-        .sort_by([(f"cell_{name}", "ascending") for name in _SCALED])
-    )
-    points = np.column_stack([cells[name].to_numpy() for name in _SCALED])
-    weights = cells["rows"].to_numpy()
-    runs = (_cluster_cells(points, weights, count, seed) for seed in range(RESTARTS))
-    spread, centres = min(runs, key=lambda run: run[0])
-
-    hidden = float(weights @ cells["variance"].to_numpy())
-    if hidden > _MAX_HIDDEN_SHARE * (spread + hidden):
-        return _cluster_rows(scaled, count)
-    return spread + hidden, centres
-
-
 def fit_regimes(hours: DataFrame, count: int = REGIME_COUNT) -> Regimes:
     """Learn up to ``count`` centres from rows with plausible readings."""
     factors = (F.when(varies(c), F.try_divide(F.lit(1), F.stddev_pop(c))) for c in _COLUMNS)
@@ -148,20 +73,9 @@ def fit_regimes(hours: DataFrame, count: int = REGIME_COUNT) -> Regimes:
     if moments.rows == 0:
         return regimes
 
-    spread, centres = _first_centres(regimes.scale(hours), count)
-    for _ in range(_MAX_STEPS):
-        groups = sorted(
-            replace(regimes, centres=centres)
-            .assign(hours)
-            .groupBy("centre")
-            .agg(F.sum("distance").alias("spread"), F.array(*map(F.avg, _SCALED)).alias("mean"))
-            .collect()
-        )
-        centres = np.array([group.mean for group in groups])
-        spread, former = sum(group.spread for group in groups), spread
-        if former - spread <= _SETTLED * spread:
-            break
-    return replace(regimes, centres=centres)
+    readings = regimes.scale(hours.groupBy(*_COLUMNS).agg(F.count("*").alias("weight")))
+    with staged(readings.select(F.array(*_SCALED).alias("point"), "weight"), "points") as points:
+        return replace(regimes, centres=fit_centres(points, count, len(_COLUMNS)))
 
 
 def describe_regimes(hours: DataFrame, regimes: Regimes) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.models import attribution, classifier, effects, linear, regimes
+from gustline.models import attribution, classifier, effects, kmeans, linear, regimes
 from gustline.operators.served import real_rows
 from gustline.sources.tables import read_table
 from tests.support import assert_same_rows, at, data_folder, frame, records, served_hour
@@ -153,7 +153,7 @@ def test_regimes_are_as_tight_as_the_best_of_ten_runs_on_all_rows(spark, filled_
     _check_regimes(spark, filled_dir)
 
 
-def test_regimes_resolve_clusters_finer_than_the_grid(spark, tmp_path):
+def test_regimes_resolve_tightly_packed_clusters(spark, tmp_path):
     random = Random(1)
     rows = [served_hour(temp_c=random.choice([-40, 40]) + random.random()) for _ in range(400)]
     _check_regimes(spark, data_folder(tmp_path, served_hours=rows))
@@ -183,7 +183,7 @@ def test_the_classifier_ranks_later_hours_like_the_severity(
 
     quality, rows = classifier.assess(scored), records(scored)
 
-    assert quality.area_under_roc == pytest.approx(_area_under_roc(rows, "probability"), abs=0.005)
+    assert quality.area_under_roc == pytest.approx(_area_under_roc(rows, "probability"))
     assert quality.severity_area_under_roc == pytest.approx(_area_under_roc(rows, "severity_score"))
     assert quality.area_under_roc >= quality.severity_area_under_roc - 0.02
     assert quality.mean_probability == pytest.approx(quality.delayed_share, abs=0.03)
@@ -242,3 +242,15 @@ def test_attribution_recovers_the_rules_and_predicts_later_hours(spark, sample_d
     assert windy.wind_minutes - calm.wind_minutes == pytest.approx(9, abs=1)
     assert rainy.condition_minutes - calm.condition_minutes == pytest.approx(12.5, abs=1)
     assert (windy.main_factor, rainy.main_factor) == ("wind", "condition")
+
+
+def test_fits_that_do_not_converge_say_so(spark, sample_dir, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 2)
+    regimes.weather_regimes(spark, sample_dir)
+    assert "have not converged in 2 steps" in caplog.text
+
+    monkeypatch.setattr(effects, "MAX_DIRECT_CONDITIONS", 0)
+    monkeypatch.setattr(effects, "STALLED_STEPS", 2)
+    monkeypatch.setattr(effects, "_residual_size", lambda _: 1.0)
+    with pytest.raises(effects.StalledFitError):
+        effects.airport_weather_effects(spark, sample_dir)
