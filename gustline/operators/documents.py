@@ -15,6 +15,11 @@ _AS_LIST = f"IF({_IS_LIST}, content, concat('[', content, ']'))"
 _AS_VARIANT = f"try_parse_json({_AS_LIST})"
 
 
+def _accept_repeated_keys(spark: SparkSession) -> None:
+    """JSON allows a key twice, and the last counts. Variants do so only by a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_documents(files: DataFrame, document: StructType = FORECAST_DOCUMENT) -> DataFrame:
     """Parse ``content`` with a declared schema, adding two columns.
 
@@ -25,6 +30,7 @@ def parse_documents(files: DataFrame, document: StructType = FORECAST_DOCUMENT)
     Regular files are parsed once, straight into their types. Only the others take the slower way
     through a variant, which can drop one value at a time.
     """
+    _accept_repeated_keys(files.sparkSession)
     documents = ArrayType(document)
     fitted = "get(_typed.values, 0)"
     regular = f"{strict_json.is_one_fitting_value('_typed')} AND ({_IS_LIST} OR size({fitted}) = 1)"
@@ -39,6 +45,16 @@ def parse_documents(files: DataFrame, document: StructType = FORECAST_DOCUMENT)
     )
 
 
+def with_variant_documents(files: DataFrame) -> DataFrame:
+    """Add ``documents`` as a list of variants, which need no schema; null for a corrupt file."""
+    _accept_repeated_keys(files.sparkSession)
+    is_json = strict_json.is_json("content")
+    values = f"IF({is_json}, try_cast({_AS_VARIANT} AS array<variant>), NULL)"
+    are_objects = "forall(_values, v -> try_cast(v AS struct<>) IS NOT NULL)"
+    parsed = files.selectExpr("*", f"explode(array({values})) AS _values")
+    return parsed.selectExpr("*", f"IF({are_objects}, _values, NULL) AS documents").drop("_values")
+
+
 def holds_list() -> Column:
     """Whether a file holds a list of documents rather than a single one."""
     return F.expr(_IS_LIST)

@@ -1,100 +1,103 @@
 """Which fields and JSON types the raw documents really carry, whatever the schema declares."""
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+import logging
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.operators.documents import with_variant_documents
 from gustline.sources.landing import read_selected_files
+from gustline.sources.workspace import Scratch, materialize
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-
-_CENSUS_SCHEMA = "field_path string, json_type string, value_count long, modified_at timestamp"
-
-
-def _census_taker() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. It is a closure, so executors need not have this package installed."""
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def documents_of(content: str) -> list[dict]:
-        try:
-            value = json.loads(content, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return []
-        values = value if isinstance(value, list) else [value]
-        return values if all(isinstance(item, dict) for item in values) else []
-
-    def members_of(prefix: str, objects: Iterable[dict]) -> list[tuple[str, list]]:
-        by_key = defaultdict(list)
-        for members in objects:
-            for key, value in members.items():
-                by_key[key].append(value)
-        return [(prefix + key, values) for key, values in by_key.items()]
-
-    def tally(content: str) -> Counter[tuple[str, type]]:
-        """Visit each path once, with all the values that the file has there."""
-        counts = Counter()
-        pending = members_of("", documents_of(content))
-        while pending:
-            path, values = pending.pop()
-            for kind, count in Counter(map(type, values)).items():
-                counts[path, kind] += count
-                if kind is dict:
-                    pending += members_of(f"{path}.", (v for v in values if type(v) is dict))
-                elif kind is list:
-                    items = [item for v in values if type(v) is list for item in v]
-                    pending.append((f"{path}[]", items))
-        return counts
-
-    def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                (path.encode(errors="replace"), _JSON_TYPES[kind], count, row)
-                for row, content in enumerate(batch["content"])
-                for (path, kind), count in tally(content.as_py()).items()
-            ]
-            if found:
-                paths, json_types, counts, rows = zip(*found, strict=True)
-                yield pa.record_batch(
-                    {
-                        "field_path": pa.array(paths, pa.string()),
-                        "json_type": pa.array(json_types),
-                        "value_count": pa.array(counts),
-                        "modified_at": batch["modified_at"].take(pa.array(rows)),
-                    }
-                )
-
-    return census
+log = logging.getLogger(__name__)
+
+# One pass descends this many levels. Whatever lies deeper is stored, and visited by the next.
+LEVELS_PER_PASS = 6
+
+_SIGHTINGS = "array<struct<field_path string, json_type string>>"
+_FILE = ["path", "modified_at", "unread"]
+
+
+def _json_type(value: Column) -> Column:
+    """Containers are told by casts to empty types, which do not look inside them."""
+    name = F.schema_of_variant(value)
+    return (
+        F.when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
+        .when(F.is_variant_null(value), "null")
+        .when(name == "STRING", "string")
+        .when(name == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "number")
+    )
+
+
+def _descend(nodes: DataFrame) -> DataFrame:
+    """Replace each container ``node`` by its members. Other rows stay, without a node.
+
+    The ``sightings`` of a row pass to its first member only, so each value is counted once.
+    """
+    members = nodes.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
+    in_list, in_object = F.concat("field_path", F.lit("[]")), F.concat_ws(".", "field_path", "key")
+    named = nodes.lateralJoin(members).withColumns(
+        {
+            "field_path": F.when(F.isnull("key"), in_list).otherwise(in_object),
+            "json_type": _json_type(F.col("value")),
+        }
+    )
+    own = F.array(F.struct("field_path", "json_type"))
+    sightings = (
+        F.when(F.isnull("pos"), F.col("sightings"))
+        .when(F.col("pos") == 0, F.concat("sightings", own))
+        .otherwise(own)
+    )
+    node = F.col("value").alias("node")
+    return named.select(*_FILE, "field_path", "json_type", node, sightings.alias("sightings"))
+
+
+def _tally(leaves: DataFrame) -> DataFrame:
+    """Each file's values by path and type. A null type stands for a file without any."""
+    return (
+        leaves.select(*_FILE, "unfinished", F.inline_outer("sightings"))
+        .groupBy(*_FILE, "field_path", "json_type")
+        .agg(F.count("*").alias("value_count"), F.bool_or("unfinished").alias("unfinished"))
+    )
 
 
 def field_census(files: DataFrame) -> DataFrame:
     """Per field path and JSON type: values, files, and the first and last arrival of such a file.
 
-    Paths look like ``hourly[].weather[].main``. No built-in function walks JSON to an unknown
-    depth, so each file is reduced to its few dozen counts in Python and Spark adds them up.
+    Paths look like ``hourly[].weather[].main``. The walk goes on until no container is left. A
+    warning tells how many files are left out because they hold no documents that Spark can parse.
     """
-    return (
-        files.select("content", "modified_at")
-        .mapInArrow(_census_taker(), _CENSUS_SCHEMA)
-        .groupBy("field_path", "json_type")
-        .agg(
-            F.sum("value_count").alias("value_count"),
-            F.count("*").alias("file_count"),
-            F.min("modified_at").alias("first_seen"),
-            F.max("modified_at").alias("last_seen"),
-        )
+    nodes = with_variant_documents(files).select(
+        "path",
+        "modified_at",
+        F.isnull("documents").alias("unread"),
+        F.lit(None).cast("string").alias("field_path"),
+        F.explode_outer("documents").alias("node"),
+    )
+    tallies = []
+    with Scratch(files.sparkSession) as scratch:
+        while True:
+            leaves = nodes.withColumn("sightings", F.array().cast(_SIGHTINGS))
+            for _ in range(LEVELS_PER_PASS):
+                leaves = _descend(leaves)
+            leaves = leaves.withColumn("unfinished", F.col("json_type").isin("object", "array"))
+            tallies.append(materialize(_tally(leaves), "census"))
+            unread, deeper = tallies[-1].agg(F.count_if("unread"), F.bool_or("unfinished")).first()
+            if unread:
+                log.warning("%d files are corrupt or nested too deeply, and not counted", unread)
+            if not deeper:
+                break
+            nodes = scratch.write(leaves.where("unfinished"), "containers")
+            scratch.keep_only(nodes)
+    found = reduce(DataFrame.unionByName, tallies).where(F.isnotnull("json_type"))
+    return found.groupBy("field_path", "json_type").agg(
+        F.sum("value_count").alias("value_count"),
+        F.count_distinct("path").alias("file_count"),
+        F.min("modified_at").alias("first_seen"),
+        F.max("modified_at").alias("last_seen"),
     )
 
 

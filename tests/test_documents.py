@@ -3,9 +3,10 @@
 import json
 
 from gustline.functions.strict_json import is_json
-from gustline.operators.documents import flatten, parse_documents
+from gustline.operators.documents import flatten, has_wrong_type, parse_documents
+from gustline.reports import schema_drift
 from gustline.reports.schema_drift import field_census
-from tests.support import at, document, frame, raw_file, records
+from tests.support import at, document, frame, physical_plan, raw_file, records
 
 VALID = ["{}", "[]", "0", '"text"', "null", ' {"a": 1, "a": 2}\n', "1e999", '{"closed": false}']
 INVALID = [
@@ -103,3 +104,22 @@ def test_the_census_reaches_any_depth(spark):
     nested = '{"a":' * 60 + "[true]" + "}" * 60
     deepest = field_census(_files(spark, nested)).where("json_type = 'boolean'").first()
     assert deepest.field_path == ".".join("a" * 60) + "[]"
+
+
+def test_the_census_runs_no_python_and_tells_what_it_leaves_out(spark, caplog, monkeypatch):
+    plans = []
+    monkeypatch.setattr(schema_drift, "materialize", lambda rows, _: plans.append(rows) or rows)
+    too_deep = '{"a":' * 1200 + "1" + "}" * 1200
+    files = _files(spark, '{"a": 1, "a": [[], "2", null, 1.5], "b": {}}', "{", too_deep)
+    found = field_census(files).select("field_path", "json_type", "value_count").collect()
+
+    in_list = [("a[]", json_type, 1) for json_type in ("array", "null", "number", "string")]
+    assert sorted(found) == [("a", "array", 1), *in_list, ("b", "object", 1)]
+    assert "2 files are corrupt or nested too deeply" in caplog.text
+    assert not any(word in physical_plan(plans[0]) for word in ("Python", "Arrow"))
+
+
+def test_a_repeated_key_does_not_hide_a_quoted_number(spark):
+    content = '{"x": 1, "x": 2, "hourly": [{"humidity": "80", "temp": 3}]}'
+    assert parse_documents(_files(spark, content)).select(has_wrong_type()).first()[0]
+    assert [(hour["humidity"], hour["temp_c"]) for hour in _hours(spark, content)] == [(None, 3)]
