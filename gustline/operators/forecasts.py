@@ -1,7 +1,7 @@
 """Choose among the overlapping forecasts that exist for one airport and hour.
 
 Each task makes its own choice first, so an hour with millions of forecasts costs the shuffle one
-row per task.
+row per task. Only counting an hour's different forecasts needs each of them shuffled once.
 """
 
 from collections.abc import Sequence

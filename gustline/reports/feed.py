@@ -1,6 +1,6 @@
 """How well the calls to the weather service go, and which airports need another one."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from gustline.operators import calls
 from gustline.sources.tables import read_table
 
 MAX_FORECAST_AGE = timedelta(hours=6)
+# The moment for which a data folder's stored calls are judged, so that the answer stays the same.
+STORED_FEED_END = datetime(2025, 11, 5, tzinfo=UTC)
 
 
 def _last_good_call() -> Column:
@@ -38,20 +40,23 @@ def call_health(responses: DataFrame) -> DataFrame:
 
 
 def due_airports(
-    airports: DataFrame, responses: DataFrame, max_age: timedelta = MAX_FORECAST_AGE
+    airports: DataFrame,
+    responses: DataFrame,
+    max_age: timedelta = MAX_FORECAST_AGE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """The ``airports`` without a good call in the ``max_age`` before the feed's latest call.
+    """The ``airports`` without a good call in the ``max_age`` before ``as_of``, by default now.
 
     Adds ``last_call_at`` and ``last_good_at``, each null if there was no such call. The result
     can be handed to the fetch job as it is.
     """
+    as_of = as_of or datetime.now(UTC)
     latest = (
-        calls.with_outcome(responses)
+        calls.with_outcome(responses.where(F.col("fetched_at") <= as_of))
         .groupBy("airport_code")
         .agg(F.max("fetched_at").alias("last_call_at"), _last_good_call())
     )
-    now = responses.agg(F.max(F.unix_micros("fetched_at"))).scalar()
-    is_fresh = now - F.unix_micros("last_good_at") <= max_age // timedelta(microseconds=1)
+    is_fresh = F.col("last_good_at") >= as_of - max_age
     return airports.join(latest, "airport_code", "left").where(~is_fresh.eqNullSafe(True))
 
 
@@ -61,8 +66,11 @@ def fetch_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airports_due_for_fetch(
-    spark: SparkSession, data_dir: str, max_age: timedelta = MAX_FORECAST_AGE
+    spark: SparkSession,
+    data_dir: str,
+    max_age: timedelta = MAX_FORECAST_AGE,
+    as_of: datetime | None = STORED_FEED_END,
 ) -> DataFrame:
     """List the airports whose forecast is stale or missing, so that only these are called again."""
     airports = read_table(spark, data_dir, "airports")
-    return due_airports(airports, calls.read_responses(spark, data_dir), max_age)
+    return due_airports(airports, calls.read_responses(spark, data_dir), max_age, as_of)

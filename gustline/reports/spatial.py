@@ -1,6 +1,8 @@
 """Reports that depend on how close airports lie to a position or to each other."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import hour_start
@@ -9,11 +11,15 @@ from gustline.functions.numeric import correlation
 from gustline.operators.airports import POSITION, sites
 from gustline.operators.joins import lookup_join, shuffle_join
 from gustline.operators.proximity import NEIGHBOUR_DISTANCE_M, within_distance
-from gustline.operators.served import real_rows, with_hour
+from gustline.operators.served import at_known_airports, real_rows, with_hour
+from gustline.sources.counting import has_rows
 from gustline.sources.tables import read_table
-from gustline.sources.workspace import materialize
+from gustline.sources.workspace import materialize, staged
 
 RECOVERY_DISTANCE_M = 5_000
+FIRST_RING_AIRPORTS = 2
+
+_DELAYED_HOUR = ["airport_a", "hour", "delay_a"]
 
 
 def _nearest(code: str) -> Column:
@@ -57,6 +63,7 @@ def nearest_airports(
         .agg(F.count("*").alias("row_count"))
         .join(known, POSITION, "anti")
     )
+    unmatched = materialize(unmatched, "unmatched-positions")
     nearest = (
         within_distance(unmatched, known, metres)
         .groupBy(*POSITION, "row_count")
@@ -93,26 +100,37 @@ def delay_overlap(
 def alternates(
     served: DataFrame, airports: DataFrame, metres: float = NEIGHBOUR_DISTANCE_M
 ) -> DataFrame:
-    """Per delayed airport hour, the nearest airport within ``metres`` that is on time, if any is.
+    """Every delayed airport hour, with the nearest on-time airport within ``metres``, or nulls.
 
-    An hour is on time if it has real rows and none of them is delayed. ``alternate_count`` tells
-    how many neighbours would do.
+    An hour is on time if it has real rows and none of them is delayed. The search goes outwards in
+    rings of ever more neighbours, and only the hours that are still without an alternate go on.
     """
-    delayed = _worst_of_each_hour(served, "a").where("delayed_a")
-    on_time = _worst_of_each_hour(served, "b").where("NOT delayed_b")
-    candidates = lookup_join(delayed, _neighbours(airports, metres), ["airport_a"])
-    return (
-        shuffle_join(candidates, on_time, ["airport_b", "hour"])
-        .groupBy("airport_a", "hour", "delay_a")
-        .agg(_nearest("airport_b").alias("best"), F.count("*").alias("alternate_count"))
-        .select(
-            F.col("airport_a").alias("airport_code"),
-            hour_start(F.col("hour")).alias("hour_utc"),
-            F.col("delay_a").alias("delay_minutes"),
-            F.col("best.code").alias("alternate_code"),
-            F.round("best.metres").cast("int").alias("distance_m"),
-            "alternate_count",
-        )
+    known = at_known_airports(served)
+    delayed = _worst_of_each_hour(known, "a").where("delayed_a")
+    on_time = _worst_of_each_hour(known, "b").where("NOT delayed_b")
+    outwards = Window.partitionBy("airport_a").orderBy(F.round("distance_m", 6), "airport_b")
+    ranked = _neighbours(airports, metres).withColumn("rank", F.row_number().over(outwards))
+    with staged(ranked, "ranked-neighbours") as neighbours:
+        settled, first, last = [], 1, FIRST_RING_AIRPORTS
+        while not settled or has_rows(delayed):
+            ring = neighbours.where(F.col("rank").between(first, last))
+            asked = lookup_join(delayed.select(*_DELAYED_HOUR), ring, ["airport_a"], "left")
+            # Hours without any neighbour are joined by their own airport, not all by null.
+            asked = asked.withColumn("airport_b", F.coalesce("airport_b", "airport_a"))
+            answers = shuffle_join(asked, on_time, ["airport_b", "hour"], "left")
+            free = F.when(~F.col("delayed_b"), F.struct("rank", "airport_b", "distance_m"))
+            best = answers.groupBy(*_DELAYED_HOUR).agg(
+                F.min(free).alias("best"), F.max("rank").eqNullSafe(last).alias("has_more")
+            )
+            best, goes_on = materialize(best, "alternates"), F.isnull("best") & F.col("has_more")
+            settled.append(best.where(~goes_on))
+            delayed, first, last = best.where(goes_on), last + 1, 4 * last
+    return reduce(DataFrame.unionByName, settled).select(
+        F.col("airport_a").alias("airport_code"),
+        hour_start(F.col("hour")).alias("hour_utc"),
+        F.col("delay_a").alias("delay_minutes"),
+        F.col("best.airport_b").alias("alternate_code"),
+        F.round("best.distance_m").cast("int").alias("distance_m"),
     )
 
 
