@@ -4,6 +4,7 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gustline.operators import components, joins, ranks, runs
 from gustline.operators.airports import airport_lookup
@@ -54,9 +55,29 @@ def test_a_lookup_that_is_not_broadcast_gives_equal_rows(spark, awkward_dir, mon
 
 
 def test_the_size_check_decides_on_the_broadcast(spark, sample_dir, monkeypatch):
-    assert "BroadcastHashJoin" in physical_plan(airport_lookup(spark, sample_dir))
+    on_position = r"(\w+Join) \[\S*lat#"
+    plan = physical_plan(airport_lookup(spark, sample_dir))
+    assert re.findall(on_position, plan) == ["BroadcastHashJoin"]
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
-    assert "Broadcast" not in physical_plan(airport_lookup(spark, sample_dir))
+    plan = physical_plan(airport_lookup(spark, sample_dir))
+    assert re.findall(on_position, plan) == ["SortMergeJoin"]
+
+
+def test_a_large_lookup_is_not_copied_for_ordinary_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    joined = joins.lookup_join(spark.range(5000), spark.range(1000), ["id"])
+    assert not re.search("Generate|Broadcast", physical_plan(joined))
+    assert joined.count() == 1000
+
+
+def test_a_hot_key_is_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    rows = spark.range(0, 8000, 1, 16).selectExpr("IF(id % 4 = 0, id, 7L) AS id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.lookup_join(rows, spark.range(8000), ["id"])
+        loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 8000
+    assert max(loads) < 3000
 
 
 @pytest.mark.parametrize("max_group_rows", [4, 15, 150])
