@@ -35,6 +35,11 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     return responses.withColumn("outcome", outcome)
 
 
+def is_answered() -> Column:
+    """Whether a call was answered without an error status, so that its body decides its outcome."""
+    return F.col("http_status") < _FIRST_ERROR_STATUS
+
+
 def is_served() -> Column:
     """Whether a row's ``outcome`` is that of a good response."""
     return F.col("outcome") == SERVED

@@ -9,18 +9,19 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.operators.joins import lookup_join
 from gustline.plans.curate import DEFAULT_TARGET_ROWS, CurationReport, curate
-from gustline.plans.ingest import IngestReport, ingest
+from gustline.plans.ingest import IngestReport, ingest, landed_files
 from gustline.plans.publish import NOTHING_PUBLISHED, PublishReport, publish
-from gustline.plans.restore import empty_serving_table, restore_landing_zone
+from gustline.plans.restore import restore_landing_zone
 from gustline.schema import REAL, SYNTHETIC
 from gustline.sources import storage
 from gustline.sources.landing import LandingZone
-from gustline.sources.serving import ServingTable
+from gustline.sources.serving import CatalogTable, ServingTable
 from gustline.sources.snapshots import SnapshotStore
 from gustline.sources.tables import read_table
 from gustline.sources.versions import Versions
-from gustline.sources.workspace import new_folder
+from gustline.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,9 @@ class Run:
     Each stage that finishes leaves its report in ``run_dir``. Executing a run again with the same
     ``run_dir`` takes up the first stage that has none, and every stage is safe to repeat. A new
     run needs a new ``run_dir``.
+
+    ``earlier_files`` spares the listing of a large zone. It is an inventory with the ``path`` of
+    each file that was there before the run, or an archive that has their ``content`` too.
     """
 
     spark: SparkSession
@@ -52,17 +56,17 @@ class Run:
     table: ServingTable
     target: int | None = DEFAULT_TARGET_ROWS
     release_limits: Mapping[str, float] | None = None
+    earlier_files: DataFrame | None = None
 
     def execute(self, responses: DataFrame, airports: DataFrame) -> RunReport:
         """Land ``responses``, curate the whole zone and publish exactly that snapshot."""
-        call_logs = Versions(self.spark, storage.join(self.run_dir, "calls"))
         ingested = self._once(
-            "ingest", IngestReport, lambda: ingest(responses, self.zone, call_logs)
+            "ingest", IngestReport, lambda: ingest(responses, self.zone, self._call_logs)
         )
         curated = self._once(
             "curate",
             CurationReport,
-            lambda: curate(self.zone.read(), airports, self.snapshots, self.target),
+            lambda: curate(self._raw_files(), airports, self.snapshots, self.target),
         )
         if curated.run_ts is None:
             return RunReport(ingested, curated, NOTHING_PUBLISHED)
@@ -73,6 +77,20 @@ class Run:
         )
         return RunReport(ingested, curated, published)
 
+    @property
+    def _call_logs(self) -> Versions:
+        return Versions(self.spark, storage.join(self.run_dir, "calls"))
+
+    def _raw_files(self) -> DataFrame:
+        if self.earlier_files is None:
+            return self.zone.read()
+        landed = landed_files(self._call_logs).select("path")
+        if "content" not in self.earlier_files.columns:
+            paths = self.earlier_files.select("path").union(landed).distinct()
+            return self.zone.open(materialize(paths, "inventory"))
+        untouched = lookup_join(self.earlier_files, landed, ["path"], "anti")
+        return untouched.select("path", "content").unionByName(self.zone.open(landed))
+
     def _once(self, stage: str, report_type: type[Report], work: Callable[[], Report]) -> Report:
         record = storage.join(self.run_dir, f"{stage}.json")
         if storage.exists(self.spark, record):
@@ -92,9 +110,11 @@ def ingest_curate_publish(
         new_folder(spark, "run"),
         restore_landing_zone(spark, data_dir),
         SnapshotStore(spark, new_folder(spark, "snapshots")),
-        empty_serving_table(spark),
+        CatalogTable(spark, new_folder(spark, "serving")),
         target,
+        earlier_files=read_table(spark, data_dir, "landing_files").select("path"),
     )
+    run.table.create()
     report = run.execute(
         read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "airports")
     )
@@ -108,4 +128,5 @@ def ingest_curate_publish(
         "synthetic_published": F.count_if(F.col("data_source") == SYNTHETIC),
     }
     amounts = [amount.cast("long").alias(metric) for metric, amount in figures.items()]
-    return run.table.read().agg(*amounts).unpivot([], list(figures), "metric", "amount")
+    published = run.table.read().where(F.lit(report.published.run_ts is not None))
+    return published.agg(*amounts).unpivot([], list(figures), "metric", "amount")

@@ -3,12 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_stamp
 from gustline.operators import calls
 from gustline.operators.documents import entry_count, holds_list, parse_documents
+from gustline.operators.joins import lookup_join
 from gustline.sources.landing import RAW_PREFIX, LandingZone
 from gustline.sources.tables import read_table
 from gustline.sources.versions import Versions
@@ -33,28 +34,47 @@ def landing_path() -> Column:
     return F.format_string(f"{RAW_PREFIX}%s_%s.json", "airport_code", utc_stamp("fetched_at"))
 
 
-def _by_file(judged: DataFrame) -> GroupedData:
-    """The good responses, grouped by the file that they land in."""
-    return judged.where(calls.is_served()).groupBy(landing_path().alias("path"), "airport_code")
+def _last_good_call() -> Column:
+    """Aggregate: the ``fetch_id`` that wins a file's name."""
+    order = F.when(calls.is_served(), F.struct("fetched_at", "fetch_id"))
+    return F.max(order)["fetch_id"]
 
 
-def _of_last_call(column: str) -> Column:
-    return F.max_by(column, F.struct("fetched_at", "fetch_id"))
+def landed_files(call_logs: Versions) -> DataFrame:
+    """Each file of the latest ingest, with its call and the number of good calls it displaced."""
+    good = call_logs.read_latest(calls.CALL_LOG).where(calls.is_served())
+    return good.groupBy(landing_path().alias("path"), "airport_code").agg(
+        _last_good_call().alias("fetch_id"), (F.count("*") - 1).alias("overwritten")
+    )
+
+
+def _winning_bodies(responses: DataFrame, logged: DataFrame) -> DataFrame:
+    """The ``path`` and ``content`` of each file. Only bodies of contested names are shuffled."""
+    contested = (
+        logged.where(calls.is_answered())
+        .groupBy(landing_path().alias("path"))
+        .agg(_last_good_call().alias("winner"), F.sum("deliveries").alias("claims"))
+        .where("claims > 1 OR winner IS NULL")
+    )
+    bodies = responses.where(calls.is_answered()).withColumn("path", landing_path())
+    marked = lookup_join(bodies, contested, ["path"], "left", bounded_by=logged)
+    winners = marked.where("fetch_id = winner").select("path", "body").distinct()
+    uncontested = marked.where("claims IS NULL").select("path", "body")
+    return uncontested.union(winners).withColumnRenamed("body", "content")
 
 
 def ingest(responses: DataFrame, zone: LandingZone, call_logs: Versions) -> IngestReport:
-    """Land the good responses, and log every call with its outcome in a new version.
+    """Log every call with its outcome in a new version, and land the good responses.
 
-    Of the responses that share a file name, the last call wins. The winner is chosen before
-    anything is written, so landing the same responses again leaves the same folder.
+    Each body is validated once, for the log. Of the responses that share a file name the last
+    call wins, so landing the same responses again leaves the same folder.
     """
-    judged = calls.with_outcome(responses)
-    files_landed = zone.write(_by_file(judged).agg(_of_last_call("body").alias("content")))
-
+    judged = calls.call_log(calls.with_outcome(responses))
+    logged = judged.groupBy(*judged.columns).agg(F.count("*").alias("deliveries"))
     outcomes = Observation()
-    logged = calls.call_log(judged).distinct()
     by_reason = [F.count_if(F.col("outcome") == reason).alias(reason) for reason in _REJECTIONS]
     call_logs.write(logged.observe(outcomes, F.count("*").alias("responses"), *by_reason))
+    files_landed = zone.write(_winning_bodies(responses, call_logs.read_latest(logged.schema)))
 
     counts = outcomes.get
     report = IngestReport(counts.pop("responses"), counts, files_landed)
@@ -72,8 +92,6 @@ def land_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     call_logs = Versions(spark, new_folder(spark, "calls"))
     ingest(read_table(spark, data_dir, "api_responses"), zone, call_logs)
 
-    winners = _by_file(call_logs.read_latest(calls.CALL_LOG)).agg(
-        _of_last_call("fetch_id").alias("fetch_id"), (F.count("*") - 1).alias("overwritten")
-    )
+    winners = landed_files(call_logs)
     hour_count = F.when(holds_list(), 0).otherwise(entry_count()).alias("hour_count")
     return parse_documents(zone.open(winners)).select(*winners.columns, hour_count)
