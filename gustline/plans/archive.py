@@ -2,17 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_date
-from gustline.operators.joins import lookup_join, unseen_rows
+from gustline.operators.joins import lookup_join, shuffle_join
 from gustline.plans.curate import curated_snapshot
 from gustline.schema import RAW_FILES
-from gustline.sources.counting import append_parquet
+from gustline.sources.counting import append_parquet, has_rows
 from gustline.sources.landing import selected_files
 from gustline.sources.tables import read_if_present, read_table
-from gustline.sources.workspace import new_folder
+from gustline.sources.workspace import Scratch, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +27,24 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     return read_if_present(spark, archive_dir, ARCHIVE_SCHEMA)
 
 
+def _arrival() -> Column:
+    return F.struct("modified_at", "content_sha256")
+
+
+def _changed_paths(files: DataFrame, archive: DataFrame) -> DataFrame:
+    """The paths whose bytes are not their current form, and whose arrival is not on record."""
+    history = archive.groupBy("path").agg(F.collect_list(_arrival()).alias("arrivals"))
+    is_current = F.array_max("arrivals")["content_sha256"] == F.col("content_sha256")
+    is_known = is_current | F.array_contains("arrivals", _arrival())
+    compared = shuffle_join(files.drop("content"), history, ["path"], "left")
+    return compared.where(~is_known.eqNullSafe(True)).select("path")
+
+
 def archive_files(files: DataFrame, archive_dir: str) -> int:
     """Add the files that are not archived yet, by day of arrival, and return their number.
 
-    A file is known by its path and its bytes: one that was landed again with other content is
-    kept in both forms. The raw files stay where they are.
+    A file is new if its bytes differ from the current form of its path, even if they are those
+    of a former one. All forms are kept, and the raw files stay where they are.
     """
     described = files.select(
         "path",
@@ -42,8 +55,11 @@ def archive_files(files: DataFrame, archive_dir: str) -> int:
         utc_date("modified_at").alias("arrival_date"),
     )
     archived = read_archive(files.sparkSession, archive_dir)
-    with unseen_rows(described, archived, ["path", "content_sha256"]) as new_files:
-        added = append_parquet(new_files, archive_dir, "arrival_date", compression="zstd")
+    with Scratch(files.sparkSession) as scratch:
+        if has_rows(archived):
+            changed = scratch.write(_changed_paths(described, archived), "paths")
+            described = lookup_join(described, changed, ["path"], "semi")
+        added = append_parquet(described, archive_dir, "arrival_date", compression="zstd")
     log.info("added %d files to %s", added, archive_dir)
     return added
 
@@ -66,14 +82,13 @@ def current_files(archive: DataFrame) -> DataFrame:
 
     Few paths are ever landed twice, so only these are looked up and no content is shuffled.
     """
-    arrival = F.struct("modified_at", "content_sha256")
     relanded = (
         archive.groupBy("path")
-        .agg(F.max(arrival).alias("last"), F.count("*").alias("forms"))
+        .agg(F.max(_arrival()).alias("last"), F.count("*").alias("forms"))
         .where("forms > 1")
     )
     marked = lookup_join(archive, relanded, ["path"], "left")
-    is_current = F.isnull("last") | (arrival == F.col("last"))
+    is_current = F.isnull("last") | (_arrival() == F.col("last"))
     return marked.where(is_current).select(*RAW_FILES.fieldNames())
 
 

@@ -32,7 +32,8 @@ def rescore(
     """Write the snapshot ``run_ts``, by default the newest, anew with fresh airports and scores.
 
     This mends what the audit finds, and gives 'UNK' rows the airports that were listed since.
-    Readings and the split into real and synthetic rows stay, and so does the old snapshot.
+    Readings and the split into real and synthetic rows stay, and so does the old snapshot. The new
+    one takes its place in the order of runs, so rescoring an old run does not make it the newest.
     """
     run_ts = snapshots.latest() if run_ts is None else run_ts
     derived = F.struct("airport_code", *SCORE_COLUMNS)
@@ -43,7 +44,7 @@ def rescore(
         F.count("*").alias("rows"),
         F.count_if(~derived.eqNullSafe(F.col("former"))).alias("changed_rows"),
     )
-    new_run_ts = snapshots.write(rescored)
+    new_run_ts = snapshots.write_revision(rescored, run_ts)
     report = RescoreReport(run_ts, new_run_ts, **tally.get)
     log.info("scored again in %s: %s", snapshots.root, report)
     return report
