@@ -1,3 +1,7 @@
 """Gustline: from hourly weather forecasts to airport delay figures, on Apache Spark."""
 
-__version__ = "0.1.0"
+from gustline.progress import show_progress
+
+__version__ = "0.2.0"
+
+show_progress()

@@ -36,6 +36,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own. A job that fails ends the process with an error."""
     options = parse(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("gustline").setLevel(logging.INFO)
     with session_builder().getOrCreate() as spark:
         print(json.dumps(execute(spark, options), indent=2, ensure_ascii=False))

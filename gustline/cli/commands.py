@@ -3,7 +3,9 @@
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from gustline.cli.names import QUERIES, STREAMS
+from pyspark.sql import DataFrame
+
+from gustline.cli.names import DASHBOARDS, QUERIES, STREAMS
 from gustline.cli.options import RAW_FILE_OPTIONS, SERVING_OPTIONS, Request
 from gustline.plans.archive import archive_files
 from gustline.plans.backfill import IncrementalTable
@@ -20,7 +22,9 @@ from gustline.plans.publish import publish
 from gustline.plans.quarantine import quarantine_files, quarantine_hours
 from gustline.plans.repair import repair_hours
 from gustline.plans.rescore import rescore
+from gustline.reports.feed import due_airports
 from gustline.sources.counting import write_parquet
+from gustline.sources.tables import read_parquet
 from gustline.sources.versions import Versions
 
 Work = Callable[[Request], dict]
@@ -45,12 +49,15 @@ def _command(name: str, *options: str) -> Callable[[Work], Work]:
     return register
 
 
-@_command("fetch", "--url-template", "--out", "--airports", "--connections")
+@_command("fetch", "--url-template", "--out", "--airports", "--connections", "--due-after")
 def _fetch(request: Request) -> dict:
-    """Call the weather service once for every airport and store the responses."""
-    options = request.options
+    """Call the weather service once for every airport, or every due one; store the responses."""
+    options, airports = request.options, request.airports()
+    if options.due_after is not None:
+        earlier = read_parquet(request.spark, options.due_after, "api_responses")
+        airports = due_airports(airports, earlier).select(*airports.columns)
     service = http_service(options.url_template)
-    return {"responses": fetch(request.airports(), service, options.out, options.connections)}
+    return {"responses": fetch(airports, service, options.out, options.connections)}
 
 
 @_command("ingest", "--responses", "--raw", "--call-log")
@@ -85,6 +92,8 @@ def _publish(request: Request) -> dict:
     "--run-dir",
     "--responses",
     "--raw",
+    "--inventory",
+    "--earlier-archive",
     "--snapshots",
     "--airports",
     "--target",
@@ -95,7 +104,8 @@ def _run(request: Request) -> dict:
     """Ingest, curate and publish, carrying on where a stopped run left off."""
     options = request.options
     stores = request.zone(), request.snapshots(), request.serving_table()
-    run = Run(request.spark, options.run_dir, *stores, options.target, options.limits)
+    settings = options.target, options.limits, request.earlier_files()
+    run = Run(request.spark, options.run_dir, *stores, *settings)
     return asdict(run.execute(request.responses(), request.airports()))
 
 
@@ -177,9 +187,20 @@ def _stream(request: Request) -> dict:
     return {"last_batch": query.lastProgress and query.lastProgress["batchId"]}
 
 
+def _store(rows: DataFrame, folder: str) -> dict:
+    row_count = write_parquet(rows, folder)
+    return {"rows": row_count, "preview": preview(rows.sparkSession.read.parquet(folder))}
+
+
+@_command("dashboard", "dashboard", "--out", *SERVING_OPTIONS)
+def _dashboard(request: Request) -> dict:
+    """Store the figures of one dashboard over the serving table as Parquet."""
+    options = request.options
+    return _store(DASHBOARDS[options.dashboard](request.serving_table().read()), options.out)
+
+
 @_command("query", "query", "--data", "--out")
 def _query(request: Request) -> dict:
     """Store the result of a report, a model or a single stage as Parquet."""
     options = request.options
-    row_count = write_parquet(QUERIES[options.query](request.spark, options.data), options.out)
-    return {"rows": row_count, "preview": preview(request.spark.read.parquet(options.out))}
+    return _store(QUERIES[options.query](request.spark, options.data), options.out)

@@ -78,6 +78,18 @@ _QUERIES = (
 
 QUERIES = {query.__name__: query for query in _QUERIES}
 
+DASHBOARDS = {
+    "delay_distribution_by_airport": dashboards.delay_distribution,
+    "delay_summary_by_airport": dashboards.delay_summary,
+    "cumulative_delay_by_weather": dashboards.ranked_conditions,
+    "running_delay_by_weather": dashboards.running_delay,
+    "wind_band_severity": dashboards.wind_bands,
+    "wind_delay_correlation": dashboards.wind_correlation,
+    "wind_delay_density": dashboards.wind_density,
+    "dashboard_cube": dashboards.filter_cube,
+    "worst_airports_per_day": dashboards.worst_airports,
+}
+
 STREAMS = {
     "curation": LandingCuration,
     "responses": ResponseFeed,

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.cli.names import QUERIES, STREAMS
+from gustline.cli.names import DASHBOARDS, QUERIES, STREAMS
 from gustline.plans.archive import current_files, read_archive
 from gustline.plans.curate import DEFAULT_TARGET_ROWS
 from gustline.reports.snapshots import RELEASE_LIMITS
@@ -39,6 +39,8 @@ _OPTIONS = {
     "--call-log": _place("folder for the log of calls and their outcomes"),
     "--connections": {"type": int, "default": 4, "help": "connections at a time (%(default)s)"},
     "--data": _place("data folder with the input tables as NAME.parquet"),
+    "--due-after": {"metavar": "PATH", "help": "earlier responses; call only the airports now due"},
+    "--earlier-archive": {"metavar": "PATH", "help": "archive of --raw, to spare listing it"},
     "--from-archive": {"action": "store_true", "help": "--raw names an archive of raw files"},
     "--hours": _place("Parquet table of forecast hours"),
     "--interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
@@ -73,6 +75,7 @@ _OPTIONS = {
         "dest": "limits",
         "help": "refuse a snapshot that breaks the rules or lacks much of what is served now",
     },
+    "dashboard": {"choices": DASHBOARDS, "metavar": "DASHBOARD", "help": "one of: %(choices)s"},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS, "metavar": "STREAM", "help": "one of: %(choices)s"},
 }
@@ -126,6 +129,12 @@ class Request:
             return self.zone().read()
         return self.zone().open(self.raw_paths())
 
+    def earlier_files(self) -> DataFrame | None:
+        """What the zone held before this run, if an archive or an inventory tells."""
+        if self.options.earlier_archive is not None:
+            return current_files(read_archive(self.spark, self.options.earlier_archive))
+        return None if self.options.inventory is None else self.raw_paths()
+
     def snapshots(self) -> SnapshotStore:
         """The store of ``--snapshots``."""
         return SnapshotStore(self.spark, self.options.snapshots)

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from gustline import cli
+from gustline.cli import commands
 from gustline.cli.names import STREAMS
 from gustline.sources.database import embedded_table
 from gustline.sources.landing import LandingZone
+from gustline.sources.snapshots import SnapshotStore
 from tests.support import (
     arrow_table,
     data_folder,
@@ -151,3 +153,29 @@ def test_secrets_can_come_from_a_file(tmp_path):
 def test_wrong_arguments_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit, match="2"):
         cli.parse(arguments)
+
+
+def test_the_dashboards_run_on_the_published_table(spark, command, serving, tmp_path):
+    rows = [
+        served_hour(weather_main="Rain", wind_speed=15.0, delay_minutes=30, delay_bucket="30–59"),
+        *[served_hour(weather_main="Clear", wind_speed=1.0, delay_minutes=5)] * 3,
+    ]
+    SnapshotStore(spark, str(tmp_path / "curated")).write(frame(spark, "served_hours", rows))
+    command("publish", *serving, snapshots=tmp_path / "curated")
+
+    def figures(name: str, *columns: str) -> list[tuple]:
+        assert command("dashboard", name, *serving, out=tmp_path / name)["rows"] == 2
+        return sorted(spark.read.parquet(str(tmp_path / name)).select(*columns).collect())
+
+    shares = figures("delay_distribution_by_airport", "delay_bucket", "share")
+    assert shares == [("30–59", 0.25), ("On-time", 0.75)]
+    totals = figures("cumulative_delay_by_weather", "weather_main", "total_delay")
+    assert totals == [("Clear", 15), ("Rain", 30)]
+    assert figures("wind_band_severity", "row_count", "mean_delay") == [(1, 30), (3, 5)]
+
+
+def test_a_fetch_calls_only_the_airports_that_are_due_by_the_clock(command, data, monkeypatch):
+    monkeypatch.setattr(commands, "http_service", lambda _: lambda site: (200, "{}"))
+    long_ago, just_now = data / "api_responses.parquet", data / "first"
+    assert command("fetch", url_template="", due_after=long_ago, out=just_now) == {"responses": 4}
+    assert command("fetch", url_template="", due_after=just_now, out=data / "b") == {"responses": 0}

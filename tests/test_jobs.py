@@ -1,6 +1,7 @@
 """What the batch jobs report and store, and what happens when they fail or run again."""
 
 import json
+import logging
 from collections import Counter
 from dataclasses import replace
 from uuid import uuid4
@@ -10,16 +11,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from gustline.operators.calls import CALL_LOG
-from gustline.plans import archive, backfill, extracts, history, merge, quarantine
+from gustline.plans import archive, backfill, end_to_end, extracts, history, merge, quarantine
 from gustline.plans.curate import curate, curate_run
-from gustline.plans.end_to_end import Run
+from gustline.plans.end_to_end import Run, ingest_curate_publish
 from gustline.plans.ingest import IngestReport, ingest
 from gustline.plans.migrate import migrate_snapshots
-from gustline.plans.publish import UnfitSnapshotError
+from gustline.plans.publish import UnfitSnapshotError, publish
 from gustline.plans.repair import RepairReport, repair_hours
 from gustline.plans.rescore import rescore
 from gustline.plans.sql import CURATE_ALL_HOURS
 from gustline.reports.snapshots import RELEASE_LIMITS, audit
+from gustline.sources.database import embedded_table
 from gustline.sources.landing import LandingZone
 from gustline.sources.serving import CatalogTable, DailyServingTable
 from gustline.sources.snapshots import SnapshotStore
@@ -34,6 +36,7 @@ from tests.support import (
     files_below,
     forecast_hour,
     frame,
+    physical_plan,
     raw_file,
     records,
     response,
@@ -348,3 +351,80 @@ def test_a_snapshot_written_by_pandas_converts_without_loss(spark, snapshots, tm
     assert_same_rows(snapshots.read("20251025_101500"), rows)
     assert files_below(tmp_path / "legacy") == before
     assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
+
+
+def test_the_whole_run_keeps_the_served_rows_unless_it_publishes(
+    spark, awkward_dir, empty_dir, tmp_path, monkeypatch
+):
+    live, rows = CatalogTable(spark, str(tmp_path)), [served_hour(delay_minutes=77)]
+    live.replace(frame(spark, "served_hours", rows))
+
+    figures = dict(ingest_curate_publish(spark, empty_dir).collect())
+    assert figures["real_published"] == figures["synthetic_published"] == 0
+    assert_same_rows(live.read(), rows)
+
+    monkeypatch.setattr(end_to_end, "curate", _fail)
+    with pytest.raises(ConnectionError):
+        ingest_curate_publish(spark, awkward_dir)
+    assert_same_rows(live.read(), rows)
+
+
+@pytest.mark.parametrize("known", [["path"], ["path", "content"]], ids=["inventory", "archive"])
+def test_a_run_finds_old_and_new_files_without_a_listing(spark, airports, run, monkeypatch, known):
+    old = [raw_file(name, document([7])) for name in ("old.json", "HOME_20251025_010000.json")]
+    files = frame(spark, "landing_files", old)
+    run.zone.write(files)
+    monkeypatch.setattr(LandingZone, "read", _fail)
+
+    responses = frame(spark, "api_responses", [response(1), response(2)])
+    curated = replace(run, earlier_files=files.select(*known)).execute(responses, airports).curated
+    assert (curated.files, curated.real_rows) == (3, 1 + 3 + 3)
+
+
+def test_ingest_validates_bodies_only_for_the_log(spark, run, tmp_path, monkeypatch):
+    plans, write = [], LandingZone.write
+
+    def note_and_write(zone, files):
+        plans.append(physical_plan(files))
+        return write(zone, files)
+
+    monkeypatch.setattr(LandingZone, "write", note_and_write)
+    calls = [response(1), response(1), response(2, body=CUT_DOCUMENT), response(3)]
+    responses = frame(spark, "api_responses", calls).repartition(2)
+    report = ingest(responses, run.zone, Versions(spark, str(tmp_path)))
+    assert (report.responses, report.files_landed) == (3, 2)
+    assert "from_json" not in plans[0]
+
+
+def test_content_that_comes_back_is_current_again(spark, tmp_path):
+    arrivals = [(0, "A"), (1, "B"), (2, "A"), (3, "A"), (1, "B")]
+    zones = (frame(spark, "landing_files", [raw_file("a.json", c, at(h))]) for h, c in arrivals)
+    assert [archive.archive_files(files, str(tmp_path)) for files in zones] == [1, 1, 1, 0, 0]
+    current = archive.current_files(archive.read_archive(spark, str(tmp_path)))
+    assert_same_rows(current, [raw_file("a.json", "A", at(2))])
+
+
+def test_rescoring_an_old_run_leaves_the_newest_in_front(spark, airports, snapshots):
+    old, new = (snapshots.write(frame(spark, "served_hours", [served_hour()])) for _ in range(2))
+    revised = rescore(snapshots, airports, old).run_ts
+    assert snapshots.runs() == [old, revised, new]
+    assert snapshots.latest() == new
+
+
+def test_a_publish_counts_the_values_that_its_database_cannot_hold(spark, snapshots, table):
+    odd = served_hour(temp_c=float("nan"), wind_speed=float("inf"), feels_like_c=None)
+    snapshots.write(frame(spark, "served_hours", [odd, served_hour()]))
+    assert publish(snapshots, embedded_table(spark)).values_nulled == 2
+    assert publish(snapshots, table).values_nulled == 0
+
+
+def test_counts_and_previews_show_without_any_logging_set_up(
+    spark, airports, snapshots, table, monkeypatch, capsys
+):
+    files = frame(spark, "landing_files", [raw_file("a.json", document())])
+    with monkeypatch.context() as patch:
+        patch.setattr(logging.getLogger(), "handlers", [])
+        curate(files, airports, snapshots, target=5)
+        publish(snapshots, table)
+    shown = capsys.readouterr().err
+    assert all(text in shown for text in ("real_rows=3", '"airport_code":"HOME"', "inserted 5"))
