@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Null counts as the emp
 null or shared, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from gustline.llm.language_id import identify_language, sample_references
 from gustline.llm.packing import pack_documents
 from gustline.llm.simhash import drop_near_duplicates
 from gustline.llm.substring_dedup import remove_repeats
+from gustline.session import session_builder
 from gustline.sources.workspace import Scratch, materialize
 
 # The winning language must have more evidence than all the others together.
@@ -87,3 +90,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.write(stage(spark, docs, sf_dir), name)
             scratch.keep_only(docs)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own and store the result."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="data folder with documents.parquet")
+    parser.add_argument("out", help="new folder for the result")
+    options = parser.parse_args()
+    with session_builder().getOrCreate() as spark:
+        run(spark, options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
