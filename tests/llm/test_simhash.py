@@ -58,7 +58,7 @@ def test_the_query_matches_brute_force(spark, sample_dir):
 
 
 @pytest.mark.parametrize(("max_distance", "bucket_size", "broadcast"), [(3, 512, 999), (5, 4, 0)])
-def test_a_crowd_and_a_chain_of_near_copies(spark, monkeypatch, max_distance, bucket_size, broadcast):
+def test_crowds_and_chains_of_near_copies(spark, monkeypatch, max_distance, bucket_size, broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast)
     draw, drifting, texts = random.Random(1), prose(2, 300).split(), []
     for n in range(150):

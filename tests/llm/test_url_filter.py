@@ -57,7 +57,7 @@ def test_viterbi_finds_the_best_of_all_splits(letters):
 def test_rules_on_odd_and_repeated_urls_with_clashing_columns(spark):
     urls = spark.createDataFrame([(case[0], None) for case in RULE_CASES * 2], PAGES)
     found = records(judge_urls(with_clashes(urls, "host", "rule"), INDIFFERENT, DEFAULT_RULES))
-    cases = [tuple(row[name] for name in ("url", "host", "path", "rule", "verdict")) for row in found]
+    cases = [tuple(row[n] for n in ("url", "host", "path", "rule", "verdict")) for row in found]
     assert cases == RULE_CASES * 2
     assert_clashes_survive(found)
 
