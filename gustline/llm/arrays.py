@@ -32,6 +32,28 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray | list[int]) ->
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, for arrays that Spark only carries from task to task.
+
+    All first bytes come before all second ones and so on, which leaves long runs of zeros.
+    """
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, dtype: type[np.number]) -> np.ndarray:
+    """The numbers of type ``dtype`` that were ``squeezed``."""
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"), np.uint8)
+    return np.stack(planes.reshape(np.dtype(dtype).itemsize, -1), axis=1).view(dtype).ravel()
+
+
 def row_ranges(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Ranges of whole rows with up to ``size`` elements. A longer row is a range of its own."""
     start = 0

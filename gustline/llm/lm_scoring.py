@@ -12,6 +12,7 @@ partition crosses the shuffle as a single row of arrays, at about 10 bytes for a
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.arrays import byte_offsets, list_values, lists_of, row_ranges
+from gustline.llm.arrays import byte_offsets, lists_of, row_ranges, run_bounds, squeezed, unsqueezed
 from gustline.llm.corpus import read_corpus, valid_text
 from gustline.llm.ngram_blocks import Block, pack_block
 from gustline.operators.joins import lookup_join
@@ -37,7 +38,7 @@ _SETTINGS = {
     # Rows are megabytes long, so a scan must not read thousands at once.
     "spark.sql.parquet.columnarReaderBatchSize": "1",
 }
-_BLOCKS = "doc_ids array<long>, lengths array<long>, vocabulary array<long>, words array<int>"
+_BLOCKS = "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, words binary"
 _SCORES = "doc_id long, n_words long, n_unknown long, n_full_matches long, log10_score double"
 
 
@@ -50,14 +51,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
 def _blocks(docs: DataFrame, size: int, counted: bool, scored: bool) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     blocks = texts.mapInArrow(partial(_pack_blocks, size=size), _BLOCKS)
-    return blocks.withColumns(
-        {"n_words": F.size("words"), "counted": F.lit(counted), "scored": F.lit(scored)}
-    )
-
-
-def _runs(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, and where the last one ends."""
-    return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
+    return blocks.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
 
 
 def _parcels(
@@ -69,7 +63,7 @@ def _parcels(
         if not len(hashes):
             continue
         shards = ((hashes >> 32) * np.uint64(partitions) >> 32).astype(np.int32)
-        bounds = _runs(shards)
+        bounds = run_bounds(shards)
         yield pa.record_batch(
             {
                 "shard": shards[bounds[:-1]],
@@ -82,31 +76,59 @@ def _parcels(
 
 
 def _replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joined rows as arrays again. Those of one block follow each other, or else make more rows."""
+    """Joined rows packed again. Those of one block follow each other, or else make more rows."""
     for batch in batches:
-        blocks = batch["block"].to_numpy()
-        bounds = _runs(blocks)
-        arrays = [lists_of(batch[name], bounds) for name in ("rank", "total")]
-        yield pa.record_batch([blocks[bounds[:-1]], *arrays], ["block", "ranks", "totals"])
+        blocks, ranks, totals = (column.to_numpy() for column in batch.columns)
+        bounds = run_bounds(blocks)
+        steps = (np.diff(ranks[a:b], prepend=np.int32(0)) for a, b in pairwise(bounds))
+        yield pa.record_batch(
+            {
+                "block": blocks[bounds[:-1]],
+                "rank_steps": [squeezed(own) for own in steps],
+                "totals": [squeezed(totals[a:b]) for a, b in pairwise(bounds)],
+            }
+        )
+
+
+def _ranks_and_totals(reply: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return unsqueezed(reply["rank_steps"], np.int32).cumsum(), unsqueezed(reply["totals"], np.int64)
+
+
+def _summed(counts: list[pa.Table]) -> pa.Table:
+    groups = pa.concat_tables(counts).group_by("gram", use_threads=False)
+    sums = groups.aggregate([("total", "sum"), ("holders", "sum")])
+    return sums.select(["gram", "total_sum", "holders_sum"]).rename_columns(counts[0].column_names)
+
+
+def _count_table(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One partition's totals. An n-gram that only one block holds needs no entry."""
+    counts: list[pa.Table] = []
+    for batch in parcels:
+        grams, totals = batch["grams"].flatten(), batch["counts"].flatten().cast(pa.int64())
+        holders, shard = np.ones(len(grams), np.int64), batch["shard"][0]
+        counts.append(pa.table({"gram": grams, "total": totals, "holders": holders}))
+        if sum(map(len, counts[1:])) > WORDS_PER_PARTITION:
+            counts = [_summed(counts)]
+    summed = _summed(counts)
+    shared = summed.filter(pc.greater(summed["holders"], 1)).drop_columns("holders")
+    yield from shared.add_column(0, "shard", pa.repeat(shard, len(shared))).to_batches()
 
 
 def _corpus_counts(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
-    """For each block, the ``ranks`` and ``totals`` of its n-grams that other blocks hold too."""
+    """For each block, the ranks and totals of its n-grams that other blocks hold too."""
     parcels = blocks.mapInArrow(
         partial(_parcels, order=order, partitions=partitions),
-        "shard int, block long, first_rank int, grams array<long>, counts array<int>",
+        "shard int NOT NULL, block long, first_rank int, grams array<long>, counts array<int>",
     ).repartitionById(partitions, "shard")
-    grams = parcels.select("*", F.posexplode("grams").alias("place", "gram")).selectExpr(
+    table = parcels.groupBy("shard").applyInArrow(_count_table, "shard int, gram long, total long")
+    table = table.repartitionById(partitions, "shard")
+    # An inner explode would bring a filter of its own, and one shuffle could not serve both sides.
+    grams = parcels.select("*", F.posexplode_outer("grams").alias("place", "gram")).selectExpr(
         "shard", "gram", "block", "first_rank + place AS rank", "counts[place] AS count"
     )
-    # The table reads the same columns as the join does, so that one shuffle serves both.
-    table = grams.groupBy("shard", "gram").agg(
-        F.sum("count").alias("total"), F.expr("count(block, rank)").alias("holders")
-    )
-    shared = table.where("holders > 1").drop("holders")
-    joined = grams.join(shared.hint("shuffle_hash"), ["shard", "gram"]).where("total > count")
+    joined = grams.join(table.hint("shuffle_hash"), ["shard", "gram"]).where("total > count")
     replies = joined.select("block", "rank", "total").mapInArrow(
-        _replies, "block long, ranks array<int>, totals array<long>"
+        _replies, "block long, rank_steps binary, totals binary"
     )
     return replies.withColumn("order", F.lit(order))
 
@@ -117,9 +139,8 @@ def _score_block(
     block, in_corpus = Block(row), row["counted"][0].as_py()
 
     def counts(n: int) -> np.ndarray:
-        own = replies.filter(pc.equal(replies["order"], n))
-        ranks, totals = list_values(own["ranks"]), list_values(own["totals"])
-        return block.counts_by_word(n, ranks, totals, in_corpus)
+        own = replies.filter(pc.equal(replies["order"], n)).to_pylist()
+        return block.counts_by_word(n, map(_ranks_and_totals, own), in_corpus)
 
     other_words = corpus_words - block.lengths * in_corpus
     scores, longest = block.backoff_scores(map(counts, range(1, order + 1)), other_words, backoff)

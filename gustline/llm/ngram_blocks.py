@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from gustline.llm.arrays import list_values, lists_of, offsets_of
+from gustline.llm.arrays import list_values, lists_of, offsets_of, run_bounds, squeezed, unsqueezed
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -19,13 +19,14 @@ def pack_block(doc_ids: pa.Array, texts: pa.Array) -> dict[str, pa.Array]:
     words = pieces.flatten().filter(is_word).dictionary_encode()
     owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
     spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    columns = {
-        "doc_ids": doc_ids,
-        "lengths": np.bincount(owners, minlength=len(texts)),
-        "vocabulary": np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64).view(np.int64),
-        "words": words.indices,
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)
+    return {
+        "doc_ids": lists_of(doc_ids, [0, len(texts)]),
+        "lengths": lists_of(np.bincount(owners, minlength=len(texts)), [0, len(texts)]),
+        "n_words": pa.array([len(words)]),
+        "vocabulary": pa.array([hashes.tobytes()]),
+        "words": pa.array([squeezed(words.indices.to_numpy())]),
     }
-    return {name: lists_of(values, [0, len(values)]) for name, values in columns.items()}
 
 
 class Block:
@@ -33,8 +34,8 @@ class Block:
 
     def __init__(self, row: pa.Table | pa.RecordBatch) -> None:
         self.lengths = list_values(row["lengths"])
-        self._vocabulary = list_values(row["vocabulary"]).view(np.uint64)
-        self._words = list_values(row["words"])
+        self._vocabulary = np.frombuffer(row["vocabulary"][0].as_py(), np.uint64)
+        self._words = unsqueezed(row["words"][0].as_py(), np.int32)
         self._owners = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
         starts = offsets_of(self.lengths).astype(np.int32)
         self._places = np.arange(len(self._words), dtype=np.int32) - starts[self._owners]
@@ -49,23 +50,31 @@ class Block:
         return hashes[self._places >= order - 1]
 
     def counts_by_word(
-        self, order: int, shared: np.ndarray, totals: np.ndarray, in_corpus: bool
+        self, order: int, shared: Iterator[tuple[np.ndarray, np.ndarray]], in_corpus: bool
     ) -> np.ndarray:
         """For each word, how often other documents of the corpus hold the n-gram that it ends.
 
-        ``totals`` are the corpus counts of the ``shared`` n-grams, which are named by their rank
-        among the block's hashes. The remaining n-grams occur in no other block.
+        ``shared`` pairs n-grams, named by their rank among the block's hashes, with their counts
+        in the corpus. The remaining n-grams occur in no other block.
         """
-        _, ranks, counts = np.unique(self.hashes(order), return_inverse=True, return_counts=True)
-        counts *= in_corpus
-        counts[shared] = totals
-        complete = self._places >= order - 1
-        found = np.zeros(len(self._words), np.int64)
-        found[complete] = counts[ranks]
+        hashes = self.hashes(order)
+        by_hash = hashes.argsort()
+        local = np.diff(run_bounds(hashes[by_hash]))
+        counts = local * in_corpus
+        for some, totals in shared:
+            counts[some] = totals
+
+        # Sorted by n-gram and then by place, a document's own occurrences lie side by side.
+        ends = np.repeat(np.arange(len(local)) << 32, local)
+        ends += np.flatnonzero(self._places >= order - 1)[by_hash]
+        ends.sort()
+        places = ends.astype(np.int32)
+        elsewhere = np.repeat(counts, local)
         if in_corpus:
-            ranks += self._owners[complete].astype(np.int64) << 32
-            _, groups, own = np.unique(ranks, return_inverse=True, return_counts=True)
-            found[complete] -= own[groups]
+            own = np.diff(run_bounds(ends + (self._owners[places] - places)))
+            elsewhere -= np.repeat(own, own)
+        found = np.zeros(len(self._words), np.int64)
+        found[places] = elsewhere
         return found
 
     def sum_by_document(self, values: np.ndarray) -> np.ndarray:

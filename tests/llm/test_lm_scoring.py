@@ -38,7 +38,7 @@ def test_odd_rows_and_clashing_columns_in_many_blocks(spark):
     assert_same_rows(score_documents(docs, block_bytes=600), expected)
 
 
-def test_counting_and_joining_share_one_shuffle(spark):
+def test_counting_and_joining_share_one_shuffle_of_the_ngrams(spark):
     docs = documents(spark, numbered(prose(n, 50) for n in range(6)))
     packed = lm_scoring._blocks(docs, 100, counted=True, scored=True)
     blocks = lm_scoring.materialize(packed.selectExpr("*", "doc_ids[0] AS block"), "blocks")
@@ -46,7 +46,7 @@ def test_counting_and_joining_share_one_shuffle(spark):
         counts = lm_scoring._corpus_counts(blocks, order=1, partitions=4)
         assert counts.collect()
     final_plan = physical_plan(counts).partition("Initial Plan")[0]
-    assert final_plan.count("+- Exchange") == final_plan.count("ReusedExchange") == 1
+    assert final_plan.count("FileScan") == final_plan.count("ReusedExchange") == 1
 
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])
