@@ -2,14 +2,15 @@
 
 import hashlib
 import os
+import pickle
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.arrays import list_offsets, list_values, lists_of, offsets_of, row_ranges
+from gustline.llm.arrays import list_offsets, list_values, row_ranges
 from gustline.llm.bpe_codec import Decoder, Encoder, Vocabulary, parse_vocabulary
 from gustline.llm.corpus import once, read_corpus, valid_text
 from gustline.sources import storage
@@ -33,12 +34,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     has no ids. Rows are encoded one by one, so repeated rows stay repeated and no rows give no
     rows. Other columns may hold anything; one named ``token_ids`` is replaced.
     """
-    encoder = Encoder(vocabulary)
+    # A Python worker keeps its copy of a broadcast from task to task. So it loads the encoder once,
+    # and the words and pairs that this has met stay known.
+    shipped = {"pickled": cloudpickle.dumps(Encoder(vocabulary))}
+    shelf = docs.sparkSession.sparkContext.broadcast(shipped)
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        encoded = [encoder.encode(text.as_py()) for text in texts]
-        return lists_of(np.concatenate(encoded), offsets_of([len(ids) for ids in encoded]))
+        if "encoder" not in shelf.value:
+            shelf.value["encoder"] = pickle.loads(shelf.value["pickled"])
+        return shelf.value["encoder"].encode(text.as_py() for text in texts)
 
     return docs.withColumn("token_ids", token_ids(valid_text()))
 

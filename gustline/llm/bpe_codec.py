@@ -1,4 +1,4 @@
-"""Byte-pair encoding of one text by backtracking, and decoding by an offset table.
+"""Byte-pair encoding by backtracking, and decoding by an offset table.
 
 A sequence of tokens is what the merges would produce exactly if each two neighbours are (van
 Antwerpen and Neubeck, "So many tokens, so little time", 2024). The encoder therefore takes the
@@ -9,18 +9,19 @@ import json
 import math
 import re
 from array import array
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 import regex
 
-from gustline.llm.arrays import offsets_of
+from gustline.llm.arrays import lists_of, offsets_of, run_bounds
 
-# How a byte-level tokenizer cuts text into words, within which merges apply.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How a byte-level tokenizer cuts text into words, by letters L, numbers N and white space S.
+WORD_PATTERN = "'(?:s|t|re|ve|m|ll|d)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # Letters and digits that came after Unicode 16. To the ``tokenizers`` library they are symbols.
 _NEWER_CODE_POINTS = """
 0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
@@ -33,9 +34,13 @@ _NEWER_CODE_POINTS = """
 # Bytes that a tokenizer file writes as themselves. The others are numbered on from U+0100.
 _PRINTABLE_BYTES = (range(0x21, 0x7F), range(0xA1, 0xAD), range(0xAE, 0x100))
 
-_REMEMBERED = 300_000
-_LONGEST_REMEMBERED_WORD = 64
-_NONE = -1
+_BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
+_REMEMBERED = 500_000
+_MOST_REMEMBERED_TOKENS = 16
+_WORDS_AT_ONCE = 2000
+# No byte, so no token matches across it.
+_WORD_END = chr(256)
+_NONE, _ENTERED = -1, -2
 
 
 class Vocabulary(NamedTuple):
@@ -77,18 +82,15 @@ def parse_vocabulary(text: str) -> Vocabulary:
     return Vocabulary(tokens, [(spelt(left), spelt(right)) for left, right in pairs], special)
 
 
-def _word_splitter() -> Callable[[str], list[str]]:
-    """``WORD_PATTERN`` under Unicode 16. Only texts with newer characters take its slower form."""
+def _word_pattern(code_points: int) -> re.Pattern[str]:
+    """``WORD_PATTERN`` for so many code points, with its classes spelt out as ranges."""
     newer = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS)
-    has_newer = re.compile(f"[{newer[0]}-{newer[-1]}](?<=[{newer}])")
-    usual = regex.compile(WORD_PATTERN)
-    exact = regex.compile(re.sub(r"\\p\{.\}", rf"[\g<0>--[{newer}]]", WORD_PATTERN), regex.V1)
+    characters = re.sub(f"[{newer}]", "?", "".join(map(chr, range(code_points))))
 
-    def split(text: str) -> list[str]:
-        pattern = usual if text.isascii() or not has_newer.search(text) else exact
-        return pattern.findall(text, concurrent=False)
+    def ranges(members: str) -> str:
+        return "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{members}+", characters))
 
-    return split
+    return re.compile(WORD_PATTERN.format(L=ranges(r"\p{L}"), N=ranges(r"\p{N}"), S=ranges(r"\s")))
 
 
 class Encoder:
@@ -96,15 +98,16 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         ids = vocabulary.tokens
-        if any(bytes([byte]) not in ids for byte in range(256)):
-            raise ValueError("the vocabulary needs a token for every byte")
-        self._special = vocabulary.special
+        if not vocabulary.merges or any(bytes([byte]) not in ids for byte in range(256)):
+            raise ValueError("the vocabulary needs merges, and a token for every byte")
+        self._special = {text: array("i", [i]).tobytes() for text, i in vocabulary.special.items()}
         names = sorted(self._special, key=len, reverse=True)
         self._special_pattern = regex.compile(f"({'|'.join(map(regex.escape, names)) or '(?!)'})")
-        self._split = _word_splitter()
+        # Classes within the basic plane are bitmaps, which match much faster than lists of ranges.
+        self._basic_words, self._any_words = _word_pattern(0x10000), _word_pattern(0x40000)
         self._merge_rank = {(ids[a], ids[b]): r for r, (a, b) in enumerate(vocabulary.merges)}
-        self._compatible_pairs: dict[tuple[int, int], bool] = {}
-        self._words: dict[str, bytes] = {}
+        self._compatible: dict[int, bool] = {}
+        self._known, self._misses = dict(self._special), 0
 
         # Rank, left part and right part of the merge that makes a token. A token that the merges
         # never make out of its own bytes cannot occur in any text, and is left out.
@@ -115,12 +118,14 @@ class Encoder:
                 self._origin[ids[a + b]] = rank, left, right
 
         usable = {data: token for data, token in ids.items() if token in self._origin}
-        self._length = {token: len(data) for data, token in usable.items()}
-        self._shorter = {}
-        # Over reversed text, the first match that ends at a place is the longest starting there.
+        self._lengths, self._shorter = (array("i", [0]) * (max(ids.values()) + 1) for _ in range(2))
+        # Single bytes match everywhere, so a table finds them and the automaton only the rest.
+        self._byte_tokens = np.array([*(ids[bytes([byte])] for byte in range(256)), _NONE])
         self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for data, token in usable.items():
-            self._matcher.add_word(data[::-1].decode("latin-1"), token)
+            if len(data) > 1:
+                self._matcher.add_word(data[::-1].decode("latin-1"), token)
+            self._lengths[token] = len(data)
             prefixes = (data[:size] for size in range(len(data) - 1, 0, -1))
             self._shorter[token] = next((usable[p] for p in prefixes if p in usable), _NONE)
         self._matcher.make_automaton()
@@ -142,57 +147,82 @@ class Encoder:
                 return True
         return False
 
-    def _compatible(self, *pair: int) -> bool:
-        """Look a pair up in the compatibility table, which is filled as pairs turn up."""
-        known = self._compatible_pairs.get(pair)
-        if known is None:
-            if len(self._compatible_pairs) >= _REMEMBERED:
-                self._compatible_pairs.clear()
-            known = self._compatible_pairs[pair] = self._meet(*pair)
-        return known
-
-    def encode_word(self, word: bytes) -> list[int]:
-        """The tokens of one word. A place that led nowhere is never entered again."""
-        longest = [_NONE] * (len(word) + 1)
-        for end, token in self._matcher.iter(word[::-1].decode("latin-1")):
-            if longest[end + 1] == _NONE:
-                longest[end + 1] = token
-
-        tokens: list[int] = []
-        dead_ends = set()
-        remaining = len(word)
-        token = longest[remaining]
-        while remaining:
-            if token == _NONE:
-                dead_ends.add(remaining)
-                remaining += self._length[tokens[-1]]
-                token = self._shorter[tokens.pop()]
-                continue
-            rest = remaining - self._length[token]
-            if rest not in dead_ends and (not tokens or self._compatible(tokens[-1], token)):
-                tokens.append(token)
-                remaining, token = rest, longest[rest]
-            else:
-                token = self._shorter[token]
-        return tokens
-
-    def _learn(self, word: str) -> bytes:
-        packed = array("i", self.encode_word(word.encode())).tobytes()
-        if len(self._words) >= _REMEMBERED:
-            self._words.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self._words[word] = packed
+    def _enter_pair(self, left: int, right: int) -> bool:
+        """Fill in the compatibility table, which grows as pairs turn up."""
+        if len(self._compatible) >= _REMEMBERED:
+            self._compatible.clear()
+        return self._compatible.setdefault(left << 32 | right, self._meet(left, right))
+
+    def _longest_tokens(self, words: list[bytes]) -> list[int]:
+        """The longest token that starts at each byte of the words, and ``_NONE`` after each word.
+
+        Over reversed text, the first match that ends at a place is the longest that starts there.
+        """
+        text = "".join(word.decode("latin-1") + _WORD_END for word in words)[::-1]
+        longest = self._byte_tokens[np.frombuffer(text.encode("utf-16-le"), np.uint16)]
+        matches = np.fromiter(chain.from_iterable(self._matcher.iter(text)), np.int32)
+        ends, tokens = matches.reshape(-1, 2).T
+        firsts = run_bounds(ends)[:-1]
+        longest[ends[firsts]] = tokens[firsts]
+        return longest[::-1].tolist()
+
+    def encode_words(self, words: list[bytes]) -> Iterator[array]:
+        """The tokens of each word.
+
+        Only one sequence of compatible tokens leads to a place, so each is entered at most once.
+        """
+        longest, place = self._longest_tokens(words), 0
+        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible.get
+        for _ in words:
+            tokens, token = array("i"), longest[place]
+            while token != _NONE:
+                following = place + lengths[token]
+                fits = longest[following] != _ENTERED
+                if fits and tokens and (fits := compatible(tokens[-1] << 32 | token)) is None:
+                    fits = self._enter_pair(tokens[-1], token)
+                if fits:
+                    tokens.append(token)
+                    place, token, longest[following] = following, longest[following], _ENTERED
+                    continue
+                while shorter[token] == _NONE:
+                    token = tokens.pop()
+                    place -= lengths[token]
+                token = shorter[token]
+            place += 1
+            yield tokens
+
+    def _packed_tokens(self, words: list[str]) -> list[bytes]:
+        """Common words come early, so a full memory is kept until it has failed very often."""
+        if self._misses > 8 * _REMEMBERED:
+            self._known, self._misses = dict(self._special), 0
+        packed = [*map(self._known.get, words)]
+        missing = [number for number, tokens in enumerate(packed) if tokens is None]
+        self._misses += len(missing)
+        for start in range(0, len(missing), _WORDS_AT_ONCE):
+            numbers = missing[start : start + _WORDS_AT_ONCE]
+            encoded = self.encode_words([words[number].encode() for number in numbers])
+            for number, tokens in zip(numbers, encoded, strict=True):
+                packed[number] = tokens.tobytes()
+                if len(self._known) < _REMEMBERED and len(tokens) <= _MOST_REMEMBERED_TOKENS:
+                    self._known[words[number]] = packed[number]
         return packed
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, in which the strings of special tokens stand for these tokens."""
-        parts, known = [], self._words.get
+    def _words(self, text: str) -> pa.Array:
+        pattern = self._any_words if _BEYOND_BASIC.search(text) else self._basic_words
+        words = []
         for number, part in enumerate(self._special_pattern.split(text)):
-            if number % 2:
-                parts.append(array("i", [self._special[part]]).tobytes())
-            else:
-                parts += [known(word) or self._learn(word) for word in self._split(part)]
-        return np.frombuffer(b"".join(parts), np.int32)
+            words += [part] if number % 2 else pattern.findall(part)
+        return pa.array(words, pa.string())
+
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+        """The ids of each text, in which the strings of special tokens stand for these tokens."""
+        by_text = [self._words(text) for text in texts]
+        words = pa.concat_arrays(by_text).dictionary_encode()
+        packed = self._packed_tokens(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, packed), np.int32) // 4
+        by_word = lists_of(np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes))
+        starts = offsets_of(sizes[words.indices.to_numpy()])[offsets_of([*map(len, by_text)])]
+        return lists_of(by_word.take(words.indices).flatten(), starts)
 
 
 class Decoder:

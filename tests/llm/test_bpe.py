@@ -42,19 +42,19 @@ def merged_plainly(word: bytes, merges: list[tuple[bytes, bytes]]) -> list[bytes
 @given(st.lists(st.sampled_from([*TRICKY, *VOCABULARY.special]) | st.text(max_size=8)))
 def test_any_text_gets_the_ids_of_the_library(parts):
     text = "".join(parts)
-    assert ENCODER.encode(text).tolist() == library_ids(text)
+    assert ENCODER.encode([text]).to_pylist() == [library_ids(text)]
 
 
 def test_every_code_point_is_a_letter_digit_space_or_symbol_as_in_the_library():
     points = [*range(0xD800), *range(0xE000, 0x34000)]
     for start in range(0, len(points), 1000):
         text = "".join(f"{chr(point)}'s" for point in points[start : start + 1000])
-        assert ENCODER.encode(text).tolist() == library_ids(text)
+        assert ENCODER.encode([text]).to_pylist() == [library_ids(text)]
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", "=", "0", " ", "漢", "ingtheer"])
 def test_a_very_long_word(unit):
-    assert ENCODER.encode(unit * 10_001).tolist() == library_ids(unit * 10_001)
+    assert ENCODER.encode([unit * 10_001]).to_pylist() == [library_ids(unit * 10_001)]
 
 
 @settings(deadline=None, database=None, max_examples=200)
@@ -68,7 +68,8 @@ def test_backtracking_equals_plain_merging_for_any_merges(draw, word):
             known.append(b"".join(pair))
     tokens = [*(bytes([byte]) for byte in range(256)), *known[2:]]
     encoder = Encoder(Vocabulary({token: i for i, token in enumerate(tokens)}, merges, {}))
-    assert [tokens[i] for i in encoder.encode(word)] == merged_plainly(word.encode(), merges)
+    (ids,) = encoder.encode([word]).to_pylist()
+    assert [tokens[i] for i in ids] == merged_plainly(word.encode(), merges)
 
 
 @settings(deadline=None, database=None)
