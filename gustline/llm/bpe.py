@@ -10,13 +10,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.arrays import list_offsets, list_values, row_ranges
+from gustline.llm.arrays import byte_offsets, list_offsets, list_values, row_ranges
 from gustline.llm.bpe_codec import Decoder, Encoder, Vocabulary, parse_vocabulary
 from gustline.llm.corpus import once, read_corpus, valid_text
 from gustline.sources import storage
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+_ENCODED_AT_ONCE = 3 << 20
 _DECODED_AT_ONCE = 1 << 17
 
 
@@ -43,7 +44,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def token_ids(texts: pa.Array) -> pa.Array:
         if "encoder" not in shelf.value:
             shelf.value["encoder"] = pickle.loads(shelf.value["pickled"])
-        return shelf.value["encoder"].encode(text.as_py() for text in texts)
+        slices = (texts[some] for some in row_ranges(byte_offsets(texts), _ENCODED_AT_ONCE))
+        return pa.concat_arrays([shelf.value["encoder"].encode(s.to_pylist()) for s in slices])
 
     return docs.withColumn("token_ids", token_ids(valid_text()))
 
