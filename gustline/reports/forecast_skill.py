@@ -9,7 +9,7 @@ from gustline.functions.numeric import finite_or_null
 from gustline.operators.airports import POSITION, read_airport_hours
 from gustline.operators.documents import each_document, hourly_entries, parse_documents
 from gustline.operators.forecasts import early_and_final
-from gustline.operators.joins import lookup_join
+from gustline.operators.joins import fits_broadcast, lookup_join
 from gustline.operators.resize import WIND_JITTER
 from gustline.operators.scoring import read_scored_hours, with_scores
 from gustline.schema import CURRENT_DOCUMENT
@@ -39,10 +39,14 @@ def error_by_lead(files: DataFrame) -> DataFrame:
     current = _readings(each_document(parse_documents(files, CURRENT_DOCUMENT)), F.col("current"))
     observed = current.groupBy(*_SITE_HOUR).agg(*(F.avg(m).alias(f"seen_{m}") for m in _MEASURES))
     forecast = _readings(hourly_entries(parse_documents(files)), F.col("entry"), "hour_pos")
+    observed = materialize(observed, "observed")
+    if not fits_broadcast(observed):
+        # The join will count its keys first, which must not cost another parse.
+        forecast = materialize(forecast, "forecast")
 
     by_measure = ", ".join(f"'{measure}', {measure}, seen_{measure}" for measure in _MEASURES)
     return (
-        lookup_join(forecast, materialize(observed, "observed"), _SITE_HOUR)
+        lookup_join(forecast, observed, _SITE_HOUR)
         .selectExpr(
             "hour_pos AS lead_hours",
             f"stack({len(_MEASURES)}, {by_measure}) AS (measure, forecast, observed)",
