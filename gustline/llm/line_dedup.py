@@ -4,11 +4,14 @@ If two lines are within k edits and the shorter is cut into k + 1 segments, one
 untouched in the longer, close to its own place. So segments are indexed by line length and segment
 number, and each line probes only the substrings that could be such a segment (Li, Deng, Wang and
 Feng, "Pass-Join", 2011). Equal lines are merged first, so a very common line is a single entry.
+
+Masses of different lines may share a segment, as those made from one template do. Without that
+segment, and without their common head and tail, they still differ by the same edits, so the same
+partition is applied to what is left. The work for a line thus does not grow with its crowd.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +33,14 @@ from gustline.llm.corpus import (
 )
 from gustline.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, sketches
 from gustline.operators.joins import lookup_join, shuffle_join, skew_join
+from gustline.sources.counting import has_rows
 from gustline.sources.workspace import Scratch, materialize
 
 # The most indexed lines that a probe meets in one task.
 BUCKET_LINES = 2048
 
 _SLICE_BYTES = 1 << 16
+_POINT_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -54,36 +59,6 @@ class Tolerance:
         return F.least(F.floor(length / self.characters_per_edit), F.lit(self.max_edits))
 
 
-class _Place(NamedTuple):
-    """Segment ``part`` of a line that is ``shorter_by`` less, read ``shift`` characters off."""
-
-    edits: int
-    part: int
-    shorter_by: int = 0
-    shift: int = 0
-
-    def bucket(self, tolerance: Tolerance) -> Column:
-        """Where such a segment is indexed; null unless ``edits`` is that length's threshold."""
-        length = F.col("length") - self.shorter_by
-        start, stop = (F.floor(n * length / (self.edits + 1)) for n in (self.part, self.part + 1))
-        segment = F.substr("line", start + self.shift + 1, stop - start)
-        bucket = F.xxhash64(length, F.lit(self.part), segment)
-        return F.when(tolerance.edits(length) == self.edits, bucket)
-
-
-def _index_places(max_edits: int) -> Iterator[_Place]:
-    return (_Place(edits, part) for edits in range(1, max_edits + 1) for part in range(edits + 1))
-
-
-def _probe_places(max_edits: int) -> Iterator[_Place]:
-    """Some untouched segment has at most one edit for each segment on either side of it."""
-    for edits, part, _, _ in _index_places(max_edits):
-        for shorter_by in range(edits + 1):
-            for shift in range(-part, part + 1):
-                if abs(shorter_by - shift) <= edits - part:
-                    yield _Place(edits, part, shorter_by, shift)
-
-
 def distinct_lines(docs: DataFrame) -> DataFrame:
     """Each different ``line`` that is not blank, with its ``first`` place and its ``sketch``."""
 
@@ -93,31 +68,103 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
         return pa.array(np.concatenate([sketches(lines[some].to_pylist()) for some in slices]))
 
     texts = docs.select(F.inline(F.array(F.struct(*document_key(), valid_text().alias("whole")))))
-    lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("whole", "\n")).alias("number", "line"))
+    lines = texts.select("*", F.posexplode(F.split("whole", "\n")).alias("number", "line"))
     first = F.min(F.struct(*DOCUMENT_KEY, "number")).alias("first")
     different = lines.where(F.col("line").rlike(WORD_CHARACTER)).groupBy("line").agg(first)
     return different.withColumn("sketch", line_sketch("line"))
 
 
-def _candidates(lines: DataFrame, tolerance: Tolerance, limit: int, scratch: Scratch) -> DataFrame:
-    """The pairs ``a < b`` of line ids that share a segment and whose sketches are close."""
-    measured = lines.withColumn("length", F.length("line").cast("long"))
-
-    def listed(places: Iterator[_Place], side: str) -> DataFrame:
-        return measured.select(
-            F.explode(F.array(*(place.bucket(tolerance) for place in places))).alias("bucket"),
-            F.col("line_id").alias(side),
-            F.col("sketch").alias(f"{side}_sketch"),
-        ).where(F.isnotnull("bucket"))
-
-    index = listed(_index_places(tolerance.max_edits), "a")
-    probes = listed(_probe_places(tolerance.max_edits), "b")
-    crowded = scratch.write(crowded_buckets(index, limit), "crowded")
+def _by_length(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each line in the bucket of its length, where it is ``indexed``, and of each shorter one.
+
+    Its characters become ``points`` of equal width, so a segment is found without a scan.
+    """
+    widened = lines.select("line_id", "sketch", once(F.encode("line", "UTF-32")).alias("points"))
+    rows = widened.withColumn("shorter_by", F.explode(F.lit([*range(tolerance.max_edits + 1)])))
+    length, shorter_by = _indexed_length(), F.col("shorter_by")
+    rows = rows.withColumns(
+        {"bucket": length, "edits": tolerance.edits(length), "indexed": shorter_by == 0}
+    )
+    return rows.where(F.col("edits") >= F.greatest(shorter_by, F.lit(1)))
+
+
+def _indexed_length() -> Column:
+    return F.floor(F.octet_length("points") / _POINT_BYTES) - F.col("shorter_by")
+
+
+def _points(start: Column, stop: Column | None = None) -> Column:
+    size = None if stop is None else _POINT_BYTES * (stop - start)
+    return F.substr("points", _POINT_BYTES * start + 1, size)
+
+
+def _by_segment(rows: DataFrame) -> DataFrame:
+    """Move each row on to the bucket of every segment that it may share, and cut that out.
+
+    Some untouched segment has at most one edit for each segment on either side of it, which
+    bounds how far it can have shifted.
+    """
+    part, shift, edits = F.col("part"), F.col("shift"), F.col("edits")
+    least, most = (F.col("shorter_by") + side * (edits - part) for side in (-1, 1))
+    shifts = F.sequence(F.greatest(least, -part), F.least(most, part))
+    start, stop = (F.floor(n * _indexed_length() / (edits + 1)) + shift for n in (part, part + 1))
+    changes = {
+        "bucket": F.xxhash64("bucket", part, _points(start, stop)),
+        "indexed": F.col("indexed") & (shift == 0),
+        "points": F.concat(_points(F.lit(0), start), _points(stop)),
+    }
+    parts = rows.withColumn("part", F.explode(F.sequence(F.lit(0), edits)))
+    return parts.withColumn("shift", F.explode(shifts)).withColumns(changes).drop("part", "shift")
+
+
+def _common_characters(digits: Column) -> Column:
+    """Aggregate: how many characters all these hexadecimal ``points`` begin with."""
+    least, greatest = (F.split(extreme(digits), "") for extreme in (F.min, F.max))
+    agree = F.zip_with(least, greatest, lambda one, other: one.eqNullSafe(other))
+    return F.floor((F.array_position(F.array_append(agree, False), False) - 1) / (2 * _POINT_BYTES))
+
+
+def _worth_cutting(overflow: DataFrame) -> DataFrame:
+    """The buckets that are cheaper to partition again, and the ``head`` and ``tail`` they share.
+
+    Further levels cost a line fewer rows than the square of the length between head and tail.
+    """
+    digits = F.hex("points")
+    buckets = overflow.groupBy("bucket").agg(
+        _common_characters(digits).alias("head"),
+        _common_characters(F.reverse(digits)).alias("tail"),
+        F.min(_indexed_length()).alias("length"),
+        F.max("edits").alias("edits"),
+        F.count_if("indexed").alias("lines"),
+    )
+    varying = F.col("length") - F.col("head") - F.col("tail")
+    pays = (varying > F.col("edits")) & (F.col("lines") > varying * varying)
+    return buckets.where(pays).select("bucket", "head", "tail")
+
+
+def _close_pairs(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The ids ``a < b`` of lines that meet in a bucket and whose sketches are close."""
+    index = rows.where("indexed").selectExpr("bucket", "line_id AS a", "sketch AS own", "edits")
+    probes = rows.selectExpr("bucket", "line_id AS b", "sketch")
     probes, index = probe_buckets(probes, index, crowded, "a")
-    flips = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch")))
-    close = (flips <= SKETCH_BITS_PER_EDIT * tolerance.max_edits) & (F.col("a") != F.col("b"))
-    pairs = shuffle_join(probes, index, ["bucket", "piece"]).where(close)
-    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    close = F.expr("bit_count(own ^ sketch)") <= SKETCH_BITS_PER_EDIT * F.col("edits")
+    pairs = shuffle_join(probes, index, ["bucket", "piece"]).where(close & F.expr("a != b"))
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+
+
+def _candidates(lines: DataFrame, tolerance: Tolerance, limit: int, scratch: Scratch) -> DataFrame:
+    """Pairs of line ids, among which are all that match."""
+    rows, found = _by_length(lines, tolerance), []
+    while True:
+        rows = _by_segment(rows)
+        crowded = scratch.write(crowded_buckets(rows.where("indexed"), limit), "crowded")
+        if not has_rows(crowded):
+            return reduce(DataFrame.union, found, _close_pairs(rows, crowded)).distinct()
+        overflow = scratch.write(lookup_join(rows, crowded, ["bucket"], "semi"), "overflow")
+        again = scratch.write(_worth_cutting(overflow), "cuts")
+        found.append(_close_pairs(lookup_join(rows, again, ["bucket"], "anti"), crowded))
+        middle = _points(F.col("head"), _indexed_length() + F.col("shorter_by") - F.col("tail"))
+        cut = lookup_join(overflow, again, ["bucket"]).withColumn("points", middle)
+        rows = cut.drop("head", "tail")
 
 
 def similar_lines(

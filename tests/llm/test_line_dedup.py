@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gustline.llm import line_dedup
 from gustline.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, sketches
 from gustline.llm.line_dedup import (
     Tolerance,
@@ -58,11 +59,7 @@ def test_the_band_and_the_sketch_agree_with_the_full_table(one, other, limit):
     assert (first ^ second).bit_count() <= SKETCH_BITS_PER_EDIT * distance
 
 
-@pytest.mark.parametrize(("tolerance", "bucket_lines"), [(Tolerance(), 2048), (Tolerance(3, 4), 3)])
-def test_the_join_finds_exactly_the_pairs_within_the_threshold(spark, tolerance, bucket_lines):
-    draw = random.Random(1)
-    stems = [prose(length, 12)[:length] for length in (6, 10, 11, 19, 21, 33)]
-    texts = [misspelt(stem, draw) for stem in stems for _ in range(25)]
+def assert_like_all_pairs(spark, texts: list[str], tolerance: Tolerance, bucket_lines: int) -> None:
     different = distinct_lines(documents(spark, numbered(texts)))
     lines = materialize(different.withColumn("line_id", F.monotonically_increasing_id()), "lines")
 
@@ -76,6 +73,29 @@ def test_the_join_finds_exactly_the_pairs_within_the_threshold(spark, tolerance,
     assert_same_rows(similar_lines(lines, tolerance, bucket_lines), expected)
 
 
+@pytest.mark.parametrize(("tolerance", "bucket_lines"), [(Tolerance(), 2048), (Tolerance(3, 4), 3)])
+def test_the_join_finds_exactly_the_pairs_within_the_threshold(spark, tolerance, bucket_lines):
+    draw = random.Random(1)
+    stems = [prose(length, 12)[:length] for length in (6, 10, 11, 19, 21, 33)]
+    texts = [misspelt(stem, draw) for stem in stems for _ in range(25)]
+    assert_like_all_pairs(spark, texts, tolerance, bucket_lines)
+
+
+def test_lines_from_one_template_are_partitioned_again_and_lose_no_link(spark, monkeypatch):
+    levels, by_segment = [], line_dedup._by_segment
+
+    def count_and_cut(rows):
+        levels.append(rows.count())
+        return by_segment(rows)
+
+    monkeypatch.setattr(line_dedup, "_by_segment", count_and_cut)
+    draw = random.Random(2)
+    fields = ("".join(draw.choices("0123\ufeff😀", k=draw.choice([4, 5, 5]))) for _ in range(160))
+    texts = [f"Order {field} has been sent." for field in fields]
+    assert_like_all_pairs(spark, [*texts, texts[0][:-1], texts[1] + "!!"], Tolerance(), 8)
+    assert levels[1] > 0
+
+
 def test_the_first_line_of_a_class_stays_and_blank_lines_do_too(spark):
     texts = [
         "All rights are reserved here.\n\nYes\nYes\n",
@@ -105,8 +125,8 @@ def test_the_query_leaves_no_line_twice_and_changes_nothing_else(spark, sample_d
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_rows(), doc(9999, prose(9006, 45_000)[:-1] + "!")]
     found = records(remove_repeated_lines(with_clashes(documents(spark, rows), "kept_text")))
-    later_copies = [rows[-1], doc(None, prose(9010, 70))]
-    expected = [row | {"kept_text": "" if row in later_copies else row["text"] or ""} for row in rows]
+    emptied = [rows[-1], doc(None, prose(9010, 70))]
+    expected = [row | {"kept_text": "" if row in emptied else row["text"] or ""} for row in rows]
     assert_same_rows(only(found, *expected[0]), expected)
     assert_clashes_survive(found)
 
