@@ -2,17 +2,17 @@
 
 import hashlib
 import os
-import pickle
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.arrays import byte_offsets, list_offsets, list_values, row_ranges
 from gustline.llm.bpe_codec import Decoder, Encoder, Vocabulary, parse_vocabulary
 from gustline.llm.corpus import once, read_corpus, valid_text
+from gustline.llm.workers import per_worker
 from gustline.sources import storage
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -35,17 +35,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     has no ids. Rows are encoded one by one, so repeated rows stay repeated and no rows give no
     rows. Other columns may hold anything; one named ``token_ids`` is replaced.
     """
-    # A Python worker keeps its copy of a broadcast from task to task. So it loads the encoder once,
-    # and the words and pairs that this has met stay known.
-    shipped = {"pickled": cloudpickle.dumps(Encoder(vocabulary))}
-    shelf = docs.sparkSession.sparkContext.broadcast(shipped)
+    encoder = per_worker(docs.sparkSession, partial(Encoder, vocabulary))
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        if "encoder" not in shelf.value:
-            shelf.value["encoder"] = pickle.loads(shelf.value["pickled"])
-        slices = (texts[some] for some in row_ranges(byte_offsets(texts), _ENCODED_AT_ONCE))
-        return pa.concat_arrays([shelf.value["encoder"].encode(s.to_pylist()) for s in slices])
+        slices = row_ranges(byte_offsets(texts), _ENCODED_AT_ONCE)
+        return pa.concat_arrays([encoder().encode(texts[some].to_pylist()) for some in slices])
 
     return docs.withColumn("token_ids", token_ids(valid_text()))
 

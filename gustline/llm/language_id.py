@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gustline.llm.arrays import offsets_of, row_ranges
 from gustline.llm.corpus import let, once, read_corpus, unpacked, valid_text
 from gustline.llm.cross_parsing import BLOCK_BYTES, compile_parser, count_phrases
+from gustline.llm.workers import per_worker
 
 UNDETERMINED = "und"
 
@@ -80,8 +81,7 @@ def sample_references(
 def _guess(spark: SparkSession, references: dict[str, bytes], letters: Column) -> Column:
     """The struct ``_GUESS`` for a column of ``_letters``."""
     languages = sorted(references)
-    tables = [tuple(compile_parser(references[lang])) for lang in languages]
-    parsers = spark.sparkContext.broadcast(tables)
+    parsers = per_worker(spark, lambda: [compile_parser(references[lang]) for lang in languages])
     phrase_bits = np.log2([len(references[lang]) + 1 for lang in languages])
 
     @F.arrow_udf(_GUESS)
@@ -89,7 +89,7 @@ def _guess(spark: SparkSession, references: dict[str, bytes], letters: Column) -
         texts = column.to_pylist()
         lengths = np.array([len(text) for text in texts])
         slices = row_ranges(offsets_of(lengths + BLOCK_BYTES), _SLICE_BYTES)
-        phrases = np.concatenate([count_phrases(texts[some], parsers.value) for some in slices])
+        phrases = np.concatenate([count_phrases(texts[some], parsers()) for some in slices])
         bits = phrases * phrase_bits
         least = bits.min(axis=1)
         odds = np.exp2(_EVIDENCE_PER_BIT * (least[:, None] - bits))
