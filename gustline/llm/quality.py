@@ -12,14 +12,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.corpus import WORD_CHARACTER, let, read_corpus, unpacked, valid_text, words_of
+from gustline.llm.corpus import (
+    WORD_CHARACTER,
+    let,
+    once,
+    read_corpus,
+    unpacked,
+    valid_text,
+    words_of,
+)
 from gustline.operators.joins import lookup_join, shuffle_join
 from gustline.sources.workspace import materialize
 
 SYMBOLS = "#*$%&|<>"
-# Lower-case and caseless letters, white space, capitals, plain punctuation and digits. All other
-# characters form one more class.
-CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{M}", r"\x20\x09-\x0D", r"\p{L}", r".,;:'\-", r"\p{N}")
+# Lower-case and caseless letters, capitals, plain punctuation and digits. White space forms a
+# class before these, and all other characters one after them.
+CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{M}", r"\p{L}", r".,;:'\-", r"\p{N}")
 WINDOW_WORDS = 8
 
 # Shares are summed and ranked as whole numbers, so that references do not depend on task order.
@@ -64,16 +72,20 @@ def jensen_shannon(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(_total(F.zip_with(_shares(counts), _shares(reference), term))))
 
 
-def _character_counts(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
+def _character_counts(text: Column) -> Column:
     """Characters by class. Each class is struck out in turn, so later ones have little to read."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, f"[{classes[0]}]+", ""),
-        lambda rest: F.concat(
-            F.array(F.length(text) - F.length(rest)), _character_counts(rest, classes[1:])
-        ),
-    )
+
+    def counted(whole: Column, struck: Column, classes: tuple[str, ...]) -> Column:
+        def counts(rest: Column) -> Column:
+            later = F.array(F.length(rest))
+            if classes:
+                later = counted(rest, F.regexp_replace(rest, f"[{classes[0]}]+", ""), classes[1:])
+            return F.concat(F.array(F.length(whole) - F.length(rest)), later)
+
+        return let(struck, counts)
+
+    unspaced = F.regexp_replace(F.replace(text, F.lit(" ")), r"[\x09-\x0D]", "")
+    return counted(text, unspaced, CHARACTER_CLASSES)
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -93,13 +105,13 @@ def _repeats_in(values: Column) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """The number of words in windows of ``WINDOW_WORDS`` that occur more than once."""
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, WINDOW_WORDS)
+    def window(start: Column) -> list[Column]:
+        return [words[start + place] for place in range(WINDOW_WORDS)]
 
     def entry(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
@@ -112,8 +124,8 @@ def _repeat_words(words: Column) -> Column:
         return _total(F.transform(found, lambda at, i: F.least(F.get(found, i + 1) - at, width)))
 
     exact = let(let(F.sort_array(F.transform(starts, entry)), repeated_starts), covered)
-    # Windows with different hashes differ, which spares most texts the sort.
-    all_differ = _repeats_in(F.transform(starts, lambda start: F.xxhash64(window(start)))) == 0
+    # Windows differ if a hash of every second word does, which spares most texts the sort.
+    all_differ = _repeats_in(F.transform(starts, lambda at: F.xxhash64(*window(at)[::2]))) == 0
     return F.when(F.size(words) <= WINDOW_WORDS, 0).when(all_differ, 0).otherwise(exact)
 
 
@@ -124,44 +136,47 @@ def _texts_and_words(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), lang, F.inline(F.array(parts)))
 
 
-def _character_references(texts: DataFrame) -> DataFrame:
-    shares = texts.select("lang", F.posexplode(_shares(_character_counts(F.col("text")))))
+def _character_references(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    texts = docs.where(F.length("text") >= max(rules.min_histogram_characters, 1))
+    shares = texts.select("lang", F.posexplode(_shares(let(valid_text(), _character_counts))))
     medians = shares.groupBy("lang", "pos").agg(
         (F.median(F.round(F.col("col") * _SHARE_STEPS)) / _SHARE_STEPS).alias("share"),
         F.count("*").alias("documents"),
     )
+    known = medians.where(F.col("documents") >= rules.min_reference_documents)
     in_order = F.sort_array(F.collect_list(F.struct("pos", "share")))["share"]
-    return medians.groupBy("lang", "documents").agg(in_order.alias("character_shares"))
+    return known.groupBy("lang").agg(in_order.alias("character_shares"))
 
 
-def _top_words(texts: DataFrame, how_many: int) -> DataFrame:
-    weight = F.ceil(_DOCUMENT_WEIGHT / F.size("words")).alias("weight")
-    words = texts.select("lang", weight, "words").withColumn("word", F.explode("words"))
+def _word_references(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    texts = docs.select("lang", once(words_of(valid_text())).alias("words"))
+    weight = F.ceil(_DOCUMENT_WEIGHT / F.size("words"))
+    weighed = texts.where(F.size("words") >= max(rules.min_words, 1)).withColumn("weight", weight)
+    words = weighed.withColumn("word", F.explode("words"))
     weights = words.groupBy("lang", "word").agg(F.sum("weight").alias("weight"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
-    top = weights.withColumn("rank", rank).where(F.col("rank") <= how_many)
+    common = weights.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word", "weight")))
-    return top.groupBy("lang").agg(in_order.alias("top"))
+    top = common.groupBy("lang").agg(in_order.alias("top"))
+    totals = weights.groupBy("lang").agg(F.sum("weight").alias("total"))
+    others = F.array(F.col("total") - _total(F.col("top.weight")))
+    return shuffle_join(top, totals, ["lang"]).select(
+        "lang",
+        F.col("top.word").alias("common_words"),
+        _shares(F.concat("top.weight", others)).alias("word_shares"),
+    )
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For each ``lang``: ``character_shares``, ``common_words`` and their ``word_shares``.
 
-    They are taken from all documents with ``rules.min_words``. Junk among them does little harm:
-    character shares are medians over documents, and in word shares every document weighs the same.
-    The last word share is that of all other words.
+    They are taken from all documents that are long enough to be judged. Junk among them does
+    little harm: character shares are medians over documents, and in word shares every document
+    weighs the same. The last word share is that of all other words.
     """
-    texts = _texts_and_words(docs).where(F.isnotnull("lang"))
-    texts = texts.where(F.size("words") >= max(rules.min_words, 1))
-    known = _character_references(texts).where(F.col("documents") >= rules.min_reference_documents)
-    shares = F.transform("top.weight", lambda w: w / _DOCUMENT_WEIGHT / F.col("documents"))
-    others = F.greatest(1 - _total(shares), F.lit(0.0))
-    return shuffle_join(known, _top_words(texts, rules.common_words), ["lang"]).select(
-        "lang",
-        "character_shares",
-        F.col("top.word").alias("common_words"),
-        F.concat(shares, F.array(others)).alias("word_shares"),
-    )
+    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
+    characters, words = _character_references(labelled, rules), _word_references(labelled, rules)
+    return shuffle_join(characters, words, ["lang"])
 
 
 def _measures() -> Column:
@@ -191,7 +206,7 @@ def _diverges(rules: QualityRules) -> Column:
         widened = F.sqrt(limit**2 + rules.noise_allowance * noise)
         return F.coalesce(F.col(distance) > widened, F.lit(False))
 
-    classes, words = len(CHARACTER_CLASSES) + 1, rules.common_words + 1
+    classes, words = len(CHARACTER_CLASSES) + 2, rules.common_words + 1
     odd_characters = beyond("char_distance", rules.max_character_distance, classes)
     odd_words = beyond("word_distance", rules.max_word_distance, words)
     return (odd_characters & (F.col("word_chars") >= rules.min_histogram_characters)) | (
