@@ -35,12 +35,16 @@ class Versions:
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> str:
         """Write a version, by default the next one, and return its folder."""
-        number = self.next_number() if number is None else number
-        folder = storage.join(self.root, f"v{number:010d}-{uuid4().hex[:8]}")
+        folder = self.unused_folder(number)
         rows.write.partitionBy(*partition_by).parquet(folder)
         storage.mark_complete(self.spark, folder)
         return folder
 
+    def unused_folder(self, number: int | None = None) -> str:
+        """A place for a version, by default the next one. It counts once it is marked complete."""
+        number = self.next_number() if number is None else number
+        return storage.join(self.root, f"v{number:010d}-{uuid4().hex[:8]}")
+
     def newest_first(self) -> Iterator[tuple[int, str]]:
         """Number and folder of each complete version."""
         last_number = None
