@@ -1,7 +1,7 @@
 """What the batch jobs leave behind, as plain DuckDB SQL over the input tables, for the tests."""
 
 from gustline.operators import sql as shared
-from gustline.reports.sql import NEAREST_AIRPORT_RECOVERY
+from gustline.reports import sql as reports
 from gustline.schema import CONDITIONS, SERVING_COLUMNS
 
 _SERVING = ", ".join(SERVING_COLUMNS)
@@ -117,7 +117,7 @@ FROM weather_hours WHERE faults != ''"""
 REPAIR_HOURLY_ROWS = f"""
 WITH moved AS (
     SELECT n.lat, n.lon, a.lat AS true_lat, a.lon AS true_lon
-    FROM ({NEAREST_AIRPORT_RECOVERY}) n JOIN airports a ON nearest_code = airport_code),
+    FROM ({reports.NEAREST_AIRPORT_RECOVERY}) n JOIN airports a ON nearest_code = airport_code),
 marked AS (
     SELECT *, isfinite(temp_c) AND temp_c - 273.15 BETWEEN -90 AND 60 AS temp_k,
            isfinite(feels_like_c) AND feels_like_c - 273.15 BETWEEN -90 AND 60 AS feels_k
@@ -182,3 +182,71 @@ FROM curated_runs WHERE run_ts = (SELECT max(run_ts) FROM curated_runs)"""
 
 RESCORE_SNAPSHOT = f"""
 SELECT {_SERVING} FROM ({shared.with_scores(shared.with_airport(_NEWEST_RUN_READINGS))})"""
+
+
+def _figures(report: str, statement: str, label: str, detail: str | None = None) -> str:
+    keys = f"{label}, {detail}" if detail else label
+    return f"""
+    SELECT '{report}' AS report, {label} AS label, {detail or "NULL"}::VARCHAR AS detail,
+           measure, amount
+    FROM (SELECT {keys}, COLUMNS(* EXCLUDE ({keys}))::DOUBLE FROM ({statement}))
+    UNPIVOT INCLUDE NULLS (amount FOR measure IN (COLUMNS(* EXCLUDE ({keys}))))"""
+
+
+_MAIN_REPORTS = (
+    (
+        "delay_distribution_by_airport",
+        reports.DELAY_DISTRIBUTION_BY_AIRPORT,
+        "airport_code",
+        "delay_bucket",
+    ),
+    ("delay_summary_by_airport", reports.DELAY_SUMMARY_BY_AIRPORT, "airport_code"),
+    ("cumulative_delay_by_weather", reports.CUMULATIVE_DELAY_BY_WEATHER, "weather_main"),
+    ("running_delay_by_weather", reports.RUNNING_DELAY_BY_WEATHER, "weather_main", "obs_date"),
+    ("wind_band_severity", reports.WIND_BAND_SEVERITY, "wind_band"),
+    ("wind_delay_correlation", reports.WIND_DELAY_CORRELATION, "airport_code"),
+)
+_MAIN_FIGURES = " UNION ALL ".join(_figures(*report) for report in _MAIN_REPORTS)
+
+DASHBOARDS_AFTER_PUBLISH = f"""
+WITH published AS ({PUBLISH_LATEST_RUN})
+{_MAIN_FIGURES.replace("served_hours", "published")}"""
+
+EXPIRE_SNAPSHOTS = f"""
+WITH runs AS (
+    SELECT run_ts, count(*) AS rows_before, row_number() OVER (ORDER BY run_ts DESC) <= 2 AS kept
+    FROM curated_runs GROUP BY run_ts),
+last_held AS (
+    SELECT run_ts, count(*) AS saved_rows, sum(delay_minutes)::BIGINT AS saved_delay
+    FROM (SELECT DISTINCT * FROM curated_runs WHERE data_source = 'real_api') r
+    ANTI JOIN curated_runs later ON later.run_ts > r.run_ts
+         AND {" AND ".join(f"later.{c} IS NOT DISTINCT FROM r.{c}" for c in SERVING_COLUMNS)}
+    GROUP BY run_ts)
+SELECT r.run_ts, IF(kept, 'kept', 'expired') AS status, rows_before,
+       IF(kept, rows_before, 0) AS rows_after, coalesce(saved_rows, 0) AS saved_rows,
+       coalesce(saved_delay, 0) AS saved_delay
+FROM runs r LEFT JOIN last_held h ON r.run_ts = h.run_ts AND NOT kept"""
+
+# The run log without its previews, which may show any rows.
+DAILY_RUN_COUNTS = f"""
+WITH runs AS (SELECT unnest([1, 2, 3]) AS run_no),
+calls AS (
+    SELECT *, 1 + (fetched_at >= TIMESTAMPTZ '2025-11-03 00:00:00+00')::INT
+                + (fetched_at >= TIMESTAMPTZ '2025-11-04 00:00:00+00')::INT AS fetched_in
+    FROM ({shared.CALL_ROWS})),
+landed AS ({LANDED_FILE_ROWS}),
+files AS (
+    SELECT fetch_id, path, fetched_in, coalesce(n, 0) AS hour_count
+    FROM landed JOIN calls USING (fetch_id)
+    LEFT JOIN (SELECT path, count(*) AS n FROM ({shared.entries("FROM landed")}) GROUP BY path)
+         USING (path)),
+curated AS (
+    SELECT run_no, count(path) AS selected, count(*) FILTER (hour_count = 0) AS unused,
+           coalesce(sum(hour_count), 0)::BIGINT AS written
+    FROM runs LEFT JOIN files ON fetched_in <= run_no GROUP BY run_no)
+SELECT run_no, 'ingest' AS stage, count(c.fetch_id) AS read_count,
+       count(*) FILTER (outcome != 'served') AS unused_count, count(path) AS written_count
+FROM runs LEFT JOIN calls c ON c.fetched_in = run_no LEFT JOIN files f ON f.fetch_id = c.fetch_id
+GROUP BY run_no
+UNION ALL SELECT run_no, 'curate', selected, unused, written FROM curated
+UNION ALL SELECT run_no, 'publish', written, 0, written FROM curated"""

@@ -4,6 +4,8 @@ Unless a report says otherwise it counts every stored row, synthetic and repeate
 aggregates first, and ranks or sums up only the aggregated rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,6 +116,33 @@ def wind_correlation(served: DataFrame) -> DataFrame:
     )
 
 
+def _as_figures(name: str, report: DataFrame, label: str, detail: str | None = None) -> DataFrame:
+    measures = [column for column in report.columns if column not in (label, detail)]
+    return report.select(
+        F.lit(name).alias("report"),
+        F.col(label).alias("label"),
+        (F.col(detail) if detail else F.lit(None)).cast("string").alias("detail"),
+        *(F.col(measure).cast("double") for measure in measures),
+    ).unpivot(["report", "label", "detail"], measures, "measure", "amount")
+
+
+def main_figures(served: DataFrame) -> DataFrame:
+    """The six dashboards on airports, conditions and wind as one table, with a row per figure.
+
+    ``label`` and ``detail`` are what a report groups by. A figure that is null keeps its row.
+    """
+    reports = {
+        "delay_distribution_by_airport": (delay_distribution, "airport_code", "delay_bucket"),
+        "delay_summary_by_airport": (delay_summary, "airport_code"),
+        "cumulative_delay_by_weather": (ranked_conditions, "weather_main"),
+        "running_delay_by_weather": (running_delay, "weather_main", "obs_date"),
+        "wind_band_severity": (wind_bands, "wind_band"),
+        "wind_delay_correlation": (wind_correlation, "airport_code"),
+    }
+    parts = (_as_figures(name, report(served), *keys) for name, (report, *keys) in reports.items())
+    return reduce(DataFrame.union, parts)
+
+
 def wind_density(served: DataFrame) -> DataFrame:
     """Per data source, counts on a grid of 1 m/s by 5 minutes, with their share of that wind."""
     wind = F.col("wind_speed")
