@@ -25,7 +25,10 @@ DEFAULT_TARGET_ROWS = 100_000
 
 @dataclass(frozen=True)
 class CurationReport:
-    """What a curation did. ``run_ts`` names its snapshot and is None if there was none to write."""
+    """What a curation did. ``run_ts`` names its snapshot and is None if there was none to write.
+
+    ``files_without_hours`` include the ``corrupt_files``.
+    """
 
     run_ts: str | None
     files: int
@@ -33,12 +36,15 @@ class CurationReport:
     real_rows: int
     final_rows: int
     preview: list[str]
+    files_without_hours: int = 0
 
 
 def _nothing_to_curate(parsed: DataFrame) -> CurationReport:
     files, corrupt = parsed.selectExpr("count(*)", "count_if(documents IS NULL)").first()
     log.warning("no hours in %d raw files (%d corrupt); no snapshot is written", files, corrupt)
-    return CurationReport(None, files, corrupt, real_rows=0, final_rows=0, preview=[])
+    return CurationReport(
+        None, files, corrupt, real_rows=0, final_rows=0, preview=[], files_without_hours=files
+    )
 
 
 def _write_snapshot(
@@ -78,6 +84,7 @@ def curate(
         seen,
         F.count("*").alias("files"),
         F.count_if(F.col("documents").isNull()).alias("corrupt_files"),
+        F.count_if(entry_count() == 0).alias("files_without_hours"),
         F.sum(entry_count()).alias("real_rows"),
     )
     run_ts = _write_snapshot(flatten(watched, "path"), airports, snapshots, target)

@@ -27,6 +27,13 @@ log = logging.getLogger(__name__)
 
 Report = TypeVar("Report", IngestReport, CurationReport, PublishReport)
 
+STAGES = ("ingest", "curate", "publish")
+
+
+def stage_record(run_dir: str, stage: str) -> str:
+    """The JSON file in which a stage leaves its report when it ends."""
+    return storage.join(run_dir, f"{stage}.json")
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -68,15 +75,18 @@ class Run:
             CurationReport,
             lambda: curate(self._raw_files(), airports, self.snapshots, self.target),
         )
-        if curated.run_ts is None:
-            return RunReport(ingested, curated, NOTHING_PUBLISHED)
-        published = self._once(
-            "publish",
-            PublishReport,
-            lambda: publish(self.snapshots, self.table, curated.run_ts, self.release_limits),
-        )
+        published = self._once("publish", PublishReport, lambda: self._publish(curated.run_ts))
         return RunReport(ingested, curated, published)
 
+    def landed_paths(self) -> DataFrame:
+        """The ``path`` of each file that this run has landed."""
+        return landed_files(self._call_logs).select("path")
+
+    def _publish(self, run_ts: str | None) -> PublishReport:
+        if run_ts is None:
+            return NOTHING_PUBLISHED
+        return publish(self.snapshots, self.table, run_ts, self.release_limits)
+
     @property
     def _call_logs(self) -> Versions:
         return Versions(self.spark, storage.join(self.run_dir, "calls"))
@@ -84,7 +94,7 @@ class Run:
     def _raw_files(self) -> DataFrame:
         if self.earlier_files is None:
             return self.zone.read()
-        landed = landed_files(self._call_logs).select("path")
+        landed = self.landed_paths()
         if "content" not in self.earlier_files.columns:
             paths = self.earlier_files.select("path").union(landed).distinct()
             return self.zone.open(materialize(paths, "inventory"))
@@ -92,7 +102,7 @@ class Run:
         return untouched.select("path", "content").unionByName(self.zone.open(landed))
 
     def _once(self, stage: str, report_type: type[Report], work: Callable[[], Report]) -> Report:
-        record = storage.join(self.run_dir, f"{stage}.json")
+        record = stage_record(self.run_dir, stage)
         if storage.exists(self.spark, record):
             log.info("the stage %s has finished before and is skipped", stage)
             return report_type(**json.loads(storage.read_text(self.spark, record)))
