@@ -22,6 +22,9 @@ from gustline.plans.publish import publish
 from gustline.plans.quarantine import quarantine_files, quarantine_hours
 from gustline.plans.repair import repair_hours
 from gustline.plans.rescore import rescore
+from gustline.plans.retention import save_expiring_rows
+from gustline.plans.run_log import RunLog
+from gustline.plans.star_export import export_model
 from gustline.reports.feed import due_airports
 from gustline.sources.counting import write_parquet
 from gustline.sources.tables import read_parquet
@@ -116,6 +119,13 @@ def _refresh(request: Request) -> dict:
     return {"folder": refresh_extracts(request.serving_table().read(), extracts)}
 
 
+@_command("export", "--out", *SERVING_OPTIONS)
+def _export(request: Request) -> dict:
+    """Replace the export of the serving table as facts, sites, conditions and a calendar."""
+    exports = Versions(request.spark, request.options.out)
+    return asdict(export_model(request.serving_table().read(), exports))
+
+
 @_command("merge", "--hours", "--airports", *SERVING_OPTIONS)
 def _merge(request: Request) -> dict:
     """Merge the newest forecast of each airport hour into the serving table."""
@@ -171,6 +181,13 @@ def _rescore(request: Request) -> dict:
     return asdict(rescore(request.snapshots(), request.airports(), request.options.run_ts))
 
 
+@_command("save-expiring", "--snapshots", "--history", "--keep")
+def _save_expiring(request: Request) -> dict:
+    """Save the real rows that only old snapshots hold, and name the snapshots that may then go."""
+    history = Versions(request.spark, request.options.history)
+    return asdict(save_expiring_rows(request.snapshots(), history, request.options.keep))
+
+
 @_command("migrate", "--legacy", "--snapshots")
 def _migrate(request: Request) -> dict:
     """Convert snapshots with nanosecond times and floating-point integers into a new store."""
@@ -199,6 +216,12 @@ def _dashboard(request: Request) -> dict:
     return _store(DASHBOARDS[options.dashboard](request.serving_table().read()), options.out)
 
 
+@_command("run-log", "--runs", "--out")
+def _run_log(request: Request) -> dict:
+    """Store the counts and the preview of every stage of every run as Parquet."""
+    return _store(RunLog(request.spark, request.options.runs).read(), request.options.out)
+
+
 @_command("query", "query", "--data", "--out")
 def _query(request: Request) -> dict:
     """Store the result of a report, a model or a single stage as Parquet."""

@@ -88,6 +88,7 @@ DASHBOARDS = {
     "wind_delay_density": dashboards.wind_density,
     "dashboard_cube": dashboards.filter_cube,
     "worst_airports_per_day": dashboards.worst_airports,
+    "main_figures": dashboards.main_figures,
 }
 
 STREAMS = {

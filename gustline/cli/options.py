@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gustline.cli.names import DASHBOARDS, QUERIES, STREAMS
 from gustline.plans.archive import current_files, read_archive
 from gustline.plans.curate import DEFAULT_TARGET_ROWS
+from gustline.plans.retention import DEFAULT_KEPT_RUNS
 from gustline.reports.snapshots import RELEASE_LIMITS
 from gustline.sources.database import DatabaseTable
 from gustline.sources.landing import RAW_PREFIX, LandingZone
@@ -42,6 +43,7 @@ _OPTIONS = {
     "--due-after": {"metavar": "PATH", "help": "earlier responses; call only the airports now due"},
     "--earlier-archive": {"metavar": "PATH", "help": "archive of --raw, to spare listing it"},
     "--from-archive": {"action": "store_true", "help": "--raw names an archive of raw files"},
+    "--history": _place("folder for the real rows that no kept snapshot holds"),
     "--hours": _place("Parquet table of forecast hours"),
     "--interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
     "--inventory": {"metavar": "PATH", "help": "Parquet table of paths, to spare listing --raw"},
@@ -52,6 +54,7 @@ _OPTIONS = {
         "metavar": "KEY=VALUE",
         "help": "user, password and the like; may be repeated",
     },
+    "--keep": {"type": int, "default": DEFAULT_KEPT_RUNS, "help": "runs to keep (%(default)s)"},
     "--legacy": _place("folder of snapshots that were written through pandas"),
     "--out": _place("folder for the result"),
     "--quarantine": _place("new folder for what is faulty"),
@@ -59,6 +62,7 @@ _OPTIONS = {
     "--responses": _place("Parquet table of responses of the weather service"),
     "--run-dir": _place("folder for the progress of this run; give it again to resume"),
     "--run-ts": {"metavar": "YYYYMMDD_HHMMSS", "help": "a snapshot (default: the newest)"},
+    "--runs": _place("folder that holds the --run-dir of each run as run_no=NUMBER"),
     "--serving": _place("folder of the serving table, or the JDBC URL of its database"),
     "--snapshots": _place("folder of curated snapshots"),
     "--source": _place("folder to watch: a landing zone, or Parquet files of hours or responses"),

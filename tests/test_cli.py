@@ -71,12 +71,13 @@ def test_the_stages_lead_from_responses_to_dashboards(spark, command, data, serv
     extracts = spark.read.parquet(command("refresh", *serving, out=tmp_path / "panels")["folder"])
     by_airport = extracts.where("panel = 'airport'").groupBy("label").sum("row_count")
     assert by_airport.collect() == [("DUB", 19)]
+    assert command("export", *serving, out=tmp_path / "model")["facts"] == 19
 
 
 def test_one_command_runs_all_stages(command, data, raw, tmp_path):
     report = command(
         "run",
-        run_dir=tmp_path / "run",
+        run_dir=tmp_path / "runs" / "run_no=7",
         responses=data / "api_responses.parquet",
         raw=raw,
         snapshots=tmp_path / "curated",
@@ -86,6 +87,20 @@ def test_one_command_runs_all_stages(command, data, raw, tmp_path):
     assert report["published"]["rows_inserted"] == 9
     assert command("rescore", snapshots=tmp_path / "curated")["changed_rows"] == 0
 
+    command("run-log", runs=tmp_path / "runs", out=tmp_path / "log")
+    log = pq.read_table(tmp_path / "log").to_pylist()
+    written = {(entry["run_no"], entry["stage"]): entry["written_count"] for entry in log}
+    assert written == {(7, "ingest"): 2, (7, "curate"): 9, (7, "publish"): 9}
+
+
+def test_rows_of_old_snapshots_are_saved_and_the_store_is_left_alone(spark, command, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "curated"))
+    rows = [served_hour(run_ts="1", clouds=1), served_hour(run_ts="2")]
+    store.import_runs(frame(spark, "curated_runs", rows))
+    report = command("save-expiring", snapshots=store.root, history=tmp_path / "history", keep=1)
+    assert report == {"kept": ["2"], "expired": ["1"], "history_rows": 1}
+    assert store.runs() == ["1", "2"]
+
 
 def test_an_archive_can_stand_in_for_the_raw_files(command, raw, tmp_path):
     archive = tmp_path / "archive"
