@@ -7,7 +7,6 @@ longest token that suits the one before, and steps back where none does.
 
 import json
 import math
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
@@ -19,22 +18,11 @@ import pyarrow as pa
 import regex
 
 from gustline.llm.arrays import lists_of, offsets_of, run_bounds
+from gustline.llm.bpe_words import word_starts
 
-# How a byte-level tokenizer cuts text into words, by letters L, numbers N and white space S.
-WORD_PATTERN = "'(?:s|t|re|ve|m|ll|d)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-# Letters and digits that came after Unicode 16. To the ``tokenizers`` library they are symbols.
-_NEWER_CODE_POINTS = """
-0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
-107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
-12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
-18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
-1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
-2B81E 2CEA2-2CEAD 323B0-33479
-"""
 # Bytes that a tokenizer file writes as themselves. The others are numbered on from U+0100.
 _PRINTABLE_BYTES = (range(0x21, 0x7F), range(0xA1, 0xAD), range(0xAE, 0x100))
 
-_BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
 _REMEMBERED = 500_000
 _MOST_REMEMBERED_TOKENS = 16
 _WORDS_AT_ONCE = 2000
@@ -82,17 +70,6 @@ def parse_vocabulary(text: str) -> Vocabulary:
     return Vocabulary(tokens, [(spelt(left), spelt(right)) for left, right in pairs], special)
 
 
-def _word_pattern(code_points: int) -> re.Pattern[str]:
-    """``WORD_PATTERN`` for so many code points, with its classes spelt out as ranges."""
-    newer = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS)
-    characters = re.sub(f"[{newer}]", "?", "".join(map(chr, range(code_points))))
-
-    def ranges(members: str) -> str:
-        return "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{members}+", characters))
-
-    return re.compile(WORD_PATTERN.format(L=ranges(r"\p{L}"), N=ranges(r"\p{N}"), S=ranges(r"\s")))
-
-
 class Encoder:
     """Turns texts into token ids, in time linear in their length."""
 
@@ -100,11 +77,12 @@ class Encoder:
         ids = vocabulary.tokens
         if not vocabulary.merges or any(bytes([byte]) not in ids for byte in range(256)):
             raise ValueError("the vocabulary needs merges, and a token for every byte")
-        self._special = {text: array("i", [i]).tobytes() for text, i in vocabulary.special.items()}
-        names = sorted(self._special, key=len, reverse=True)
+        self._special = {
+            text.encode(): array("i", [token]).tobytes()
+            for text, token in vocabulary.special.items()
+        }
+        names = sorted(vocabulary.special, key=len, reverse=True)
         self._special_pattern = regex.compile(f"({'|'.join(map(regex.escape, names)) or '(?!)'})")
-        # Classes within the basic plane are bitmaps, which match much faster than lists of ranges.
-        self._basic_words, self._any_words = _word_pattern(0x10000), _word_pattern(0x40000)
         self._merge_rank = {(ids[a], ids[b]): r for r, (a, b) in enumerate(vocabulary.merges)}
         self._compatible: dict[int, bool] = {}
         self._known, self._misses = dict(self._special), 0
@@ -191,7 +169,7 @@ class Encoder:
             place += 1
             yield tokens
 
-    def _packed_tokens(self, words: list[str]) -> list[bytes]:
+    def _packed_tokens(self, words: list[bytes]) -> list[bytes]:
         """Common words come early, so a full memory is kept until it has failed very often."""
         if self._misses > 8 * _REMEMBERED:
             self._known, self._misses = dict(self._special), 0
@@ -200,28 +178,35 @@ class Encoder:
         self._misses += len(missing)
         for start in range(0, len(missing), _WORDS_AT_ONCE):
             numbers = missing[start : start + _WORDS_AT_ONCE]
-            encoded = self.encode_words([words[number].encode() for number in numbers])
+            encoded = self.encode_words([words[number] for number in numbers])
             for number, tokens in zip(numbers, encoded, strict=True):
                 packed[number] = tokens.tobytes()
                 if len(self._known) < _REMEMBERED and len(tokens) <= _MOST_REMEMBERED_TOKENS:
                     self._known[words[number]] = packed[number]
         return packed
 
-    def _words(self, text: str) -> pa.Array:
-        pattern = self._any_words if _BEYOND_BASIC.search(text) else self._basic_words
-        words = []
-        for number, part in enumerate(self._special_pattern.split(text)):
-            words += [part] if number % 2 else pattern.findall(part)
-        return pa.array(words, pa.string())
+    def _words(self, texts: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, a special token being one, and each text's offset among them."""
+        by_text = [self._special_pattern.split(text) for text in texts]
+        parts = [part.encode() for part in chain.from_iterable(by_text)]
+        data, bounds = b"".join(parts), offsets_of([*map(len, parts)])
+        is_start = word_starts(data, bounds)
+        for part, start in zip(parts, bounds[:-1].tolist(), strict=True):
+            if part in self._special:
+                is_start[start + 1 : start + len(part)] = False
+        starts = np.flatnonzero(is_start)
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+        return words, np.searchsorted(starts, bounds[offsets_of([*map(len, by_text)])])
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """The ids of each text, in which the strings of special tokens stand for these tokens."""
-        by_text = [self._words(text) for text in texts]
-        words = pa.concat_arrays(by_text).dictionary_encode()
+        words, first_words = self._words(texts)
+        words = words.dictionary_encode()
         packed = self._packed_tokens(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, packed), np.int32) // 4
         by_word = lists_of(np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes))
-        starts = offsets_of(sizes[words.indices.to_numpy()])[offsets_of([*map(len, by_text)])]
+        starts = offsets_of(sizes[words.indices.to_numpy()])[first_words]
         return lists_of(by_word.take(words.indices).flatten(), starts)
 
 

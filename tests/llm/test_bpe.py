@@ -24,6 +24,7 @@ VOCABULARY = parse_vocabulary(SPEC)
 ENCODER, DECODER = Encoder(VOCABULARY), Decoder(VOCABULARY)
 
 TRICKY = [" ", "  ", "\n", "\t", "'s", "'LL", "'", "a", "the", "0", "é", "\x1c", "\x85", "\u00a0"]
+FRAGMENTS = [*TRICKY, *"stmdrvel!", "'re", "'ve", "'l", "\u3000", "😀"]
 
 
 def library_ids(text: str | None) -> list[int]:
@@ -45,6 +46,12 @@ def test_any_text_gets_the_ids_of_the_library(parts):
     assert ENCODER.encode([text]).to_pylist() == [library_ids(text)]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *VOCABULARY.special])).map("".join)))
+def test_no_word_reaches_from_one_text_into_the_next(texts):
+    assert ENCODER.encode(texts).to_pylist() == [library_ids(text) for text in texts]
+
+
 def test_every_code_point_is_a_letter_digit_space_or_symbol_as_in_the_library():
     points = [*range(0xD800), *range(0xE000, 0x34000)]
     for start in range(0, len(points), 1000):
