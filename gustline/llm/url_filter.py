@@ -2,8 +2,8 @@
 
 Host names run words together. A unigram model splits them by the Viterbi algorithm, so that
 ``bestcasinodeals`` shows the word ``casino``, and a multinomial naive Bayes classifier weighs the
-words. Both models are counted over all pages, and keep a bounded number of entries so that every
-URL can be judged in the task that reads it.
+words. The unigram model is a table of every word on every page, and each different run of letters
+in the URLs is joined to the words that occur in it.
 """
 
 import math
@@ -18,7 +18,10 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.corpus import once, read_corpus, unpacked
+from gustline.llm.corpus import read_corpus, unpacked
+from gustline.operators.joins import lookup_join, shuffle_join
+from gustline.sources.tables import small_table
+from gustline.sources.workspace import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -41,12 +44,12 @@ DEFAULT_RULES = (
 # Words that mark a host as unwanted where no labelled URLs are at hand.
 SEED_WORDS = ("adult", "ads", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
-VOCABULARY_WORDS = 100_000
 CLASSIFIER_WORDS = 100_000
 LONGEST_WORD = 24
 
 _SEED_SHARE = 1e-4
 _PARTS = r"://([^/?#]*)([^?#]*)"
+_WINDOWS = f"(?=(.{{1,{LONGEST_WORD}}}))"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)[^>]*>?|<[^<>]*>|&\w+;"
 
 
@@ -72,21 +75,23 @@ class Segmenter:
             stop = starts[stop]
         return words[::-1]
 
-    def split_all(self, texts: list[str]) -> list[list[str]]:
-        """The words of hosts or paths. Each different run of letters is split once."""
-        runs = [regex.findall(r"\p{L}+", unquote(text).lower()) for text in texts]
-        words = {run: self.split(run) for run in set().union(*runs)}
-        return [[word for run in own for word in words[run]] for own in runs]
-
     def _score(self, word: str) -> float:
         return self.words.get(word, self.unknown_word + self.unknown_letter * len(word))
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A unigram model of any size: each ``word`` with its log probability as ``score``."""
+
+    words: DataFrame
+    unknown_word: float
+
+
 @dataclass(frozen=True)
 class UrlClassifier:
     """Naive Bayes as log odds for blocking: a prior, and a weight for each known word."""
 
-    segmenter: Segmenter
+    vocabulary: Vocabulary
     prior: float
     weights: dict[str, float]
 
@@ -97,20 +102,61 @@ def _host_and_path() -> tuple[Column, Column]:
     return F.translate(host, ascii_uppercase, ascii_lowercase), path
 
 
-def url_words(segmenter: Segmenter, text: Column) -> Column:
-    """The words in a host or path."""
+def _split_runs(runs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``words`` of each ``run`` of letters. ``runs`` are stored with a unique ``run_id``."""
+    unknown_word = vocabulary.unknown_word
 
     @F.arrow_udf("array<string>")
-    def segmented(texts: pa.Array) -> pa.Array:
-        return pa.array(segmenter.split_all(texts.to_pylist()), pa.list_(pa.string()))
+    def segmented(letters: pa.Array, known: pa.Array) -> pa.Array:
+        words = [
+            Segmenter(dict(scores.as_py() or ()), unknown_word).split(run)
+            for run, scores in zip(letters.to_pylist(), known, strict=True)
+        ]
+        return pa.array(words, pa.list_(pa.string()))
+
+    windows = F.regexp_extract_all("run", F.lit(_WINDOWS), 1)
+    substrings = (
+        runs.select("run_id", F.explode(windows).alias("window"))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("window"))))
+        .select("run_id", F.left("window", "size").alias("word"))
+    )
+    known = (
+        lookup_join(substrings, vocabulary.words, ["word"])
+        .groupBy("run_id")
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "score"))).alias("known"))
+    )
+    scored = shuffle_join(runs, known, ["run_id"], "left")
+    return scored.select("run", segmented("run", "known").alias("words"))
 
-    return segmented(text)
 
+def _url_words(
+    rows: DataFrame, text: Column, vocabulary: Vocabulary, scratch: Scratch
+) -> DataFrame:
+    """Each different ``text``, a host or path, with a unique ``text_id`` and its ``words``."""
 
-def learn_segmenter(
-    pages: DataFrame, seeds: Sequence[str] = SEED_WORDS, size: int = VOCABULARY_WORDS
-) -> Segmenter:
-    """A unigram model of the ``size`` most common words in the ``html`` of all pages.
+    @F.arrow_udf("array<string>")
+    def letter_runs(texts: pa.Array) -> pa.Array:
+        runs = [regex.findall(r"\p{L}+", unquote(text).lower()) for text in texts.to_pylist()]
+        return pa.array(runs, pa.list_(pa.string()))
+
+    number = F.monotonically_increasing_id()
+    texts = rows.select(text.alias("text")).distinct().withColumn("runs", letter_runs("text"))
+    texts = scratch.write(texts.withColumn("text_id", number), "url-texts")
+    placed = texts.select("text_id", F.posexplode("runs").alias("place", "run"))
+    runs = scratch.write(placed.select("run").distinct().withColumn("run_id", number), "url-runs")
+    splits = scratch.write(_split_runs(runs, vocabulary), "url-splits")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "words")))
+    words = (
+        lookup_join(placed, splits, ["run"], bounded_by=splits.select(F.explode("words")))
+        .groupBy("text_id")
+        .agg(F.flatten(in_order["words"]).alias("words"))
+    )
+    worded = shuffle_join(texts.drop("runs"), words, ["text_id"], "left")
+    return scratch.write(worded.withColumn("words", F.coalesce("words", F.array())), "url-words")
+
+
+def learn_vocabulary(pages: DataFrame, seeds: Sequence[str] = SEED_WORDS) -> Vocabulary:
+    """A unigram model of the words in the ``html`` of all pages, however rare.
 
     A page's own host name is left out of its text, or a site would teach its name as one word. The
     parts of a hyphenated name are words, though, and ``seeds`` are known even if no page has them.
@@ -120,25 +166,35 @@ def learn_segmenter(
     hyphenated = F.filter(F.split(host, r"\."), lambda label: label.contains("-"))
     letters = F.regexp_extract_all(F.concat_ws(" ", text, hyphenated), F.lit(r"\p{L}+"), 0)
     words = pages.select(F.explode(letters).alias("word")).where(F.length("word") <= LONGEST_WORD)
-    common = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    counts = dict(zip(*common.toArrow().to_pydict().values(), strict=True))
-    total = sum(counts.values()) + 1 / _SEED_SHARE
-    shares = {word: count / total for word, count in counts.items()}
-    shares |= {word: max(shares.get(word, 0), _SEED_SHARE) for word in seeds}
-    return Segmenter({word: math.log(share) for word, share in shares.items()}, -math.log(total))
+    counts = materialize(words.groupBy("word").count(), "word-counts")
+    total = (counts.agg(F.sum("count")).first()[0] or 0) + 1 / _SEED_SHARE
+    shares = counts.select("word", (F.col("count") / total).alias("share"))
+    floors = [(word, _SEED_SHARE) for word in seeds]
+    is_seed = F.col("word").isin(list(seeds))
+    seeded = (
+        shares.where(is_seed)
+        .union(small_table(pages.sparkSession, floors, "word string, share double"))
+        .groupBy("word")
+        .agg(F.max("share"))
+    )
+    scores = shares.where(~is_seed).union(seeded).select("word", F.log("share").alias("score"))
+    return Vocabulary(scores, -math.log(total))
 
 
 def label_by_seeds(
-    pages: DataFrame, segmenter: Segmenter, seeds: Sequence[str] = SEED_WORDS
+    pages: DataFrame, vocabulary: Vocabulary, seeds: Sequence[str] = SEED_WORDS
 ) -> DataFrame:
     """Each ``url``, labelled ``blocked`` if one of the words of its host is a seed."""
-    words = url_words(segmenter, _host_and_path()[0])
-    seeded = F.arrays_overlap(words, F.lit(list(seeds)).cast("array<string>"))
-    return pages.select("url", once(seeded).alias("blocked"))
+    host, _ = _host_and_path()
+    seeded = F.arrays_overlap("words", F.lit(list(seeds)).cast("array<string>"))
+    with Scratch(pages.sparkSession) as scratch:
+        hosts = _url_words(pages, host, vocabulary, scratch)
+        labels = materialize(hosts.select("text", seeded.alias("blocked")), "host-labels")
+    return lookup_join(pages.select("url", host.alias("text")), labels, ["text"]).drop("text")
 
 
 def train_classifier(
-    labelled: DataFrame, segmenter: Segmenter, size: int = CLASSIFIER_WORDS
+    labelled: DataFrame, vocabulary: Vocabulary, size: int = CLASSIFIER_WORDS
 ) -> UrlClassifier:
     """Fit naive Bayes with add-one smoothing to all rows with a ``url`` and a label ``blocked``.
 
@@ -148,24 +204,31 @@ def train_classifier(
     host, path = _host_and_path()
     usable = labelled.where(F.isnotnull("blocked") & (host != ""))
     # The empty word occurs once in every URL, and so counts the URLs.
-    words = F.concat(F.array(F.lit("")), url_words(segmenter, F.concat(host, path)))
-    counts = (
-        usable.select("blocked", F.explode(words).alias("word"))
-        .groupBy("word")
-        .agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good"))
-        .orderBy(F.col("word") != "", -(F.col("bad") + F.col("good")), "word")
-    )
-    features = {word: (bad, good) for word, bad, good in counts.limit(size + 1).collect()}
+    words = F.concat(F.array(F.lit("")), "words")
+    with Scratch(labelled.sparkSession) as scratch:
+        urls = scratch.write(usable.select("blocked", F.concat(host, path).alias("text")), "urls")
+        texts = _url_words(urls, F.col("text"), vocabulary, scratch)
+        labels = urls.groupBy("text").agg(
+            F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
+        )
+        counts = (
+            shuffle_join(labels, texts, ["text"])
+            .select("bad", "good", F.explode(words).alias("word"))
+            .groupBy("word")
+            .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+            .orderBy(F.col("word") != "", -(F.col("bad") + F.col("good")), "word")
+        )
+        features = {word: (bad, good) for word, bad, good in counts.limit(size + 1).collect()}
     bad_urls, good_urls = features.pop("", (0, 0))
     if not (bad_urls and good_urls):
-        return UrlClassifier(segmenter, 0.0, {})
+        return UrlClassifier(vocabulary, 0.0, {})
     bad_words = sum(bad + 1 for bad, _ in features.values())
     good_words = sum(good + 1 for _, good in features.values())
     weights = {
         word: math.log((bad + 1) / bad_words) - math.log((good + 1) / good_words)
         for word, (bad, good) in features.items()
     }
-    return UrlClassifier(segmenter, math.log(bad_urls / good_urls), weights)
+    return UrlClassifier(vocabulary, math.log(bad_urls / good_urls), weights)
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
@@ -191,34 +254,36 @@ def judge_urls(
     decides. Long URLs are read whole. Repeated rows stay repeated, no rows give no rows, and input
     columns with the result's names are replaced.
     """
+    prior, weights = classifier.prior, classifier.weights
 
-    @F.arrow_udf("words array<string>, odds double")
-    def classify(texts: pa.Array) -> pa.Array:
-        words = classifier.segmenter.split_all(texts.to_pylist())
-        odds = [classifier.prior + sum(classifier.weights.get(w, 0) for w in own) for own in words]
-        fields = [pa.array(words, pa.list_(pa.string())), pa.array(odds, pa.float64())]
-        return pa.StructArray.from_arrays(fields, ["words", "odds"])
+    @F.arrow_udf("double")
+    def log_odds(words: pa.Array) -> pa.Array:
+        odds = [prior + sum(weights.get(w, 0) for w in own) for own in words.to_pylist()]
+        return pa.array(odds, pa.float64())
 
     host, path = _host_and_path()
     parsed = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
-    judged = parsed.withColumns(
-        {"rule": _longest_rule(rules), "guess": classify(F.concat("host", "path"))}
-    )
-    guessed = F.when(F.col("guess.odds") > 0, BLOCK).otherwise(ALLOW)
+    text = F.concat("host", "path")
+    with Scratch(pages.sparkSession) as scratch:
+        texts = _url_words(parsed, text, classifier.vocabulary, scratch)
+        guesses = materialize(texts.withColumn("odds", log_odds("words")), "url-odds")
+    ruled = parsed.withColumns({"rule": _longest_rule(rules), "text": text})
+    all_words = guesses.select(F.explode_outer("words"))
+    guessed = F.when(F.col("odds") > 0, BLOCK).otherwise(ALLOW)
     return unpacked(
-        judged,
+        lookup_join(ruled, guesses, ["text"], "left", bounded_by=all_words),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("rule.name"),
         verdict=F.coalesce("rule.verdict", guessed),
-        url_words=F.col("guess.words"),
-        block_odds=F.col("guess.odds"),
+        url_words=F.col("words"),
+        block_odds=F.col("odds"),
     )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by rule or else by the words in it."""
     pages = read_corpus(spark, data_dir, "pages")
-    segmenter = learn_segmenter(pages)
-    classifier = train_classifier(label_by_seeds(pages, segmenter), segmenter)
+    vocabulary = learn_vocabulary(pages)
+    classifier = train_classifier(label_by_seeds(pages, vocabulary), vocabulary)
     return judge_urls(pages.select("page_id", "url"), classifier, DEFAULT_RULES).drop("url")

@@ -1,7 +1,8 @@
 """URL rules, host segmentation and the classifier. All hosts here are made up for the tests."""
 
 import math
-from itertools import combinations, pairwise
+from dataclasses import replace
+from itertools import combinations, islice, pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -9,20 +10,22 @@ from hypothesis import strategies as st
 
 from gustline.llm.url_filter import (
     DEFAULT_RULES,
+    LONGEST_WORD,
     Rule,
     Segmenter,
     UrlClassifier,
+    Vocabulary,
     judge_urls,
     label_by_seeds,
-    learn_segmenter,
+    learn_vocabulary,
     train_classifier,
     url_verdicts,
 )
+from gustline.operators import joins
 from tests.llm.support import assert_clashes_survive, stored, with_clashes
 from tests.support import records
 
 PAGES = "url string, html string"
-INDIFFERENT = UrlClassifier(Segmenter({}, -9.0), 0.0, {})
 
 RULE_CASES = [
     ("https://A.Example.ORG/es/1?x#y", "a.example.org", "/es/1", "example.org/es/", "block"),
@@ -41,6 +44,16 @@ RULE_CASES = [
 ]
 
 
+@pytest.fixture
+def indifferent(spark) -> UrlClassifier:
+    vocabulary = Vocabulary(spark.createDataFrame([], "word string, score double"), -9.0)
+    return UrlClassifier(vocabulary, 0.0, {})
+
+
+def many_words(count: int) -> list[str]:
+    return ["".join(letters) for letters in islice(product("bcfghjklmnq", repeat=5), count)]
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abc", min_size=1, max_size=8))
 def test_viterbi_finds_the_best_of_all_splits(letters):
@@ -54,24 +67,24 @@ def test_viterbi_finds_the_best_of_all_splits(letters):
     assert sum(map(model._score, found)) == pytest.approx(best)
 
 
-def test_rules_on_odd_and_repeated_urls_with_clashing_columns(spark):
+def test_rules_on_odd_and_repeated_urls_with_clashing_columns(spark, indifferent):
     urls = spark.createDataFrame([(case[0], None) for case in RULE_CASES * 2], PAGES)
-    found = records(judge_urls(with_clashes(urls, "host", "rule"), INDIFFERENT, DEFAULT_RULES))
+    found = records(judge_urls(with_clashes(urls, "host", "rule"), indifferent, DEFAULT_RULES))
     cases = [tuple(row[n] for n in ("url", "host", "path", "rule", "verdict")) for row in found]
     assert cases == RULE_CASES * 2
     assert_clashes_survive(found)
 
 
-def test_of_equally_long_rules_the_blocking_one_wins(spark):
+def test_of_equally_long_rules_the_blocking_one_wins(spark, indifferent):
     urls = spark.createDataFrame([("http://a.test/bc", None)], PAGES)
     rules = [Rule("allow", "a.test", "/"), Rule("block", "test", "/bc")]
-    assert judge_urls(urls, INDIFFERENT, rules).first().verdict == "block"
+    assert judge_urls(urls, indifferent, rules).first().verdict == "block"
 
 
-def test_naive_bayes_by_hand(spark):
+def test_naive_bayes_by_hand(spark, indifferent):
     rows = [("x://a/a", True), ("x://b/a", False), ("x://b", False), (None, True), ("x://a", None)]
     labelled = spark.createDataFrame(rows, "url string, blocked boolean")
-    model = train_classifier(labelled, INDIFFERENT.segmenter)
+    model = train_classifier(labelled, indifferent.vocabulary)
     assert math.exp(model.prior) == pytest.approx(1 / 2)
     odds = {word: math.exp(weight) for word, weight in model.weights.items()}
     assert odds == pytest.approx({"a": (3 / 4) / (2 / 5), "b": (1 / 4) / (3 / 5)})
@@ -81,10 +94,10 @@ def test_words_learned_beside_the_seeds_block_hosts_that_were_never_seen(spark):
     html = "<p>lucky jackpot garden river news</p><script>var hidden;</script>&copy; {}"
     hosts = ["luckycasino.test", "jackpotpoker.test", "gardennews.test", "rivernews.test"] * 5
     pages = spark.createDataFrame([(f"http://{h}/", html.format(h)) for h in hosts], PAGES)
-    segmenter = learn_segmenter(pages)
-    assert not {"hidden", "copy", "luckycasino"} & segmenter.words.keys()
+    vocabulary = learn_vocabulary(pages)
+    assert not {"hidden", "copy", "luckycasino"} & dict(vocabulary.words.collect()).keys()
 
-    classifier = train_classifier(label_by_seeds(pages, segmenter), segmenter)
+    classifier = train_classifier(label_by_seeds(pages, vocabulary), vocabulary)
     new = [("http://luckyjackpot24.test/", None), ("http://rivergarden.test/n%65ws", None)]
     found = judge_urls(spark.createDataFrame(new, PAGES), classifier).collect()
     assert [(row.url_words, row.verdict) for row in found] == [
@@ -93,6 +106,30 @@ def test_words_learned_beside_the_seeds_block_hosts_that_were_never_seen(spark):
     ]
 
 
+def test_the_rarest_word_of_a_large_vocabulary_keeps_its_host_clean(spark):
+    html = " ".join([*many_words(100_010) * 2, "dryads"])
+    pages = spark.createDataFrame([("http://dryads.test/", html)], PAGES)
+    vocabulary = learn_vocabulary(pages)
+    assert not label_by_seeds(pages, vocabulary).first().blocked
+    assert math.exp(-vocabulary.unknown_word) == pytest.approx(200_021 + 10_000)
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
+def test_joined_scores_split_like_the_whole_model(spark, indifferent, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    words = ["a", "ab", "bä", "𐐨𐐩", "ads", "z" * LONGEST_WORD]
+    runs = ["".join(three) for three in product([*words, "q"], repeat=3)]
+    rows = [(f"http://{run}.test/ab/{run}", " ".join(words)) for run in runs]
+    pages = spark.createDataFrame(rows, PAGES)
+    vocabulary = learn_vocabulary(pages)
+    whole = Segmenter(dict(vocabulary.words.collect()), vocabulary.unknown_word)
+    found = judge_urls(pages, replace(indifferent, vocabulary=vocabulary)).collect()
+    assert sorted((row.host, row.url_words) for row in found) == sorted(
+        (f"{run}.test", [word for part in (run, "test", "ab", run) for word in whole.split(part)])
+        for run in runs
+    )
+
+
 def test_the_query_blocks_unwanted_hosts_and_no_others(spark, sample_dir):
     found = url_verdicts(spark, sample_dir).collect()
     assert len(found) == len(stored(sample_dir, "pages"))
@@ -104,6 +141,6 @@ def test_the_query_blocks_unwanted_hosts_and_no_others(spark, sample_dir):
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_without_rows_or_content(spark, rows):
     pages = spark.createDataFrame(rows, PAGES)
-    segmenter = learn_segmenter(pages)
-    classifier = train_classifier(label_by_seeds(pages, segmenter), segmenter)
+    vocabulary = learn_vocabulary(pages)
+    classifier = train_classifier(label_by_seeds(pages, vocabulary), vocabulary)
     assert [row.verdict for row in judge_urls(pages, classifier).collect()] == ["allow"] * len(rows)
