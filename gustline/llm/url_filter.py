@@ -2,8 +2,8 @@
 
 Host names run words together. A unigram model splits them by the Viterbi algorithm, so that
 ``bestcasinodeals`` shows the word ``casino``, and a multinomial naive Bayes classifier weighs the
-words. The unigram model is a table of every word on every page, and each different run of letters
-in the URLs is joined to the words that occur in it.
+words. Both models are tables of every word that was counted. Each different run of letters is
+joined to the scores of its substrings, and each different URL to the weights of its words.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gustline.llm.corpus import read_corpus, unpacked
 from gustline.operators.joins import lookup_join, shuffle_join
-from gustline.sources.tables import small_table
+from gustline.sources.tables import no_rows, small_table
 from gustline.sources.workspace import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -44,7 +44,6 @@ DEFAULT_RULES = (
 # Words that mark a host as unwanted where no labelled URLs are at hand.
 SEED_WORDS = ("adult", "ads", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
-CLASSIFIER_WORDS = 100_000
 LONGEST_WORD = 24
 
 _SEED_SHARE = 1e-4
@@ -89,11 +88,11 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """Naive Bayes as log odds for blocking: a prior, and a weight for each known word."""
+    """Naive Bayes as log odds for blocking: a prior, and a ``weight`` for each known ``word``."""
 
     vocabulary: Vocabulary
     prior: float
-    weights: dict[str, float]
+    weights: DataFrame
 
 
 def _host_and_path() -> tuple[Column, Column]:
@@ -193,44 +192,45 @@ def label_by_seeds(
     return lookup_join(pages.select("url", host.alias("text")), labels, ["text"]).drop("text")
 
 
-def train_classifier(
-    labelled: DataFrame, vocabulary: Vocabulary, size: int = CLASSIFIER_WORDS
-) -> UrlClassifier:
+def train_classifier(labelled: DataFrame, vocabulary: Vocabulary) -> UrlClassifier:
     """Fit naive Bayes with add-one smoothing to all rows with a ``url`` and a label ``blocked``.
 
-    The ``size`` most common words are its features. It needs examples of both labels to tell them
-    apart; without them it gives every URL even odds.
+    All their words are its features. It needs examples of both labels to tell them apart; without
+    them it gives every URL even odds.
     """
+    spark = labelled.sparkSession
     host, path = _host_and_path()
     usable = labelled.where(F.isnotnull("blocked") & (host != ""))
-    # The empty word occurs once in every URL, and so counts the URLs.
-    words = F.concat(F.array(F.lit("")), "words")
-    with Scratch(labelled.sparkSession) as scratch:
-        urls = scratch.write(usable.select("blocked", F.concat(host, path).alias("text")), "urls")
-        texts = _url_words(urls, F.col("text"), vocabulary, scratch)
-        labels = urls.groupBy("text").agg(
-            F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
-        )
-        counts = (
-            shuffle_join(labels, texts, ["text"])
-            .select("bad", "good", F.explode(words).alias("word"))
-            .groupBy("word")
-            .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-            .orderBy(F.col("word") != "", -(F.col("bad") + F.col("good")), "word")
-        )
-        features = {word: (bad, good) for word, bad, good in counts.limit(size + 1).collect()}
-    bad_urls, good_urls = features.pop("", (0, 0))
-    if not (bad_urls and good_urls):
-        return UrlClassifier(vocabulary, 0.0, {})
-    bad_words = sum(bad + 1 for bad, _ in features.values())
-    good_words = sum(good + 1 for _, good in features.values())
-    weights = {
-        word: math.log((bad + 1) / bad_words) - math.log((good + 1) / good_words)
-        for word, (bad, good) in features.items()
-    }
+    labels = usable.groupBy(F.concat(host, path).alias("text")).agg(
+        F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
+    )
+    sums = [F.sum(label).alias(label) for label in ("bad", "good")]
+    with Scratch(spark) as scratch:
+        labels = scratch.write(labels, "url-labels")
+        bad_urls, good_urls = labels.agg(*sums).first()
+        if not (bad_urls and good_urls):
+            return UrlClassifier(vocabulary, 0.0, no_rows(spark, "word string, weight double"))
+        texts = _url_words(labels, F.col("text"), vocabulary, scratch)
+        words = shuffle_join(labels, texts, ["text"]).withColumn("word", F.explode("words"))
+        counts = scratch.write(words.groupBy("word").agg(*sums), "url-word-counts")
+        bad, good = F.col("bad") + 1, F.col("good") + 1
+        bad_words, good_words = counts.agg(F.sum(bad), F.sum(good)).first()
+        weight = F.log(bad / F.lit(bad_words)) - F.log(good / F.lit(good_words))
+        weights = materialize(counts.select("word", weight.alias("weight")), "url-weights")
     return UrlClassifier(vocabulary, math.log(bad_urls / good_urls), weights)
 
 
+def _with_odds(texts: DataFrame, classifier: UrlClassifier) -> DataFrame:
+    """Each ``text`` of ``_url_words`` with its ``words`` and their log ``odds`` for blocking."""
+    words = texts.select("text_id", F.explode("words").alias("word"))
+    # Adding in a fixed order gives the same sum, and so the same verdict, in every run.
+    total = F.aggregate(F.sort_array(F.collect_list("weight")), F.lit(0.0), lambda a, b: a + b)
+    weighed = lookup_join(words, classifier.weights, ["word"])
+    evidence = weighed.groupBy("text_id").agg(total.alias("evidence"))
+    odds = (F.coalesce("evidence", F.lit(0.0)) + classifier.prior).alias("odds")
+    return shuffle_join(texts, evidence, ["text_id"], "left").select("text", "words", odds)
+
+
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     """The ``name`` and ``verdict`` of the longest rule that fits; in a tie, one that blocks."""
     host, path = F.col("host"), F.col("path")
@@ -254,19 +254,12 @@ def judge_urls(
     decides. Long URLs are read whole. Repeated rows stay repeated, no rows give no rows, and input
     columns with the result's names are replaced.
     """
-    prior, weights = classifier.prior, classifier.weights
-
-    @F.arrow_udf("double")
-    def log_odds(words: pa.Array) -> pa.Array:
-        odds = [prior + sum(weights.get(w, 0) for w in own) for own in words.to_pylist()]
-        return pa.array(odds, pa.float64())
-
     host, path = _host_and_path()
     parsed = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     text = F.concat("host", "path")
     with Scratch(pages.sparkSession) as scratch:
         texts = _url_words(parsed, text, classifier.vocabulary, scratch)
-        guesses = materialize(texts.withColumn("odds", log_odds("words")), "url-odds")
+        guesses = materialize(_with_odds(texts, classifier), "url-odds")
     ruled = parsed.withColumns({"rule": _longest_rule(rules), "text": text})
     all_words = guesses.select(F.explode_outer("words"))
     guessed = F.when(F.col("odds") > 0, BLOCK).otherwise(ALLOW)

@@ -47,7 +47,7 @@ RULE_CASES = [
 @pytest.fixture
 def indifferent(spark) -> UrlClassifier:
     vocabulary = Vocabulary(spark.createDataFrame([], "word string, score double"), -9.0)
-    return UrlClassifier(vocabulary, 0.0, {})
+    return UrlClassifier(vocabulary, 0.0, spark.createDataFrame([], "word string, weight double"))
 
 
 def many_words(count: int) -> list[str]:
@@ -86,7 +86,7 @@ def test_naive_bayes_by_hand(spark, indifferent):
     labelled = spark.createDataFrame(rows, "url string, blocked boolean")
     model = train_classifier(labelled, indifferent.vocabulary)
     assert math.exp(model.prior) == pytest.approx(1 / 2)
-    odds = {word: math.exp(weight) for word, weight in model.weights.items()}
+    odds = {word: math.exp(weight) for word, weight in model.weights.collect()}
     assert odds == pytest.approx({"a": (3 / 4) / (2 / 5), "b": (1 / 4) / (3 / 5)})
 
 
@@ -114,6 +114,24 @@ def test_the_rarest_word_of_a_large_vocabulary_keeps_its_host_clean(spark):
     assert math.exp(-vocabulary.unknown_word) == pytest.approx(200_021 + 10_000)
 
 
+def test_the_rarest_of_many_url_words_still_counts_as_evidence(spark):
+    words = [*many_words(100_010), "zebra"]
+    scores = spark.createDataFrame([(word, -1.0) for word in words], "word string, score double")
+    rows = [(f"http://{word}/", word == "zebra") for word in words]
+    labelled = spark.createDataFrame(rows, "url string, blocked boolean")
+    model = train_classifier(labelled, Vocabulary(scores, -9.0))
+    found = judge_urls(labelled.where("blocked"), model).first()
+    assert math.exp(found.block_odds - model.prior) == pytest.approx((2 / 100_012) / (1 / 200_021))
+    assert model.weights.count() == len(words)
+
+
+def test_urls_without_letters_are_judged_by_the_prior(spark, indifferent):
+    rows = [("http://192.0.2.1/", True)] * 2 + [("http://192.0.2.2/", False)]
+    labelled = spark.createDataFrame(rows, "url string, blocked boolean")
+    found = judge_urls(labelled, train_classifier(labelled, indifferent.vocabulary)).collect()
+    assert [row.block_odds for row in found] == pytest.approx([math.log(2)] * 3)
+
+
 @pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
 def test_joined_scores_split_like_the_whole_model(spark, indifferent, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
