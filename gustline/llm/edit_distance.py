@@ -1,5 +1,7 @@
 """Telling whether two strings are within a few edits: a cheap sketch, and the exact distance."""
 
+from bisect import bisect_left
+
 import numpy as np
 
 from gustline.llm.arrays import offsets_of
@@ -50,3 +52,15 @@ def banded_distance(short: str, long: str, limit: int) -> int:
         falls = (level >> 1) & grows
         rises = (shrinks | ~((level >> 1) | grows)) & band
     return distance
+
+
+def _common_head(one: str, other: str) -> int:
+    return bisect_left(range(1, len(one) + 1), True, key=lambda size: one[:size] != other[:size])
+
+
+def trimmed_distance(short: str, long: str, limit: int) -> int:
+    """``banded_distance``, worked out on what lies between the common head and tail."""
+    head = _common_head(short, long)
+    short, long = short[head:][::-1], long[head:][::-1]
+    tail = _common_head(short, long)
+    return banded_distance(short[tail:], long[tail:], min(limit, len(long) - tail))

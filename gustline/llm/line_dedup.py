@@ -8,9 +8,13 @@ Feng, "Pass-Join", 2011). Equal lines are merged first, so a very common line is
 Masses of different lines may share a segment, as those made from one template do. Without that
 segment, and without their common head and tail, they still differ by the same edits, so the same
 partition is applied to what is left. The work for a line thus does not grow with its crowd.
+
+The number of probes grows with the cube of k, so lines that may differ by more than a few edits are
+joined by ``long_lines`` instead, unless the caller sets a maximum.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -32,6 +36,7 @@ from gustline.llm.corpus import (
     valid_text,
 )
 from gustline.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, sketches
+from gustline.llm.long_lines import long_line_links
 from gustline.operators.joins import lookup_join, shuffle_join, skew_join
 from gustline.sources.counting import has_rows
 from gustline.sources.workspace import Scratch, materialize
@@ -39,15 +44,19 @@ from gustline.sources.workspace import Scratch, materialize
 # The most indexed lines that a probe meets in one task.
 BUCKET_LINES = 2048
 
+_FEW_EDITS = 2
 _SLICE_BYTES = 1 << 16
 _POINT_BYTES = 4
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Lines match within one edit for every so many characters of the shorter, up to a maximum."""
+    """Lines match within one edit for every so many characters of the shorter.
+
+    There is no maximum unless ``max_edits`` is set to a whole number.
+    """
 
-    max_edits: int = 2
+    max_edits: float = math.inf
     characters_per_edit: int = 10
 
     def __post_init__(self) -> None:
@@ -167,13 +176,10 @@ def _candidates(lines: DataFrame, tolerance: Tolerance, limit: int, scratch: Scr
         rows = cut.drop("head", "tail")
 
 
-def similar_lines(
-    lines: DataFrame, tolerance: Tolerance = Tolerance(), bucket_lines: int = BUCKET_LINES
+def _segment_links(
+    lines: DataFrame, tolerance: Tolerance, bucket_lines: int, scratch: Scratch
 ) -> DataFrame:
-    """The ids ``a < b`` and the edit ``distance`` of different lines that match.
-
-    ``lines`` are stored ``distinct_lines`` with a unique ``line_id``.
-    """
+    """``similar_lines`` for a tolerance with a maximum."""
     max_edits = tolerance.max_edits
 
     @F.arrow_udf("int")
@@ -182,16 +188,37 @@ def similar_lines(
         found = [banded_distance(*sorted(pair, key=len), max_edits) for pair in pairs]
         return pa.array(found, pa.int32())
 
+    pairs = scratch.write(_candidates(lines, tolerance, bucket_lines, scratch), "candidates")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    texts = lookup_join(lines.select("line_id", "line"), wanted, ["line_id"], "semi")
+    texts = scratch.write(texts, "candidate-lines")
+    for side in "ab":
+        pairs = skew_join(pairs, texts.toDF(side, f"{side}_line"), [side])
+    allowed = tolerance.edits(F.least(F.length("a_line"), F.length("b_line")))
+    measured = pairs.withColumn("distance", once(edit_distance("a_line", "b_line")))
+    return measured.where(F.col("distance") <= allowed).select("a", "b", "distance")
+
+
+def similar_lines(
+    lines: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    bucket_lines: int = BUCKET_LINES,
+    every_pair: bool = True,
+) -> DataFrame:
+    """The ids ``a < b`` and the edit ``distance`` of different lines that match.
+
+    ``lines`` are stored ``distinct_lines`` with a unique ``line_id``. Without ``every_pair``, pairs
+    that are connected through others may be left out, which leaves the classes the same.
+    """
     with Scratch(lines.sparkSession) as scratch:
-        pairs = scratch.write(_candidates(lines, tolerance, bucket_lines, scratch), "candidates")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        texts = lookup_join(lines.select("line_id", "line"), wanted, ["line_id"], "semi")
-        texts = scratch.write(texts, "candidate-lines")
-        for side in "ab":
-            pairs = skew_join(pairs, texts.toDF(side, f"{side}_line"), [side])
-        allowed = tolerance.edits(F.least(F.length("a_line"), F.length("b_line")))
-        measured = pairs.withColumn("distance", once(edit_distance("a_line", "b_line")))
-        links = measured.where(F.col("distance") <= allowed).select("a", "b", "distance")
+        if math.isfinite(tolerance.max_edits):
+            links = _segment_links(lines, tolerance, bucket_lines, scratch)
+        else:
+            rate, few = tolerance.characters_per_edit, replace(tolerance, max_edits=_FEW_EDITS)
+            long_from = (_FEW_EDITS + 1) * rate
+            short = scratch.write(lines.where(F.length("line") < long_from + _FEW_EDITS), "short")
+            long_links = long_line_links(lines, rate, long_from, every_pair, scratch)
+            links = _segment_links(short, few, bucket_lines, scratch).union(long_links).distinct()
         return materialize(links, "similar-lines")
 
 
@@ -201,7 +228,7 @@ def _kept_numbers(docs: DataFrame, tolerance: Tolerance, bucket_lines: int) -> D
         numbered = distinct_lines(docs).withColumn("line_id", F.monotonically_increasing_id())
         lines = scratch.write(numbered, "lines")
         places = lines.select(F.col("line_id").alias("node"), "first")
-        classes = linked_groups(similar_lines(lines, tolerance, bucket_lines))
+        classes = linked_groups(similar_lines(lines, tolerance, bucket_lines, every_pair=False))
         members = lookup_join(places, classes, ["node"])
         leaders = members.groupBy("component").agg(F.min("first").alias("first"))
         unlinked = lookup_join(places, classes, ["node"], "anti")
@@ -239,7 +266,7 @@ def remove_repeated_lines(
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that stood earlier in the corpus, up to two edits."""
+    """Every document without the lines that stood earlier, up to one edit in ten characters."""
     return remove_repeated_lines(read_corpus(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         F.size("removed_lines").cast("long").alias("n_removed"),

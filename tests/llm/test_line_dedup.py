@@ -1,6 +1,7 @@
 """The edit join against the textbook distance of all pairs of lines."""
 
 import random
+from bisect import bisect_right
 from itertools import combinations
 
 import pytest
@@ -8,8 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gustline.llm import line_dedup
-from gustline.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, sketches
+from gustline.llm import line_dedup, long_lines
+from gustline.llm.edit_distance import (
+    SKETCH_BITS_PER_EDIT,
+    banded_distance,
+    sketches,
+    trimmed_distance,
+)
 from gustline.llm.line_dedup import (
     Tolerance,
     deduplicated_lines,
@@ -22,6 +28,7 @@ from tests.llm.support import (
     assert_clashes_survive,
     doc,
     documents,
+    least_reachable,
     numbered,
     odd_rows,
     only,
@@ -55,6 +62,7 @@ def misspelt(line: str, draw: random.Random) -> str:
 def test_the_band_and_the_sketch_agree_with_the_full_table(one, other, limit):
     distance = levenshtein(one, other)
     assert banded_distance(*sorted([one, other], key=len), limit) == min(distance, limit + 1)
+    assert trimmed_distance(*sorted([one, other], key=len), limit) == min(distance, limit + 1)
     first, second = sketches([one, other]).view("uint64").tolist()
     assert (first ^ second).bit_count() <= SKETCH_BITS_PER_EDIT * distance
 
@@ -81,6 +89,30 @@ def test_the_join_finds_exactly_the_pairs_within_the_threshold(spark, tolerance,
     assert_like_all_pairs(spark, texts, tolerance, bucket_lines)
 
 
+@pytest.mark.parametrize("index_characters", [long_lines.INDEX_CHARACTERS, 400])
+def test_long_lines_match_within_one_edit_in_ten_characters(spark, monkeypatch, index_characters):
+    monkeypatch.setattr(long_lines, "INDEX_CHARACTERS", index_characters)
+    # The lines and their misspellings are made up for the test.
+    draw, texts = random.Random(3), []
+    for stem in ["ab" * 25, *(prose(length, 40)[:length] for length in (29, 31, 40, 63, 100))]:
+        for _ in range(20):
+            line = stem
+            for _ in range(draw.randint(1, len(stem) // 18)):
+                line = misspelt(line, draw)
+            texts.append(line)
+        extra = "#" * (len(stem) // 10)
+        texts += [stem, extra + stem, stem + extra, f"#{extra}{stem}"]
+    assert_like_all_pairs(spark, texts, Tolerance(), 2048)
+
+
+def test_a_crowd_of_long_lines_with_one_changed_word_leaves_its_first(spark):
+    # The lines and their changed words are made up for the test.
+    words = prose(4, 60).split()
+    texts = [" ".join([*words[:n], "replacement", *words[n + 1 :]]) for n in range(60)]
+    found = remove_repeated_lines(documents(spark, numbered([*texts, prose(5, 60)]))).collect()
+    assert sorted(row.doc_id for row in found if row.kept_text) == [0, 60]
+
+
 def test_lines_from_one_template_are_partitioned_again_and_lose_no_link(spark, monkeypatch):
     levels, by_segment = [], line_dedup._by_segment
 
@@ -110,6 +142,21 @@ def test_the_first_line_of_a_class_stays_and_blank_lines_do_too(spark):
     ]
 
 
+def first_of_each_class(lines: list[str]) -> set[str]:
+    """Tries all pairs of fitting lengths. An edit spoils at most five runs of five characters."""
+    ordered = sorted(set(lines), key=len)
+    runs = [{line[start : start + 5] for start in range(len(line) - 4)} for line in ordered]
+    links = []
+    for a, line in enumerate(ordered):
+        edits = len(line) // 10
+        for b in range(a + 1, bisect_right(ordered, len(line) + edits, key=len)):
+            if edits and len(runs[a]) - len(runs[a] & runs[b]) <= 5 * edits:
+                if banded_distance(line, ordered[b], edits) <= edits:
+                    links.append((a, b))
+    classes = dict(zip(ordered, least_reachable(len(ordered), links), strict=True))
+    return set({classes[line]: line for line in reversed(lines)}.values())
+
+
 def test_the_query_leaves_no_line_twice_and_changes_nothing_else(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] or "" for row in stored(sample_dir)}
     found = deduplicated_lines(spark, sample_dir).collect()
@@ -118,7 +165,15 @@ def test_the_query_leaves_no_line_twice_and_changes_nothing_else(spark, sample_d
         lines = enumerate(texts[row.doc_id].split("\n"))
         assert row.text == "\n".join(line for n, line in lines if n not in row.removed_lines)
     kept = [line for row in found for line in row.text.split("\n") if line.strip()]
-    different = {line for text in texts.values() for line in text.split("\n")}
+    lines = [line for _, text in sorted(texts.items()) for line in text.split("\n") if line.strip()]
+    assert sorted(kept) == sorted(first_of_each_class(lines))
+
+
+def test_a_maximum_of_two_edits_keeps_nearly_all_different_lines(spark, sample_dir):
+    rows = stored(sample_dir)
+    found = remove_repeated_lines(documents(spark, rows), Tolerance(max_edits=2)).collect()
+    kept = [line for row in found for line in row.kept_text.split("\n") if line.strip()]
+    different = {line for row in rows for line in (row["text"] or "").split("\n")}
     assert len(kept) == len(set(kept)) > 0.98 * len(different)
 
 
