@@ -1,14 +1,24 @@
 """Telling whether two strings are within a few edits: a cheap sketch, and the exact distance."""
 
 from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from operator import add
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from gustline.llm.arrays import offsets_of
 
 # An edit removes at most two pairs of neighbouring characters and adds at most two.
 SKETCH_BITS_PER_EDIT = 4
 
+_SLICE_BITS = 1 << 20
+_END_CHARACTERS_PER_EDIT = 2
+
+# The shorter text, the longer one, and the most edits that matter.
+Comparison = tuple[str, str, int]
+
 
 def sketches(lines: list[str]) -> np.ndarray:
     """64 bits for each line, none of which is empty. Each two neighbouring characters flip one."""
@@ -55,12 +65,100 @@ def banded_distance(short: str, long: str, limit: int) -> int:
 
 
 def _common_head(one: str, other: str) -> int:
+    if one[:1] != other[:1]:
+        return 0
     return bisect_left(range(1, len(one) + 1), True, key=lambda size: one[:size] != other[:size])
 
 
-def trimmed_distance(short: str, long: str, limit: int) -> int:
-    """``banded_distance``, worked out on what lies between the common head and tail."""
+def _trimmed(short: str, long: str, limit: int) -> Comparison:
+    """What lies between the common head and tail, and a limit that is no more than it can use."""
     head = _common_head(short, long)
     short, long = short[head:][::-1], long[head:][::-1]
     tail = _common_head(short, long)
-    return banded_distance(short[tail:], long[tail:], min(limit, len(long) - tail))
+    return short[tail:], long[tail:], min(limit, len(long) - tail)
+
+
+def trimmed_distance(short: str, long: str, limit: int) -> int:
+    """``banded_distance``, worked out on what lies between the common head and tail."""
+    return int(trimmed_distances([(short, long, limit)])[0])
+
+
+def _one_end(short: str, long: str, limit: int, direction: int) -> Comparison:
+    """Both texts less the same number of characters at one end, which cannot add an edit."""
+    size = _END_CHARACTERS_PER_EDIT * limit
+    return short[::direction][:size], long[::direction][: size + len(long) - len(short)], limit
+
+
+def trimmed_distances(comparisons: Iterable[Comparison]) -> np.ndarray:
+    """The ``trimmed_distance`` of many pairs, which costs far less than a call for each.
+
+    Texts that merely share a passage use up their limit near an end, so the ends are tried first.
+    """
+    pairs = [_trimmed(*comparison) for comparison in comparisons]
+    found = np.array([limit + 1 for *_, limit in pairs], np.int64)
+    by_size = defaultdict(list)
+    for number, (short, long, limit) in enumerate(pairs):
+        if len(long) - len(short) <= limit:
+            by_size[len(short).bit_length()].append(number)
+    for numbers in map(np.array, by_size.values()):
+        for direction in (1, -1):
+            ends = _side_by_side([_one_end(*pairs[n], direction) for n in numbers])
+            numbers = numbers[ends < found[numbers]]
+        found[numbers] = np.minimum(found[numbers], _side_by_side([pairs[n] for n in numbers]))
+    return found
+
+
+def _point_rows(texts: Sequence[str], length: int) -> np.ndarray:
+    padded = "".join(text.ljust(length) for text in texts)
+    return np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(len(texts), length)
+
+
+def _equal_bits(shorts: Sequence[str], longs: Sequence[str], lane: int) -> Iterator[int]:
+    """For each column, ``lane`` bits a pair: where the long text has the short one's character."""
+    columns = max(map(len, shorts))
+    characters = _point_rows(shorts, columns)[:, :, None]
+    windows = sliding_window_view(_point_rows(longs, columns + lane), lane, axis=1)[:, :columns]
+    step = _SLICE_BITS // (lane * len(shorts)) + 1
+    for start in range(0, columns, step):
+        some = np.s_[:, start : start + step]
+        bits = np.packbits(np.equal(windows[some], characters[some], order="C"), bitorder="little")
+        lanes = bits.view(f"V{lane // 8}").reshape(len(shorts), -1)
+        for column in np.ascontiguousarray(lanes.T).view(f"V{lane // 8 * len(shorts)}").tolist():
+            yield int.from_bytes(column[0], "little")
+
+
+def _side_by_side(comparisons: list[Comparison]) -> list[int]:
+    """The steps of ``banded_distance`` with each pair's band in its own lane of one long number.
+
+    A band has just the diagonals from which the last cell can be reached within the limit. Both
+    texts of a pair are padded alike, which leaves their distance the same.
+    """
+    if not comparisons:
+        return []
+    shorts, longs, limits = zip(*comparisons, strict=True)
+    columns, diagonals = max(map(len, shorts)), max(limits) + 1
+    # The spare bits of a lane take the carry of a sum, and the count of its level steps.
+    lane = 8 * ((diagonals + columns.bit_length()) // 8 + 1)
+    gaps = [len(long) - len(short) for short, long, _ in comparisons]
+    above = [(limit - gap) // 2 for limit, gap in zip(limits, gaps, strict=True)]
+    finals = list(map(add, above, gaps))
+
+    def in_lanes(values: Iterable[int]) -> int:
+        return int.from_bytes(b"".join(n.to_bytes(lane // 8, "little") for n in values), "little")
+
+    band = in_lanes([(1 << diagonals) - 1] * len(shorts))
+    final_diagonals = in_lanes(1 << final for final in finals)
+    falls = in_lanes((1 << rows) - 1 for rows in above)
+    rises, level_steps = band ^ falls, 0
+    lowered = [" " * rows + long for rows, long in zip(above, longs, strict=True)]
+    for equal in _equal_bits(shorts, lowered, lane):
+        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+        level_steps += level & final_diagonals
+        grows, shrinks, below = falls | band ^ (level | rises), level & rises, level >> 1 & band
+        falls, rises = below & grows, shrinks | band ^ (below | grows)
+    counts = level_steps.to_bytes(lane // 8 * len(shorts), "little")
+    lanes = np.frombuffer(counts, f"V{lane // 8}").tolist()
+    return [
+        gap + columns - (int.from_bytes(count, "little") >> final)
+        for gap, count, final in zip(gaps, lanes, finals, strict=True)
+    ]

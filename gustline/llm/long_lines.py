@@ -1,69 +1,155 @@
 """The edit join for lines whose threshold grows with their length.
 
 An edit touches at most one of a line's disjoint segments. So a line within k edits holds all but k
-of them, and these have moved by at most k / 2 characters against its middle. A task indexes the
-segments of lines of about one length and counts, for each line that could match, how many it holds.
-Counts of neighbouring characters thin out the pairs that remain, and the exact distance decides.
-Neither filter can lose a pair.
+of any choice of them, and these have moved by at most k / 2 characters against its middle. A task
+indexes the rarest segments of lines of about one length and counts, for each line that could match,
+how many it holds. Counts of neighbouring characters thin out the pairs that remain, and the exact
+distance decides. Neither filter can lose a pair.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import chain, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.arrays import offsets_of, row_ranges, run_bounds
-from gustline.llm.buckets import crowded_buckets
-from gustline.llm.edit_distance import SKETCH_BITS_PER_EDIT, trimmed_distance
-from gustline.operators.joins import lookup_join
-from gustline.session import shuffle_partitions
+from gustline.llm.edit_distance import trimmed_distances
+from gustline.llm.length_tiles import tile_passes
+from gustline.sources.tables import no_rows
 from gustline.sources.workspace import Scratch
 
-# More characters of about one line length than this are indexed in pieces, each by its own task.
+# More characters of about one line length than this are indexed in tiles, each by its own task.
 INDEX_CHARACTERS = 48 << 20
 
 _SLICE_CHARACTERS = 1 << 16
 _SLICE_HITS = 1 << 18
-_PROFILE_BITS = 7
-_STEP, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
+_COMPARED_CHARACTERS = 1 << 19
+_PROFILE_BYTES = 1 << 18
+_FREQUENCY_BITS = 18
+_WORD_BYTES = 8
+# A line is indexed under two segments more than it may lose, and another for so many edits.
+_EDITS_PER_SPARE = 32
+_STEP, _SPREAD = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x9E3779B97F4A7C15)
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "distance": pa.int32()})
+_LINK_COLUMNS = "a long, b long, distance int"
+_UNLINKED = -1
+
+
+class _Candidates(NamedTuple):
+    """A probe, an indexed line of its class if one is known, and the lines that it may match."""
+
+    line_id: int
+    text: str
+    linked: int
+    lines: np.ndarray
+
+
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of these sizes that lie end to end, each item's group and its number in that."""
+    groups = np.repeat(np.arange(len(counts)), counts)
+    return groups, np.arange(len(groups)) - offsets_of(counts)[groups]
 
 
 class _Lines:
-    """A few rows with a ``line`` and its ``length``, their characters lying end to end."""
+    """A few rows with a ``line`` and its ``length``, their characters lying end to end.
+
+    The filters see only the last byte of each character, which can make lines no less alike.
+    """
 
     def __init__(self, rows: pa.RecordBatch) -> None:
-        self.texts = rows["line"].to_pylist()
+        self.texts = rows["line"]
         self.ids = rows["line_id"].to_numpy()
         self.lengths = rows["length"].to_numpy()
         self.offsets = offsets_of(self.lengths)
-        self.points = np.frombuffer("".join(self.texts).encode("utf-32-le"), np.uint32)
-
-    def hashes(self, width: int) -> np.ndarray:
-        """A hash of the ``width`` characters that start at each place."""
-        hashes = self.points.copy()
-        for step in range(1, width):
-            hashes *= _STEP
-            hashes[:-step] += self.points[step:]
-        return hashes * _SPREAD
-
-    def from_middle(self) -> np.ndarray:
-        """How many half characters each place lies behind the middle of its line."""
-        middles = np.repeat(self.offsets[:-1] + self.offsets[1:], self.lengths)
-        return np.arange(0, 2 * len(self.points), 2) - middles
-
-    def profiles(self) -> np.ndarray:
-        """For each line, how often neighbouring characters fall into each of a few bins."""
-        size = len(self.texts) << _PROFILE_BITS
-        bins = np.repeat(np.arange(0, size, 1 << _PROFILE_BITS), self.lengths)
-        bins += self.hashes(2) >> (32 - _PROFILE_BITS)
-        bins[self.offsets[1:] - 1] = size
-        counts = np.bincount(bins)[:size].reshape(len(self.texts), -1)
-        return np.minimum(counts, np.iinfo(np.int8).max).astype(np.int8)
+        data = np.frombuffer(pa.concat_arrays([self.texts]).buffers()[2], np.int8)
+        data = np.concatenate([data, np.zeros(2 * _WORD_BYTES, np.int8)])
+        # As signed numbers, the bytes that continue a character are those below -64.
+        self._codes = data[:-1][data[1:] >= -64]
+
+    def hashes(self, width: int, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """In the high bits, a hash of the ``width`` characters, 16 at most, from each place."""
+
+        def word(skip: int, factor: np.uint64) -> np.ndarray:
+            words = np.ndarray(self.offsets[-1], "<u8", self._codes, skip, (1,))
+            return words[places] * (factor << np.uint64(8 * max(0, skip + _WORD_BYTES - width)))
+
+        hashes = word(0, _SPREAD)
+        if width > _WORD_BYTES:
+            hashes += word(_WORD_BYTES, _STEP)
+        return hashes
+
+    def segment_hashes(self, width: int) -> np.ndarray:
+        """The hashes of all whole segments, line by line."""
+        owners, parts = _numbered(self.lengths // width)
+        return self.hashes(width, self.offsets[owners] + width * parts)
+
+    def cell_hashes(self, cell: int) -> np.ndarray:
+        """For each place, a hash of how many times ``cell`` it lies behind its line's middle."""
+        reach = int(self.lengths.max()) // (2 * cell) + 1
+        cells, lengths = np.arange(-reach, reach + 1), self.lengths[:, None]
+        sizes = np.diff(np.clip(lengths // 2 + cell * cells, 0, lengths))
+        return np.repeat(np.tile(cells[:-1].view(np.uint64) * _STEP, len(lengths)), sizes.ravel())
+
+    def profiles(self, width: int, bits: int) -> np.ndarray:
+        """For each line, how often ``width`` neighbouring characters fall into each of some bins.
+
+        The counts wrap around, which can only shrink the difference of two.
+        """
+        size = len(self.texts) << bits
+        bins = np.repeat(np.arange(0, size, 1 << bits), self.lengths)
+        bins += _high_bits(self.hashes(width), bits)
+        bins[self.offsets[1:, None] - np.arange(1, width)] = size
+        return np.bincount(bins)[:size].astype(np.int8).reshape(len(self.texts), -1)
+
+
+def _high_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The first ``bits`` of ``hashes``, which are overwritten."""
+    hashes >>= np.uint64(64 - bits)
+    return hashes.view(np.int64)
+
+
+class _Postings:
+    """The ``owners`` of slots. Most slots have none, and a bit for each tells so in one read."""
+
+    def __init__(self, keys: np.ndarray, slot_bits: int, owner_bits: int) -> None:
+        keys.sort()
+        self.owners = np.empty(len(keys), np.int32)
+        # One half of a word has the bits of 32 slots, the other counts all bits up to its end.
+        self._words = np.zeros(1 << (slot_bits - 5), np.uint64)
+        used, used_so_far = self._words.view(np.uint32).reshape(-1, 2).T
+        starts, last = [], -1
+        for first in range(0, len(keys), _SLICE_HITS):
+            some = slice(first, first + _SLICE_HITS)
+            self.owners[some] = keys[some] & ((1 << owner_bits) - 1)
+            slots = keys[some] >> owner_bits
+            new = np.flatnonzero(np.diff(slots, prepend=last) != 0)
+            starts.append((first + new).astype(np.int32))
+            last, slots = slots[-1], slots[new]
+            np.add.at(used, slots >> 5, (1 << (slots & 31)).astype(np.uint32))
+        self._starts = np.concatenate([*starts, [len(keys)]], dtype=np.int32)
+        np.cumsum(np.bitwise_count(used), dtype=np.uint32, out=used_so_far)
+
+    def find(self, slots: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Reduce the lists of ``slots`` between ``offsets`` to their different slots in use.
+
+        Gives the new offsets, and for each slot where its ``owners`` start and how many they are.
+        """
+        words = self._words.take(slots >> 5).view(np.uint32)
+        from_slot = words[::2] >> (slots.astype(np.uint32) & 31)
+        found = np.flatnonzero((from_slot & 1).astype(bool))
+        ranks = words.take(2 * found + 1) - np.bitwise_count(from_slot.take(found))
+        lists = np.arange(len(offsets)) << 32
+        keys = np.sort(np.repeat(lists[:-1], np.diff(np.searchsorted(found, offsets))) | ranks)
+        keys = keys.take(run_bounds(keys)[:-1])
+        ranks = keys & 0xFFFFFFFF
+        starts = self._starts.take(ranks)
+        return np.searchsorted(keys, lists), starts, self._starts[1:].take(ranks) - starts
 
 
 class _SegmentIndex:
@@ -75,51 +161,58 @@ class _SegmentIndex:
         self._ids, self._lengths = rows["line_id"].to_numpy(), rows["length"].to_numpy()
         self._edits = self._lengths // characters_per_edit
         self._longest = self._lengths + self._edits
-        self._width = int((self._lengths // (self._edits + 1)).min())
-        segments = self._lengths // self._width
-        self._needed = segments - self._edits
-        self._cell = 2 * int(self._edits.max())
-        self._bits = int(2 * segments.sum()).bit_length() + 1
+        self._width = int((self._lengths // (self._edits + 2)).min())
+        spare = self._lengths // self._width - self._edits
+        self._needed = np.minimum(spare, 2 + self._edits // _EDITS_PER_SPARE)
+        self._cell = int(self._edits.max()) + 1
         self._parents = np.arange(len(rows))
-
-        keys, profiles, first = [], [], 0
+        entries = 2 * int((self._edits + self._needed).sum())
+        self._slot_bits, self._owner_bits = entries.bit_length() + 3, len(rows).bit_length()
+        # Longer lines need more bins and longer runs, or any two in a language would look alike.
+        self._profile_bits = min(max(round(math.log2(self._lengths[0])), 7), 14)
+        self._profile_width = min(self._profile_bits // 2 - 1, 4)
+
+        self._profiles = np.empty((len(rows), 1 << self._profile_bits), np.int8)
+        frequencies, segments, first = np.zeros(1 << _FREQUENCY_BITS, np.int32), [], 0
         for lines in map(_Lines, slices):
-            keys.append(self._keys(lines, first))
-            profiles.append(lines.profiles())
-            first += len(lines.texts)
-        self._profiles = np.concatenate(profiles)
-        keys = np.concatenate(keys)
-        keys.sort()
-        self._owners = keys.astype(np.int32)
-        keys >>= 32
-        self._starts = np.zeros((1 << self._bits) + 1, np.int32)
-        np.add.at(self._starts[1:], keys, np.int32(1))
-        np.cumsum(self._starts, dtype=np.int32, out=self._starts)
-
-    def _slots(self, hashes: np.ndarray, from_middle: np.ndarray) -> np.ndarray:
-        cells = (from_middle // self._cell).astype(np.uint32)
-        return (((hashes + cells) * _SPREAD) >> (32 - self._bits)).astype(np.int64)
-
-    def _keys(self, lines: _Lines, first: int) -> np.ndarray:
-        """Slot and line number of every segment, for both cells to which it may have moved."""
-        counts = lines.lengths // self._width
-        owners = np.repeat(np.arange(len(counts)), counts)
-        parts = np.arange(len(owners)) - offsets_of(counts)[owners]
-        places = lines.offsets[owners] + self._width * parts
-        hashes, from_middle = lines.hashes(self._width)[places], lines.from_middle()[places]
-        owners += first
-        slots = [self._slots(hashes, from_middle + side * self._edits[owners]) for side in (-1, 1)]
-        keys = np.sort(np.stack(slots) << 32 | owners, axis=None)
-        return keys[run_bounds(keys)[:-1]]
+            some, hashes = slice(first, first + len(lines.ids)), lines.segment_hashes(self._width)
+            self._profiles[some] = self._profiles_of(lines)
+            np.add.at(frequencies, _high_bits(hashes.copy(), _FREQUENCY_BITS), np.int32(1))
+            segments.append((some, hashes))
+            first = some.stop
+        keys, filled = np.empty(entries, np.int64), 0
+        while segments:
+            own = self._keys(*segments.pop(), frequencies)
+            keys[filled : filled + len(own)] = own
+            filled += len(own)
+        self._postings = _Postings(keys[:filled], self._slot_bits, self._owner_bits)
+
+    def _profiles_of(self, lines: _Lines) -> np.ndarray:
+        return lines.profiles(self._profile_width, self._profile_bits)
+
+    def _keys(self, lines: slice, hashes: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """Slot and line number of the rarest segments, for the cells to which they may move."""
+        owners, parts = _numbered(self._lengths[lines] // self._width)
+        owners += lines.start
+        counts = frequencies.take(_high_bits(hashes.copy(), _FREQUENCY_BITS))
+        wanted = parts < self._edits[owners] + self._needed[owners]
+        rarest = np.argsort(owners << 32 | counts)[wanted]
+        owners, hashes = owners[rarest], hashes[rarest]
+        # In half characters. The middle of a probe is rounded down, which may add one.
+        from_middle = 2 * self._width * parts[rarest] - self._lengths[owners] + 1
+        edits = self._edits[owners]
+        low, high = ((from_middle + shift) // (2 * self._cell) for shift in (-edits, edits))
+        slots = _high_bits(np.stack([low, high]).view(np.uint64) * _STEP + hashes, self._slot_bits)
+        keys = slots << self._owner_bits | owners
+        return np.concatenate([keys[0], keys[1][low != high]])
 
     def _sharing(self, probes: _Lines) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The numbers of probes, in order, and of lines of which they hold enough segments."""
-        slots = self._slots(probes.hashes(self._width), probes.from_middle())
-        starts = self._starts.take(slots)
-        counts = self._starts[1:].take(slots) - starts
-        places = np.flatnonzero(counts > 0)
-        starts, counts = starts.take(places), counts.take(places)
-        bounds, hits = np.searchsorted(places, probes.offsets), offsets_of(counts)
+        hashes = probes.hashes(self._width)
+        hashes += probes.cell_hashes(self._cell)
+        slots = _high_bits(hashes, self._slot_bits)
+        bounds, starts, counts = self._postings.find(slots, probes.offsets)
+        hits = offsets_of(counts)
         lines, fewest = len(self._ids), int(self._needed.min())
         for some in row_ranges(hits[bounds], _SLICE_HITS):
             own = slice(bounds[some.start], bounds[some.stop])
@@ -128,7 +221,7 @@ class _SegmentIndex:
             kind = np.int32 if some.stop * lines < 1 << 31 else np.int64
             sizes = np.diff(hits[bounds[some.start : some.stop + 1]])
             pairs = np.repeat(np.arange(some.start, some.stop, dtype=kind) * lines, sizes)
-            pairs += self._owners.take(entries)
+            pairs += self._postings.owners.take(entries)
             pairs.sort()
             later = pairs[fewest - 1 :]
             pairs = later[later == pairs[: len(later)]]
@@ -137,47 +230,83 @@ class _SegmentIndex:
             enough = np.diff(runs) + fewest - 1 >= self._needed.take(line)
             yield probe[enough], line[enough]
 
-    def _candidates(self, probes: _Lines) -> Iterator[tuple[int, np.ndarray]]:
-        """Probes with the lines that they may match and that come earlier by length and id."""
-        profiles = probes.profiles()
+    def _alike(self, profiles: np.ndarray, probe: np.ndarray, line: np.ndarray) -> np.ndarray:
+        """Whether pairs' profiles allow a match. An edit replaces as many runs as they are wide."""
+        totals, step = np.empty(len(line), np.uint32), _PROFILE_BYTES >> self._profile_bits
+        for some in (slice(start, start + step) for start in range(0, len(line), step)):
+            gaps = profiles.take(probe[some], axis=0) - self._profiles.take(line[some], axis=0)
+            totals[some] = np.abs(gaps).view(np.uint8).sum(axis=1, dtype=np.uint32)
+        return totals <= 2 * self._profile_width * self._edits[line]
+
+    def candidates(self, probes: _Lines, first: int | None) -> Iterator[_Candidates]:
+        """What ``probes`` may match, which are the indexed lines from ``first`` on, or others."""
+        profiles = self._profiles_of(probes) if first is None else self._profiles[first:]
         for probe, line in self._sharing(probes):
-            length, own = probes.lengths[probe], self._lengths[line]
-            earlier = (own < length) | (own == length) & (self._ids[line] < probes.ids[probe])
-            fits = earlier & (length <= self._longest[line])
+            fits = probes.lengths[probe] <= self._longest[line]
+            if first is not None:
+                fits &= line < first + probe
             probe, line = probe[fits], line[fits]
-            gaps = np.abs(profiles.take(probe, axis=0) - self._profiles.take(line, axis=0))
-            close = gaps.sum(axis=1, dtype=np.int16) <= SKETCH_BITS_PER_EDIT * self._edits[line]
+            close = self._alike(profiles, probe, line)
             probe, line = probe[close], line[close]
-            for start, stop in pairwise(run_bounds(probe)):
-                yield int(probe[start]), line[start:stop]
+            for start, stop in pairwise(run_bounds(probe).tolist()):
+                own = int(probe[start])
+                linked = _UNLINKED if first is None else first + own
+                text = probes.texts[own].as_py()
+                yield _Candidates(probes.ids[own], text, linked, line[start:stop])
 
     def _roots(self, lines: np.ndarray) -> np.ndarray:
         roots = self._parents[lines]
         while not np.array_equal(roots, above := self._parents[roots]):
-            roots = above
+            self._parents[roots] = roots = self._parents[above]
         self._parents[lines] = roots
         return roots
 
-    def _connect(self, lines: list[int]) -> int:
-        roots = self._roots(np.array(lines))
-        self._parents[roots] = root = roots.min()
-        return root
-
-    def links(self, probes: _Lines, first: int | None, every_pair: bool) -> Iterator[dict]:
-        """The matches of ``probes``, which are the indexed lines from ``first`` on, or others."""
-        for probe, lines in self._candidates(probes):
-            linked = [] if first is None else [first + probe]
-            while len(lines):
-                line, lines = int(lines[0]), lines[1:]
-                edits = int(self._edits[line])
-                distance = trimmed_distance(self._texts[line].as_py(), probes.texts[probe], edits)
-                if distance > edits:
-                    continue
-                a, b = sorted([self._ids[line], probes.ids[probe]])
-                yield {"a": a, "b": b, "distance": distance}
-                if not every_pair:
-                    linked = [self._connect([*linked, line])]
-                    lines = lines[self._roots(lines) != linked[0]]
+    def _connect(self, ones: np.ndarray, others: np.ndarray) -> None:
+        while not np.array_equal(*(roots := self._roots(np.stack([ones, others])))):
+            np.minimum.at(self._parents, roots.max(axis=0), roots.min(axis=0))
+
+    def _distances(self, texts: Sequence[str], probe: np.ndarray, line: np.ndarray) -> np.ndarray:
+        found = np.empty(len(line), np.int32)
+        for some in row_ranges(offsets_of(self._lengths[line]), _COMPARED_CHARACTERS):
+            own = (self._texts[number].as_py() for number in line[some].tolist())
+            other = (texts[number] for number in probe[some].tolist())
+            limits = self._edits[line[some]].tolist()
+            found[some] = trimmed_distances(zip(own, other, limits, strict=True))
+        return found
+
+    def links(self, candidates: list[_Candidates], every_pair: bool) -> Iterator[pa.RecordBatch]:
+        """The candidates that match. Each probe tries a few first, as a link may spare the rest."""
+        ids, texts, linked, lines = zip(*candidates, strict=True)
+        ids, linked, line = np.array(ids), np.array(linked), np.concatenate(lines)
+        probe, turn = _numbered(np.array([len(some) for some in lines]))
+        turns = 1
+        while len(probe):
+            if not every_pair:
+                apart = self._roots(linked)[probe] != self._roots(line)
+                apart |= linked[probe] == _UNLINKED
+                probe, line, turn = probe[apart], line[apart], turn[apart]
+            now = turn < turns
+            distances = self._distances(texts, probe[now], line[now])
+            match = distances <= self._edits[line[now]]
+            ones, others = probe[now][match], line[now][match]
+            ends = np.sort([ids[ones], self._ids[others]], axis=0)
+            yield pa.record_batch([*ends, distances[match]], _LINKS)
+            linked[ones] = np.where(linked[ones] == _UNLINKED, others, linked[ones])
+            self._connect(linked[ones], others)
+            probe, line, turn, turns = probe[~now], line[~now], turn[~now], 2 * turns
+
+
+def _gathered(candidates: Iterator[_Candidates]) -> Iterator[list[_Candidates]]:
+    """Lists of ``candidates`` that are bounded in their text and in their pairs."""
+    held, size = [], 0
+    for found in candidates:
+        held.append(found)
+        size += len(found.text) + len(found.lines)
+        if size >= _COMPARED_CHARACTERS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,9 +333,10 @@ def _tile_links(
         return
     index = _SegmentIndex(indexed, characters_per_edit)
     firsts = offsets_of([len(rows) for rows in indexed])[:-1]
-    for rows, first in chain(zip(indexed, firsts, strict=True), ((r, None) for r in slices)):
-        if links := list(index.links(_Lines(rows), first, every_pair)):
-            yield pa.RecordBatch.from_pylist(links, _LINKS)
+    probes = chain(zip(indexed, firsts, strict=True), ((rows, None) for rows in slices))
+    found = chain.from_iterable(index.candidates(_Lines(rows), first) for rows, first in probes)
+    for candidates in _gathered(found):
+        yield from index.links(candidates, every_pair)
 
 
 def long_line_links(
@@ -215,29 +345,16 @@ def long_line_links(
     """The ids ``a < b`` and ``distance`` of matching lines with ``shortest`` characters or more.
 
     Without ``every_pair``, a task leaves out the pairs that its other links already connect.
+    The links of each pass are stored, which frees its shuffle before the next one begins.
     """
 
-    def band(length: Column) -> Column:
-        return F.floor(F.log(length) / math.log1p(1 / characters_per_edit))
-
     def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, slices in groupby(_slices(batches), lambda rows: rows["tile"][0].as_py()):
             yield from _tile_links(slices, characters_per_edit, every_pair)
 
-    length, bucket, piece = F.col("length"), F.col("bucket"), F.col("piece")
     rows = lines.select("line_id", "line", F.length("line").cast("long").alias("length"))
-    rows = rows.where(length >= shortest)
-    crowded = crowded_buckets(rows.withColumn("bucket", band(length)), INDEX_CHARACTERS, length)
-    shortest_match = length - F.floor(length / (characters_per_edit + 1))
-    banded = rows.withColumn("bucket", F.explode(F.sequence(band(shortest_match), band(length))))
-    pieces = lookup_join(banded, scratch.write(crowded, "crowded-lengths"), ["bucket"], "left")
-    indexed = (bucket == band(length)) & (piece == F.pmod(F.xxhash64("line_id"), "pieces"))
-    return (
-        pieces.fillna({"pieces": 1})
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .withColumns({"tile": F.shiftleft(bucket, 32) + piece, "indexed": indexed})
-        .select("tile", "indexed", *rows.columns)
-        .repartition(shuffle_partitions(lines.sparkSession), "tile")
-        .sortWithinPartitions("tile", F.desc("indexed"), "length", "line_id")
-        .mapInArrow(join_tiles, "a long, b long, distance int")
-    )
+    found = [
+        scratch.write(tiles.mapInArrow(join_tiles, _LINK_COLUMNS), "long-links")
+        for tiles in tile_passes(rows, characters_per_edit, shortest, INDEX_CHARACTERS)
+    ]
+    return reduce(DataFrame.union, found, no_rows(lines.sparkSession, _LINK_COLUMNS))

@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gustline.llm import line_dedup, long_lines
+from gustline.llm import length_tiles, line_dedup, long_lines
 from gustline.llm.edit_distance import (
     SKETCH_BITS_PER_EDIT,
     banded_distance,
     sketches,
     trimmed_distance,
+    trimmed_distances,
 )
 from gustline.llm.line_dedup import (
     Tolerance,
@@ -67,6 +68,18 @@ def test_the_band_and_the_sketch_agree_with_the_full_table(one, other, limit):
     assert (first ^ second).bit_count() <= SKETCH_BITS_PER_EDIT * distance
 
 
+def test_pairs_compared_side_by_side_get_their_own_distances():
+    # The lines and their misspellings are made up for the test.
+    draw, comparisons = random.Random(6), []
+    for _ in range(600):
+        one = other = "".join(draw.choices("ab 😀", k=draw.randrange(90)))
+        for _ in range(draw.randrange(12)):
+            other = misspelt(other, draw)
+        comparisons.append((*sorted([one, other], key=len), draw.choice([0, 1, 3, 8, 13, 70])))
+    expected = [min(levenshtein(short, long), limit + 1) for short, long, limit in comparisons]
+    assert trimmed_distances(comparisons).tolist() == expected
+
+
 def assert_like_all_pairs(spark, texts: list[str], tolerance: Tolerance, bucket_lines: int) -> None:
     different = distinct_lines(documents(spark, numbered(texts)))
     lines = materialize(different.withColumn("line_id", F.monotonically_increasing_id()), "lines")
@@ -105,6 +118,43 @@ def test_long_lines_match_within_one_edit_in_ten_characters(spark, monkeypatch,
     assert_like_all_pairs(spark, texts, Tolerance(), 2048)
 
 
+def test_lines_that_fill_many_tiles_are_shuffled_one_copy_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "INDEX_CHARACTERS", 600)
+    monkeypatch.setattr(length_tiles, "PASS_CHARACTERS", 0)
+    shuffled, frame_type = [], type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def measure_and_map(rows, *args):
+        shuffled.append(rows.agg(F.sum("length")).first()[0])
+        return map_in_arrow(rows, *args)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", measure_and_map)
+    # The lines and their misspellings are made up for the test.
+    draw = random.Random(7)
+    texts = {misspelt(prose(stem, 20)[:50], draw) for stem in range(12) for _ in range(10)}
+    assert_like_all_pairs(spark, sorted(texts), Tolerance(), 2048)
+    assert max(shuffled) <= 1.1 * sum(map(len, texts)) < sum(shuffled)
+
+
+@pytest.mark.parametrize("length", [30, 79, 185, 400, 901])
+def test_a_line_matches_with_its_last_edit_wherever_the_edits_lie(spark, length):
+    # The line and its edits are made up for the test.
+    line, edits = prose(length, 400)[:length], length // 10
+    spread = [line[start : start + 10] for start in range(0, 10 * edits, 10)]
+    rest = line[10 * edits :]
+    within = [
+        "#" * edits + line,
+        line + "#" * edits,
+        "".join(f"{part[:4]}#{part[5:]}" for part in spread) + rest,
+        "".join(f"{part[:7]}😀{part[7:]}" for part in spread) + rest,
+    ]
+    texts = [line, *within, *(f"{text}#" for text in within)]
+    rows = distinct_lines(documents(spark, numbered(texts)))
+    lines = materialize(rows.withColumn("line_id", F.col("first.doc_key")), "lines")
+    expected = [{"a": 0, "b": number + 1, "distance": edits} for number in range(len(within))]
+    assert_same_rows(similar_lines(lines).where("a = 0"), expected)
+
+
 def test_a_crowd_of_long_lines_with_one_changed_word_leaves_its_first(spark):
     # The lines and their changed words are made up for the test.
     words = prose(4, 60).split()
