@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gustline.session import session_settings
 from gustline.sources import storage
 
 # Hadoop's URI schemes that Arrow knows by another name.
@@ -27,6 +28,9 @@ _REMOTE_REQUESTS_PER_TASK = 16
 
 _FILES_PER_BATCH = 500
 
+# A writing task holds a few copies of its batch, which by default has thousands of whole files.
+_WRITE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """``path`` as the URI under which Arrow's file systems find it."""
@@ -68,7 +72,8 @@ def write_named_files(files: DataFrame, root: str) -> int:
                 yield pa.record_batch({"written": pa.array([len(done)], pa.int64())})
 
     counts = files.select("name", F.col("content").cast("binary")).mapInArrow(write, "written long")
-    return counts.agg(F.sum("written")).first()[0] or 0
+    with session_settings(files.sparkSession, _WRITE_SETTINGS):
+        return counts.agg(F.sum("written")).first()[0] or 0
 
 
 def read_named_files(files: DataFrame, root: str) -> DataFrame:
