@@ -21,6 +21,9 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*{.,%2E}[jJ][sS][oO][nN]"}
 
+# File systems that describe a file at once. An object store takes a web request for each.
+_QUICK_LOOKUPS = ("file:", "hdfs:", "viewfs:")
+
 # When files are opened by name: the fewest that are worth a task, and the most that one gets.
 _MIN_FILES_PER_TASK = 500
 _MAX_FILES_PER_TASK = 10_000
@@ -113,13 +116,21 @@ class LandingZone:
     def read_stream(self, max_files_per_batch: int) -> DataFrame:
         """The files of ``read`` as a stream, each once, when it arrives."""
         storage.make_folder(self.spark, self._raw_folder)
-        # A stream would otherwise start one task for every file, just to look it up.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        session = session_with(self.spark, SMALL_FILE_SETTINGS | lookups)
+        session = session_with(self.spark, SMALL_FILE_SETTINGS | self._lookups(max_files_per_batch))
         reader = session.readStream.options(**FILES_OF_ANY_AGE)
         return self._load(reader.option("maxFilesPerTrigger", max_files_per_batch))
 
+    def _lookups(self, files: int) -> dict[str, str]:
+        """Settings for how a stream looks up the ``files`` of a batch, which it has just listed.
+
+        Tasks would all send their findings back, and that pays only where a lookup is slow.
+        There they get one core each, where Spark would start a task for every file.
+        """
+        setting = "spark.sql.sources.parallelPartitionDiscovery"
+        if storage.qualified(self.spark, self.root).startswith(_QUICK_LOOKUPS):
+            return {f"{setting}.threshold": str(files)}
+        return {f"{setting}.parallelism": str(self.spark.sparkContext.defaultParallelism)}
+
     @property
     def _raw_folder(self) -> str:
         return storage.join(self.root, RAW_PREFIX)

@@ -3,7 +3,7 @@
 import pytest
 
 from gustline.sources.landing import LandingZone
-from tests.support import data_folder, document, raw_file
+from tests.support import data_folder, document, frame, raw_file
 
 # The padding is made up for the test.
 LARGE_DOCUMENT = document(padding="x" * 500_000)
@@ -33,3 +33,17 @@ def test_files_are_written_a_few_megabytes_at_a_time(spark, tmp_path, small_batc
     zone = LandingZone(spark, str(tmp_path / "zone"))
     assert zone.write(spark.read.parquet(f"{data_dir}/landing_files.parquet")) == 20
     assert [row.content for row in zone.read().collect()] == [LARGE_DOCUMENT] * 20
+
+
+def test_a_stream_starts_no_job_to_look_up_its_files(spark, tmp_path):
+    def jobs_for(count: int) -> int:
+        zone = LandingZone(spark, str(tmp_path / f"zone-{count}"))
+        files = [raw_file(f"{number}.json", document()) for number in range(count)]
+        zone.write(frame(spark, "landing_files", files))
+        writer = zone.read_stream(100).writeStream.format("noop").trigger(availableNow=True)
+        query = writer.start(checkpointLocation=str(tmp_path / f"progress-{count}"))
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] == count
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
+
+    assert jobs_for(100) == jobs_for(1) > 0
