@@ -5,6 +5,7 @@ The task functions are closures, so executors need not have this package install
 """
 
 import posixpath
+from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -26,10 +27,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # A small file on remote storage is mostly waiting time, so each task has several under way.
 _REMOTE_REQUESTS_PER_TASK = 16
 
-_FILES_PER_BATCH = 500
-
-# A writing task holds a few copies of its batch, which by default has thousands of whole files.
-_WRITE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+# A task holds a few copies of its batch, which by default has thousands of whole files.
+_BATCH_BYTES = 2 << 20
+_WRITE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
@@ -88,13 +88,26 @@ def read_named_files(files: DataFrame, root: str) -> DataFrame:
         except FileNotFoundError:
             return None
 
+    def contents(file_system: FileSystem, sources: list[str]) -> Iterator[bytes | None]:
+        with ThreadPoolExecutor(requests) as pool:
+            under_way = deque()
+            for source in sources:
+                under_way.append(pool.submit(get, file_system, source))
+                if len(under_way) > 2 * requests:
+                    yield under_way.popleft().result()
+            yield from (request.result() for request in under_way)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
-        with ThreadPoolExecutor(requests) as pool:
-            for batch in batches:
-                for named in pa.table(batch).to_batches(_FILES_PER_BATCH):
-                    sources = [f"{base}/{name}" for name in named["name"].to_pylist()]
-                    contents = list(pool.map(partial(get, file_system), sources))
-                    yield named.append_column("content", pa.array(contents, pa.binary()))
+        for batch in batches:
+            sources = [f"{base}/{name}" for name in batch["name"].to_pylist()]
+            held, size = [], 0
+            for stop, content in enumerate(contents(file_system, sources), start=1):
+                held.append(content)
+                size += len(content or b"")
+                if size >= _BATCH_BYTES or stop == len(batch):
+                    named = batch[stop - len(held) : stop]
+                    yield named.append_column("content", pa.array(held, pa.binary()))
+                    held, size = [], 0
 
     return files.mapInArrow(read, StructType(list(files.schema)).add("content", "binary"))

@@ -2,8 +2,9 @@
 
 import pytest
 
+from gustline.plans.ingest import land_raw_responses
 from gustline.sources.landing import LandingZone
-from tests.support import data_folder, document, frame, raw_file
+from tests.support import data_folder, document, frame, raw_file, response
 
 # The padding is made up for the test.
 LARGE_DOCUMENT = document(padding="x" * 500_000)
@@ -47,3 +48,9 @@ def test_a_stream_starts_no_job_to_look_up_its_files(spark, tmp_path):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
 
     assert jobs_for(100) == jobs_for(1) > 0
+
+
+def test_landed_files_are_read_back_a_few_megabytes_at_a_time(spark, tmp_path, small_batches_only):
+    responses = [response(number, body=LARGE_DOCUMENT) for number in range(22)]
+    landed = land_raw_responses(spark, data_folder(tmp_path, api_responses=responses)).collect()
+    assert sorted((row.fetch_id, row.hour_count) for row in landed) == [(n, 3) for n in range(22)]
