@@ -2,6 +2,7 @@
 
 import pytest
 
+from gustline.plans.curate import curate_run
 from gustline.plans.ingest import land_raw_responses
 from gustline.sources.landing import LandingZone
 from tests.support import data_folder, document, frame, raw_file, response
@@ -54,3 +55,8 @@ def test_landed_files_are_read_back_a_few_megabytes_at_a_time(spark, tmp_path, s
     responses = [response(number, body=LARGE_DOCUMENT) for number in range(22)]
     landed = land_raw_responses(spark, data_folder(tmp_path, api_responses=responses)).collect()
     assert sorted((row.fetch_id, row.hour_count) for row in landed) == [(n, 3) for n in range(22)]
+
+
+def test_curation_lays_out_its_files_a_few_megabytes_at_a_time(spark, tmp_path, small_batches_only):
+    snapshot = curate_run(spark, data_folder(tmp_path, landing_files=LARGE_FILES), target=60)
+    assert [row.data_source for row in snapshot.collect()] == ["real_api"] * 60
