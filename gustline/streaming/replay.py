@@ -4,6 +4,8 @@ The history arrives in several deliveries. The job is started after each and sto
 caught up, just as it does under a scheduler, so it continues from its stored progress alone.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
 from gustline.sources import storage
@@ -23,15 +25,16 @@ def replay_table(job: StreamJob, data_dir: str, name: str, deliveries: int = DEL
     spark = job.spark
     scan, airports = read_table(spark, data_dir, name), read_table(spark, data_dir, "airports")
     place = F.col("_metadata.row_index")
-    last_place = scan.agg(F.max(place)).first()[0] or 0
+    places = scan.agg(F.max(place) + 1).first()[0] or 0
+    cuts = {(number * places + deliveries - 1) // deliveries for number in range(deliveries + 1)}
     waiting, inbox = new_folder(spark, "deliveries"), new_folder(spark, "inbox")
-    dealt = scan.withColumn("delivery", F.floor(place * deliveries / (last_place + 1)))
-    dealt.write.partitionBy("delivery").parquet(waiting)
 
     storage.make_folder(spark, inbox)
-    folders = storage.partition_folders(spark, waiting, "delivery")
-    for number in sorted(folders, key=int):
-        storage.rename(spark, folders[number], storage.join(inbox, number))
+    # One write partitioned by delivery would make every task sort all of its rows first.
+    for number, (start, stop) in enumerate(pairwise(sorted(cuts))):
+        delivery = storage.join(waiting, str(number))
+        scan.where(place.between(start, stop - 1)).write.parquet(delivery)
+        storage.rename(spark, delivery, storage.join(inbox, str(number)))
         job.watch(inbox, airports).awaitTermination()
 
 

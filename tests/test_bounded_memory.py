@@ -1,11 +1,15 @@
 """Steps that must hold a bounded share of their input, however much of it there is."""
 
+from types import SimpleNamespace
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gustline.plans.curate import curate_run
 from gustline.plans.ingest import land_raw_responses
 from gustline.sources.landing import LandingZone
-from tests.support import data_folder, document, frame, raw_file, response
+from gustline.streaming.replay import replay_table
+from tests.support import data_folder, document, forecast_hour, frame, raw_file, response
 
 # The padding is made up for the test.
 LARGE_DOCUMENT = document(padding="x" * 500_000)
@@ -60,3 +64,31 @@ def test_landed_files_are_read_back_a_few_megabytes_at_a_time(spark, tmp_path, s
 def test_curation_lays_out_its_files_a_few_megabytes_at_a_time(spark, tmp_path, small_batches_only):
     snapshot = curate_run(spark, data_folder(tmp_path, landing_files=LARGE_FILES), target=60)
     assert [row.data_source for row in snapshot.collect()] == ["real_api"] * 60
+
+
+@pytest.fixture
+def partition_columns(monkeypatch):
+    """The columns by which writes are partitioned, and by which each task thus sorts its rows."""
+    seen, partition_by = set(), DataFrameWriter.partitionBy
+
+    def noting(writer, *columns):
+        seen.update(columns)
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting)
+    return seen
+
+
+@pytest.mark.parametrize(("rows", "ends"), [(10, [4, 7, 10]), (2, [1, 2]), (0, [])])
+def test_history_is_delivered_in_order_unsorted(spark, tmp_path, partition_columns, rows, ends):
+    arrived = []
+
+    def watch(folder, _airports):
+        inbox = spark.read.parquet(folder, recursiveFileLookup=True)
+        arrived.append(sorted(row.forecast_id for row in inbox.collect()))
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    data_dir = data_folder(tmp_path, weather_hours=[forecast_hour(n) for n in range(rows)])
+    replay_table(SimpleNamespace(spark=spark, watch=watch), data_dir, "weather_hours")
+    assert arrived == [list(range(end)) for end in ends]
+    assert not partition_columns
