@@ -8,8 +8,9 @@ from pyspark.sql import DataFrameWriter
 from gustline.plans.curate import curate_run
 from gustline.plans.ingest import land_raw_responses
 from gustline.sources.landing import LandingZone
+from gustline.streaming.forecasts import stream_latest_forecast
 from gustline.streaming.replay import replay_table
-from tests.support import data_folder, document, forecast_hour, frame, raw_file, response
+from tests.support import HOME, at, data_folder, document, forecast_hour, frame, raw_file, response
 
 # The padding is made up for the test.
 LARGE_DOCUMENT = document(padding="x" * 500_000)
@@ -92,3 +93,11 @@ def test_history_is_delivered_in_order_unsorted(spark, tmp_path, partition_colum
     replay_table(SimpleNamespace(spark=spark, watch=watch), data_dir, "weather_hours")
     assert arrived == [list(range(end)) for end in ends]
     assert not partition_columns
+
+
+def test_the_newest_forecast_is_found_without_sorting_history(spark, tmp_path, partition_columns):
+    hours = [forecast_hour(number, fetched_at=at(number)) for number in (1, 2, 0)]
+    data_dir = data_folder(tmp_path, airports=[HOME], weather_hours=hours)
+    latest = stream_latest_forecast(spark, data_dir)
+    assert [row.forecast_id for row in latest.collect()] == [2]
+    assert "delivery" not in partition_columns
