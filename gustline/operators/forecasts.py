@@ -1,7 +1,7 @@
 """Choose among the overlapping forecasts that exist for one airport and hour.
 
-Each task makes its own choice first, so an hour with millions of forecasts costs the shuffle one
-row per task. Only counting an hour's different forecasts needs each of them shuffled once.
+Each task makes its own choice first, so of an hour with millions of forecasts only one row per
+task comes to the final choice.
 """
 
 from collections.abc import Sequence
@@ -28,10 +28,23 @@ FORECAST_SUMMARY = (
 )
 
 
+def in_even_shares(hours: DataFrame) -> DataFrame:
+    """Deal rows by airport and hour into partitions of the session's advisory size.
+
+    They are dealt by a hash, since Spark would not split a crowded key that a later step groups by.
+    """
+    hashed = hours.withColumn("_share", F.xxhash64(*AIRPORT_HOUR))
+    return hashed.hint("rebalance", "_share").drop("_share")
+
+
 def newest_rows(hours: DataFrame) -> DataFrame:
-    """The newest row of each airport and hour. Spark applies the rank limit before the shuffle."""
+    """The newest row of each airport and hour.
+
+    Each task sorts an even share and passes on only its winners. A task that sorted what it reads
+    would hold a whole file split, which is many times larger in memory than in Parquet.
+    """
     newest_first = Window.partitionBy(*AIRPORT_HOUR).orderBy(*map(F.desc, RECENCY))
-    ranked = hours.withColumn("_rank", F.row_number().over(newest_first))
+    ranked = in_even_shares(hours).withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where("_rank = 1").drop("_rank")
 
 

@@ -14,10 +14,12 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.session import session_settings
 from gustline.sources import storage
 from gustline.sources.daily import DAY, day_name
 from gustline.sources.tables import read_folders
 from gustline.sources.versions import Versions
+from gustline.sources.workspace import FREE_SHUFFLES
 
 # The fewest change sets that are worth merging.
 MERGE_SETS = 8
@@ -87,7 +89,8 @@ class ChangeTable:
 
     def _write(self, rows: DataFrame, batch_id: int) -> tuple[str, dict[str, ChangeSet]]:
         by_day = rows.select("*", day_name(self.time_column)).hint("rebalance", DAY)
-        version = self._versions.write(by_day, batch_id, partition_by=[DAY])
+        with session_settings(rows.sparkSession, FREE_SHUFFLES):
+            version = self._versions.write(by_day, batch_id, partition_by=[DAY])
         return version, {
             day: (
                 storage.join(posixpath.basename(version), posixpath.basename(folder)),

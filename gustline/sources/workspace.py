@@ -15,7 +15,7 @@ from gustline.sources import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Nothing reads the shuffles behind a written table again, so they need not wait for a collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +36,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, FREE_SHUFFLES):
         rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -1,16 +1,30 @@
 """Steps that must hold a bounded share of their input, however much of it there is."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from gustline.operators import forecasts
 from gustline.plans.curate import curate_run
 from gustline.plans.ingest import land_raw_responses
+from gustline.session import session_settings
 from gustline.sources.landing import LandingZone
 from gustline.streaming.forecasts import stream_latest_forecast
 from gustline.streaming.replay import replay_table
-from tests.support import HOME, at, data_folder, document, forecast_hour, frame, raw_file, response
+from tests.support import (
+    HOME,
+    at,
+    data_folder,
+    document,
+    forecast_hour,
+    frame,
+    physical_plan,
+    raw_file,
+    response,
+)
 
 # The padding is made up for the test.
 LARGE_DOCUMENT = document(padding="x" * 500_000)
@@ -101,3 +115,35 @@ def test_the_newest_forecast_is_found_without_sorting_history(spark, tmp_path, p
     latest = stream_latest_forecast(spark, data_dir)
     assert [row.forecast_id for row in latest.collect()] == [2]
     assert "delivery" not in partition_columns
+
+
+def test_no_task_sorts_all_the_forecasts_that_it_reads(spark, tmp_path):
+    hours = [forecast_hour(number, fetched_at=at(number)) for number in (1, 0)]
+    data_dir = data_folder(tmp_path, airports=[HOME], weather_hours=hours)
+    latest = stream_latest_forecast(spark, data_dir)
+    reading_stage = physical_plan(latest).rpartition("Exchange")[2]
+    assert "FileScan" in reading_stage
+    assert "Sort" not in reading_stage
+    assert [row.forecast_id for row in latest.collect()] == [1]
+
+
+@pytest.mark.parametrize("rows", [20_000, 80_000])
+def test_shares_stay_small_when_one_hour_has_half_of_all_rows(spark, rows):
+    hours = spark.range(rows, numPartitions=rows // 2000).selectExpr(
+        "'HOME' AS airport_code",
+        "timestamp_seconds(3600 * IF(id % 2 = 0, 0, id % 1000)) AS hour_utc",
+        "timestamp_seconds(id) AS fetched_at",
+        "id AS forecast_id",
+        "0 AS hour_pos",
+    )
+    small_shares = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with session_settings(spark, small_shares):
+        shares = forecasts.in_even_shares(hours).withColumn("task", F.spark_partition_id())
+        sizes = Counter(shares.toArrow()["task"].to_pylist())
+        winners = sorted(row.forecast_id for row in forecasts.newest_rows(hours).collect())
+    assert sizes.total() == rows
+    assert max(sizes.values()) <= 5000
+    assert winners == sorted([rows - 2, *range(rows - 999, rows, 2)])
