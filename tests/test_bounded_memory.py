@@ -1,8 +1,10 @@
 """Steps that must hold a bounded share of their input, however much of it there is."""
 
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -81,6 +83,41 @@ def test_curation_lays_out_its_files_a_few_megabytes_at_a_time(spark, tmp_path,
     assert [row.data_source for row in snapshot.collect()] == ["real_api"] * 60
 
 
+@pytest.fixture
+def bytes_held(spark, tmp_path, monkeypatch):
+    """Gives a function that lists how many bytes Python tasks held after each of their batches."""
+    frame_type = type(spark.range(0))
+    map_in_arrow, notes = frame_type.mapInArrow, tmp_path / "held.txt"
+
+    def noting(batches):
+        # A worker's first array imports pandas, which would count as 25 MB of data.
+        pa.array([0])
+        before = pa.total_allocated_bytes()
+        tracemalloc.start()
+        try:
+            for batch in batches:
+                held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+                with notes.open("a") as lines:
+                    print(held, file=lines)
+                yield batch
+        finally:
+            tracemalloc.stop()
+
+    def noting_map(rows, work, columns):
+        return map_in_arrow(rows, lambda batches: noting(work(batches)), columns)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", noting_map)
+    return lambda: [int(line) for line in notes.read_text().split()]
+
+
+@pytest.mark.parametrize("count", [40, 160])
+def test_a_curation_task_holds_no_more_when_it_gets_more_files(spark, tmp_path, bytes_held, count):
+    files = [raw_file(f"{number}.json", LARGE_DOCUMENT) for number in range(count)]
+    snapshot = curate_run(spark, data_folder(tmp_path, landing_files=files), target=3 * count)
+    assert [row.data_source for row in snapshot.collect()] == ["real_api"] * 3 * count
+    assert len(LARGE_DOCUMENT) < max(bytes_held()) < 10 << 20
+
+
 @pytest.fixture
 def partition_columns(monkeypatch):
     """The columns by which writes are partitioned, and by which each task thus sorts its rows."""
