@@ -1,9 +1,8 @@
 """Telling whether two strings are within a few edits: a cheap sketch, and the exact distance."""
 
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from operator import add
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from typing import NamedTuple, Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -15,6 +14,8 @@ SKETCH_BITS_PER_EDIT = 4
 
 _SLICE_BITS = 1 << 20
 _END_CHARACTERS_PER_EDIT = 2
+_TALLY_BITS = 8
+_SPARE_BITS = _TALLY_BITS + 9
 
 # The shorter text, the longer one, and the most edits that matter.
 Comparison = tuple[str, str, int]
@@ -64,18 +65,39 @@ def banded_distance(short: str, long: str, limit: int) -> int:
     return distance
 
 
-def _common_head(one: str, other: str) -> int:
-    if one[:1] != other[:1]:
-        return 0
-    return bisect_left(range(1, len(one) + 1), True, key=lambda size: one[:size] != other[:size])
+class _Pairs(NamedTuple):
+    """Where short and long texts start among some code points, and their sizes and limits."""
 
+    shorts: np.ndarray
+    longs: np.ndarray
+    sizes: np.ndarray
+    gaps: np.ndarray
+    limits: np.ndarray
 
-def _trimmed(short: str, long: str, limit: int) -> Comparison:
-    """What lies between the common head and tail, and a limit that is no more than it can use."""
-    head = _common_head(short, long)
-    short, long = short[head:][::-1], long[head:][::-1]
-    tail = _common_head(short, long)
-    return short[tail:], long[tail:], min(limit, len(long) - tail)
+    def only(self, numbers: np.ndarray) -> Self:
+        return self._make(values[numbers] for values in self)
+
+    def mirrored(self, total: int) -> Self:
+        """The same texts backwards, among ``total`` points that read alike in both directions."""
+        end = total - self.sizes
+        return self._replace(shorts=end - self.shorts, longs=end - self.gaps - self.longs)
+
+
+def _by_magnitude(numbers: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The ``numbers`` in groups whose ``sizes`` differ by less than a factor of two."""
+    magnitudes = np.frexp(sizes[numbers])[1]
+    return (numbers[magnitudes == magnitude] for magnitude in np.unique(magnitudes))
+
+
+def _without_heads(points: np.ndarray, pairs: _Pairs) -> _Pairs:
+    """What follows the common head of each pair."""
+    heads = pairs.sizes.copy()
+    for some in _by_magnitude(np.flatnonzero(heads), pairs.sizes):
+        windows = sliding_window_view(points, heads[some].max() + 1)
+        differs = windows[pairs.shorts[some]] != windows[pairs.longs[some]]
+        differs[np.arange(len(some)), heads[some]] = True
+        heads[some] = differs.argmax(axis=1)
+    return _Pairs(pairs.shorts + heads, pairs.longs + heads, pairs.sizes - heads, *pairs[3:])
 
 
 def trimmed_distance(short: str, long: str, limit: int) -> int:
@@ -83,82 +105,89 @@ def trimmed_distance(short: str, long: str, limit: int) -> int:
     return int(trimmed_distances([(short, long, limit)])[0])
 
 
-def _one_end(short: str, long: str, limit: int, direction: int) -> Comparison:
-    """Both texts less the same number of characters at one end, which cannot add an edit."""
-    size = _END_CHARACTERS_PER_EDIT * limit
-    return short[::direction][:size], long[::direction][: size + len(long) - len(short)], limit
-
-
 def trimmed_distances(comparisons: Iterable[Comparison]) -> np.ndarray:
     """The ``trimmed_distance`` of many pairs, which costs far less than a call for each.
 
     Texts that merely share a passage use up their limit near an end, so the ends are tried first.
+    Taking the same number of characters off both texts at the other end cannot add an edit.
     """
-    pairs = [_trimmed(*comparison) for comparison in comparisons]
-    found = np.array([limit + 1 for *_, limit in pairs], np.int64)
-    by_size = defaultdict(list)
-    for number, (short, long, limit) in enumerate(pairs):
-        if len(long) - len(short) <= limit:
-            by_size[len(short).bit_length()].append(number)
-    for numbers in map(np.array, by_size.values()):
-        for direction in (1, -1):
-            ends = _side_by_side([_one_end(*pairs[n], direction) for n in numbers])
-            numbers = numbers[ends < found[numbers]]
-        found[numbers] = np.minimum(found[numbers], _side_by_side([pairs[n] for n in numbers]))
+    if not (comparisons := list(comparisons)):
+        return np.zeros(0, np.int64)
+    shorts, longs, limits = zip(*comparisons, strict=True)
+    offsets = offsets_of(list(map(len, shorts + longs)))
+    sizes, long_sizes = np.diff(offsets).reshape(2, -1)
+    pairs = _Pairs(*offsets[:-1].reshape(2, -1), sizes, long_sizes - sizes, np.array(limits))
+    points = np.frombuffer("".join(shorts + longs).encode("utf-32-le"), np.uint32)
+    points = points.astype(np.min_scalar_type(points.max(initial=0)))
+    # A band reaches a little beyond both ends of its texts.
+    margin = np.zeros(2 * long_sizes.max() + _SPARE_BITS, points.dtype)
+    points = np.concatenate([margin, points, points[::-1], margin])
+    pairs = pairs._replace(shorts=pairs.shorts + len(margin), longs=pairs.longs + len(margin))
+
+    pairs = _without_heads(points, _without_heads(points, pairs).mirrored(len(points)))
+    pairs = pairs._replace(limits=np.minimum(pairs.limits, pairs.sizes + pairs.gaps))
+    found, end_sizes = pairs.limits + 1, _END_CHARACTERS_PER_EDIT * pairs.limits
+    possible = pairs.gaps <= pairs.limits
+    for side in (pairs, pairs.mirrored(len(points))):
+        ends = side._replace(sizes=end_sizes)
+        worth_it = np.flatnonzero(possible & (pairs.sizes > 2 * end_sizes))
+        for some in _by_magnitude(worth_it, end_sizes):
+            possible[some] = _side_by_side(points, ends.only(some)) < found[some]
+    for some in _by_magnitude(np.flatnonzero(possible), pairs.sizes):
+        found[some] = np.minimum(found[some], _side_by_side(points, pairs.only(some)))
     return found
 
 
-def _point_rows(texts: Sequence[str], length: int) -> np.ndarray:
-    padded = "".join(text.ljust(length) for text in texts)
-    return np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(len(texts), length)
+def _padded(points: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """Texts filled up to one ``length``: all their first points, then all second ones and so on."""
+    rows = sliding_window_view(points, length)[starts]
+    rows *= np.arange(length, dtype=np.int32) < sizes.astype(np.int32)[:, None]
+    return rows.T.ravel()
 
 
-def _equal_bits(shorts: Sequence[str], longs: Sequence[str], lane: int) -> Iterator[int]:
+def _equal_bits(shorts: np.ndarray, longs: np.ndarray, pairs: int, lane: int) -> Iterator[int]:
     """For each column, ``lane`` bits a pair: where the long text has the short one's character."""
-    columns = max(map(len, shorts))
-    characters = _point_rows(shorts, columns)[:, :, None]
-    windows = sliding_window_view(_point_rows(longs, columns + lane), lane, axis=1)[:, :columns]
-    step = _SLICE_BITS // (lane * len(shorts)) + 1
-    for start in range(0, columns, step):
-        some = np.s_[:, start : start + step]
-        bits = np.packbits(np.equal(windows[some], characters[some], order="C"), bitorder="little")
-        lanes = bits.view(f"V{lane // 8}").reshape(len(shorts), -1)
-        for column in np.ascontiguousarray(lanes.T).view(f"V{lane // 8 * len(shorts)}").tolist():
-            yield int.from_bytes(column[0], "little")
-
-
-def _side_by_side(comparisons: list[Comparison]) -> list[int]:
+    diagonals = sliding_window_view(longs, len(shorts))[: lane * pairs : pairs]
+    step = (_SLICE_BITS // (lane * pairs) + 1) * pairs
+    for some in (slice(start, start + step) for start in range(0, len(shorts), step)):
+        packed = np.zeros((lane // 8, len(shorts[some])), np.uint8)
+        for bit in reversed(range(8)):
+            packed += packed
+            packed += np.equal(diagonals[bit::8, some], shorts[some], order="C").view(np.uint8)
+        for column in packed.T.ravel().view(f"V{lane // 8 * pairs}").tolist():
+            yield int.from_bytes(column, "little")
+
+
+def _side_by_side(points: np.ndarray, pairs: _Pairs) -> np.ndarray:
     """The steps of ``banded_distance`` with each pair's band in its own lane of one long number.
 
     A band has just the diagonals from which the last cell can be reached within the limit. Both
-    texts of a pair are padded alike, which leaves their distance the same.
+    texts of a pair are padded alike, which leaves their distance the same. The steps end early
+    once every pair is beyond its limit.
     """
-    if not comparisons:
-        return []
-    shorts, longs, limits = zip(*comparisons, strict=True)
-    columns, diagonals = max(map(len, shorts)), max(limits) + 1
+    count, columns, diagonals = len(pairs.gaps), int(pairs.sizes.max()), int(pairs.limits.max()) + 1
     # The spare bits of a lane take the carry of a sum, and the count of its level steps.
-    lane = 8 * ((diagonals + columns.bit_length()) // 8 + 1)
-    gaps = [len(long) - len(short) for short, long, _ in comparisons]
-    above = [(limit - gap) // 2 for limit, gap in zip(limits, gaps, strict=True)]
-    finals = list(map(add, above, gaps))
-
-    def in_lanes(values: Iterable[int]) -> int:
-        return int.from_bytes(b"".join(n.to_bytes(lane // 8, "little") for n in values), "little")
-
-    band = in_lanes([(1 << diagonals) - 1] * len(shorts))
-    final_diagonals = in_lanes(1 << final for final in finals)
-    falls = in_lanes((1 << rows) - 1 for rows in above)
-    rises, level_steps = band ^ falls, 0
-    lowered = [" " * rows + long for rows, long in zip(above, longs, strict=True)]
-    for equal in _equal_bits(shorts, lowered, lane):
-        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-        level_steps += level & final_diagonals
-        grows, shrinks, below = falls | band ^ (level | rises), level & rises, level >> 1 & band
-        falls, rises = below & grows, shrinks | band ^ (below | grows)
-    counts = level_steps.to_bytes(lane // 8 * len(shorts), "little")
-    lanes = np.frombuffer(counts, f"V{lane // 8}").tolist()
-    return [
-        gap + columns - (int.from_bytes(count, "little") >> final)
-        for gap, count, final in zip(gaps, lanes, finals, strict=True)
-    ]
+    lane = 8 * ((diagonals + _TALLY_BITS) // 8 + 1)
+    above = (pairs.limits - pairs.gaps) // 2
+    finals, bits = above + pairs.gaps, np.broadcast_to(np.arange(lane), (count, lane))
+    band, final_diagonals, falls = (
+        int.from_bytes(np.packbits(is_set, bitorder="little"), "little")
+        for is_set in (bits < diagonals, bits == finals[:, None], bits < above[:, None])
+    )
+    rises, distances = band ^ falls, pairs.gaps.copy()
+    tally_bytes, tally_shifts = np.divmod(lane * np.arange(count) + finals, 8)
+    shorts = _padded(points, pairs.shorts, pairs.sizes, columns)
+    longs = _padded(points, pairs.longs - above, pairs.sizes + finals, columns + lane)
+    equal_bits = _equal_bits(shorts, longs, count, lane)
+    while columns and (distances <= pairs.limits).any():
+        steps, level_steps = min(columns, (1 << _TALLY_BITS) - 1), 0
+        for equal in islice(equal_bits, steps):
+            level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+            level_steps += level & final_diagonals
+            grows, shrinks, below = falls | band ^ (level | rises), level & rises, level >> 1 & band
+            falls, rises = below & grows, shrinks | band ^ (below | grows)
+        tallies = np.frombuffer(level_steps.to_bytes(lane // 8 * count, "little"), np.uint8)
+        tallies = sliding_window_view(tallies, 2)[tally_bytes].view("<u2")[:, 0] >> tally_shifts
+        distances += steps - tallies % (1 << _TALLY_BITS)
+        columns -= steps
+    return distances

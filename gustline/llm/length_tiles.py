@@ -52,7 +52,7 @@ def tile_passes(
     """Pass by pass, the ``lines`` of a ``length`` from ``shortest`` on, in each ``tile`` of theirs.
 
     A tile is one partition. It begins with its ``indexed`` lines, which have about ``capacity``
-    characters at most and come by length and ``line_id``. None of the others is shorter than these.
+    characters at most and come by length. None of the others is shorter than these.
     Only a count for each different length is collected.
     """
     counted = lines.groupBy("length").count().toArrow().sort_by("length")
@@ -70,10 +70,11 @@ def tile_passes(
         wanted = plan.filter((earliest < tiles.stop) & (last >= tiles.start))
         start, end = F.greatest("earliest", F.lit(tiles.start)), F.least(own, F.lit(tiles.stop - 1))
         yield (
-            lines.join(F.broadcast(lines.sparkSession.createDataFrame(wanted)), "length")
+            lines.where(F.col("length").between(*(wanted["length"][n].as_py() for n in (0, -1))))
+            .join(F.broadcast(lines.sparkSession.createDataFrame(wanted)), "length")
             .where(start <= end)
             .withColumn("tile", F.explode(F.sequence(start, end)))
             .select(tile, (tile == own).alias("indexed"), *lines.columns)
             .repartitionById(tiles.stop - tiles.start, (tile - tiles.start).cast("int"))
-            .sortWithinPartitions(F.desc("indexed"), "length", "line_id")
+            .sortWithinPartitions(F.when(F.col("indexed"), F.col("length")).asc_nulls_last())
         )

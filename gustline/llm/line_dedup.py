@@ -26,7 +26,6 @@ from gustline.llm.arrays import byte_offsets, row_ranges
 from gustline.llm.buckets import crowded_buckets, linked_groups, probe_buckets
 from gustline.llm.corpus import (
     DOCUMENT_KEY,
-    WORD_CHARACTER,
     document_key,
     keyed,
     let,
@@ -45,8 +44,12 @@ from gustline.sources.workspace import Scratch, materialize
 BUCKET_LINES = 2048
 
 _FEW_EDITS = 2
+_ID_ROWS = 64
 _SLICE_BYTES = 1 << 16
 _POINT_BYTES = 4
+_WHITE_SPACE = " \t\n\v\f\r"
+# Different lines gain nothing from a dictionary, and little from a higher level of compression.
+_LINE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
@@ -68,19 +71,33 @@ class Tolerance:
         return F.least(F.floor(length / self.characters_per_edit), F.lit(self.max_edits))
 
 
-def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each different ``line`` that is not blank, with its ``first`` place and its ``sketch``."""
+def _has_word(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_WHITE_SPACE)) != ""
 
-    @F.arrow_udf("long")
-    def line_sketch(lines: pa.Array) -> pa.Array:
-        slices = row_ranges(byte_offsets(lines), _SLICE_BYTES)
-        return pa.array(np.concatenate([sketches(lines[some].to_pylist()) for some in slices]))
 
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each different ``line`` that is not blank, with its ``first`` place and its ``length``.
+
+    A partition comes in order of length, so a reader of some lengths skips the others' pages.
+    """
     texts = docs.select(F.inline(F.array(F.struct(*document_key(), valid_text().alias("whole")))))
     lines = texts.select("*", F.posexplode(F.split("whole", "\n")).alias("number", "line"))
-    first = F.min(F.struct(*DOCUMENT_KEY, "number")).alias("first")
-    different = lines.where(F.col("line").rlike(WORD_CHARACTER)).groupBy("line").agg(first)
-    return different.withColumn("sketch", line_sketch("line"))
+    # The checksum settles nearly all comparisons of the sort without a look at the lines.
+    order = F.shiftleft(F.length("line").cast("long"), 32) + F.crc32(F.col("line").cast("binary"))
+    equal = lines.where(_has_word(F.col("line"))).groupBy(order.alias("order"), "line")
+    different = equal.agg(F.min(F.struct(*DOCUMENT_KEY, "number")).alias("first"))
+    return different.select("line", "first", F.shiftright("order", 32).alias("length"))
+
+
+def _sketched(lines: DataFrame) -> DataFrame:
+    """The ``line_id``, ``line`` and ``sketch`` of each line."""
+
+    @F.arrow_udf("long")
+    def line_sketch(texts: pa.Array) -> pa.Array:
+        slices = row_ranges(byte_offsets(texts), _SLICE_BYTES)
+        return pa.array(np.concatenate([sketches(texts[some].to_pylist()) for some in slices]))
+
+    return lines.select("line_id", "line", line_sketch("line").alias("sketch"))
 
 
 def _by_length(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -188,6 +205,7 @@ def _segment_links(
         found = [banded_distance(*sorted(pair, key=len), max_edits) for pair in pairs]
         return pa.array(found, pa.int32())
 
+    lines = scratch.write(_sketched(lines), "sketched")
     pairs = scratch.write(_candidates(lines, tolerance, bucket_lines, scratch), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = lookup_join(lines.select("line_id", "line"), wanted, ["line_id"], "semi")
@@ -216,7 +234,7 @@ def similar_lines(
         else:
             rate, few = tolerance.characters_per_edit, replace(tolerance, max_edits=_FEW_EDITS)
             long_from = (_FEW_EDITS + 1) * rate
-            short = scratch.write(lines.where(F.length("line") < long_from + _FEW_EDITS), "short")
+            short = lines.where(F.col("length") < long_from + _FEW_EDITS)
             long_links = long_line_links(lines, rate, long_from, every_pair, scratch)
             links = _segment_links(short, few, bucket_lines, scratch).union(long_links).distinct()
         return materialize(links, "similar-lines")
@@ -226,7 +244,7 @@ def _kept_numbers(docs: DataFrame, tolerance: Tolerance, bucket_lines: int) -> D
     """For each document key, the ``numbers`` of the lines that are the first of their class."""
     with Scratch(docs.sparkSession) as scratch:
         numbered = distinct_lines(docs).withColumn("line_id", F.monotonically_increasing_id())
-        lines = scratch.write(numbered, "lines")
+        lines = scratch.write(numbered, "lines", **_LINE_OPTIONS)
         places = lines.select(F.col("line_id").alias("node"), "first")
         classes = linked_groups(similar_lines(lines, tolerance, bucket_lines, every_pair=False))
         members = lookup_join(places, classes, ["node"])
@@ -251,16 +269,19 @@ def remove_repeated_lines(
 
     def cut(lines: Column) -> Column:
         every = F.sequence(F.lit(0), F.size(lines) - 1)
-        worded = F.filter(every, lambda number: lines[number].rlike(WORD_CHARACTER))
+        others = F.array_except(every, F.coalesce("numbers", F.array()))
 
         def result(removed: Column) -> Column:
             rest = F.transform(F.array_except(every, removed), lambda number: lines[number])
             return F.struct(F.array_join(rest, "\n").alias("kept"), removed.alias("removed"))
 
-        return let(F.array_except(worded, F.coalesce("numbers", F.array())), result)
+        return let(F.filter(others, lambda number: _has_word(lines[number])), result)
 
     numbers = _kept_numbers(docs, tolerance, bucket_lines)
-    rows = skew_join(keyed(docs), numbers, DOCUMENT_KEY, "left").select("*", "row.text")
+    # Looking for hot keys reads every text, and there are none unless many rows share an id.
+    crowded_ids = crowded_buckets(keyed(docs).select(F.col("doc_key").alias("bucket")), _ID_ROWS)
+    join = skew_join if has_rows(crowded_ids) else shuffle_join
+    rows = join(keyed(docs), numbers, DOCUMENT_KEY, "left").select("*", "row.text")
     done = rows.select("row", F.inline(F.array(let(F.split(valid_text(), "\n"), cut))))
     return unpacked(done, kept_text=F.col("kept"), removed_lines=F.col("removed"))
 

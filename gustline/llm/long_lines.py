@@ -1,22 +1,23 @@
 """The edit join for lines whose threshold grows with their length.
 
 An edit touches at most one of a line's disjoint segments. So a line within k edits holds all but k
-of any choice of them, and these have moved by at most k / 2 characters against its middle. A task
-indexes the rarest segments of lines of about one length and counts, for each line that could match,
-how many it holds. Counts of neighbouring characters thin out the pairs that remain, and the exact
-distance decides. Neither filter can lose a pair.
+of any choice of them, and as many with no more edits than segments on either side. The nearer such
+a segment lies to an end of the line, the less it has moved against that end. A task indexes the
+rarest segments of lines of about one length and counts, for each line that could match, how many it
+holds in such a place. Counts of neighbouring characters thin out the pairs that remain, and the
+exact distance decides. Neither filter can lose a pair.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import chain, groupby, pairwise
-from typing import NamedTuple
+from itertools import chain, groupby, pairwise, product
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gustline.llm.arrays import offsets_of, row_ranges, run_bounds
 from gustline.llm.edit_distance import trimmed_distances
@@ -27,15 +28,16 @@ from gustline.sources.workspace import Scratch
 # More characters of about one line length than this are indexed in tiles, each by its own task.
 INDEX_CHARACTERS = 48 << 20
 
-_SLICE_CHARACTERS = 1 << 16
-_SLICE_HITS = 1 << 18
-_COMPARED_CHARACTERS = 1 << 19
-_PROFILE_BYTES = 1 << 18
+_SLICE_CHARACTERS = 1 << 22
+_SLICE_HITS = 1 << 22
+_COMPARED_CHARACTERS = 1 << 20
+_CACHED_HASHES = 1 << 15
+_CACHED_BYTES = 1 << 17
+_SPARE_SLOT_BITS = 4
 _FREQUENCY_BITS = 18
-_WORD_BYTES = 8
 # A line is indexed under two segments more than it may lose, and another for so many edits.
 _EDITS_PER_SPARE = 32
-_STEP, _SPREAD = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x9E3779B97F4A7C15)
+_STEP, _SPREAD = 0x85EBCA6B, 0x9E3779B1
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "distance": pa.int32()})
 _LINK_COLUMNS = "a long, b long, distance int"
 _UNLINKED = -1
@@ -56,203 +58,251 @@ def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.arange(len(groups)) - offsets_of(counts)[groups]
 
 
-class _Lines:
-    """A few rows with a ``line`` and its ``length``, their characters lying end to end.
+def _codes(texts: pa.Array, margin: int) -> np.ndarray:
+    """The characters of ``texts`` end to end, with ``margin`` zeros before and behind them.
 
     The filters see only the last byte of each character, which can make lines no less alike.
     """
+    data = np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.int8)
+    data = np.pad(data, (margin, margin + 1))
+    # As signed numbers, the bytes that continue a character are those below -64.
+    return data[:-1][data[1:] >= -64].view(np.uint8)
+
+
+def _ends(rows: pa.RecordBatch, reach: int) -> np.ndarray:
+    """By end, place and line, ``reach`` characters from the start and backwards from the end."""
+    offsets = offsets_of(rows["length"].to_numpy())
+    ends = np.empty((2, reach, len(rows)), np.uint8)
+    for some in row_ranges(offsets, _CACHED_BYTES):
+        windows = sliding_window_view(_codes(rows["line"][some], reach), reach)
+        bounds = offsets[some.start : some.stop + 1] - offsets[some.start]
+        ends[0, :, some] = windows[bounds[:-1] + reach].T
+        ends[1, ::-1, some] = windows[bounds[1:]].T
+    return ends
+
+
+def _hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """In the high bits of 32, a hash of every ``width`` neighbours along the first axis."""
+    hashes, covered = codes.astype(np.uint32, order="C"), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        earlier = hashes[:-step] * np.uint32(pow(_STEP, covered, 1 << 32))
+        hashes, covered = np.add(earlier, hashes[step:], out=earlier), covered + step
+    return np.multiply(hashes, np.uint32(_SPREAD), out=hashes)
+
+
+class _Profiles:
+    """For lines, how often ``width`` neighbouring characters fall into each of some bins.
+
+    Most lines are in no pair, so a line is counted only when it is first asked for. The counts wrap
+    around, which can only shrink the difference of two.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, bits: int) -> None:
+        self._texts, self._lengths = rows["line"], rows["length"].to_numpy()
+        self.bits, self.width = bits, min(bits // 2 - 1, 4)
+        self._counts = np.empty((len(rows), 1 << bits), np.int8)
+        self._counted = np.zeros(len(rows), bool)
+
+    def _count(self, lines: np.ndarray) -> None:
+        missing = np.unique(lines[~self._counted[lines]])
+        for some in row_ranges(offsets_of(self._lengths[missing]), _CACHED_BYTES):
+            own = missing[some]
+            lengths, size = self._lengths[own], len(own) << self.bits
+            hashes = _hashes(_codes(self._texts.take(own), self.width - 1), self.width)
+            bins = np.repeat(np.arange(0, size, 1 << self.bits), lengths)
+            bins += hashes[self.width - 1 :][: len(bins)] >> (32 - self.bits)
+            bins[offsets_of(lengths)[1:, None] - np.arange(1, self.width)] = size
+            self._counts[own] = np.bincount(bins)[:size].astype(np.int8).reshape(len(own), -1)
+        self._counted[missing] = True
+
+    def gaps(self, lines: np.ndarray, others: Self, other_lines: np.ndarray) -> np.ndarray:
+        """For each pair of a line here and one of ``others``, by how much their counts differ."""
+        self._count(lines)
+        others._count(other_lines)
+        totals, step = np.empty(len(lines), np.uint32), _CACHED_BYTES >> self.bits
+        for some in (slice(start, start + step) for start in range(0, len(lines), step)):
+            gaps = self._counts.take(lines[some], 0) - others._counts.take(other_lines[some], 0)
+            totals[some] = np.abs(gaps).view(np.uint8).sum(axis=1, dtype=np.uint32)
+        return totals
+
 
-    def __init__(self, rows: pa.RecordBatch) -> None:
-        self.texts = rows["line"]
-        self.ids = rows["line_id"].to_numpy()
-        self.lengths = rows["length"].to_numpy()
-        self.offsets = offsets_of(self.lengths)
-        data = np.frombuffer(pa.concat_arrays([self.texts]).buffers()[2], np.int8)
-        data = np.concatenate([data, np.zeros(2 * _WORD_BYTES, np.int8)])
-        # As signed numbers, the bytes that continue a character are those below -64.
-        self._codes = data[:-1][data[1:] >= -64]
-
-    def hashes(self, width: int, places: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """In the high bits, a hash of the ``width`` characters, 16 at most, from each place."""
-
-        def word(skip: int, factor: np.uint64) -> np.ndarray:
-            words = np.ndarray(self.offsets[-1], "<u8", self._codes, skip, (1,))
-            return words[places] * (factor << np.uint64(8 * max(0, skip + _WORD_BYTES - width)))
-
-        hashes = word(0, _SPREAD)
-        if width > _WORD_BYTES:
-            hashes += word(_WORD_BYTES, _STEP)
-        return hashes
-
-    def segment_hashes(self, width: int) -> np.ndarray:
-        """The hashes of all whole segments, line by line."""
-        owners, parts = _numbered(self.lengths // width)
-        return self.hashes(width, self.offsets[owners] + width * parts)
-
-    def cell_hashes(self, cell: int) -> np.ndarray:
-        """For each place, a hash of how many times ``cell`` it lies behind its line's middle."""
-        reach = int(self.lengths.max()) // (2 * cell) + 1
-        cells, lengths = np.arange(-reach, reach + 1), self.lengths[:, None]
-        sizes = np.diff(np.clip(lengths // 2 + cell * cells, 0, lengths))
-        return np.repeat(np.tile(cells[:-1].view(np.uint64) * _STEP, len(lengths)), sizes.ravel())
-
-    def profiles(self, width: int, bits: int) -> np.ndarray:
-        """For each line, how often ``width`` neighbouring characters fall into each of some bins.
-
-        The counts wrap around, which can only shrink the difference of two.
+class _Postings:
+    """The ``owners`` of hashes, by slot. Most slots have none, and a bit for each tells so."""
+
+    def __init__(self, hashes: np.ndarray, owners: np.ndarray) -> None:
+        self._shift = 32 - min(max(len(hashes).bit_length() + _SPARE_SLOT_BITS, 5), 31)
+        keys = np.sort((hashes >> self._shift).astype(np.int64) << 32 | owners)
+        self.owners, slots = keys.astype(np.uint32), (keys >> 32).astype(np.uint32)
+        bounds = run_bounds(slots)
+        self._starts, slots = bounds.astype(np.int32), slots.take(bounds[:-1])
+        # A word has the bits of 32 slots, and a count of all bits up to its end goes with it.
+        self._words = np.zeros(1 << (27 - self._shift), np.uint32)
+        np.add.at(self._words, slots >> 5, 1 << (slots & 31))
+        self._used_so_far = np.cumsum(np.bitwise_count(self._words), dtype=np.uint32)
+
+    def _in_use(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which ``hashes`` have a slot in use, and its rank among these. They are overwritten."""
+        hashes >>= self._shift
+        words = (hashes >> 5).astype(np.intp)
+        hashes &= 31
+        from_slot = np.right_shift(self._words.take(words, mode="wrap"), hashes, out=hashes)
+        found = np.flatnonzero((from_slot.astype(np.uint8) & 1).view(bool))
+        later = np.bitwise_count(from_slot.take(found, mode="wrap"))
+        return found, self._used_so_far.take(words.take(found, mode="wrap"), mode="wrap") - later
+
+    def find(self, codes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        """The different slots in use among the hashes of each column of ``codes``.
+
+        Gives for each of these its column, where its ``owners`` start and how many they are.
         """
-        size = len(self.texts) << bits
-        bins = np.repeat(np.arange(0, size, 1 << bits), self.lengths)
-        bins += _high_bits(self.hashes(width), bits)
-        bins[self.offsets[1:, None] - np.arange(1, width)] = size
-        return np.bincount(bins)[:size].astype(np.int8).reshape(len(self.texts), -1)
+        columns, step, keys = codes.shape[1], _CACHED_HASHES // len(codes) + 1, []
+        kind = _type_for(len(self._starts) * columns)
+        for first in range(0, columns, step):
+            hashes = _hashes(codes[:, first : first + step], width)
+            found, ranks = self._in_use(hashes.ravel())
+            found = found.astype(np.uint32)
+            found -= found // hashes.shape[1] * hashes.shape[1]
+            keys.append(ranks.astype(kind, copy=False) * columns + (found + first))
+        keys = np.concatenate(keys)
+        keys.sort()
+        keys = np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
+        ranks = keys // columns
+        keys -= ranks * columns
+        ranks = ranks.astype(np.intp)
+        starts = self._starts.take(ranks, mode="wrap")
+        return keys, starts, self._starts[1:].take(ranks, mode="wrap") - starts
 
 
-def _high_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The first ``bits`` of ``hashes``, which are overwritten."""
-    hashes >>= np.uint64(64 - bits)
-    return hashes.view(np.int64)
+def _type_for(bound: int) -> type[np.integer]:
+    """The type in which numbers below ``bound`` are sorted fastest."""
+    return np.uint32 if bound <= 1 << 32 else np.int64
 
 
-class _Postings:
-    """The ``owners`` of slots. Most slots have none, and a bit for each tells so in one read."""
+def _cells(width: int, parts: int) -> Iterator[tuple[slice, slice]]:
+    """Stretches of characters from a line's end, and which of its ``parts`` may move into each.
 
-    def __init__(self, keys: np.ndarray, slot_bits: int, owner_bits: int) -> None:
-        keys.sort()
-        self.owners = np.empty(len(keys), np.int32)
-        # One half of a word has the bits of 32 slots, the other counts all bits up to its end.
-        self._words = np.zeros(1 << (slot_bits - 5), np.uint64)
-        used, used_so_far = self._words.view(np.uint32).reshape(-1, 2).T
-        starts, last = [], -1
-        for first in range(0, len(keys), _SLICE_HITS):
-            some = slice(first, first + _SLICE_HITS)
-            self.owners[some] = keys[some] & ((1 << owner_bits) - 1)
-            slots = keys[some] >> owner_bits
-            new = np.flatnonzero(np.diff(slots, prepend=last) != 0)
-            starts.append((first + new).astype(np.int32))
-            last, slots = slots[-1], slots[new]
-            np.add.at(used, slots >> 5, (1 << (slots & 31)).astype(np.uint32))
-        self._starts = np.concatenate([*starts, [len(keys)]], dtype=np.int32)
-        np.cumsum(np.bitwise_count(used), dtype=np.uint32, out=used_so_far)
-
-    def find(self, slots: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Reduce the lists of ``slots`` between ``offsets`` to their different slots in use.
-
-        Gives the new offsets, and for each slot where its ``owners`` start and how many they are.
-        """
-        words = self._words.take(slots >> 5).view(np.uint32)
-        from_slot = words[::2] >> (slots.astype(np.uint32) & 31)
-        found = np.flatnonzero((from_slot & 1).astype(bool))
-        ranks = words.take(2 * found + 1) - np.bitwise_count(from_slot.take(found))
-        lists = np.arange(len(offsets)) << 32
-        keys = np.sort(np.repeat(lists[:-1], np.diff(np.searchsorted(found, offsets))) | ranks)
-        keys = keys.take(run_bounds(keys)[:-1])
-        ranks = keys & 0xFFFFFFFF
-        starts = self._starts.take(ranks)
-        return np.searchsorted(keys, lists), starts, self._starts[1:].take(ranks) - starts
+    Segment n from that end has moved by at most n. Places where none can start are left out.
+    """
+    numbers = np.arange(parts)
+    earliest, latest = (width - 1) * numbers, (width + 1) * numbers
+    start = 0
+    while start <= latest[-1]:
+        first = int(np.searchsorted(latest, start))
+        start = max(start, int(earliest[first]))
+        stop = min(start + 2 * first, int(latest[-1])) + 1
+        yield slice(start, stop + width - 1), slice(first, int(np.searchsorted(earliest, stop)))
+        start = stop
+
+
+def _rarest(hashes: np.ndarray, whole: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """By end, number and line, which of a line's ``whole`` segments are its ``wanted`` rarest."""
+    _, parts, lines = hashes.shape
+    numbers = np.arange(2 * parts).reshape(parts, 2).T.reshape(-1, 1)
+    bins, exists = hashes.reshape(-1, lines) >> (32 - _FREQUENCY_BITS), numbers < whole
+    frequencies = np.zeros(1 << _FREQUENCY_BITS, np.int32)
+    np.add.at(frequencies, bins[exists], np.int32(1))
+    for some in row_ranges(offsets_of(whole), _CACHED_BYTES):
+        counts = np.where(exists[:, some], frequencies.take(bins[:, some]), np.int64(bins.size))
+        keys = counts << 32 | numbers
+        last = np.take_along_axis(np.sort(keys, axis=0), wanted[None, some] - 1, axis=0)
+        exists[:, some] &= keys <= last
+    return exists.reshape(hashes.shape)
 
 
 class _SegmentIndex:
-    """Which lines have a segment near a place. The lines come in order of length."""
+    """Which lines have a segment near a place. The lines come in order of length.
+
+    Each cell of places has its own postings, which stay in the processor's cache while many probes
+    are looked up in them.
+    """
 
-    def __init__(self, slices: list[pa.RecordBatch], characters_per_edit: int) -> None:
-        rows = pa.Table.from_batches(slices)
-        self._texts = rows["line"]
+    def __init__(self, rows: pa.RecordBatch, characters_per_edit: int) -> None:
+        self._rows, self._texts = rows, rows["line"]
         self._ids, self._lengths = rows["line_id"].to_numpy(), rows["length"].to_numpy()
         self._edits = self._lengths // characters_per_edit
         self._longest = self._lengths + self._edits
-        self._width = int((self._lengths // (self._edits + 2)).min())
-        spare = self._lengths // self._width - self._edits
-        self._needed = np.minimum(spare, 2 + self._edits // _EDITS_PER_SPARE)
-        self._cell = int(self._edits.max()) + 1
+        self._width = width = int((self._lengths // (self._edits + 2)).min())
+        whole = self._lengths // width
+        self._needed = np.minimum(whole - self._edits, 2 + self._edits // _EDITS_PER_SPARE)
         self._parents = np.arange(len(rows))
-        entries = 2 * int((self._edits + self._needed).sum())
-        self._slot_bits, self._owner_bits = entries.bit_length() + 3, len(rows).bit_length()
         # Longer lines need more bins and longer runs, or any two in a language would look alike.
-        self._profile_bits = min(max(round(math.log2(self._lengths[0])), 7), 14)
-        self._profile_width = min(self._profile_bits // 2 - 1, 4)
-
-        self._profiles = np.empty((len(rows), 1 << self._profile_bits), np.int8)
-        frequencies, segments, first = np.zeros(1 << _FREQUENCY_BITS, np.int32), [], 0
-        for lines in map(_Lines, slices):
-            some, hashes = slice(first, first + len(lines.ids)), lines.segment_hashes(self._width)
-            self._profiles[some] = self._profiles_of(lines)
-            np.add.at(frequencies, _high_bits(hashes.copy(), _FREQUENCY_BITS), np.int32(1))
-            segments.append((some, hashes))
-            first = some.stop
-        keys, filled = np.empty(entries, np.int64), 0
-        while segments:
-            own = self._keys(*segments.pop(), frequencies)
-            keys[filled : filled + len(own)] = own
-            filled += len(own)
-        self._postings = _Postings(keys[:filled], self._slot_bits, self._owner_bits)
-
-    def _profiles_of(self, lines: _Lines) -> np.ndarray:
-        return lines.profiles(self._profile_width, self._profile_bits)
-
-    def _keys(self, lines: slice, hashes: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        """Slot and line number of the rarest segments, for the cells to which they may move."""
-        owners, parts = _numbered(self._lengths[lines] // self._width)
-        owners += lines.start
-        counts = frequencies.take(_high_bits(hashes.copy(), _FREQUENCY_BITS))
-        wanted = parts < self._edits[owners] + self._needed[owners]
-        rarest = np.argsort(owners << 32 | counts)[wanted]
-        owners, hashes = owners[rarest], hashes[rarest]
-        # In half characters. The middle of a probe is rounded down, which may add one.
-        from_middle = 2 * self._width * parts[rarest] - self._lengths[owners] + 1
-        edits = self._edits[owners]
-        low, high = ((from_middle + shift) // (2 * self._cell) for shift in (-edits, edits))
-        slots = _high_bits(np.stack([low, high]).view(np.uint64) * _STEP + hashes, self._slot_bits)
-        keys = slots << self._owner_bits | owners
-        return np.concatenate([keys[0], keys[1][low != high]])
-
-    def _sharing(self, probes: _Lines) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        self._profiles = _Profiles(rows, min(max(round(math.log2(self._lengths[0])), 7), 14))
+
+        parts = (int(whole.max()) + 1) // 2
+        self._reach = (width + 1) * parts - 1
+        slices = row_ranges(offsets_of(self._lengths), _SLICE_CHARACTERS)
+        self._own_ends = [(some, _ends(rows[some], self._reach)) for some in slices]
+        hashes = np.empty((2, parts, len(rows)), np.uint32)
+        for (some, ends), end in product(self._own_ends, range(2)):
+            segments = ends[end, : parts * width].reshape(parts, width, -1)
+            hashes[end, :, some] = _hashes(segments.swapaxes(0, 1), width)[0]
+        chosen = _rarest(hashes, whole, self._edits + self._needed)
+        owners = np.broadcast_to(np.arange(len(rows)), hashes.shape)
+        self._cells = []
+        for end, (places, numbers) in product(range(2), _cells(width, parts)):
+            own = (values[end, numbers][chosen[end, numbers]] for values in (hashes, owners))
+            self._cells.append(((end, places), _Postings(*own)))
+
+    def _hits(self, ends: np.ndarray) -> Iterator[np.ndarray]:
+        """A number for the probe and the line of each shared segment, for some probes at a time."""
+        probes, lines = ends.shape[-1], len(self._ids)
+        found = [postings.find(ends[cell], self._width) for cell, postings in self._cells]
+        totals = sum(np.bincount(probe, counts, probes) for probe, _, counts in found)
+        for some in row_ranges(offsets_of(totals), _SLICE_HITS):
+            pairs, filled = np.empty(int(totals[some].sum()), _type_for(probes * lines)), 0
+            for (_, postings), (probe, starts, counts) in zip(self._cells, found, strict=True):
+                if some != slice(0, probes):
+                    due = np.flatnonzero((some.start <= probe) & (probe < some.stop))
+                    probe, starts, counts = probe[due], starts[due], counts[due]
+                hits = offsets_of(counts)
+                entries = np.repeat(starts - hits[:-1], counts)
+                entries += np.arange(len(entries))
+                own = pairs[filled : filled + len(entries)]
+                own[:] = postings.owners.take(entries, mode="wrap")
+                own += np.repeat(probe.astype(pairs.dtype) * lines, counts)
+                filled += len(entries)
+            yield pairs
+
+    def _sharing(self, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The numbers of probes, in order, and of lines of which they hold enough segments."""
-        hashes = probes.hashes(self._width)
-        hashes += probes.cell_hashes(self._cell)
-        slots = _high_bits(hashes, self._slot_bits)
-        bounds, starts, counts = self._postings.find(slots, probes.offsets)
-        hits = offsets_of(counts)
-        lines, fewest = len(self._ids), int(self._needed.min())
-        for some in row_ranges(hits[bounds], _SLICE_HITS):
-            own = slice(bounds[some.start], bounds[some.stop])
-            entries = np.repeat(starts[own] - hits[own], counts[own])
-            entries += np.arange(hits[own.start], hits[own.stop])
-            kind = np.int32 if some.stop * lines < 1 << 31 else np.int64
-            sizes = np.diff(hits[bounds[some.start : some.stop + 1]])
-            pairs = np.repeat(np.arange(some.start, some.stop, dtype=kind) * lines, sizes)
-            pairs += self._postings.owners.take(entries)
+        fewest = int(self._needed.min())
+        for pairs in self._hits(ends):
             pairs.sort()
             later = pairs[fewest - 1 :]
             pairs = later[later == pairs[: len(later)]]
             runs = run_bounds(pairs)
-            probe, line = np.divmod(pairs[runs[:-1]], lines)
+            probe, line = np.divmod(pairs[runs[:-1]].astype(np.int64), len(self._ids))
             enough = np.diff(runs) + fewest - 1 >= self._needed.take(line)
             yield probe[enough], line[enough]
 
-    def _alike(self, profiles: np.ndarray, probe: np.ndarray, line: np.ndarray) -> np.ndarray:
-        """Whether pairs' profiles allow a match. An edit replaces as many runs as they are wide."""
-        totals, step = np.empty(len(line), np.uint32), _PROFILE_BYTES >> self._profile_bits
-        for some in (slice(start, start + step) for start in range(0, len(line), step)):
-            gaps = profiles.take(probe[some], axis=0) - self._profiles.take(line[some], axis=0)
-            totals[some] = np.abs(gaps).view(np.uint8).sum(axis=1, dtype=np.uint32)
-        return totals <= 2 * self._profile_width * self._edits[line]
-
-    def candidates(self, probes: _Lines, first: int | None) -> Iterator[_Candidates]:
+    def _candidates(
+        self, probes: pa.RecordBatch, ends: np.ndarray, first: int | None
+    ) -> Iterator[_Candidates]:
         """What ``probes`` may match, which are the indexed lines from ``first`` on, or others."""
-        profiles = self._profiles_of(probes) if first is None else self._profiles[first:]
-        for probe, line in self._sharing(probes):
-            fits = probes.lengths[probe] <= self._longest[line]
+        texts, ids, lengths = probes["line"], *(probes[n].to_numpy() for n in ("line_id", "length"))
+        profiles = _Profiles(probes, self._profiles.bits) if first is None else self._profiles
+        for probe, line in self._sharing(ends):
+            fits = lengths[probe] <= self._longest[line]
             if first is not None:
                 fits &= line < first + probe
             probe, line = probe[fits], line[fits]
-            close = self._alike(profiles, probe, line)
+            gaps = self._profiles.gaps(line, profiles, probe + (first or 0))
+            # An edit replaces as many runs of neighbouring characters as they are wide.
+            close = np.flatnonzero(gaps <= 2 * profiles.width * self._edits[line])
+            close = close[np.lexsort((gaps[close], probe[close]))]
             probe, line = probe[close], line[close]
             for start, stop in pairwise(run_bounds(probe).tolist()):
                 own = int(probe[start])
                 linked = _UNLINKED if first is None else first + own
-                text = probes.texts[own].as_py()
-                yield _Candidates(probes.ids[own], text, linked, line[start:stop])
+                yield _Candidates(ids[own], texts[own].as_py(), linked, line[start:stop])
+
+    def candidates(self, visitors: Iterator[pa.RecordBatch]) -> Iterator[_Candidates]:
+        """What the indexed lines and then the ``visitors`` may match, the most alike first."""
+        for some, ends in self._own_ends:
+            yield from self._candidates(self._rows[some], ends, some.start)
+        for rows in visitors:
+            yield from self._candidates(rows, _ends(rows, self._reach), None)
 
     def _roots(self, lines: np.ndarray) -> np.ndarray:
         roots = self._parents[lines]
@@ -268,7 +318,7 @@ class _SegmentIndex:
     def _distances(self, texts: Sequence[str], probe: np.ndarray, line: np.ndarray) -> np.ndarray:
         found = np.empty(len(line), np.int32)
         for some in row_ranges(offsets_of(self._lengths[line]), _COMPARED_CHARACTERS):
-            own = (self._texts[number].as_py() for number in line[some].tolist())
+            own = self._texts.take(line[some]).to_numpy(zero_copy_only=False)
             other = (texts[number] for number in probe[some].tolist())
             limits = self._edits[line[some]].tolist()
             found[some] = trimmed_distances(zip(own, other, limits, strict=True))
@@ -331,11 +381,9 @@ def _tile_links(
         indexed.append(rows)
     if not indexed:
         return
+    indexed = pa.Table.from_batches(indexed).combine_chunks().to_batches()[0]
     index = _SegmentIndex(indexed, characters_per_edit)
-    firsts = offsets_of([len(rows) for rows in indexed])[:-1]
-    probes = chain(zip(indexed, firsts, strict=True), ((rows, None) for rows in slices))
-    found = chain.from_iterable(index.candidates(_Lines(rows), first) for rows, first in probes)
-    for candidates in _gathered(found):
+    for candidates in _gathered(index.candidates(slices)):
         yield from index.links(candidates, every_pair)
 
 
@@ -352,7 +400,7 @@ def long_line_links(
         for _, slices in groupby(_slices(batches), lambda rows: rows["tile"][0].as_py()):
             yield from _tile_links(slices, characters_per_edit, every_pair)
 
-    rows = lines.select("line_id", "line", F.length("line").cast("long").alias("length"))
+    rows = lines.select("line_id", "line", "length")
     found = [
         scratch.write(tiles.mapInArrow(join_tiles, _LINK_COLUMNS), "long-links")
         for tiles in tile_passes(rows, characters_per_edit, shortest, INDEX_CHARACTERS)

@@ -35,9 +35,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return storage.join(shared_folder(spark), f"gustline-{label}-{uuid4().hex}")
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     with session_settings(rows.sparkSession, FREE_SHUFFLES):
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.options(**options).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -59,11 +59,11 @@ class Scratch:
     def __exit__(self, *_error: object) -> None:
         self.keep_only()
 
-    def write(self, rows: DataFrame, label: str) -> DataFrame:
-        """Compute ``rows`` once into a new folder and cut their lineage."""
+    def write(self, rows: DataFrame, label: str, **options: str) -> DataFrame:
+        """Compute ``rows`` once into a new folder, with Parquet ``options``; cut their lineage."""
         folder = new_folder(self._spark, label)
         self._own_folders[folder] = None
-        table = self._own_folders[folder] = _write_and_read(rows, folder)
+        table = self._own_folders[folder] = _write_and_read(rows, folder, **options)
         return table
 
     def keep_only(self, *tables: DataFrame) -> None:

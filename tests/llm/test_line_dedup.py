@@ -4,6 +4,7 @@ import random
 from bisect import bisect_right
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,7 +38,7 @@ from tests.llm.support import (
     stored,
     with_clashes,
 )
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, physical_plan, records
 
 SHORT_TEXTS = st.text("ab😀", min_size=1, max_size=9)
 
@@ -155,6 +156,75 @@ def test_a_line_matches_with_its_last_edit_wherever_the_edits_lie(spark, length)
     assert_same_rows(similar_lines(lines).where("a = 0"), expected)
 
 
+def links_in_one_tile(texts: list[str], indexed: int, rate: int) -> list[tuple[int, int, int]]:
+    """The links of ``texts``, which come by length, to the first ``indexed`` of them."""
+    rows = [
+        {"tile": 0, "indexed": n < indexed, "line_id": n, "line": text, "length": len(text)}
+        for n, text in enumerate(texts)
+    ]
+    slices = long_lines._slices([pa.RecordBatch.from_pylist(rows)])
+    found = long_lines._tile_links(slices, rate, True)
+    return sorted(tuple(link.values()) for links in found for link in links.to_pylist())
+
+
+def test_segments_that_moved_too_far_from_an_end_cost_no_comparison(monkeypatch):
+    compared = []
+
+    def noting(comparisons):
+        compared.extend(comparisons := list(comparisons))
+        return trimmed_distances(comparisons)
+
+    monkeypatch.setattr(long_lines, "trimmed_distances", noting)
+    # The lines are made up for the test.
+    draw = random.Random(8)
+    lines = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=330)) for _ in range(3000)]
+    line = lines[0]
+    probes = ["#" * 8 + line[:30] + line[180:] + line[30:180], "#" * 33 + line]
+    assert links_in_one_tile(lines + probes, len(lines), 10) == [(0, 3001, 33)]
+    assert compared == [(line, probes[1], 33)]
+
+
+@pytest.mark.parametrize(("rate", "length"), [(2, 12), (4, 60), (10, 45), (10, 700), (25, 300)])
+def test_a_tile_loses_no_link_when_edits_gather_in_a_few_places(monkeypatch, rate, length):
+    monkeypatch.setattr(long_lines, "_SLICE_CHARACTERS", 7 * length)
+    monkeypatch.setattr(long_lines, "_SLICE_HITS", 5 * length)
+    # The line and its edits are made up for the test.
+    draw, letters = random.Random(length), "abcdefgh é\0😀"
+    texts = {stem := "".join(draw.choices(letters, k=length))}
+    for _ in range(40):
+        line, edits = stem, length // rate + draw.choice([-2, -1, 0, 0, 1])
+        while edits:
+            size = draw.randint(1, edits)
+            place = draw.choice([0, len(line) // 2, len(line) - size, draw.randrange(len(line))])
+            added, removed = draw.choice([(size, 0), (0, size), (size, size)])
+            line = line[:place] + "".join(draw.choices(letters, k=added)) + line[place + removed :]
+            edits -= size
+        texts.add(line)
+    texts = sorted((text for text in sorted(texts) if len(text) >= 3 * rate), key=len)
+    indexed, expected = len(texts) - 8, []
+    for (a, one), (b, other) in combinations(enumerate(texts), 2):
+        allowed = len(one) // rate
+        if a < indexed and (found := banded_distance(one, other, allowed)) <= allowed:
+            expected.append((a, b, found))
+    assert len(expected) > 10
+    assert links_in_one_tile(texts, indexed, rate) == expected
+
+
+def test_equal_lines_are_merged_without_python_and_only_ascii_space_is_blank(spark):
+    lines = distinct_lines(documents(spark, numbered([" \t\v\f\r\n\xa0\n \x1c", "\t😀\n\xa0\n\0"])))
+    assert "EvalPython" not in physical_plan(lines)
+    found = sorted((row.line, row.length) for row in lines.collect())
+    assert found == [("\0", 1), ("\t😀", 2), (" \x1c", 2), ("\xa0", 1)]
+
+
+@pytest.mark.parametrize(("copies", "split"), [(2, False), (300, True)])
+def test_only_many_rows_of_one_id_are_split_over_tasks(spark, copies, split):
+    rows = [doc(1, "one\ntwo")] + [doc(2, "two\nthree")] * copies
+    found = remove_repeated_lines(documents(spark, rows))
+    assert ("_salt" in physical_plan(found)) == split
+    assert sorted(row.kept_text for row in found.collect()) == ["one\ntwo"] + ["three"] * copies
+
+
 def test_a_crowd_of_long_lines_with_one_changed_word_leaves_its_first(spark):
     # The lines and their changed words are made up for the test.
     words = prose(4, 60).split()
