op5_quality_rules: keep rare words out of the shuffle

Symptom: Judging 0.51 GB of text wrote 360 MB of shuffle and read 720 MB, only to find 16 common words per language.
Evidence: One stage shuffled 17.3 million (language, word) sums, and both the ranking and the language totals read all of them.
Fix: Weigh words by hash slot first, then count only the words of slots heavy enough to hold a common word; totals come from the slots and results stay exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 941 -> 962 s, shuffle 0.29 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.41 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 168 -> 135 MB; at 6 GB of input CPU 7197 -> 7032 s, shuffle 2.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 24.12 GB, longest task 124 -> 113 s, peak JVM execution memory of a task 235 -> 135 MB; with hot keys, at 0.6 GB of input CPU 581 -> 556 s, shuffle 0.13 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.71 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 168 -> 135 MB.

@@ -3,7 +3,8 @@
 Two histograms describe a document: its characters by class, and its words by which of the
 language's most common words they are. Each is compared with the language's reference by the
 Jensen-Shannon distance. All of it is built from Spark's own functions, and a document is judged
-in the task that reads it: only the references' partial counts are shuffled.
+in the task that reads it: only the references' partial counts are shuffled. Words are first
+weighed by hash slot, so that the many rare ones never enter a shuffle.
 """
 
 import math
@@ -22,7 +23,8 @@ from gustline.llm.corpus import (
     words_of,
 )
 from gustline.operators.joins import lookup_join, shuffle_join
-from gustline.sources.workspace import materialize
+from gustline.sources.counting import has_rows
+from gustline.sources.workspace import Scratch, materialize
 
 SYMBOLS = "#*$%&|<>"
 # Lower-case and caseless letters, capitals, plain punctuation and digits. White space forms a
@@ -34,6 +36,11 @@ WINDOW_WORDS = 8
 _SHARE_STEPS = 2000
 _DOCUMENT_WEIGHT = 1_000_000
 
+# The hash slots of a language, and how many of the heaviest are searched first for each common
+# word. Both bear only on the cost of the search, never on the words that it finds.
+WORD_SLOTS = 1 << 12
+_SLOTS_PER_COMMON_WORD = 2
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -148,17 +155,58 @@ def _character_references(docs: DataFrame, rules: QualityRules) -> DataFrame:
     return known.groupBy("lang").agg(in_order.alias("character_shares"))
 
 
-def _word_references(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def _weighed_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each occurrence of a ``word``, with its ``lang``, its ``weight`` and its hash ``slot``."""
     texts = docs.select("lang", once(words_of(valid_text())).alias("words"))
     weight = F.ceil(_DOCUMENT_WEIGHT / F.size("words"))
     weighed = texts.where(F.size("words") >= max(rules.min_words, 1)).withColumn("weight", weight)
-    words = weighed.withColumn("word", F.explode("words"))
-    weights = words.groupBy("lang", "word").agg(F.sum("weight").alias("weight"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
-    common = weights.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
+    words = weighed.select("lang", "weight", F.explode("words").alias("word"))
+    # One number for both language and slot makes the cheapest join key.
+    return words.withColumn("slot", F.xxhash64("lang", F.pmod(F.xxhash64("word"), WORD_SLOTS)))
+
+
+def _slot_weights(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``weight`` of each ``slot``, and its ``rank`` in its language."""
+    slots = _weighed_words(docs, rules).groupBy("lang", "slot").agg(F.sum("weight").alias("weight"))
+    heaviest_first = Window.partitionBy("lang").orderBy(F.desc("weight"))
+    return slots.withColumn("rank", F.rank().over(heaviest_first))
+
+
+def _word_weights(docs: DataFrame, slots: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``weight`` of each ``word`` that falls into one of ``slots``."""
+    words = lookup_join(_weighed_words(docs, rules), slots, ["slot"], "semi")
+    return words.groupBy("lang", "word").agg(F.sum("weight").alias("weight"))
+
+
+def _common_words(
+    docs: DataFrame, slots: DataFrame, rules: QualityRules, scratch: Scratch
+) -> DataFrame:
+    """Exactly the heaviest words of each language, with their ``weight`` and ``rank``.
+
+    The leading slots are searched first. No word outweighs its slot, so another slot is searched
+    only if it weighs as much as the last word found, as in a language without frequent words.
+    """
+
+    def heaviest(weights: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
+        return weights.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
+
+    leading = F.col("rank") <= _SLOTS_PER_COMMON_WORD * rules.common_words
+    found = scratch.write(heaviest(_word_weights(docs, slots.where(leading), rules)), "words")
+    last = found.groupBy("lang").agg(F.min("weight").alias("last_weight"))
+    rivals = shuffle_join(slots.where(~leading), last, ["lang"]).where("weight >= last_weight")
+    if not has_rows(rivals):
+        return found
+    unsettled = lookup_join(docs, rivals.select("lang").distinct(), ["lang"], "semi")
+    further = _word_weights(unsettled, rivals, rules)
+    return heaviest(found.drop("rank").unionByName(further).distinct())
+
+
+def _word_references(docs: DataFrame, rules: QualityRules, scratch: Scratch) -> DataFrame:
+    slots = scratch.write(_slot_weights(docs, rules), "slots")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word", "weight")))
-    top = common.groupBy("lang").agg(in_order.alias("top"))
-    totals = weights.groupBy("lang").agg(F.sum("weight").alias("total"))
+    top = _common_words(docs, slots, rules, scratch).groupBy("lang").agg(in_order.alias("top"))
+    totals = slots.groupBy("lang").agg(F.sum("weight").alias("total"))
     others = F.array(F.col("total") - _total(F.col("top.weight")))
     return shuffle_join(top, totals, ["lang"]).select(
         "lang",
@@ -172,11 +220,14 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     They are taken from all documents that are long enough to be judged. Junk among them does
     little harm: character shares are medians over documents, and in word shares every document
-    weighs the same. The last word share is that of all other words.
+    weighs the same. The last word share is that of all other words. The result is computed in
+    this call and stored in the shared folder.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
-    characters, words = _character_references(labelled, rules), _word_references(labelled, rules)
-    return shuffle_join(characters, words, ["lang"])
+    characters = _character_references(labelled, rules)
+    with Scratch(docs.sparkSession) as scratch:
+        words = _word_references(labelled, rules, scratch)
+        return materialize(shuffle_join(characters, words, ["lang"]), "references")
 
 
 def _measures() -> Column:
@@ -230,7 +281,7 @@ def judge_quality(
     and input columns with the result's names are replaced.
     """
     if references is None:
-        references = materialize(language_references(docs, rules), "references")
+        references = language_references(docs, rules)
     rows = lookup_join(_texts_and_words(docs), references, ["lang"], "left")
     measured = rows.select("row", F.inline(F.array(_measures())))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

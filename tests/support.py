@@ -2,9 +2,12 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -132,6 +135,32 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """What the tasks of a ``with`` block read and shuffled, from an event log in ``folder``."""
+    context, java, name, work = spark._jsc.sc(), spark._jvm, uuid4().hex, Counter()
+    settings = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{feature}", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        name, java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / name).read_bytes().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            work["rows_read"] += task["Input Metrics"]["Records Read"]
+            work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
+
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
