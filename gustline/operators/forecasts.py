@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY
+from gustline.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY, hour_number
 from gustline.operators.airports import read_airport_hours
+from gustline.session import shuffle_partitions
 
 AIRPORT_HOUR = ["airport_code", "hour_utc"]
 
@@ -27,24 +28,38 @@ FORECAST_SUMMARY = (
     "weather_main",
 )
 
+# Longer spans compress little better, and would gather more of a busy airport in one share.
+SPAN_HOURS = 8
+# The most partitions that Spark writes as rows come, without holding them in memory.
+_STREAMED_PARTITIONS = 200
 
-def in_even_shares(hours: DataFrame) -> DataFrame:
+
+def in_even_shares(hours: DataFrame, in_spans: bool = False) -> DataFrame:
     """Deal rows by airport and hour into partitions of the session's advisory size.
 
     They are dealt by a hash, since Spark would not split a crowded key that a later step groups by.
+
+    ``in_spans`` deals by airport and span of ``SPAN_HOURS`` instead, which Spark splits too. Rows
+    then carry no hash, and the neighbouring hours of a forecast, which repeat most columns, are
+    compressed together. A share of the same size may thus have twice the rows.
     """
-    hashed = hours.withColumn("_share", F.xxhash64(*AIRPORT_HOUR))
-    return hashed.hint("rebalance", "_share").drop("_share")
+    if not in_spans:
+        hashed = hours.withColumn("_share", F.xxhash64(*AIRPORT_HOUR))
+        return hashed.hint("rebalance", "_share").drop("_share")
+    spans = hours.withColumn("_span", F.floor(hour_number("hour_utc") / SPAN_HOURS))
+    # Spark joins small partitions at no cost, but splitting a large one parts an hour's forecasts.
+    partitions = max(shuffle_partitions(hours.sparkSession), _STREAMED_PARTITIONS)
+    return spans.hint("rebalance", partitions, "airport_code", "_span").drop("_span")
 
 
-def newest_rows(hours: DataFrame) -> DataFrame:
-    """The newest row of each airport and hour.
+def newest_rows(hours: DataFrame, in_spans: bool = False) -> DataFrame:
+    """The newest row of each airport and hour. ``in_spans`` is passed to ``in_even_shares``.
 
     Each task sorts an even share and passes on only its winners. A task that sorted what it reads
     would hold a whole file split, which is many times larger in memory than in Parquet.
     """
     newest_first = Window.partitionBy(*AIRPORT_HOUR).orderBy(*map(F.desc, RECENCY))
-    ranked = in_even_shares(hours).withColumn("_rank", F.row_number().over(newest_first))
+    ranked = in_even_shares(hours, in_spans).withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where("_rank = 1").drop("_rank")
 
 

@@ -1,6 +1,8 @@
 """Merge the newest forecasts into the serving table, without curating its history again."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from gustline.operators.airports import airport_hours
 from gustline.operators.forecasts import newest_rows
 from gustline.operators.joins import lookup_join, shuffle_join
 from gustline.operators.scoring import with_scores
+from gustline.session import session_settings
 from gustline.sources.serving import DailyServingTable, ServingTable
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import new_folder, staged
@@ -19,6 +22,7 @@ from gustline.sources.workspace import new_folder, staged
 log = logging.getLogger(__name__)
 
 _KEY = ["data_source", "airport_code", "hour"]
+_SHARE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,7 @@ class MergeReport:
 
 def serving_updates(hours: DataFrame, airports: DataFrame) -> DataFrame:
     """The newest forecast of each airport and hour, as a scored serving row."""
-    winners = newest_rows(airport_hours(hours, airports))
+    winners = newest_rows(airport_hours(hours, airports), in_spans=True)
     return schema.to_serving(with_scores(winners.withColumn("data_source", F.lit(schema.REAL))))
 
 
@@ -41,13 +45,29 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hour", hour_number("obs_time_utc"))
 
 
+@contextmanager
+def _staged_updates(updates: DataFrame) -> Iterator[DataFrame]:
+    """The keyed updates, computed once in shares of half the advisory size.
+
+    That size counts compressed bytes, and forecasts that are dealt in spans take far fewer of
+    these. In a full share a task would have up to twice the rows to sort.
+    """
+    spark = updates.sparkSession
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    half_size = in_bytes(spark.conf.get(_SHARE_SIZE)) // 2
+    with ExitStack() as stack:
+        with session_settings(spark, {_SHARE_SIZE: str(half_size)}):
+            changes = stack.enter_context(staged(_keyed(updates), "updates"))
+        yield changes
+
+
 def merge_updates(table: ServingTable, updates: DataFrame) -> MergeReport:
     """Let each update, one per airport and hour, take the place of that hour's real rows.
 
     All updates arrive or none, and merging them again changes nothing. A table that is stored by
     day rewrites only the days of the updates.
     """
-    with staged(_keyed(updates), "updates") as changes:
+    with _staged_updates(updates) as changes:
         part = table.part_for(changes)
         stored = _keyed(part.read())
         stored_hours = stored.groupBy(*_KEY).count()
