@@ -13,7 +13,7 @@ from gustline.operators.resize import resize
 from gustline.operators.scoring import with_scores
 from gustline.plans.preview import preview
 from gustline.plans.restore import restore_landing_zone
-from gustline.sources.counting import has_rows
+from gustline.sources.counting import CountedRows, has_rows
 from gustline.sources.snapshots import SnapshotStore
 from gustline.sources.tables import ROW_ID, no_rows, read_table
 from gustline.sources.workspace import new_folder, staged
@@ -49,15 +49,21 @@ def _nothing_to_curate(parsed: DataFrame) -> CurationReport:
 
 def _write_snapshot(
     hours: DataFrame, airports: DataFrame, snapshots: SnapshotStore, target: int | None
-) -> str:
+) -> tuple[str, int]:
+    """The name of the new snapshot, and its rows as counted while they were written."""
+
+    def write(rows: DataFrame) -> tuple[str, int]:
+        counted = CountedRows(schema.to_serving(rows))
+        return snapshots.write(counted.rows), counted.count
+
     if target is None:
-        return snapshots.write(with_scores(with_airport(hours, airports)))
+        return write(with_scores(with_airport(hours, airports)))
     # Resizing reads the hours several times, and parsing is the costly part: do it once.
     identity = ("path", "doc_pos", "hour_pos")
     identified = hours.withColumn(ROW_ID, F.xxhash64(*identity)).drop(*identity)
     with staged(identified, "hours") as real:
         resized = resize(with_airport(real, airports), real.count(), target)
-        return snapshots.write(with_scores(resized))
+        return write(with_scores(resized))
 
 
 def curate(
@@ -87,9 +93,9 @@ def curate(
         F.count_if(entry_count() == 0).alias("files_without_hours"),
         F.sum(entry_count()).alias("real_rows"),
     )
-    run_ts = _write_snapshot(flatten(watched, "path"), airports, snapshots, target)
+    run_ts, final_rows = _write_snapshot(flatten(watched, "path"), airports, snapshots, target)
     stored = snapshots.read(run_ts)
-    report = CurationReport(run_ts, **seen.get, final_rows=stored.count(), preview=preview(stored))
+    report = CurationReport(run_ts, **seen.get, final_rows=final_rows, preview=preview(stored))
     log.info("curated into %s: %s", snapshots.root, report)
     return report
 

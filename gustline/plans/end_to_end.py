@@ -75,17 +75,18 @@ class Run:
             CurationReport,
             lambda: curate(self._raw_files(), airports, self.snapshots, self.target),
         )
-        published = self._once("publish", PublishReport, lambda: self._publish(curated.run_ts))
+        published = self._once("publish", PublishReport, lambda: self._publish(curated))
         return RunReport(ingested, curated, published)
 
     def landed_paths(self) -> DataFrame:
         """The ``path`` of each file that this run has landed."""
         return landed_files(self._call_logs).select("path")
 
-    def _publish(self, run_ts: str | None) -> PublishReport:
-        if run_ts is None:
+    def _publish(self, curated: CurationReport) -> PublishReport:
+        if curated.run_ts is None:
             return NOTHING_PUBLISHED
-        return publish(self.snapshots, self.table, run_ts, self.release_limits)
+        recorded = (curated.final_rows, curated.preview)
+        return publish(self.snapshots, self.table, curated.run_ts, self.release_limits, recorded)
 
     @property
     def _call_logs(self) -> Versions:

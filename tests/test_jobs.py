@@ -16,6 +16,7 @@ from gustline.plans.curate import curate, curate_run
 from gustline.plans.end_to_end import Run, ingest_curate_publish
 from gustline.plans.ingest import IngestReport, ingest
 from gustline.plans.migrate import migrate_snapshots
+from gustline.plans.preview import preview
 from gustline.plans.publish import UnfitSnapshotError, publish
 from gustline.plans.repair import RepairReport, repair_hours
 from gustline.plans.rescore import rescore
@@ -42,6 +43,7 @@ from tests.support import (
     response,
     run_sql,
     served_hour,
+    work_done,
 )
 
 # Made up for the tests: a document that lost its end.
@@ -147,6 +149,33 @@ def test_a_run_that_stopped_carries_on_where_it_was(spark, airports, run, monkey
     assert sources == {"real_api": 6, "synthetic": 4}
 
 
+def test_a_resumed_run_passes_over_its_snapshot_once(spark, airports, run, monkeypatch, tmp_path):
+    calls = [response(number, body=document(range(1000))) for number in range(20)]
+    responses, run = frame(spark, "api_responses", calls), replace(run, target=None)
+    with work_done(spark, tmp_path) as work:
+        with monkeypatch.context() as patch:
+            patch.setattr(CatalogTable, "replace", _fail)
+            with pytest.raises(ConnectionError):
+                run.execute(responses, airports)
+        report = run.execute(responses, airports)
+    assert report.published.rows_inserted == 20_000
+    assert 20_000 <= work["rows_read"] < 30_000
+
+
+@pytest.mark.parametrize(("target", "rows"), [(None, 5), (2, 2), (100, 100)])
+def test_a_run_reports_the_rows_that_it_stored_from_odd_calls(spark, airports, run, target, rows):
+    # Made up for the test: entries without readings, and bodies without hours.
+    bodies = [document(lat=None, hourly=[{}, {"dt": None}]), "{}", "", None, CUT_DOCUMENT]
+    calls = [response(9), response(9), *(response(n, body=body) for n, body in enumerate(bodies))]
+
+    report = replace(run, target=target).execute(frame(spark, "api_responses", calls), airports)
+
+    stored, published = run.snapshots.read(report.curated.run_ts), report.published
+    assert report.curated.final_rows == stored.count() == rows
+    assert published.rows_read == published.rows_inserted == run.table.read().count() == rows
+    assert published.preview == preview(stored)
+
+
 def test_a_finished_run_does_nothing_more_but_a_new_one_does(spark, airports, run, tmp_path):
     responses = frame(spark, "api_responses", [response(1)])
     report = run.execute(responses, airports)
